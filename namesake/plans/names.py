@@ -62,7 +62,8 @@ def split_short_names(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def clean_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strip the eligible agents' names, set aside those that aren't personal names, and build the name to search."""
-    return cleaning.clean_names(read_table(spark, data_dir, "agents")).drop(*cleaning.ENTERED_COLUMNS)
+    cleaned = cleaning.clean_names(read_table(spark, data_dir, "agents"))
+    return cleaned.select("agent_id", *AGENT_TEXT_COLUMNS, "reject_reason", "searched_name")
 
 
 @job

@@ -7,8 +7,8 @@ WITH hits AS (
     FROM hits JOIN judged_pairs USING (agent_id, orcid_id)
     WHERE is_same
 ), limits AS (
-    SELECT *, unnest(range(1, 7)) AS hit_limit
-    FROM (SELECT unnest(['recorded', 'table']) AS search_kind, count(*) AS confirmed_pairs FROM judged_pairs WHERE is_same)
+    SELECT *, unnest(range(1, 7)) AS hit_limit, (SELECT count(*) FROM judged_pairs WHERE is_same) AS confirmed_pairs
+    FROM (SELECT unnest(['recorded', 'table']) AS search_kind)
 )
 SELECT
     search_kind,
@@ -17,4 +17,4 @@ SELECT
     count(agent_id) AS found_pairs,
     count(agent_id) / nullif(confirmed_pairs, 0) AS recall
 FROM limits LEFT JOIN finds USING (search_kind, hit_limit)
-GROUP BY ALL
+GROUP BY search_kind, hit_limit, confirmed_pairs
