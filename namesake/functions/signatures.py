@@ -1,6 +1,7 @@
 """Hashes that similar names have in common, so that a join on them stands in for comparing all names."""
 
 from collections.abc import Callable
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,28 +16,27 @@ from namesake.functions.text import ColumnOrName
 MAX_COVERED_EDITS = 8
 # Characters whose code points differ by a multiple of this are always kept or hidden together.
 CHARACTER_CLASSES = 128
-SEED = 20250101
+# The Latin letters, from those that are most common in personal names to the rarest.
+LETTERS_BY_FREQUENCY = "aeinorlstmdhukcgbyvpwfzjxq"
 
 
 def covering_signatures(name: ColumnOrName, edits_per_character: float) -> Column:
     """Hashes of a name with various halves of the alphabet hidden. Close names are certain to share one.
 
     Close means as many insertions and deletions as ``edits_per_character`` allows for the shorter name, up to
-    ``MAX_COVERED_EDITS``. Each character has a random bit vector, and signature u hides those whose vector is
+    ``MAX_COVERED_EDITS``. Each character has a bit vector, and signature u hides those whose vector is
     orthogonal to u. Any k vectors of k + 1 bits have such a u in common, which hides all the edits and leaves
     equal strings. See Pagh, "Locality-sensitive Hashing without False Negatives" (2016).
     """
+    visible = _visible_characters()
 
     def signatures(names: Texts) -> tuple[np.ndarray, np.ndarray]:
-        choices = np.arange(1, 2 << MAX_COVERED_EDITS)
-        vectors = np.random.RandomState(SEED).choice(choices, CHARACTER_CLASSES)
-        visible = np.bitwise_count(vectors[:, None] & choices) % 2 == 1
         counts = (2 << np.minimum(names.length * edits_per_character, MAX_COVERED_EDITS).astype(np.int64)) - 1
         first, result = np.cumsum(counts) - counts, np.empty(counts.sum(), np.uint64)
         for length in np.unique(names.length):
             rows = np.flatnonzero(names.length == length)
             count = counts[rows[0]]
-            hashes = np.tile(_scramble(choices[:count]), (len(rows), 1))
+            hashes = np.tile(_scramble(-1 - np.arange(count)), (len(rows), 1))
             for position in range(length):
                 codes = names.codes[names.start[rows] + position]
                 extended = hashes * np.uint64(0x9E3779B97F4A7C15) + _scramble(codes)[:, None]
@@ -74,7 +74,7 @@ def minhash_bands(name: ColumnOrName, bands: int, hashes_per_band: int) -> Colum
         position = np.arange(counts.sum()) + np.repeat(names.start - first, counts)
         codes = names.codes.astype(np.int64)
         trigrams = _scramble(codes[position] << 42 | codes[position + 1] << 21 | codes[position + 2])
-        factors = _scramble(SEED + np.arange(bands * hashes_per_band)).reshape(bands, -1) | 1
+        factors = _scramble(1 + np.arange(bands * hashes_per_band)).reshape(bands, -1) | 1
         result = np.zeros((bands, len(counts)), np.uint64)
         for band, band_factors in enumerate(factors):
             for factor in band_factors:
@@ -84,6 +84,25 @@ def minhash_bands(name: ColumnOrName, bands: int, hashes_per_band: int) -> Colum
     return _hash_lists(name, band_hashes)
 
 
+@cache
+def _visible_characters() -> np.ndarray:
+    """For each class of characters, which signatures show it.
+
+    Any vectors would find all close pairs, but a signature that hides most common letters also matches many
+    other names. So each letter in turn takes the vector that shows it in the signatures that are weakest so far.
+    """
+    vectors = np.arange(1, 2 << MAX_COVERED_EDITS)
+    shown = np.bitwise_count(vectors[:, None] & vectors) % 2 == 1
+    # The first signatures matter most, because only long names use the later ones.
+    weakness = 1 / np.maximum(2 ** np.floor(np.log2(vectors)), 8) ** 2
+    visible = np.empty((CHARACTER_CLASSES, len(vectors)), bool)
+    letters = (LETTERS_BY_FREQUENCY + LETTERS_BY_FREQUENCY.upper()).encode()
+    for character in dict.fromkeys([*letters, *range(CHARACTER_CLASSES)]):
+        visible[character] = shown[np.argmax((shown * weakness).sum(axis=1))]
+        weakness[visible[character]] *= 0.4
+    return visible
+
+
 def _hash_lists(name: ColumnOrName, compute: Callable[[Texts], tuple[np.ndarray, np.ndarray]]) -> Column:
     """A column of lists from a function that returns each name's number of hashes, and all hashes in a row."""
 

@@ -4,8 +4,6 @@ The plain score is the share of both names' characters that lie in their longest
 accents and word order all count. Two empty names score 100, and a null scores 0 against anything.
 """
 
-import unicodedata
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -86,6 +84,8 @@ def _best_of_each(choices: pa.Array, owner: np.ndarray, scores: np.ndarray) -> p
 
 def _fold(names: pa.Array) -> pa.Array:
     """Lower-case words of bare letters and numbers. Spark can't decompose accents, so this happens here."""
-    decomposed = pa.array([unicodedata.normalize("NFD", name or "") for name in names.to_pylist()], pa.string())
+    encoded = names.fill_null("").dictionary_encode()
+    decomposed = pc.utf8_normalize(encoded.dictionary, "NFD")
     bare = pc.replace_substring_regex(decomposed, r"[^\p{L}\p{N}\p{Z}\t-\r\x{85}]", "")
-    return pa.array([" ".join(name.lower().split()) for name in bare.to_pylist()], pa.string())
+    folded = [" ".join(name.lower().split()) for name in bare.to_numpy(zero_copy_only=False)]
+    return pa.array(folded, pa.string()).take(encoded.indices)

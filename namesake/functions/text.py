@@ -1,5 +1,7 @@
 """Expressions that strip, tidy, join and split names. All of them run in the JVM."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,6 +34,17 @@ def comparable(name: ColumnOrName) -> Column:
     return F.lower(F.trim(name))
 
 
+def is_one_of(text: ColumnOrName, choices: Iterable[str]) -> Column:
+    """Whether a text is one of ``choices``, ignoring case."""
+    return F.array_contains(lower_case_list(choices), F.lower(text))
+
+
+def lower_case_list(texts: Iterable[str]) -> Column:
+    """A constant array, built in one call to the JVM where ``lit`` and ``isin`` make several for each entry."""
+    escaped = (text.lower().replace("\\", "\\\\").replace("'", "\\'") for text in texts)
+    return F.expr("CAST(array({}) AS array<string>)".format(", ".join(f"'{text}'" for text in escaped)))
+
+
 def words(name: ColumnOrName) -> Column:
     """The runs of characters between ASCII white space, in order."""
     return F.regexp_extract_all(name, F.lit(r"\S+"), 0)

@@ -26,10 +26,9 @@ def variant_slots(full_name: Column | None = None) -> Column:
     return F.concat(F.array(candidate_name() if full_name is None else full_name, "credit_name"), aliases)
 
 
-def variant_label(slot: Column) -> Column:
-    """The field that a position in ``variant_slots`` stands for."""
-    alias_label = F.concat(F.lit("other_names_"), slot - 2)
-    return F.when(slot == 0, "full_name").when(slot == 1, "credit_names").otherwise(alias_label)
+def variant_label(slot: str) -> Column:
+    """The field that a position in ``variant_slots`` stands for. ``slot`` is a column name or an SQL expression."""
+    return F.expr(f"CASE {slot} WHEN 0 THEN 'full_name' WHEN 1 THEN 'credit_names' ELSE 'other_names_' || ({slot} - 2) END")
 
 
 def profile_tokens() -> Column:

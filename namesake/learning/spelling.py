@@ -6,8 +6,6 @@ stands against ``o`` only by accident.
 """
 
 from collections.abc import Iterator, Sequence
-from difflib import SequenceMatcher
-from itertools import zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,6 +18,8 @@ from namesake.workspace import materialize
 
 # Imagined uses of every letter in which it didn't change, so that a single sighting proves little.
 PRIOR_USES = 2
+# Names that differ more in length than this are different names, such as a nickname, and teach nothing about letters.
+MAX_LENGTH_DIFFERENCE = 2
 SPELLINGS = ["spelling", "other_spelling"]
 CHANGE = ["letter", "other_letter"]
 
@@ -39,7 +39,8 @@ def learn_costs(same_names: DataFrame) -> DataFrame:
     Changes have no direction: ``letter`` is the lower by code point, and is empty for an insertion or deletion.
     """
     differing = same_names.where("spelling <> other_spelling AND '' NOT IN (spelling, other_spelling)")
-    aligned = _aligned_letters(differing.groupBy(*SPELLINGS).count())
+    respelled = differing.where(f"abs(length(spelling) - length(other_spelling)) <= {MAX_LENGTH_DIFFERENCE}")
+    aligned = _aligned_letters(respelled.groupBy(*SPELLINGS).count())
     sightings = materialize(aligned.groupBy(*CHANGE).agg(F.sum("count").alias("change_count")))
     letters = sightings.selectExpr("explode(array_remove(array(letter, other_letter), '')) AS letter", "change_count")
     uses = letters.groupBy("letter").agg(F.sum("change_count"))
@@ -73,11 +74,25 @@ def _aligned_letters(spellings: DataFrame) -> DataFrame:
 
 @F.arrow_udf(ArrayType(ArrayType(StringType())))
 def _alignment(names: pa.Array, others: pa.Array) -> pa.Array:
-    """Each letter beside the one that it stands against, or beside empty text."""
-
-    def letters(name: str, other: str) -> Iterator[tuple[str, str]]:
-        for _, start, end, other_start, other_end in SequenceMatcher(None, name, other, autojunk=False).get_opcodes():
-            yield from zip_longest(name[start:end], other[other_start:other_end], fillvalue="")
-
     pairs = zip(names.to_pylist(), others.to_pylist(), strict=True)
-    return pa.array([list(letters(name, other)) for name, other in pairs], pa.list_(pa.list_(pa.string())))
+    return pa.array([list(_align(name, other)) for name, other in pairs], pa.list_(pa.list_(pa.string())))
+
+
+def _align(name: str, other: str) -> Iterator[tuple[str, str]]:
+    """Each letter beside the one it stands against, or beside empty text, with as few changes as possible."""
+    changes = [list(range(len(other) + 1))]
+    for letter in name:
+        above, cells = changes[-1], [len(changes)]
+        for place, other_letter in enumerate(other):
+            cells.append(above[place] if letter == other_letter else 1 + min(above[place], above[place + 1], cells[-1]))
+        changes.append(cells)
+    row, column = len(name), len(other)
+    while row or column:
+        if row and changes[row][column] > changes[row - 1][column]:
+            step = name[row - 1], ""
+        elif column and changes[row][column] > changes[row][column - 1]:
+            step = "", other[column - 1]
+        else:
+            step = name[row - 1], other[column - 1]
+        row, column = row - len(step[0]), column - len(step[1])
+        yield step

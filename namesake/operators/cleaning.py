@@ -1,9 +1,5 @@
 """Decide which agents bear a usable personal name, and build the name to search for. No step shuffles agents."""
 
-from collections.abc import Sequence
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +15,8 @@ ENTERED_COLUMNS = {f"entered_{name}": name for name in NAME_COLUMNS}
 
 def is_eligible(rules: CleaningRules = PLAIN_RULES) -> Column:
     """Whether a row has a first and a last name without digits, and the first is neither blank nor a title."""
-    has_digit = F.concat("first_name", "last_name").rlike("[0-9]")
-    is_no_name = F.lower(F.rtrim("first_name")).isin(["", *_lowered(rules.titles)])
-    return F.col("first_name").isNotNull() & F.col("last_name").isNotNull() & ~(has_digit | is_no_name)
+    named = F.expr("first_name IS NOT NULL AND last_name IS NOT NULL AND first_name || last_name NOT RLIKE '[0-9]'")
+    return named & ~text.is_one_of(F.rtrim("first_name"), ["", *rules.titles])
 
 
 def eligible_agents(agents: DataFrame, rules: CleaningRules = PLAIN_RULES) -> DataFrame:
@@ -36,22 +31,20 @@ def strip_punctuation(agents: DataFrame, rules: CleaningRules = PLAIN_RULES) ->
 
 
 def is_title(rules: CleaningRules) -> Column:
-    return F.lower("first_name").isin(_lowered(rules.titles))
+    return text.is_one_of("first_name", rules.titles)
 
 
 def is_team(rules: CleaningRules) -> Column:
-    separators = _lowered(rules.team_separators)
     if not rules.look_inside_names:
-        return F.lower("first_name").isin(separators)
-    entered = F.lower("entered_first_name")
-    return reduce(or_, (entered.contains(separator) for separator in separators), F.lit(False))
+        return text.is_one_of("first_name", rules.team_separators)
+    separators = text.lower_case_list(rules.team_separators)
+    return F.exists(separators, lambda separator: F.contains(F.lower("entered_first_name"), separator))
 
 
 def is_institution(rules: CleaningRules) -> Column:
-    markers = _lowered(rules.institution_words)
     if not rules.look_inside_names:
-        return F.lower("first_name").isin(markers)
-    return F.arrays_overlap(text.words(F.lower("first_name")), F.lit(markers))
+        return text.is_one_of("first_name", rules.institution_words)
+    return F.arrays_overlap(text.words(F.lower("first_name")), text.lower_case_list(rules.institution_words))
 
 
 def is_short_name(rules: CleaningRules) -> Column:
@@ -127,7 +120,3 @@ def team_members(agents: DataFrame) -> DataFrame:
         F.size("members").alias("member_count"),
         "last_name",
     )
-
-
-def _lowered(values: Sequence[str]) -> list[str]:
-    return [value.lower() for value in values]

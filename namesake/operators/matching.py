@@ -25,7 +25,7 @@ def name_variants(profiles: DataFrame) -> DataFrame:
     slots = F.transform(variant_slots(), lambda name, slot: F.struct(name.alias("name"), slot.alias("slot")))
     filled = F.filter(slots, lambda variant: variant["name"].isNotNull())
     return profiles.select("orcid_id", F.posexplode(filled).alias("variant_pos", "variant")).select(
-        "orcid_id", "variant_pos", variant_label(F.col("variant.slot")).alias("source_field"), "variant.name"
+        "orcid_id", "variant_pos", variant_label("variant.slot").alias("source_field"), "variant.name"
     )
 
 
@@ -49,11 +49,11 @@ def score_candidates(
     variants = variant_slots() if variants is None else variants
     listed = candidates.withColumn("variants", F.when(F.isnotnull("hit_pos"), variants))
     scored = with_computed(listed, best=scorer("searched_name", "variants"))
-    slot = F.expr(f"IF(best.score >= {floor}, best.slot, NULL)")
+    slot = f"IF(best.score >= {floor}, best.slot, NULL)"
     winner = {
         "full_name": F.col("searched_name"),
         "best_score": F.col("best.score"),
-        "target_name": F.get("variants", slot),
+        "target_name": F.expr(f"variants[{slot}]"),
         "best_match_source_field": variant_label(slot),
         "match_confidence": F.expr(f"IF(best.score >= {floor}, best.score, NULL)"),
     }

@@ -17,8 +17,9 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
 
     Catalyst copies a projected expression into every filter that mentions it, but never a generator's output.
     """
-    kept = [name for name in rows.columns if name not in columns]
-    return rows.select(*kept, F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+    replaced = ", ".join(name for name in rows.columns if name in columns)
+    kept = F.expr(f"* EXCEPT ({replaced})" if replaced else "*")
+    return rows.select(kept, F.inline(F.array(F.struct(*columns.values()))).alias(*columns))
 
 
 def top_per_key(

@@ -3,33 +3,33 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from namesake.functions.reply_json import ReplyLayout
 from namesake.operators.relational import join_skewed, newest_per_key, with_computed
 
-# The entries of a reply's list: for each JSON key, the column that it becomes and its type.
-HitFields = dict[str, tuple[str, str]]
-REGISTRY_HIT: HitFields = {
-    "orcid-id": ("orcid_id", "string"),
-    "given-names": ("given_names", "string"),
-    "family-names": ("family_names", "string"),
-    "credit-name": ("credit_name", "string"),
-    "other-name": ("other_names", "array<string>"),
-    "email": ("email", "array<string>"),
-}
-AUTHOR_HIT: HitFields = {
-    "id": ("author_id", "string"),
-    "display_name": ("display_name", "string"),
-    "works_count": ("works_count", "bigint"),
-}
+REGISTRY_REPLY = ReplyLayout(
+    "expanded-result",
+    {
+        "orcid-id": ("orcid_id", "string"),
+        "given-names": ("given_names", "string"),
+        "family-names": ("family_names", "string"),
+        "credit-name": ("credit_name", "string"),
+        "other-name": ("other_names", "array<string>"),
+        "email": ("email", "array<string>"),
+    },
+)
+AUTHOR_REPLY = ReplyLayout(
+    "results",
+    {
+        "id": ("author_id", "string"),
+        "display_name": ("display_name", "string"),
+        "works_count": ("works_count", "bigint"),
+    },
+)
 
 RESPONSE_ORDER = ("fetched_at", "response_id")
 FAILURES = ("http_error", "unknown_error")
 
 
-def hit_list_type(fields: HitFields) -> str:
-    """The SQL type of a parsed list of hits."""
-    return "array<struct<{}>>".format(", ".join(f"{column} {kind}" for column, kind in fields.values()))
-
-
 def is_failure() -> Column:
     """Whether ``status`` is a failed lookup, as opposed to an answer with or without hits."""
     return F.col("status").isin(*FAILURES)
@@ -45,15 +45,19 @@ def current_responses(responses: DataFrame) -> DataFrame:
     return newest_per_key(responses, ["agent_id"], RESPONSE_ORDER)
 
 
+def with_current_response(agents: DataFrame, responses: DataFrame, how: str = "inner") -> DataFrame:
+    """Join agents to their current responses. Picking those leaves them sorted by agent, which a merge join reuses."""
+    return agents.join(current_responses(responses).hint("merge"), "agent_id", how)
+
+
 def read_responses(responses: DataFrame) -> DataFrame:
     """Replace ``body`` by ``status`` and the list of ``hits``, which is null or empty unless the status is ``ok``."""
     status = """CASE
         WHEN error_code <> 'unknown_error' THEN 'http_error'
-        WHEN NOT readable THEN 'unknown_error'
+        WHEN hits IS NULL THEN 'unknown_error'
         WHEN size(hits) > 0 THEN 'ok'
         ELSE 'no_hits' END"""
-    read = _read_hits(responses, F.isnull("error_code"), "expanded-result", REGISTRY_HIT)
-    return read.withColumn("status", F.expr(status)).drop("readable")
+    return _read_hits(responses, "error_code IS NULL", REGISTRY_REPLY).withColumn("status", F.expr(status))
 
 
 def explode_hits(replies: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -86,13 +90,13 @@ def current_lookups(names: DataFrame, responses: DataFrame) -> DataFrame:
 
     Only the bodies that are left after the join are parsed.
     """
-    read = read_responses(names.join(current_responses(responses), "agent_id", "left"))
+    read = read_responses(with_current_response(names, responses, "left"))
     return read.withColumn("status", F.expr("IF(response_id IS NULL, 'not_searched', status)"))
 
 
 def current_candidates(names: DataFrame, responses: DataFrame) -> DataFrame:
     """Each name with every hit of its current response."""
-    return explode_hits(read_responses(names.join(current_responses(responses), "agent_id")))
+    return explode_hits(read_responses(with_current_response(names, responses)))
 
 
 def historic_candidates(names: DataFrame, responses: DataFrame) -> DataFrame:
@@ -102,31 +106,12 @@ def historic_candidates(names: DataFrame, responses: DataFrame) -> DataFrame:
 
 def read_author_replies(replies: DataFrame) -> DataFrame:
     """Replace ``body`` by the list of ``hits`` and a ``failure``: ``bad_status``, ``unreadable`` or null."""
-    read = _read_hits(replies, F.col("status_code") == 200, "results", AUTHOR_HIT)
-    failure = "CASE WHEN NOT status_code <=> 200 THEN 'bad_status' WHEN NOT readable THEN 'unreadable' END"
-    return read.withColumn("failure", F.expr(failure)).drop("readable")
-
+    failure = "CASE WHEN NOT status_code <=> 200 THEN 'bad_status' WHEN hits IS NULL THEN 'unreadable' END"
+    return _read_hits(replies, "status_code = 200", AUTHOR_REPLY).withColumn("failure", F.expr(failure))
 
-def _read_hits(replies: DataFrame, succeeded: Column, list_key: str, fields: HitFields) -> DataFrame:
-    """Replace ``body`` by ``readable`` and the ``hits`` under ``list_key``, for the calls that ``succeeded``.
 
-    ``from_json`` alone is too forgiving. It ignores whatever follows the first value, so the body is set in an
-    envelope whose end must be reached. It also turns any value into text, so strings are read as variants,
-    which keep their JSON type until it has been checked.
-    """
-    raw_hit = ", ".join(f"`{key}` {kind.replace('string', 'variant')}" for key, (_, kind) in fields.items())
-    schema = f"bodies array<struct<`{list_key}` array<struct<{raw_hit}>>>>, complete boolean, corrupt string"
-    options = {"columnNameOfCorruptRecord": "corrupt", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    envelope = F.concat(F.lit('{"bodies":['), F.when(succeeded, F.col("body")), F.lit('],"complete":true}'))
-    parsed = with_computed(replies, body=F.from_json(envelope, schema, options))
-
-    raw_hits = f"get(body.bodies, 0).`{list_key}`"
-    is_text = "coalesce(schema_of_variant({}) IN ('STRING', 'VOID'), true)"
-    checks = {"string": is_text, "array<string>": f"forall({{}}, entry -> {is_text.format('entry')}) IS NOT FALSE"}
-    well_typed = " AND ".join(checks[kind].format(f"hit.`{key}`") for key, (_, kind) in fields.items() if kind in checks)
-    readable = f"""(
-        body.complete AND body.corrupt IS NULL AND size(body.bodies) = 1 AND get(body.bodies, 0) IS NOT NULL
-        AND forall({raw_hits}, hit -> {well_typed}) IS NOT FALSE
-    ) IS TRUE"""
-    hits = f"IF(readable, CAST({raw_hits} AS {hit_list_type(fields)}), NULL)"
-    return with_computed(parsed, readable=F.expr(readable)).transform(with_computed, hits=F.expr(hits)).drop("body")
+def _read_hits(replies: DataFrame, succeeded: str, layout: ReplyLayout) -> DataFrame:
+    """Replace ``body`` by its ``hits``: null unless the call ``succeeded`` and the body is readable."""
+    parsed = with_computed(replies, hits=layout.parse(f"IF({succeeded}, body, NULL)"))
+    listed = with_computed(parsed, hits=layout.hits("hits"))
+    return with_computed(listed, hits=layout.well_typed("hits", "body")).drop("body")

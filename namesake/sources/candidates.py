@@ -10,9 +10,7 @@ from namesake.operators import replies, search
 from namesake.settings import FIRST_HITS, HitWindow
 from namesake.sources.lookup import NameLookup
 
-ENRICHED_SCHEMA = (
-    f"agent_id bigint, searched_name string, status string, hits {replies.hit_list_type(replies.REGISTRY_HIT)}"
-)
+ENRICHED_SCHEMA = f"agent_id bigint, searched_name string, status string, hits {replies.REGISTRY_REPLY.hits_type}"
 
 
 class CandidateSource(ABC):

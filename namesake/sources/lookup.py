@@ -56,10 +56,14 @@ class RemoteSearch:
 
 
 class NameLookup:
-    """Looks up each distinct ``searched_name`` once, and answers from the replies stored at ``path`` ever after."""
+    """Looks up each distinct ``searched_name`` once, and answers from the replies stored at ``path`` ever after.
 
-    def __init__(self, spark: SparkSession, remote: RemoteSearch, path: str):
+    With ``retry_failures``, a name whose stored reply is a failure is asked about again.
+    """
+
+    def __init__(self, spark: SparkSession, remote: RemoteSearch, path: str, retry_failures: bool = False):
         self.remote = remote
+        self.retry_failures = retry_failures
         self.replies = KeyedTable(spark, path, REPLY_SCHEMA, key=["searched_name"], version=["fetched_at"])
 
     def enrich(self, names: DataFrame) -> DataFrame:
@@ -67,9 +71,9 @@ class NameLookup:
         self.fetch(names)
         return join_skewed(names, self.replies.read().drop("fetched_at"), ["searched_name"], "left")
 
-    def fetch(self, names: DataFrame, retry_failures: bool = False) -> None:
+    def fetch(self, names: DataFrame) -> None:
         """Ask about the names without a stored reply. Replies are saved in batches, so a stop wastes few calls."""
-        settled = self.replies.read().where("error_code IS NULL" if retry_failures else "true")
+        settled = self.replies.read().where("error_code IS NULL" if self.retry_failures else "true")
         pending = materialize(names.select("searched_name").distinct().join(settled, "searched_name", "left_anti"))
         pending_count = pending.count()
         if limit := self.remote.rate_limit:

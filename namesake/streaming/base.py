@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from namesake.sources import filesystem
+from namesake.sources.stored import store_table
 from namesake.sources.tables import SCHEMAS, read_table
-from namesake.workspace import new_run_label
+from namesake.workspace import new_run_label, output_folder
 
 MAX_BYTES_PER_BATCH = 16 * 1024**3
 
@@ -40,6 +41,19 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
+    @classmethod
+    def from_tables(cls, spark: SparkSession, data_dir: str, output_dir: str | None = None) -> "StreamJob":
+        """The job, with whatever fixed inputs it has taken from the tables in ``data_dir``."""
+        folder = output_folder(spark, output_dir)
+        # A stream evaluates its fixed side in every batch, so that side is computed and stored beforehand.
+        fixed = {name: store_table(rows, f"{folder}/{name}") for name, rows in cls.fixed_inputs(spark, data_dir).items()}
+        return cls(spark, folder, **fixed)
+
+    @staticmethod
+    def fixed_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+        """The DataFrames that the job's constructor takes."""
+        return {}
+
     @abstractmethod
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
         """The job's transformations and sink."""
@@ -56,14 +70,15 @@ class StreamJob(ABC):
             return writer.start()
 
     def inbox(self, table: str) -> str:
-        """The folder in which ``catch_up`` looks for new files of an input."""
+        """The folder in which ``follow`` looks for new files of an input."""
         folder = f"{self.folder}/inbox/{table}"
         filesystem.make_folder(self.spark, folder)
         return folder
 
-    def catch_up(self) -> None:
-        """Process the files that have reached the job's inboxes since it last ran, and stop."""
-        self.start(*(read_inbox(self.spark, self.inbox(table), table) for table in self.inputs)).awaitTermination()
+    def follow(self, every: str | None = None) -> None:
+        """Run the job on the files that reach its inboxes, until it stops. ``every`` is as for ``start``."""
+        streams = (read_inbox(self.spark, self.inbox(table), table) for table in self.inputs)
+        self.start(*streams, every=every).awaitTermination()
 
     def backfill(self, data_dir: str, deliveries: int = 3) -> DataFrame:
         """Feed stored input tables to the job in several deliveries, resuming it for each, and return its result."""
@@ -76,7 +91,7 @@ class StreamJob(ABC):
             for table in self.inputs:
                 if filesystem.exists(self.spark, files := f"{waiting}/{table}/delivery={delivery}"):
                     filesystem.move(self.spark, files, f"{self.inbox(table)}/{label}_{delivery}")
-            self.catch_up()
+            self.follow()
         return self.result()
 
 

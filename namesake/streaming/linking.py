@@ -10,10 +10,9 @@ from namesake.operators import replies
 from namesake.operators.cleaning import route_names, searched_names
 from namesake.operators.matching import MATCH_COLUMNS, MATCH_SCHEMA, accepted_matches, passes, score_candidates
 from namesake.operators.relational import top_per_key
-from namesake.sources.stored import KeyedTable, StoredTable, store_table
+from namesake.sources.stored import KeyedTable, StoredTable
 from namesake.sources.tables import read_table, read_tables
 from namesake.streaming.base import StreamJob
-from namesake.workspace import output_folder
 
 
 class EditRouter(StreamJob):
@@ -40,6 +39,10 @@ class ResponseLinker(StreamJob):
         super().__init__(spark, folder)
         self.names = names
 
+    @staticmethod
+    def fixed_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+        return {"names": searched_names(read_table(spark, data_dir, "agents"))}
+
     def writer(self, responses: DataFrame) -> DataStreamWriter:
         read = replies.read_responses(replies.distinct_responses(responses).join(self.names, "agent_id", "left"))
         wanted = read.where(replies.is_failure() | F.isnotnull("searched_name"))
@@ -77,6 +80,10 @@ class IdentityTracker(StreamJob):
         self.names = names
         self.identities = KeyedTable(spark, f"{folder}/identities", self.SCHEMA, ["agent_id"], replies.RESPONSE_ORDER)
 
+    @staticmethod
+    def fixed_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+        return {"names": searched_names(read_table(spark, data_dir, "agents"))}
+
     def writer(self, responses: DataFrame) -> DataStreamWriter:
         return responses.writeStream.foreachBatch(self._upsert)
 
@@ -103,6 +110,11 @@ class RegistryAlerts(StreamJob):
         self.waiting = waiting
         self.alerts = StoredTable(spark, f"{folder}/alerts", self.SCHEMA)
 
+    @staticmethod
+    def fixed_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+        agents, responses = read_tables(spark, data_dir, "agents", "responses")
+        return {"waiting": waiting_names(searched_names(agents), accepted_matches(agents, responses))}
+
     def writer(self, updates: DataFrame) -> DataStreamWriter:
         names = F.explode(F.array_distinct(F.transform(variant_slots(), lambda name: F.lower(name))))
         borne = updates.where("change_kind = 'upsert'").select("update_id", "orcid_id", names.alias("name"))
@@ -135,32 +147,22 @@ def waiting_names(names: DataFrame, matches: DataFrame) -> DataFrame:
 @job
 def stream_clean_edits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Route every new or corrected name to the lookup queue or a reject output, as edits arrive."""
-    return EditRouter(spark, output_folder(spark, output_dir)).backfill(data_dir)
+    return EditRouter.from_tables(spark, data_dir, output_dir).backfill(data_dir)
 
 
 @job
 def stream_link_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score every reply for a kept agent as it arrives, and append its matches exactly once."""
-    folder = output_folder(spark, output_dir)
-    return ResponseLinker(spark, folder, _stored_names(spark, data_dir, folder)).backfill(data_dir)
+    return ResponseLinker.from_tables(spark, data_dir, output_dir).backfill(data_dir)
 
 
 @job
 def stream_current_identity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each agent's latest lookup result and best identity current. A newer failure clears an identity."""
-    folder = output_folder(spark, output_dir)
-    return IdentityTracker(spark, folder, _stored_names(spark, data_dir, folder)).backfill(data_dir)
+    return IdentityTracker.from_tables(spark, data_dir, output_dir).backfill(data_dir)
 
 
 @job
 def stream_registry_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Raise an alert when a new or changed profile bears the name of an agent that is still unmatched."""
-    folder = output_folder(spark, output_dir)
-    agents, responses = read_tables(spark, data_dir, "agents", "responses")
-    waiting = waiting_names(searched_names(agents), accepted_matches(agents, responses))
-    return RegistryAlerts(spark, folder, store_table(waiting, f"{folder}/waiting_names")).backfill(data_dir)
-
-
-def _stored_names(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    """A stream evaluates its fixed side in every batch, so the agents are cleaned once beforehand."""
-    return store_table(searched_names(read_table(spark, data_dir, "agents")), f"{folder}/names")
+    return RegistryAlerts.from_tables(spark, data_dir, output_dir).backfill(data_dir)

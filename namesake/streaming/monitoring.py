@@ -12,7 +12,6 @@ from namesake.operators import replies
 from namesake.sources.formats import PARQUET
 from namesake.sources.stored import KeyedTable
 from namesake.streaming.base import StreamJob
-from namesake.workspace import output_folder
 
 STATUSES = ("ok", "no_hits", *replies.FAILURES)
 SESSION_GAP = 30 * utc.MINUTE
@@ -144,19 +143,19 @@ class EditLookupLag(StreamJob):
 @job
 def stream_lookup_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count answers, empty answers and failures for each hour while calls are being made."""
-    return LookupHealth(spark, output_folder(spark, output_dir)).backfill(data_dir)
+    return LookupHealth.from_tables(spark, data_dir, output_dir).backfill(data_dir)
 
 
 @job
 def stream_retry_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Group each agent's calls into sessions of retries, to see what an answer costs and which were given up."""
-    return RetrySessions(spark, output_folder(spark, output_dir)).backfill(data_dir)
+    return RetrySessions.from_tables(spark, data_dir, output_dir).backfill(data_dir)
 
 
 @job
 def stream_edit_lookup_lag(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find how soon each edited name was searched again, and the edits for which an hour passed without a call."""
-    return EditLookupLag(spark, output_folder(spark, output_dir)).backfill(data_dir)
+    return EditLookupLag.from_tables(spark, data_dir, output_dir).backfill(data_dir)
 
 
 def _calls(responses: DataFrame) -> DataFrame:

@@ -15,8 +15,12 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         # No result may depend on the session's time zone, so the tests run in one that isn't a whole hour off UTC.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
+        "spark.sql.crossJoin.enabled": "false",
+        "spark.driver.memory": "2g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn300m",
     }
-    session = build_session("local[*]", settings)
+    # Each task gets a second attempt, as it would on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -70,19 +70,27 @@ def body(*hits):
     return json.dumps({"expanded-result": list(hits), "num-found": len(hits)})
 
 
-def textbook_score(left, right):
-    if left is None or right is None:
-        return 0
-    if left == right:
-        return 100
+def textbook_common_length(left, right):
     above = [0] * (len(right) + 1)
     for letter in left:
         cells = [0]
         for place, other in enumerate(right):
             cells.append(above[place] + 1 if letter == other else max(above[place + 1], cells[-1]))
         above = cells
+    return above[-1]
+
+
+def textbook_score(left, right):
+    if left == right:
+        return 100
     total = len(left) + len(right)
-    return round(100 * (1 - (total - 2 * above[-1]) / total))
+    return round(100 * (1 - (total - 2 * textbook_common_length(left, right)) / total))
+
+
+def final_plan(result) -> str:
+    """Run a DataFrame, and return the physical plan that it ended up with."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 def rows(result, *columns):
@@ -101,7 +109,9 @@ def _sort_key(value):
 def run_sql(data_dir, query) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+            path = Path(data_dir, f"{name}.parquet")
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
         return database.sql(query).to_arrow_table()
 
 

@@ -1,17 +1,32 @@
 """Every job that has a definition in SQL returns exactly what that definition does."""
 
+import shutil
+
 import pytest
 
 from namesake import definitions
 from namesake.catalog import all_jobs
-from tests.support import assert_same_table, run_sql
+from namesake.sources.tables import SCHEMAS
+from tests.odd_rows import ODD_ROWS
+from tests.support import assert_same_table, run_sql, write_parquet
 
 DEFINED_JOBS = sorted(definitions.defined_names() & set(all_jobs()))
 
 
+@pytest.fixture(scope="module")
+def data_dir(spark, sample_data, tmp_path_factory):
+    """The sample tables, each with a second file of odd rows."""
+    folder = tmp_path_factory.mktemp("tables")
+    for name in SCHEMAS:
+        files = folder / f"{name}.parquet"
+        files.mkdir()
+        shutil.copyfile(f"{sample_data}/sf0.01/{name}.parquet", files / "sample.parquet")
+        write_parquet(files / "odd.parquet", name, ODD_ROWS.get(name, ()))
+    return str(folder)
+
+
 @pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_job_equals_its_definition_on_the_sample_tables(spark, sample_data, name):
-    data_dir = f"{sample_data}/sf0.01"
+def test_job_equals_its_definition(spark, data_dir, name):
     expected = run_sql(data_dir, definitions.statement(name))
     assert expected.num_rows > 0
     assert_same_table(all_jobs()[name](spark, data_dir), expected)
