@@ -5,6 +5,7 @@ import inspect
 import os
 from collections.abc import Sequence
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,9 +21,10 @@ from namesake.sources.collection import scan_agents
 from namesake.sources.database import DatabaseTable
 from namesake.sources.formats import CSV, PARQUET
 from namesake.sources.lookup import NameLookup, RateLimit, RemoteSearch
-from namesake.sources.services import HttpService
+from namesake.sources.services import HttpService, registry_search_url
 from namesake.sources.tables import read_table
 from namesake.streaming import linking, monitoring
+from namesake.workspace import materialize
 
 ACCESS_TOKEN_VARIABLE = "NAMESAKE_ACCESS_TOKEN"
 FORMATS = {"parquet": PARQUET, "csv": CSV}
@@ -48,9 +50,11 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="where Spark runs, unless spark-submit says so")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    _add_link_arguments(commands.add_parser("link", help="link names to identities, with a choice of sources and rules"))
+    link = commands.add_parser("link", help="link names to identities, with a choice of sources and rules")
+    _add_link_arguments(link)
 
-    jobs = commands.add_parser("run", help="run any job on a folder of tables").add_subparsers(required=True, metavar="JOB")
+    run = commands.add_parser("run", help="run any job on a folder of tables")
+    jobs = run.add_subparsers(required=True, metavar="JOB")
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)
         _add_job_arguments(jobs.add_parser(name, help=description.splitlines()[0], description=description), job)
@@ -58,7 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     follow = commands.add_parser("follow", help="process the files that arrive under OUTPUT_DIR/inbox/TABLE")
     follow.add_argument("stream", choices=STREAMS)
     _add_folders(follow)
-    follow.add_argument("--every", help="keep running at this interval, such as '1 minute', instead of catching up once")
+    follow.add_argument("--every", help="keep running at this interval, such as '1 minute' (default: catch up once)")
     follow.set_defaults(command=_follow)
 
     authors = commands.add_parser("lookup-authors", help="ask the scholarly catalogue about every kept agent")
@@ -84,7 +88,7 @@ def _add_link_arguments(parser: argparse.ArgumentParser) -> None:
 
     agents = parser.add_argument_group("agents (default: the table in DATA_DIR)")
     source = agents.add_mutually_exclusive_group()
-    source.add_argument("--source-url", help="JDBC URL; logs in as $NAMESAKE_SOURCE_USER with $NAMESAKE_SOURCE_PASSWORD")
+    source.add_argument("--source-url", help="JDBC URL, with $NAMESAKE_SOURCE_USER and $NAMESAKE_SOURCE_PASSWORD")
     source.add_argument("--source-export", help="Parquet files with the database's columns")
     agents.add_argument("--source-table", default="agent")
     agents.add_argument("--collectors-only", action="store_true", help="skip agents without collector rows in DATA_DIR")
@@ -100,11 +104,13 @@ def _add_link_arguments(parser: argparse.ArgumentParser) -> None:
 
     candidates = parser.add_argument_group(f"candidates (live calls need ${ACCESS_TOKEN_VARIABLE})")
     candidates.add_argument("--candidates", choices=("responses", "registry", "live"), default="responses")
+    candidates.add_argument("--offset", type=int, help="hits to skip (default: 0 in a registry table, 4 in live calls)")
+    candidates.add_argument("--rows", type=int, default=settings.FIRST_HITS.rows, help="hits to take for each name")
     candidates.add_argument("--calls-per-second", type=int, default=settings.CALLS_PER_SECOND)
     candidates.add_argument("--retry-failures", action="store_true", help="ask again where a stored reply is a failure")
 
     target = parser.add_argument_group("target table (default: CSV outputs only)")
-    target.add_argument("--target-url", help="JDBC URL; logs in as $NAMESAKE_TARGET_USER with $NAMESAKE_TARGET_PASSWORD")
+    target.add_argument("--target-url", help="JDBC URL, with $NAMESAKE_TARGET_USER and $NAMESAKE_TARGET_PASSWORD")
     target.add_argument("--target-table", default="matches")
     target.add_argument("--load", choices=LOADS, default="insert")
     parser.set_defaults(command=_link)
@@ -168,7 +174,8 @@ def _link(spark: SparkSession, options: argparse.Namespace) -> None:
 def _agents(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.source_url:
         table = DatabaseTable(spark, options.source_url, options.source_table, "AgentID", options=_login("SOURCE"))
-        agents = scan_agents(spark, table)
+        # One copy gives all outputs the same view of a table that may be changing, and spares the database.
+        agents = materialize(scan_agents(spark, table))
     elif options.source_export:
         agents = scan_agents(spark, options.source_export)
     else:
@@ -181,11 +188,14 @@ def _agents(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _candidate_source(spark: SparkSession, options: argparse.Namespace) -> CandidateSource:
     if options.candidates == "responses":
         return RecordedResponses(read_table(spark, options.data_dir, "responses"))
+    usual = settings.REQUESTED_HITS if options.candidates == "live" else settings.FIRST_HITS
+    window = settings.HitWindow(usual.offset if options.offset is None else options.offset, options.rows)
     if options.candidates == "registry":
-        return RegistryTable(read_table(spark, options.data_dir, "registry"))
+        return RegistryTable(read_table(spark, options.data_dir, "registry"), window=window)
     if not (access_token := os.environ.get(ACCESS_TOKEN_VARIABLE)):
         raise SystemExit(f"live calls need an access token in ${ACCESS_TOKEN_VARIABLE}")
-    remote = RemoteSearch(HttpService(access_token), rate_limit=RateLimit(options.calls_per_second))
+    url_for = partial(registry_search_url, window=window)
+    remote = RemoteSearch(HttpService(access_token), url_for, RateLimit(options.calls_per_second))
     return LiveRegistry(NameLookup(spark, remote, f"{options.output_dir}/replies", options.retry_failures))
 
 

@@ -18,10 +18,12 @@ COMMON_LENGTH = """list_reduce(
         [0]),
     [0 FOR place IN range(length({right}) + 1)])[-1]"""
 
+TOTAL_LENGTH = "length({left} || {right})"
+
 PLAIN_SCORE = f"""CASE
     WHEN {{left}} = {{right}} THEN 100
     WHEN coalesce({{left}}, '') = '' OR coalesce({{right}}, '') = '' THEN 0
-    ELSE round_even(100 * (1 - (length({{left}} || {{right}}) - 2 * {COMMON_LENGTH}) / length({{left}} || {{right}})), 0)
+    ELSE round_even(100 * (1 - ({TOTAL_LENGTH} - 2 * {COMMON_LENGTH}) / {TOTAL_LENGTH}), 0)
     END::INTEGER"""
 
 

@@ -6,11 +6,11 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql.functions import arrow_udf
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from namesake.functions.subsequence import Texts, code_points
-from namesake.functions.text import ColumnOrName
+from namesake.functions.text import ColumnOrName, substrings
 
 # Each further edit doubles the number of covering signatures.
 MAX_COVERED_EDITS = 8
@@ -47,6 +47,31 @@ def covering_signatures(name: ColumnOrName, edits_per_character: float) -> Colum
     return _hash_lists(name, signatures)
 
 
+def piece_signatures(name: ColumnOrName, width: int, edits_per_character: float) -> tuple[Column, Column]:
+    """Hashes of a name's consecutive pieces, and of all its stretches of that width.
+
+    If a name has more pieces than edits, one of them survives among the stretches of any close name. The hashes
+    also hold a class of length, so wide that close names are at most one class apart.
+    """
+    length_class = F.floor(F.log(1 + edits_per_character, F.length(name)))
+
+    def hashes(texts: Column, classes: Column) -> Column:
+        return F.flatten(F.transform(classes, lambda each: F.transform(texts, lambda text: F.xxhash64(each, text))))
+
+    pieces = F.array_distinct(F.regexp_extract_all(name, F.lit(f"(?s).{{{width}}}"), 0))
+    neighbouring_classes = F.sequence(length_class - 1, length_class + 1)
+    return hashes(pieces, neighbouring_classes), hashes(substrings(name, width), F.array(length_class))
+
+
+def set_fingerprint(members: Column) -> Column:
+    """A list of one 64-bit word, of which each member flips one bit."""
+
+    def flip(bits: Column, member: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(member)))
+
+    return F.array(F.aggregate(members, F.lit(0).cast("bigint"), flip))
+
+
 def letter_fingerprint(name: ColumnOrName, words: int) -> Column:
     """``words`` times 64 bits, of which each character flips one. One insertion or deletion changes one bit."""
 
@@ -106,7 +131,7 @@ def _visible_characters() -> np.ndarray:
 def _hash_lists(name: ColumnOrName, compute: Callable[[Texts], tuple[np.ndarray, np.ndarray]]) -> Column:
     """A column of lists from a function that returns each name's number of hashes, and all hashes in a row."""
 
-    @arrow_udf(ArrayType(LongType()))
+    @F.arrow_udf(ArrayType(LongType()))
     def name_hashes(names: pa.Array) -> pa.Array:
         counts, hashes = compute(code_points(names))
         return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)), hashes.view(np.int64))

@@ -60,6 +60,11 @@ def tokens(name: ColumnOrName) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(name), F.lit(r"\p{L}{2,}"), 0))
 
 
+def substrings(name: ColumnOrName, length: int) -> Column:
+    """A name's distinct stretches of ``length`` characters, white space included."""
+    return F.array_distinct(F.regexp_extract_all(name, F.lit(f"(?s)(?=(.{{{length}}}))."), 1))
+
+
 def format_name(name: ColumnOrName) -> Column:
     """Drop outer quotes, leave one space between words, and give each word a single leading capital."""
     return F.initcap(F.trim(F.regexp_replace(trim_quotes(name), r"\p{IsWhite_Space}+", " ")))

@@ -28,7 +28,8 @@ def variant_slots(full_name: Column | None = None) -> Column:
 
 def variant_label(slot: str) -> Column:
     """The field that a position in ``variant_slots`` stands for. ``slot`` is a column name or an SQL expression."""
-    return F.expr(f"CASE {slot} WHEN 0 THEN 'full_name' WHEN 1 THEN 'credit_names' ELSE 'other_names_' || ({slot} - 2) END")
+    alias_label = f"'other_names_' || ({slot} - 2)"
+    return F.expr(f"CASE {slot} WHEN 0 THEN 'full_name' WHEN 1 THEN 'credit_names' ELSE {alias_label} END")
 
 
 def profile_tokens() -> Column:

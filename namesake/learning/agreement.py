@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from namesake.functions.text import comparable
 from namesake.operators.matching import passes
 from namesake.operators.relational import small_table
+from namesake.settings import CLOSE_SCORE
 
-CLOSE_SCORE = 90
 # Starting values for matches and non-matches: their shares, and their chances of having any one flag.
 START_SHARES = (0.1, 0.9)
 START_CHANCES = (0.9, 0.1)

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,10 +12,10 @@ from namesake.functions.text import ColumnOrName
 from namesake.operators.graph import connected_components, edges_by_shared_key
 from namesake.operators.identities import PAIR, ranked_pairs
 from namesake.operators.relational import join_skewed, top_per_key, with_group_totals, with_row_number
-from namesake.workspace import materialize
+from namesake.workspace import materialize, materialize_pass
 
 # The most pairs of one tangle that a single task walks through.
-MAX_PAIRS_PER_TANGLE = 1_000_000
+MAX_PAIRS_PER_TANGLE = 250_000
 
 
 def assign_identities(matches: DataFrame, max_pairs_per_tangle: int = MAX_PAIRS_PER_TANGLE) -> DataFrame:
@@ -26,18 +27,19 @@ def assign_identities(matches: DataFrame, max_pairs_per_tangle: int = MAX_PAIRS_
     """
     pairs = materialize(ranked_pairs(matches))
     columns, assigned = pairs.columns, []
-    while True:
+    for pass_number in count(1):
         tangled = _with_tangles(pairs)
         assigned.append(_walk(tangled.where(f"tangle_size <= {max_pairs_per_tangle}")).select(*columns))
         oversized = tangled.where(f"tangle_size > {max_pairs_per_tangle}")
         if oversized.isEmpty():
-            return reduce(DataFrame.union, assigned)
+            break
         oversized = materialize(oversized)
         certain = materialize(_certain_pairs(oversized, max_pairs_per_tangle).select(*columns).distinct())
         assigned.append(certain)
         for side in PAIR:
             oversized = join_skewed(oversized, certain.select(side), [side], "left_anti")
-        pairs = materialize(oversized.select(*columns))
+        pairs = materialize_pass(oversized.select(*columns), pass_number)
+    return reduce(DataFrame.union, assigned)
 
 
 def _strongest_first() -> list[ColumnOrName]:

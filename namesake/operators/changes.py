@@ -36,9 +36,10 @@ def unchanged_profiles(registry: DataFrame) -> DataFrame:
 
 def profile_versions(updates: DataFrame) -> DataFrame:
     """The version that each upsert, deactivation or merge leaves. Other kinds of update are ignored."""
+    state = "CASE change_kind WHEN 'upsert' THEN 'active' WHEN 'merge' THEN 'merged' ELSE 'deactivated' END"
     return updates.where("change_kind IN ('upsert', 'deactivate', 'merge')").selectExpr(
         "orcid_id",
-        "CASE change_kind WHEN 'upsert' THEN 'active' WHEN 'merge' THEN 'merged' ELSE 'deactivated' END AS profile_state",
+        f"{state} AS profile_state",
         "IF(change_kind = 'merge', merged_into, NULL) AS merged_into",
         *(f"IF(change_kind = 'upsert', {column}, NULL) AS {column}" for column in PROFILE_COLUMNS),
         *UPDATE_ORDER,
@@ -47,11 +48,12 @@ def profile_versions(updates: DataFrame) -> DataFrame:
 
 def current_profiles(registry: DataFrame, updates: DataFrame) -> DataFrame:
     """The newest version of every profile that the registry or an update knows."""
-    return newest_per_key(unchanged_profiles(registry).unionByName(profile_versions(updates)), ["orcid_id"], UPDATE_ORDER)
+    versions = unchanged_profiles(registry).unionByName(profile_versions(updates))
+    return newest_per_key(versions, ["orcid_id"], UPDATE_ORDER)
 
 
 def resolve_merges(profiles: DataFrame) -> DataFrame:
-    """For each merged profile, where its chain of merges ends and the ``outcome``: a state, ``missing`` or ``cycle``."""
+    """Where each merged profile's chain of merges ends, and the ``outcome``: a state, ``missing`` or ``cycle``."""
     chains = follow_chains(profiles.where("profile_state = 'merged'").select("orcid_id", "merged_into"))
     ends = join_skewed(chains, profiles.select(F.col("orcid_id").alias("target"), "profile_state"), ["target"], "left")
     return ends.selectExpr(

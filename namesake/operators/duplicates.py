@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from namesake.functions.text import comparable, sorted_words, trim_white_space
 from namesake.operators.collectors import with_collector_rows
 from namesake.operators.graph import edges_by_shared_key, with_clusters
-from namesake.operators.relational import join_skewed, with_computed, with_group_totals
+from namesake.operators.relational import join_skewed, with_computed
 from namesake.operators.similar_names import close_names
+from namesake.settings import CLOSE_SCORE
 from namesake.workspace import materialize
 
 
@@ -23,7 +24,7 @@ def duplicate_agents(names: DataFrame, collectors: DataFrame) -> DataFrame:
     return members.select("agent_id", "name_key", "group_size", "collector_rows", "survivor_agent_id")
 
 
-def spelling_clusters(kept: DataFrame, min_score: int = 90) -> DataFrame:
+def spelling_clusters(kept: DataFrame, min_score: int = CLOSE_SCORE) -> DataFrame:
     """Cluster agents of one last name whose lower-cased names are linked by scores of ``min_score`` or more.
 
     Each distinct spelling is compared once, on behalf of all agents that bear it.
@@ -32,7 +33,7 @@ def spelling_clusters(kept: DataFrame, min_score: int = 90) -> DataFrame:
     family = F.nullif(F.lower(trim_white_space("last_name")), F.lit(""))
     agents = materialize(kept.select("agent_id", family.alias("family"), F.lower("searched_name").alias("name")))
     bearers = agents.groupBy(*spelling).agg(F.min("agent_id"))
-    alike = close_names(agents.select(*spelling), None, min_score)
+    alike = close_names(agents, None, min_score, within=["family"])
     for side in ("left", "right"):
         alike = join_skewed(alike, bearers.toDF("family", f"{side}_name", f"{side}_agent"), ["family", f"{side}_name"])
     edges = alike.select("left_agent", "right_agent").union(edges_by_shared_key(agents, "agent_id", spelling))
@@ -41,7 +42,8 @@ def spelling_clusters(kept: DataFrame, min_score: int = 90) -> DataFrame:
 
 def profile_clusters(registry: DataFrame) -> DataFrame:
     """Cluster profiles that are linked by sharing both an email address and a family name."""
-    addresses = registry.select("orcid_id", comparable("family_names").alias("family"), F.explode("email").alias("email"))
-    usable = addresses.withColumn("email", comparable("email")).where("family <> '' AND email <> ''")
-    edges = edges_by_shared_key(usable, "orcid_id", ["family", "email"])
-    return with_clusters(registry.select("orcid_id"), "orcid_id", edges).withColumnRenamed("cluster_id", "cluster_orcid_id")
+    profiles = registry.select("orcid_id", comparable("family_names").alias("family"), "email")
+    addresses = profiles.withColumn("email", F.explode("email")).withColumn("email", comparable("email"))
+    edges = edges_by_shared_key(addresses.where("family <> '' AND email <> ''"), "orcid_id", ["family", "email"])
+    clustered = with_clusters(registry.select("orcid_id"), "orcid_id", edges)
+    return clustered.withColumnRenamed("cluster_id", "cluster_orcid_id")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namesake.operators.relational import join_skewed, with_group_totals
-from namesake.workspace import materialize
+from namesake.workspace import materialize, materialize_pass
 
 # How many edges a task holds in memory at a time.
 EDGES_PER_CHUNK = 2_000_000
@@ -18,20 +18,22 @@ EDGES_PER_CHUNK = 2_000_000
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
     """Give each ``node`` of a two-column table of edges a ``component``: some node that it is connected with.
 
-    In each pass, every task contracts its share of the edges to stars. A node that ends up in several stars
+    In each pass, every task reduces its share of the edges to stars. A node that ends up in several stars
     links their centres, and these links are the next pass's edges. Centres are picked by a fresh hash every
     time, so the graph shrinks by a constant factor whatever its shape. No component has to fit into a task.
     """
     edges = edges.toDF("node", "other")
     node_type = edges.schema["node"].dataType.simpleString()
-    contract = partial(_contract_to_stars, edges_per_chunk=edges_per_chunk)
+    star_schema = f"node {node_type}, centre {node_type}, draw bigint"
+    to_stars = partial(_reduce_to_stars, edges_per_chunk=edges_per_chunk)
     passes: list[DataFrame] = []
     while not passes or not edges.isEmpty():
+        pass_number = len(passes) + 1
         both_ways = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
         # Rebalancing keeps a node's edges together, unless there are so many that they have to be split.
         neighbourhoods = both_ways.hint("rebalance", "node").sortWithinPartitions("node")
-        drawn = neighbourhoods.selectExpr("*", *(f"xxhash64({len(passes)}, {end}) AS {end}_draw" for end in edges.columns))
-        stars = materialize(drawn.mapInArrow(contract, f"node {node_type}, centre {node_type}, draw bigint"))
+        draws = (f"xxhash64({pass_number}, {end}) AS {end}_draw" for end in edges.columns)
+        stars = materialize_pass(neighbourhoods.selectExpr("*", *draws).mapInArrow(to_stars, star_schema), pass_number)
         chosen = stars.groupBy("node").agg(F.min(F.struct("draw", "centre"))["centre"].alias("component"))
         links = stars.join(chosen, "node").where("centre <> component").select("centre", "component")
         edges = materialize(links.distinct().toDF("node", "other"))
@@ -65,8 +67,8 @@ def follow_chains(pointers: DataFrame) -> DataFrame:
     chain ends proves that there are no longer ones, so what is still open leads into a loop.
     """
     paths = materialize(pointers.toDF("node", "target").selectExpr("*", "1L AS hops", "false AS ended"))
-    open_before, open_now = None, paths.count()
-    while open_now and open_now != open_before:
+    open_counts = [paths.count()]
+    while True:
         onward = paths.toDF("target", "next_target", "next_hops", "next_ended")
         extended = join_skewed(paths.where("NOT ended"), onward, ["target"], "left").selectExpr(
             "node",
@@ -74,12 +76,13 @@ def follow_chains(pointers: DataFrame) -> DataFrame:
             "hops + coalesce(next_hops, 0) AS hops",
             "coalesce(next_ended, true) AS ended",
         )
-        paths = materialize(paths.where("ended").unionByName(extended).hint("rebalance"))
-        open_before, open_now = open_now, paths.where("NOT ended").count()
-    return paths.selectExpr("node", "IF(ended, target, NULL) AS target", "IF(ended, hops, NULL) AS hops")
+        paths = materialize_pass(paths.where("ended").unionByName(extended).hint("rebalance"), len(open_counts))
+        open_counts.append(paths.where("NOT ended").count())
+        if open_counts[-1] in (0, open_counts[-2]):
+            return paths.selectExpr("node", "IF(ended, target, NULL) AS target", "IF(ended, hops, NULL) AS hops")
 
 
-def _contract_to_stars(batches: Iterator[pa.RecordBatch], edges_per_chunk: int) -> Iterator[pa.RecordBatch]:
+def _reduce_to_stars(batches: Iterator[pa.RecordBatch], edges_per_chunk: int) -> Iterator[pa.RecordBatch]:
     chunk, edge_count = [], 0
     for batch in batches:
         chunk.append(batch)

@@ -16,9 +16,8 @@ def linked_pairs(matches: DataFrame, *carried: str) -> DataFrame:
     An agent's matches all come from one hit list, so steps by agent can safely share this one shuffle.
     """
     identified = matches.where("orcid_id IS NOT NULL").select(*PAIR, *carried, "match_confidence")
-    return identified.repartition("agent_id").groupBy(*PAIR, *carried).agg(
-        F.max("match_confidence").alias("match_confidence")
-    )
+    pairs = identified.repartition("agent_id").groupBy(*PAIR, *carried)
+    return pairs.agg(F.max("match_confidence").alias("match_confidence"))
 
 
 def ranked_pairs(matches: DataFrame) -> DataFrame:
@@ -95,7 +94,9 @@ def stale_matches(matches: DataFrame, profiles: DataFrame, resolved_merges: Data
     pairs = materialize(linked_pairs(matches).select(*PAIR))
     states = profiles.selectExpr("orcid_id", "profile_state AS problem")
     stale = join_skewed(pairs, states, ["orcid_id"], "left").fillna({"problem": "missing"}).where("problem <> 'active'")
-    successors = resolved_merges.where("outcome = 'active'").selectExpr("orcid_id", "final_orcid_id AS replacement_orcid_id")
+    successors = resolved_merges.where("outcome = 'active'").selectExpr(
+        "orcid_id", "final_orcid_id AS replacement_orcid_id"
+    )
     linked = pairs.selectExpr("agent_id", "orcid_id AS replacement_orcid_id", "true AS already_linked")
     return (
         join_skewed(stale, successors, ["orcid_id"], "left")

@@ -48,15 +48,16 @@ def retry_worklist(names: DataFrame, responses: DataFrame) -> DataFrame:
         names.join(latest.join(streaks, "agent_id", "left"), "agent_id", "left")
         .where("reason IS NULL OR failure_streak > 0")
         .fillna({"reason": "not_searched", "failure_streak": 0})
-        .selectExpr(*names.columns, "reason", "failure_streak", "last_tried_at", "last_answer.fetched_at AS last_answered_at")
+        .withColumn("last_answered_at", F.col("last_answer.fetched_at"))
+        .select(*names.columns, "reason", "failure_streak", "last_tried_at", "last_answered_at")
     )
 
 
 def rate_audit(responses: DataFrame, calls_per_second: int = CALLS_PER_SECOND) -> DataFrame:
     """For each hour: the calls, their peak load, and how many exceeded the rate limit or were throttled."""
-    calls = responses.select("response_id", "fetched_at", (F.col("error_code") == THROTTLED).alias("throttled")).distinct()
+    calls = responses.select("response_id", "fetched_at", "error_code").distinct()
     instants = calls.groupBy(F.unix_micros("fetched_at").alias("instant")).agg(
-        F.count("*").alias("calls"), F.count_if("throttled").alias("throttled")
+        F.count("*").alias("calls"), F.count_if(F.col("error_code") == THROTTLED).alias("throttled")
     )
     excess = f"load > {calls_per_second}"
     return _with_load(instants).groupBy(utc.hour_start(F.timestamp_micros("instant")).alias("hour_start")).agg(

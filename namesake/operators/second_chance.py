@@ -8,21 +8,24 @@ from namesake.functions.similarity import best_choice
 from namesake.functions.variants import profile_tokens, variant_slots
 from namesake.operators.relational import join_skewed, top_per_key, with_computed
 from namesake.operators.replies import current_candidates
+from namesake.operators.search import holder_counts
 from namesake.operators.similar_names import close_names
-from namesake.settings import Thresholds
+from namesake.settings import CLOSE_SCORE, Thresholds
 from namesake.workspace import materialize
 
+HIT = ("agent_id", "hit_pos", "orcid_id")
+
 
 def match_initials(rejected: DataFrame, registry: DataFrame) -> DataFrame:
     """For agents rejected for a bare initial: the profiles of that initial and family name, and the one if unique."""
 
-    def key(first: Column | str, last: Column | str) -> dict[str, Column]:
+    def key(first: text.ColumnOrName, last: text.ColumnOrName) -> dict[str, Column]:
         initial = F.lower(F.substring(text.trim_white_space(first), 1, 1))
         return {"initial": initial, "family": F.lower(text.trim_white_space(last))}
 
     initials = rejected.where("reject_reason = 'short_name'").where(F.col("first_name").rlike(r"\A\p{L}\z"))
     asking = initials.withColumns(key("first_name", "last_name")).where("length(family) >= 2")
-    profiles = with_computed(registry, **key(text.strip_punctuation("given_names"), text.strip_punctuation("family_names")))
+    profiles = with_computed(registry, **key(*map(text.strip_punctuation, ("given_names", "family_names"))))
     fitting = profiles.groupBy("initial", "family").agg(F.count("*").alias("fits"), F.min("orcid_id").alias("orcid_id"))
     return join_skewed(asking, fitting, ["initial", "family"], "left").selectExpr(
         "agent_id", "coalesce(fits, 0) AS candidate_count", "IF(fits = 1, orcid_id, NULL) AS orcid_id"
@@ -43,12 +46,12 @@ def match_nicknames(
         plain=best_choice("searched_name", "variants")["score"],
         match_confidence=best_choice(text.search_name("given_name", "middle_name", "last_name"), "variants")["score"],
     ).withColumn("plain_confidence", F.expr(f"IF(plain >= {thresholds.floor}, plain, NULL)"))
-    improved = scored.where(f"match_confidence >= {thresholds.pass_mark} AND match_confidence > coalesce(plain_confidence, -1)")
-    best = top_per_key(improved, ["agent_id", "hit_pos"], [F.desc("match_confidence"), "given_name"], 1)
-    return best.select("agent_id", "hit_pos", "orcid_id", "given_name", "match_confidence", "plain_confidence")
+    improved = scored.where(f"match_confidence >= greatest({thresholds.pass_mark}, plain_confidence + 1)")
+    best = top_per_key(improved, HIT, [F.desc("match_confidence"), "given_name"], 1)
+    return best.select(*HIT, "given_name", "match_confidence", "plain_confidence")
 
 
-def nearest_profiles(names: DataFrame, registry: DataFrame, min_score: int = 90) -> DataFrame:
+def nearest_profiles(names: DataFrame, registry: DataFrame, min_score: int = CLOSE_SCORE) -> DataFrame:
     """For each name, the closest profile in the whole registry and the number that score ``min_score`` or more."""
     asking = materialize(names.where("searched_name <> ''").selectExpr("agent_id", "searched_name AS left_name"))
     # Profiles with the same set of names count as one group, so a crowd of namesakes is not multiplied by the join.
@@ -74,18 +77,16 @@ def nearest_profiles(names: DataFrame, registry: DataFrame, min_score: int = 90)
 
 def rarity_weighted_scores(candidates: DataFrame, registry: DataFrame) -> DataFrame:
     """The cosine ``similarity`` of each name's and its hit's tokens, weighted by how rare they are in the registry."""
-    holders = registry.select(F.explode(profile_tokens()).alias("token")).groupBy("token").agg(F.count("*").alias("holders"))
-    both = with_computed(candidates, ours=text.tokens("searched_name"), theirs=profile_tokens())
-    sides = "array(array_intersect(ours, theirs), array_except(ours, theirs), array_except(theirs, ours))"
-    hit = ["agent_id", "hit_pos", "orcid_id"]
-    terms = both.selectExpr(*hit, f"explode(map_from_arrays(array('both', 'name', 'hit'), {sides})) AS (side, tokens)")
-    terms = terms.where("side = 'both' OR size(tokens) > 0").selectExpr(*hit, "side", "explode_outer(tokens) AS token")
-    square = f"IF(token IS NULL, 0, pow(1 + ln({1 + registry.count()} / (1 + coalesce(holders, 0))), 2))"
-    weighted = join_skewed(terms, holders, ["token"], "left").withColumn("square", F.expr(square))
-    cosine = """try_divide(
-        sum(square) FILTER (WHERE side = 'both'),
-        sqrt(sum(square) FILTER (WHERE side <> 'hit') * sum(square) FILTER (WHERE side <> 'name')))"""
-    return weighted.groupBy(*hit).agg(
-        F.expr("int(count(token) FILTER (WHERE side = 'both'))").alias("shared_tokens"),
+    sides = with_computed(candidates, ours=text.tokens("searched_name"), theirs=profile_tokens())
+    terms = sides.withColumn("token", F.explode_outer(F.array_union("ours", "theirs"))).selectExpr(
+        *HIT, "token", "array_contains(ours, token) AS in_name", "array_contains(theirs, token) AS in_hit"
+    )
+    holders = holder_counts(registry.select(F.explode(profile_tokens()).alias("token")))
+    square = F.expr(f"pow(1 + ln({1 + registry.count()} / (1 + coalesce(holders, 0))), 2)")
+    weighted = join_skewed(terms, holders, ["token"], "left").withColumn("square", square)
+    cosine = """sum(square) FILTER (WHERE in_name AND in_hit)
+        / sqrt(sum(square) FILTER (WHERE in_name) * sum(square) FILTER (WHERE in_hit))"""
+    return weighted.groupBy(*HIT).agg(
+        F.expr("int(count_if(in_name AND in_hit))").alias("shared_tokens"),
         F.expr(f"coalesce({cosine}, 0)").alias("similarity"),
     )

@@ -5,14 +5,18 @@ pass a cheap test on lengths and bit fingerprints inside the join, and only the
 """
 
 import math
-from typing import NamedTuple
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namesake.functions.signatures import MAX_COVERED_EDITS, covering_signatures, letter_fingerprint, minhash_bands
+from namesake.functions import signatures
+from namesake.functions.signatures import MAX_COVERED_EDITS
 from namesake.functions.similarity import plain_score
+from namesake.functions.text import substrings
 from namesake.operators.relational import join_skewed, spread, with_computed
+from namesake.settings import PERFECT_SCORE
 from namesake.workspace import materialize
 
 # A bucket with more left names than this is cut into tiles, which different tasks work on.
@@ -24,58 +28,46 @@ LOWEST_SEARCHABLE_SCORE = 80
 LONG_FINGERPRINT_WORDS = 8
 
 
-class _Side(NamedTuple):
-    """One input of a similarity join, with the expressions that bucket and summarise its ``name``."""
-
-    names: DataFrame
-    buckets: Column
-    size: Column
-    fingerprint: Column
-
-
 def close_names(
-    left: DataFrame, right: DataFrame | None, min_score: int, names_per_tile: int = NAMES_PER_TILE
+    left: DataFrame,
+    right: DataFrame | None,
+    min_score: int,
+    within: Sequence[str] = (),
+    names_per_tile: int = NAMES_PER_TILE,
 ) -> DataFrame:
     """Every pair of names with a plain ``score`` of at least ``min_score``, as ``left_name`` and ``right_name``.
 
-    Both inputs have a ``name`` column. Any other columns must be equal within a pair, and are returned with
+    Both inputs have a ``name`` column. A pair must also agree on the columns ``within``, which are returned with
     it. Without ``right``, each pair of different names in ``left`` is returned once. No pair is ever missed.
     """
-    if not LOWEST_SEARCHABLE_SCORE <= min_score <= 100:
-        raise ValueError(f"min_score must lie between {LOWEST_SEARCHABLE_SCORE} and 100: {min_score}")
+    if not LOWEST_SEARCHABLE_SCORE <= min_score <= PERFECT_SCORE:
+        raise ValueError(f"min_score must lie between {LOWEST_SEARCHABLE_SCORE} and {PERFECT_SCORE}: {min_score}")
     # The edits that a score rounded up to ``min_score`` allows: per character of both names, and of either one.
     tolerance = (100.5 - min_score) / 100 + 1e-9
     edits_per_character = 2 * tolerance / (1 - tolerance)
     longest_covered = math.floor((MAX_COVERED_EDITS + 1) / edits_per_character)
-    left = _numbered(left)
-    right = left if right is None else _numbered(right)
-
-    def short_side(names: DataFrame) -> _Side:
-        in_reach = names.where(f"length(name) <= {longest_covered + MAX_COVERED_EDITS}")
-        buckets = covering_signatures("name", edits_per_character)
-        return _Side(in_reach, buckets, F.length("name"), letter_fingerprint("name", 1))
-
-    def long_side(names: DataFrame, buckets: Column) -> _Side:
-        uncovered = names.where(f"length(name) > {longest_covered}")
-        return _Side(uncovered, buckets, F.length("name"), letter_fingerprint("name", LONG_FINGERPRINT_WORDS))
-
-    pieces, substrings = _piece_buckets(edits_per_character)
-    short = _bucket_pairs(short_side(left), short_side(right), tolerance, 1, names_per_tile)
-    long = _bucket_pairs(
-        long_side(left, pieces), long_side(right, substrings), tolerance, LONG_FINGERPRINT_WORDS, names_per_tile
-    )
-    candidates = short.union(long).where("left_id < right_id" if right is left else "true")
-    scored = with_computed(_with_names(candidates, left, right), score=plain_score("left_name", "right_name"))
+    # Narrow enough for any longer name to have at least one more piece than edits.
+    piece_width = math.floor((MAX_COVERED_EDITS + 1) / (MAX_COVERED_EDITS + 2) / edits_per_character)
+    left = _numbered(left, within)
+    right = left if right is None else _numbered(right, within)
+
+    def candidates(lengths: str, left_buckets: Column, right_buckets: Column, words: int) -> DataFrame:
+        fingerprint = signatures.letter_fingerprint("name", words)
+        join = _BucketJoin(F.length("name"), fingerprint, words, tolerance, within, names_per_tile)
+        return join.pairs(left.where(lengths), left_buckets, right.where(lengths), right_buckets)
+
+    covering = signatures.covering_signatures("name", edits_per_character)
+    pieces, stretches = signatures.piece_signatures("name", piece_width, edits_per_character)
+    with_a_short_name = candidates(f"length(name) <= {longest_covered + MAX_COVERED_EDITS}", covering, covering, 1)
+    both_long = candidates(f"length(name) > {longest_covered}", pieces, stretches, LONG_FINGERPRINT_WORDS)
+
+    ids = with_a_short_name.union(both_long).where("left_id < right_id" if right is left else "true")
+    scored = with_computed(_with_names(ids, left, right, within), score=plain_score("left_name", "right_name"))
     return scored.where(f"score >= {min_score}")
 
 
 def trigram_similar_names(
-    left: DataFrame,
-    right: DataFrame,
-    min_similarity: float = 0.7,
-    recall: float = 0.98,
-    hashes_per_band: int = 6,
-    names_per_tile: int = NAMES_PER_TILE,
+    left: DataFrame, right: DataFrame, min_similarity: float = 0.7, recall: float = 0.99
 ) -> DataFrame:
     """Pairs of names whose sets of trigrams have a Jaccard ``similarity`` of at least ``min_similarity``.
 
@@ -84,79 +76,61 @@ def trigram_similar_names(
     """
     if not (0 < min_similarity < 1 and 0 < recall < 1):
         raise ValueError("min_similarity and recall must lie strictly between 0 and 1")
-    bands = math.ceil(math.log(1 - recall) / math.log(1 - min_similarity**hashes_per_band))
     left, right = (_numbered(names.where("length(name) >= 3")) for names in (left, right))
+    # Two names that share only one word agree on about a third of their hashes. So one more hash in each band
+    # for every tripling of the input keeps a name's chance meetings level.
+    hashes_per_band = max(4, round(math.log(1 + min(left.count(), right.count()), 3)) - 6)
+    bands = math.ceil(math.log(1 - recall) / math.log(1 - min_similarity**hashes_per_band))
+    buckets = signatures.minhash_bands("name", bands, hashes_per_band)
 
-    def side(names: DataFrame) -> _Side:
-        fingerprint = F.expr("array(aggregate(trigrams, 0L, (bits, trigram) -> bits ^ shiftleft(1L, hash(trigram))))")
-        with_trigrams = with_computed(names, trigrams=_trigrams("name"))
-        return _Side(with_trigrams, minhash_bands("name", bands, hashes_per_band), F.size("trigrams"), fingerprint)
-
+    trigrams = substrings("name", 3)
     tolerance = (1 - min_similarity) / (1 + min_similarity) + 1e-9
-    pairs = _with_names(_bucket_pairs(side(left), side(right), tolerance, 1, names_per_tile), left, right)
-    compared = with_computed(pairs, ours=_trigrams("left_name"), theirs=_trigrams("right_name"))
+    join = _BucketJoin(F.size(trigrams), signatures.set_fingerprint(trigrams), 1, tolerance)
+    pairs = _with_names(join.pairs(left, buckets, right, buckets), left, right)
+
+    compared = with_computed(pairs, ours=substrings("left_name", 3), theirs=substrings("right_name", 3))
     similarity = F.expr("size(array_intersect(ours, theirs)) / size(array_union(ours, theirs))")
     measured = with_computed(compared, similarity=similarity).drop("ours", "theirs")
     return measured.where(F.col("similarity") >= min_similarity)
 
 
-def _numbered(names: DataFrame) -> DataFrame:
-    """The distinct rows, each with an ``id`` that stands in for its name while buckets are shuffled."""
-    distinct = spread(names.dropna().distinct())
-    return materialize(distinct.withColumn("id", F.monotonically_increasing_id()))
-
-
-def _trigrams(name: str) -> Column:
-    return F.array_distinct(F.regexp_extract_all(name, F.lit(r"(?s)(?=(...))."), 1))
+@dataclass(frozen=True)
+class _BucketJoin:
+    """Pairs up names that share a bucket, unless they differ in more than ``tolerance`` of their joint ``size``.
 
-
-def _piece_buckets(edits_per_character: float) -> tuple[Column, Column]:
-    """Buckets for two long names: the left one's consecutive pieces, and all such substrings of the right one.
-
-    There are more pieces than edits, so one of them survives whole. Buckets also hold a class of length, so
-    wide that close names are at most one class apart.
-    """
-    width = math.floor(1 / edits_per_character * (MAX_COVERED_EDITS + 1) / (MAX_COVERED_EDITS + 2))
-    length_class = f"floor(log({1 + edits_per_character}D, length(name)))"
-    pieces = f"array_distinct(regexp_extract_all(name, '(?s).{{{width}}}', 0))"
-    substrings = f"array_distinct(regexp_extract_all(name, '(?s)(?=(.{{{width}}})).', 1))"
-    return (
-        F.expr(
-            f"flatten(transform(sequence({length_class} - 1, {length_class} + 1),"
-            f" class -> transform({pieces}, piece -> xxhash64(class, piece))))"
-        ),
-        F.expr(f"flatten(transform(array({length_class}), class -> transform({substrings}, piece -> xxhash64(class, piece))))"),
-    )
-
-
-def _bucket_pairs(left: _Side, right: _Side, tolerance: float, fingerprint_words: int, names_per_tile: int) -> DataFrame:
-    """``left_id`` and ``right_id`` of names that share a bucket and may differ by at most ``tolerance`` of their size.
-
-    A pair appears once for each bucket it shares.
+    ``fingerprint`` is a list of ``words`` integers, in which each differing element flips one bit.
     """
-    ours, theirs = _bucket_rows(left, "left", fingerprint_words), _bucket_rows(right, "right", fingerprint_words)
-    sample = _bucket_rows(left._replace(names=left.names.sample(SIZING_SAMPLE, seed=0)), "left", 0)
-    tiles = sample.groupBy("bucket").agg(F.ceil(F.count("*") / (SIZING_SAMPLE * names_per_tile)).alias("tiles"))
-    crowded = materialize(tiles.where("tiles > 1"))
-    if not crowded.isEmpty():
-        ours = _into_tiles(ours, crowded, "array(pmod(xxhash64(left_id), tiles))")
-        theirs = _into_tiles(theirs, crowded, "sequence(0, tiles - 1)")
-    allowed = f"{tolerance}D * (left_size + right_size)"
-    flipped = " + ".join(f"bit_count(left_bits_{word} ^ right_bits_{word})" for word in range(fingerprint_words))
-    # Spark would size these inputs by their names rather than their buckets, and might broadcast one.
-    met = ours.hint("merge").join(theirs, "bucket")
-    return met.where(f"abs(left_size - right_size) <= {allowed} AND {flipped} <= {allowed}").select("left_id", "right_id")
-
-
-def _bucket_rows(side: _Side, prefix: str, fingerprint_words: int) -> DataFrame:
-    must_agree = [column for column in side.names.columns if column not in ("id", "name", "trigrams")]
-    summaries = with_computed(side.names, buckets=side.buckets, size=side.size, bits=side.fingerprint)
-    return summaries.withColumn("bucket", F.explode("buckets")).selectExpr(
-        f"xxhash64({', '.join(['bucket', *must_agree])}) AS bucket",
-        f"id AS {prefix}_id",
-        f"size AS {prefix}_size",
-        *(f"bits[{word}] AS {prefix}_bits_{word}" for word in range(fingerprint_words)),
-    )
+
+    size: Column
+    fingerprint: Column
+    words: int
+    tolerance: float
+    within: Sequence[str] = ()
+    names_per_tile: int = NAMES_PER_TILE
+
+    def pairs(self, left: DataFrame, left_buckets: Column, right: DataFrame, right_buckets: Column) -> DataFrame:
+        """``left_id`` and ``right_id``, once for each bucket that they share."""
+        ours, theirs = self._rows(left, left_buckets, "left"), self._rows(right, right_buckets, "right")
+        sample = self._in_buckets(left.sample(SIZING_SAMPLE, seed=0).withColumn("buckets", left_buckets))
+        tiles = F.ceil(F.count("*") / (SIZING_SAMPLE * self.names_per_tile)).alias("tiles")
+        crowded = materialize(sample.groupBy("bucket").agg(tiles).where("tiles > 1"))
+        if not crowded.isEmpty():
+            ours = _into_tiles(ours, crowded, "array(pmod(xxhash64(left_id), tiles))")
+            theirs = _into_tiles(theirs, crowded, "sequence(0, tiles - 1)")
+
+        flipped = " + ".join(f"bit_count(left_bits_{word} ^ right_bits_{word})" for word in range(self.words))
+        least_difference = f"greatest(abs(left_size - right_size), {flipped})"
+        may_be_close = f"{least_difference} <= {self.tolerance}D * (left_size + right_size)"
+        # Spark would size these inputs by their names rather than their buckets, and might broadcast one.
+        return ours.hint("merge").join(theirs, "bucket").where(may_be_close).select("left_id", "right_id")
+
+    def _rows(self, names: DataFrame, buckets: Column, side: str) -> DataFrame:
+        summaries = with_computed(names, buckets=buckets, size=self.size, bits=self.fingerprint)
+        bits = (f"bits[{word}] AS {side}_bits_{word}" for word in range(self.words))
+        return self._in_buckets(summaries).selectExpr("bucket", f"id AS {side}_id", f"size AS {side}_size", *bits)
+
+    def _in_buckets(self, names: DataFrame) -> DataFrame:
+        return names.withColumn("bucket", F.explode("buckets")).withColumn("bucket", F.xxhash64("bucket", *self.within))
 
 
 def _into_tiles(rows: DataFrame, crowded: DataFrame, tiles_of_row: str) -> DataFrame:
@@ -165,10 +139,13 @@ def _into_tiles(rows: DataFrame, crowded: DataFrame, tiles_of_row: str) -> DataF
     return tiled.withColumn("bucket", F.xxhash64("bucket", "tile")).select(*rows.columns)
 
 
-def _with_names(candidates: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
-    must_agree = [column for column in left.columns if column not in ("id", "name")]
-    pairs = candidates.distinct()
-    for prefix, names, keys in (("left", left, []), ("right", right, must_agree)):
-        renamed = names.withColumnsRenamed({"id": f"{prefix}_id", "name": f"{prefix}_name"})
-        pairs = join_skewed(pairs, renamed, [f"{prefix}_id", *keys])
-    return pairs.select(*must_agree, "left_name", "right_name")
+def _numbered(names: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The distinct names, each with an ``id`` that stands in for it while buckets are shuffled."""
+    distinct = spread(names.select(*within, "name").dropna().distinct())
+    return materialize(distinct.withColumn("id", F.monotonically_increasing_id()))
+
+
+def _with_names(ids: DataFrame, left: DataFrame, right: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    with_left = join_skewed(ids.distinct(), left.toDF(*within, "left_name", "left_id"), ["left_id"])
+    with_both = join_skewed(with_left, right.selectExpr("name AS right_name", "id AS right_id"), ["right_id"])
+    return with_both.select(*within, "left_name", "right_name")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from namesake.catalog import job
 from namesake.operators import assignment, cleaning, duplicates, identities
 from namesake.operators.matching import accepted_matches
+from namesake.settings import CLOSE_SCORE
 from namesake.sources.stored import store_table
 from namesake.sources.tables import read_table, read_tables
 from namesake.workspace import output_folder
@@ -50,7 +51,7 @@ def duplicate_agents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def duplicate_agent_clusters(spark: SparkSession, data_dir: str, min_score: int = 90) -> DataFrame:
+def duplicate_agent_clusters(spark: SparkSession, data_dir: str, min_score: int = CLOSE_SCORE) -> DataFrame:
     """Cluster agents whose names are spelling variants of one another, as candidates for merging."""
     return duplicates.spelling_clusters(cleaning.kept_agents(read_table(spark, data_dir, "agents")), min_score)
 

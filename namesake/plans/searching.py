@@ -10,7 +10,7 @@ from namesake.operators import cleaning, matching, replies, search, second_chanc
 from namesake.operators.collectors import only_collectors
 from namesake.operators.search import MAX_PROBE_PROFILES
 from namesake.operators.similar_names import trigram_similar_names
-from namesake.settings import REQUESTED_HITS, STRICT_RULES, HitWindow
+from namesake.settings import CLOSE_SCORE, REQUESTED_HITS, STRICT_RULES, HitWindow
 from namesake.sources.stored import store_table
 from namesake.sources.tables import read_tables
 from namesake.workspace import output_folder
@@ -70,7 +70,7 @@ def match_nicknames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def nearest_registry_name(spark: SparkSession, data_dir: str, min_score: int = 90) -> DataFrame:
+def nearest_registry_name(spark: SparkSession, data_dir: str, min_score: int = CLOSE_SCORE) -> DataFrame:
     """Find each name's closest profile in the whole registry, including misspellings that share no token with it."""
     agents, registry = read_tables(spark, data_dir, "agents", "registry")
     return second_chance.nearest_profiles(cleaning.searched_names(agents), registry, min_score)

@@ -8,7 +8,9 @@ SELECT
         ) THEN 'institution'
         WHEN length(given) = 1 OR length(surname) = 1 THEN 'short_name'
     END AS reject_reason,
-    regexp_replace(concat_ws(' ', given, nullif(middle, ''), surname), '^[ \t-\r]+|[ \t-\r]+$', '', 'g') AS searched_name
+    regexp_replace(
+        concat_ws(' ', given, nullif(middle, ''), surname), '^[ \t-\r]+|[ \t-\r]+$', '', 'g'
+    ) AS searched_name
 FROM (
     SELECT
         agent_id,

@@ -1,7 +1,11 @@
 -- The names of each hit. The lower place wins a tie.
 SELECT
     *,
-    CASE place WHEN 1 THEN 'full_name' WHEN 2 THEN 'credit_names' ELSE 'other_names_' || (place - 3) END AS source_field
+    CASE place
+        WHEN 1 THEN 'full_name'
+        WHEN 2 THEN 'credit_names'
+        ELSE 'other_names_' || (place - 3)
+    END AS source_field
 FROM (
     SELECT response_id, agent_id, hit_pos, orcid_id, unnest(listed) AS name, generate_subscripts(listed, 1) AS place
     FROM (

@@ -1,7 +1,11 @@
 SELECT
     orcid_id,
     (row_number() OVER (PARTITION BY orcid_id ORDER BY place) - 1)::INTEGER AS variant_pos,
-    CASE place WHEN 1 THEN 'full_name' WHEN 2 THEN 'credit_names' ELSE 'other_names_' || (place - 3) END AS source_field,
+    CASE place
+        WHEN 1 THEN 'full_name'
+        WHEN 2 THEN 'credit_names'
+        ELSE 'other_names_' || (place - 3)
+    END AS source_field,
     name
 FROM (
     SELECT orcid_id, unnest(listed) AS name, generate_subscripts(listed, 1) AS place

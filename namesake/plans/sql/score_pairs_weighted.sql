@@ -21,7 +21,8 @@ WITH normalised AS (
     ] AS rests
     FROM prepared
 ), comparisons AS (
-    SELECT query_id, choice_pos, sides, false AS partly, 1::DOUBLE AS word_weight, 1::DOUBLE AS part_weight FROM prepared
+    SELECT query_id, choice_pos, sides, false AS partly, 1::DOUBLE AS word_weight, 1::DOUBLE AS part_weight
+    FROM prepared
     UNION ALL
     SELECT query_id, choice_pos, sides, partly, 1, part_weight FROM prepared
     UNION ALL

@@ -14,6 +14,8 @@ INSTITUTION_WORDS = ("university", "institute", "college", "research")
 
 SCORE_FLOOR = 50
 PASS_MARK = 70
+# From this score on, two names count as spellings of one another.
+CLOSE_SCORE = 90
 PERFECT_SCORE = 100
 
 # The registry's limit on searches, for all of a client's workers together.

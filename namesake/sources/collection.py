@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namesake.sources.database import DatabaseTable
+from namesake.sources.tables import read_parquet, require_columns
 
 # The database's agent columns, with the name and type that each has in the jobs.
 AGENT_LAYOUT = {
@@ -19,16 +20,7 @@ def scan_agents(spark: SparkSession, source: DatabaseTable | str) -> DataFrame:
     """All agents of a database table or a Parquet export, values unchanged. A missing column is an error."""
     if isinstance(source, DatabaseTable):
         rows = source.read()
-        _require_columns(rows.columns, source.table)
+        require_columns(rows, AGENT_LAYOUT, source.table)
     else:
-        # A declared schema would fill a missing column with nulls, so the files' own columns are checked first.
-        _require_columns(spark.read.parquet(source).columns, source)
-        schema = ", ".join(f"{name} {kind}" for name, (_, kind) in AGENT_LAYOUT.items())
-        rows = spark.read.schema(schema).parquet(source)
+        rows = read_parquet(spark, source, ", ".join(f"{name} {kind}" for name, (_, kind) in AGENT_LAYOUT.items()))
     return rows.select(*(F.col(name).cast(kind).alias(column) for name, (column, kind) in AGENT_LAYOUT.items()))
-
-
-def _require_columns(found: list[str], source: str) -> None:
-    present = {name.lower() for name in found}
-    if missing := [name for name in AGENT_LAYOUT if name.lower() not in present]:
-        raise ValueError(f"{source} lacks the agent columns {', '.join(missing)}")

@@ -1,5 +1,7 @@
 """The input tables and their declared schemas. A data folder holds each of them as ``<name>.parquet``."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from namesake.sources import filesystem
@@ -31,8 +33,8 @@ SMALL_TABLE_BYTES_PER_CORE = 32 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema. A missing table is an error."""
-    return spark.read.schema(SCHEMAS[name]).parquet(_table_path(data_dir, name))
+    """Read one input table with its declared schema."""
+    return read_parquet(spark, _table_path(data_dir, name), SCHEMAS[name])
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -50,5 +52,18 @@ def read_table_spread(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return table.repartition(cores, table.columns[0]) if is_small else table
 
 
+def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read with a declared schema. A missing path is an error, and so is a column that Spark would fill with nulls."""
+    rows = spark.read.schema(schema).parquet(path)
+    require_columns(spark.read.parquet(path), rows.columns, path)
+    return rows
+
+
+def require_columns(rows: DataFrame, wanted: Iterable[str], source: str) -> None:
+    present = {name.lower() for name in rows.columns}
+    if missing := [name for name in wanted if name.lower() not in present]:
+        raise ValueError(f"{source} lacks the columns {', '.join(missing)}")
+
+
 def _table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"

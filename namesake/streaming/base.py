@@ -46,8 +46,8 @@ class StreamJob(ABC):
         """The job, with whatever fixed inputs it has taken from the tables in ``data_dir``."""
         folder = output_folder(spark, output_dir)
         # A stream evaluates its fixed side in every batch, so that side is computed and stored beforehand.
-        fixed = {name: store_table(rows, f"{folder}/{name}") for name, rows in cls.fixed_inputs(spark, data_dir).items()}
-        return cls(spark, folder, **fixed)
+        fixed = cls.fixed_inputs(spark, data_dir)
+        return cls(spark, folder, **{name: store_table(rows, f"{folder}/{name}") for name, rows in fixed.items()})
 
     @staticmethod
     def fixed_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

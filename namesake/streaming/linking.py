@@ -44,7 +44,8 @@ class ResponseLinker(StreamJob):
         return {"names": searched_names(read_table(spark, data_dir, "agents"))}
 
     def writer(self, responses: DataFrame) -> DataStreamWriter:
-        read = replies.read_responses(replies.distinct_responses(responses).join(self.names, "agent_id", "left"))
+        # Removing copies after the join spreads a busy agent's replies over all tasks before they are scored.
+        read = replies.read_responses(replies.distinct_responses(responses.join(self.names, "agent_id", "left")))
         wanted = read.where(replies.is_failure() | F.isnotnull("searched_name"))
         scored = score_candidates(replies.explode_hits(wanted, keep_empty=True))
         output = F.when(replies.is_failure(), "set_aside").when(passes(), "matches").alias("output")

@@ -1,5 +1,7 @@
 WITH pauses AS (
-    SELECT *, epoch_us(fetched_at) - lag(epoch_us(fetched_at)) OVER (PARTITION BY agent_id ORDER BY recency DESC) AS pause
+    SELECT
+        *,
+        epoch_us(fetched_at) - lag(epoch_us(fetched_at)) OVER (PARTITION BY agent_id ORDER BY recency DESC) AS pause
     FROM calls
 ), numbered AS (
     SELECT *, count(*) FILTER (WHERE pause > 1800000000) OVER (PARTITION BY agent_id ORDER BY recency DESC) AS number

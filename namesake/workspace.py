@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+PASSES_PER_WRITTEN_TABLE = 5
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,3 +38,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_pass(rows: DataFrame, pass_number: int) -> DataFrame:
+    """``materialize`` for the result of a loop's pass, counted from 1.
+
+    A checkpoint inherits Spark's size estimate, which every join multiplies, until after some twenty passes
+    planning does little but arithmetic. So every few passes are written as a table, whose size is measured.
+    """
+    if pass_number % PASSES_PER_WRITTEN_TABLE:
+        return materialize(rows)
+    path = f"{shared_folder(rows.sparkSession)}/passes/{new_run_label()}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

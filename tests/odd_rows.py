@@ -6,6 +6,7 @@ from tests.support import at, body, hit
 
 LOWEST_ID, HIGHEST_ID = -(2**63), 2**63 - 1
 LONG_NAME = " ".join(["Wilhelmina Theodora Augusta"] * 10)
+MISSPELLED = hit("odd-1", "Alice", "Mardin")
 
 ODD_ROWS = {
     "agents": [
@@ -22,7 +23,7 @@ ODD_ROWS = {
         (9, "A.", None, "Mar-den "),
         (10, "_", None, "Marden"),
         (11, LONG_NAME, None, "Marden"),
-        (12, "'  o'NEIL​  élan\"", "''", "𠃟㕕"),
+        (12, "' \u00a0o'NEIL\u200b  e\u0301lan\"", "''", "𠃟㕕"),
         (13, " ali ", None, "Marden"),
         (14, "Marden", None, "Alice"),
         (15,),
@@ -46,7 +47,7 @@ ODD_ROWS = {
         (1, LOWEST_ID, at(), body(hit("odd-1", "Alice", "Marden"), hit("odd-3", None, "Marden", "Alice Marden"))),
         (1, LOWEST_ID, at(), body(hit("odd-1", "Alice", "Marden"), hit("odd-3", None, "Marden", "Alice Marden"))),
         (2, HIGHEST_ID, at(days=90, microseconds=-1), body(hit("odd-2", "Alice", "Marden"))),
-        (3, HIGHEST_ID, at(days=90), body(None, {}, hit(None, "Alice", "Marden"), *[hit("odd-1", "Alice", "Mardin")] * 2)),
+        (3, HIGHEST_ID, at(days=90), body(None, {}, hit(None, "Alice", "Marden"), MISSPELLED, MISSPELLED)),
         (4, 1, at(hours=1), body(hit("odd-1", "ALICE", "marden")), "429"),
         (5, 1, at(hours=1), '{"expanded-result": [{"orcid-id": "odd-1"}'),
         (6, 1, at(minutes=30), "{}"),
@@ -96,5 +97,12 @@ ODD_ROWS = {
         (4, 2, "odd-5", at(), True),
         (5, 999, "odd-1", at(), True),
     ],
-    "nicknames": [("ALI ", "Alice"), ("ali", "Alice"), ("Ali", "Alison"), (None, "Alice"), ("", "Alice"), ("Ali", None)],
+    "nicknames": [
+        ("ALI ", "Alice"),
+        ("ali", "Alice"),
+        ("Ali", "Alison"),
+        ("Ali", None),
+        (None, "Alice"),
+        ("", "Alice"),
+    ],
 }

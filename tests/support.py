@@ -15,6 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from namesake import definitions
 from namesake.operators.relational import small_table
 from namesake.sources.tables import SCHEMAS, read_table
 
@@ -115,6 +116,11 @@ def run_sql(data_dir, query) -> pa.Table:
         return database.sql(query).to_arrow_table()
 
 
+def defined(data_dir, name) -> pa.Table:
+    """The rows of one of the relations that the library defines in SQL."""
+    return run_sql(data_dir, definitions.statement(name))
+
+
 def assert_same_table(result, expected: pa.Table):
     """The same columns, number types and rows, repeats included. Doubles may differ in their last digits."""
     actual = result.toArrow()

@@ -46,16 +46,18 @@ def test_strict_rules_keep_scripts_and_look_inside_names(spark):
 def test_word_lists_are_taken_literally_and_may_be_empty(spark):
     rules = CleaningRules(titles=("Ma'am", "a\\"), team_separators=("+",), institution_words=(), look_inside_names=True)
     names = [("MA'AM", "Lee"), ("A\\", "Lee"), ("Ann+Bo", "Lee"), ("Dr", "Lee"), ("College", "Lee")]
-    assert [route for route, _ in routes(spark, names, rules)] == ["ineligible", "ineligible", "team", "lookup", "lookup"]
+    found = [route for route, _ in routes(spark, names, rules)]
+    assert found == ["ineligible", "ineligible", "team", "lookup", "lookup"]
 
 
 @pytest.mark.parametrize("reason", cleaning.REJECT_RULES)
 def test_a_single_rule_keeps_rows_that_it_cannot_judge(spark, reason):
-    assert rows(cleaning.flag_by_rule(table(spark, "agents", [(1,)]), reason), "agent_id", "is_rejected") == [(1, False)]
+    nameless = table(spark, "agents", [(1,)])
+    assert rows(cleaning.flag_by_rule(nameless, reason), "agent_id", "is_rejected") == [(1, False)]
 
 
 def test_formatting_follows_unicode_title_case(spark):
-    entered = [" 'mcDONALD  o'neil' ", "anne-marie élan\n", "''", "ǆon ßa ﬁn", "ΟΔΟΣ", "a​B", "\t'ann'"]
+    entered = [" 'mcDONALD  o'neil' ", "anne-marie\u00a0élan\n", "''", "ǆon ßa ﬁn", "ΟΔΟΣ", "a\u200bB", "\t'ann'"]
     agents = table(spark, "agents", list(enumerate(entered)))
     assert [name for _, name in rows(cleaning.format_names(agents), "agent_id", "first_name")] == [
         "Mcdonald O'neil",
@@ -63,7 +65,7 @@ def test_formatting_follows_unicode_title_case(spark):
         "",
         "ǅon Ssa Fin",
         "Οδος",
-        "A​b",
+        "A\u200bb",
         "'ann",
     ]
 

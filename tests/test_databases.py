@@ -13,7 +13,11 @@ from namesake.sources.stored import StoredTable
 from tests.support import at, body, hit, rows, table
 
 SOURCE_SCHEMA = "AgentID bigint, FirstName string, MiddleInitial string, LastName string, Title string"
-AGENTS = [(-(2**63), " Ann ", "", 'O"Neil\n', None), (7, None, None, "𠃟é", None), (2**63 - 1, "Alice", None, "Marden", None)]
+AGENTS = [
+    (-(2**63), " Ann ", "", 'O"Neil\n', None),
+    (7, None, None, "𠃟é", None),
+    (2**63 - 1, "Alice", None, "Marden", None),
+]
 
 
 @pytest.fixture
@@ -53,14 +57,15 @@ def test_agents_come_back_unchanged_from_an_export(spark, output):
 
 def test_a_missing_column_or_table_is_an_error(spark, output, database_url):
     table(spark, SOURCE_SCHEMA, AGENTS).drop("Title").write.parquet(output)
-    with pytest.raises(ValueError, match="lacks the agent columns Title"):
+    with pytest.raises(ValueError, match="lacks the columns Title"):
         scan_agents(spark, output)
     with pytest.raises(Exception, match="does not exist"):
         scan_agents(spark, DatabaseTable(spark, database_url, "agent", "AgentID"))
 
 
 def test_stored_rows_win_and_repeating_an_insert_changes_nothing(spark, target):
-    first = load(spark, (1, "Ann", "later", 2), (1, "Ann", None, 1), (1, "Ann", "x" * 256, 0), (1, "é" * 255, "fits", 3))
+    rivals = [(1, "Ann", "later", 2), (1, "Ann", None, 1), (1, "Ann", "x" * 256, 0)]
+    first = load(spark, *rivals, (1, "é" * 255, "fits", 3))
     assert rows(insert_matches(target, first), "hit_pos", "problem") == [(0, "too_long"), (2, "repeated")]
 
     second = load(spark, (1, "Ann", "rival", 0), (1, "ann ", "distinct", 1))

@@ -3,11 +3,10 @@ from itertools import pairwise
 
 import pytest
 
-from namesake import definitions
 from namesake.operators.assignment import assign_identities
 from namesake.operators.graph import connected_components, follow_chains
 from namesake.plans import identities
-from tests.support import AS_IF_LARGE, rows, run_sql, session_settings, table
+from tests.support import AS_IF_LARGE, defined, rows, session_settings, table
 
 MATCHES = "agent_id bigint, orcid_id string, match_confidence int"
 
@@ -46,6 +45,12 @@ def test_chains_are_followed_to_their_end_and_loops_are_noticed(spark):
     assert rows(follow_chains(table(spark, "profile int, merged_into int", pointers))) == expected
 
 
+def test_many_passes_leave_the_size_estimate_manageable(spark):
+    followed = follow_chains(spark.range(5000).selectExpr("id", "id + 1"))
+    assert followed.where("target = 5000 AND hops = 5000 - node").count() == 5000
+    assert followed._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**200
+
+
 def walk_strongest_first(matches):
     taken = {}
     for agent_id, orcid_id, score in sorted(matches, key=lambda match: (-match[2], match[0], match[1])):
@@ -57,7 +62,9 @@ def walk_strongest_first(matches):
 @pytest.mark.parametrize("max_pairs_per_tangle", [1000, 40])
 def test_assignment_equals_one_walk_through_all_pairs(spark, max_pairs_per_tangle):
     chance = random.Random(2)
-    crowd = [(chance.randrange(80), f"id-{int(chance.paretovariate(0.6))}", chance.choice([70, 90])) for _ in range(300)]
+    crowd = [
+        (chance.randrange(80), f"id-{int(chance.paretovariate(0.6))}", chance.choice([70, 90])) for _ in range(300)
+    ]
     ever_weaker = [(1000 + step // 2, f"chain-{(step + 1) // 2:02}", 80) for step in range(70)]
     matches = crowd + ever_weaker
     assigned = assign_identities(table(spark, MATCHES, [*matches, (5000, None, 100)]), max_pairs_per_tangle)
@@ -66,6 +73,6 @@ def test_assignment_equals_one_walk_through_all_pairs(spark, max_pairs_per_tangl
 
 def test_assignment_of_the_sample_tables(spark, sample_data):
     data_dir = f"{sample_data}/sf0.01"
-    pairs = rows(run_sql(data_dir, definitions.statement("linked_pairs")).drop_columns("full_name"))
+    pairs = rows(defined(data_dir, "linked_pairs").drop_columns("full_name"))
     taken = set(walk_strongest_first([pair[:3] for pair in pairs]))
     assert rows(identities.assign_identities(spark, data_dir)) == [pair for pair in pairs if pair[:3] in taken]

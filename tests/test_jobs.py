@@ -51,11 +51,13 @@ def test_a_job_takes_its_parameters_from_the_command_line(spark, data, output):
 
 
 def test_the_link_command_reads_its_settings_from_a_file(spark, data, output, tmp_path):
-    data.fill(agents=[(1, "Zoë", None, "Lü"), (2, "Zoë", None, "Lü")], collectors=[(1, 2)], registry=[("id-1", "Zoë", "Lü")])
+    agents = [(1, "Zoë", None, "Lü"), (2, "Zoë", None, "Lü")]
+    data.fill(agents=agents, collectors=[(1, 2)], registry=[("id-1", "Zoë", "Lü")])
     settings = tmp_path / "nightly.args"
     settings.write_text("--candidates=registry\n--keep-all-scripts\n--collectors-only\n--run-label=nightly\n")
     main(["link", "--data-dir", data.path, "--output-dir", output, f"@{settings}"], spark)
-    assert rows(RunFiles(spark, f"{output}/nightly").read_matches()) == [(2, "Zoë Lü", "Zoë Lü", "full_name", "id-1", 100)]
+    matches = RunFiles(spark, f"{output}/nightly").read_matches()
+    assert rows(matches) == [(2, "Zoë Lü", "Zoë Lü", "full_name", "id-1", 100)]
 
 
 def test_live_calls_need_an_access_token(spark, data, output, monkeypatch):

@@ -8,41 +8,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from namesake import definitions
 from namesake.learning import spelling
 from namesake.operators.cleaning import kept_agents
 from namesake.operators.curation import judged_pairs
 from namesake.plans import models
 from namesake.sources.tables import read_tables
-from tests.support import at, body, hit, rows, run_sql, table
+from tests.support import at, body, defined, hit, rows, run_sql, table
 
 IS_LATER = "reviewed_at >= TIMESTAMPTZ '2025-05-01 00:00:00+00'"
 
-TEST_VERDICTS = f"""
-SELECT agent_id, orcid_id, v.is_same FROM verdicts v JOIN match_reviews USING (agent_id, orcid_id)
-GROUP BY ALL HAVING bool_and({IS_LATER})"""
-
-KNOWN_PAIRS = """
-SELECT agent_id, orcid_id
-FROM (SELECT agent_id, orcid_id FROM match_candidates UNION SELECT agent_id, orcid_id FROM match_reviews)
-JOIN kept_agents USING (agent_id) JOIN registry USING (orcid_id)"""
-
-TEST_KINDS = f"""
-SELECT agent_id, last(agent_kind ORDER BY reviewed_at, review_id) FROM agent_reviews JOIN agents USING (agent_id)
-WHERE agent_kind IS NOT NULL GROUP BY agent_id HAVING bool_and({IS_LATER})"""
-
-AGREEMENT_FLAGS = """
-SELECT
-    (nullif(lower(trim(last_name, ' ')), '') = lower(trim(family_names, ' '))) IS TRUE,
-    (nullif(lower(trim(first_name, ' '))[1], '') = lower(trim(given_names, ' '))[1]) IS TRUE,
-    hit_pos = 0,
-    (match_confidence >= 90) IS TRUE
-FROM match_candidates
-JOIN parse_candidates USING (agent_id, hit_pos)
-JOIN lookup_status USING (agent_id, response_id)
-JOIN agents USING (agent_id)
-WHERE is_current"""
-
 
 def with_changed_table(data_dir, folder, name, query):
     shutil.copytree(data_dir, folder, ignore=shutil.ignore_patterns(f"{name}.*"), copy_function=shutil.copyfile)
@@ -58,8 +32,8 @@ def held_out_report(tmp_path):
 def test_match_probabilities_beat_the_best_constant_without_seeing_later_reviews(spark, sample_data, tmp_path, output):
     data_dir = f"{sample_data}/sf0.01"
     predicted = rows(models.learned_match_probability(spark, data_dir, output))
-    verdicts = {row[:2]: row[2] for row in rows(run_sql(data_dir, definitions.complete(TEST_VERDICTS)))}
-    assert [row[:2] for row in predicted] == rows(run_sql(data_dir, definitions.complete(KNOWN_PAIRS)))
+    verdicts = {row[:2]: row[2] for row in rows(defined(data_dir, "held_out_verdicts"))}
+    assert [row[:2] for row in predicted] == rows(defined(data_dir, "scorable_pairs"))
     assert all(row[2] == (row[:2] in verdicts) and 0 <= row[3] <= 1 for row in predicted)
 
     tested = [(row[3], int(verdicts[row[:2]])) for row in predicted if row[2]]
@@ -75,7 +49,7 @@ def test_match_probabilities_beat_the_best_constant_without_seeing_later_reviews
 def test_agent_kinds_are_mostly_right_without_seeing_later_reviews(spark, sample_data, tmp_path, output):
     data_dir = f"{sample_data}/sf0.01"
     predicted = rows(models.learned_agent_kind(spark, data_dir, output))
-    true_kinds = dict(rows(run_sql(data_dir, TEST_KINDS)))
+    true_kinds = dict(rows(defined(data_dir, "held_out_kinds")))
     assert {agent_id for agent_id, is_test, _ in predicted if is_test} == set(true_kinds)
 
     right = Counter(kind for agent_id, _, kind in predicted if true_kinds.get(agent_id) == kind)
@@ -84,13 +58,15 @@ def test_agent_kinds_are_mostly_right_without_seeing_later_reviews(spark, sample
     assert fmean(shares.values()) >= 0.85
     assert held_out_report(tmp_path).set_index("true_kind")["share_right"].to_dict() == pytest.approx(shares)
 
-    relabelled = f"SELECT * REPLACE (if({IS_LATER} AND agent_kind <> '', 'team', agent_kind) AS agent_kind) FROM agent_reviews"
+    all_teams_later = f"if({IS_LATER} AND agent_kind IS NOT NULL, 'team', agent_kind)"
+    relabelled = f"SELECT * REPLACE ({all_teams_later} AS agent_kind) FROM agent_reviews"
     changed_dir = with_changed_table(data_dir, tmp_path / "changed", "agent_reviews", relabelled)
     assert rows(models.learned_agent_kind(spark, changed_dir)) == predicted
 
 
 def test_models_answer_for_nameless_rows_and_without_any_review(spark, data):
-    data.fill(agents=[(1,), (2, "?", None, "")], registry=[("id-1",)], responses=[(1, 2, at(), body(hit("id-1"), None))])
+    responses = [(1, 2, at(), body(hit("id-1"), None))]
+    data.fill(agents=[(1,), (2, "?", None, "")], registry=[("id-1",)], responses=responses)
     ((*pair, probability),) = rows(models.learned_match_probability(spark, data.path))
     assert pair == [2, "id-1", False]
     assert 0 <= probability <= 1
@@ -99,7 +75,7 @@ def test_models_answer_for_nameless_rows_and_without_any_review(spark, data):
 
 def test_agreement_weights_equal_a_fit_over_the_single_hits(spark, sample_data):
     data_dir = f"{sample_data}/sf0.001"
-    hits = rows(run_sql(data_dir, definitions.complete(AGREEMENT_FLAGS)))
+    hits = rows(defined(data_dir, "agreement_flags"))
     share, if_match, if_other = 0.1, [0.9] * 4, [0.1] * 4
 
     def posterior(flags):
@@ -141,7 +117,8 @@ def test_spelling_costs_raise_the_scores_of_held_out_matches_in_another_script(s
 
     transliterated = held_out.where(r"family_names RLIKE '\\p{IsCyrillic}' AND last_name <> ''")
     scores = spelling.score_spellings(transliterated, ["agent_id", "orcid_id", "is_same"], costs)
-    (_, _, other_fitted), (_, same_unit, same_fitted) = rows(scores.groupBy("is_same").avg("unit_score", "fitted_score"))
+    means = scores.groupBy("is_same").avg("unit_score", "fitted_score")
+    (_, _, other_fitted), (_, same_unit, same_fitted) = rows(means)
     assert same_unit < 10
     assert same_fitted > 60
     assert same_fitted > other_fitted + 15

@@ -1,6 +1,7 @@
 import csv
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import AnalysisException
@@ -25,8 +26,9 @@ AGENTS = [
     (6, "Never", None, "Searched"),
     (7, "Newest", None, "Failed"),
 ]
+HITS = [hit("id-1", "Alice", "Marden"), hit("id-2", "A.", "Marden"), hit("id-3", "Marden", "Alice")]
 RESPONSES = [
-    (1, 1, at(days=1), body(hit("id-1", "Alice", "Marden"), hit("id-2", "A.", "Marden"), hit("id-3", "Marden", "Alice"))),
+    (1, 1, at(days=1), body(*HITS)),
     (2, 1, at(), body(hit("id-old", "Alice", "Marden"))),
     (3, 7, at(), body(hit("id-7", "Newest", "Failed"))),
     (4, 7, at(), None, "503"),
@@ -136,9 +138,16 @@ def test_a_missing_table_is_an_error(spark, tmp_path):
         link_names(spark, str(tmp_path))
 
 
+def test_a_missing_column_is_an_error(spark, data):
+    pq.write_table(data.read("agents").drop("last_name").toArrow(), f"{data.path}/agents.parquet")
+    with pytest.raises(ValueError, match="lacks the columns last_name"):
+        link_names(spark, data.path)
+
+
 def test_awkward_text_survives_csv_and_batches_are_appended(spark, output):
-    titles = [' a, "b" ', "line\nfeed\r\nreturn\r", "back\\slash\\", '\\"', "\t#𠃟﻿", "title", "NULL"]
-    rejected = rejected_agents(table(spark, "agents", [(n, " and ", None, "Lee", title) for n, title in enumerate(titles)]))
+    titles = [' a, "b" ', "line\nfeed\r\nreturn\r", "back\\slash\\", '\\"', "\t#𠃟\ufeff", "title", "NULL"]
+    teams = [(number, " and ", None, "Lee", title) for number, title in enumerate(titles)]
+    rejected = rejected_agents(table(spark, "agents", teams))
     files = RunFiles(spark, output)
     files.append_rejects(rejected.where("agent_id < 3"))
     files.append_rejects(rejected.where("agent_id >= 3"))

@@ -8,7 +8,8 @@ from tests.support import at, body, hit, rows, table
 
 def statuses(spark, bodies, error_code=None):
     responses = table(spark, "responses", [(number, 1, at(), text, error_code) for number, text in enumerate(bodies)])
-    return {bodies[number]: status for number, status in rows(replies.read_responses(responses), "response_id", "status")}
+    read = rows(replies.read_responses(responses), "response_id", "status")
+    return {bodies[number]: status for number, status in read}
 
 
 def test_anything_but_one_complete_object_is_unreadable(spark):
@@ -46,7 +47,8 @@ def test_an_error_code_outweighs_the_body(spark):
 
 
 def test_hits_keep_their_order_their_nulls_and_their_text(spark):
-    text = json.dumps({"expanded-result": [None, hit("id-1", " Zoë\n", "", None, ["", None, "𠃟"]), {"email": []}]}, indent=2)
+    hits = [None, hit("id-1", " Zoë\n", "", None, ["", None, "𠃟"]), {"email": []}]
+    text = json.dumps({"expanded-result": hits}, indent=2)
     candidates = replies.all_candidates(table(spark, "responses", [(1, 1, at(), text)] * 2))
     assert rows(candidates, "hit_pos", "orcid_id", "given_names", "family_names", "other_names", "email") == [
         (0, None, None, None, None, None),

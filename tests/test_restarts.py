@@ -4,13 +4,12 @@ from pathlib import Path
 
 import pytest
 
-from namesake import definitions
 from namesake.plans.paged import PagedRun
 from namesake.plans.staged import StagedRun, link_stage_snapshots
 from namesake.sources.candidates import CandidateSource, RecordedResponses
 from namesake.sources.formats import FileFormat
 from namesake.sources.tables import read_table, read_tables
-from tests.support import assert_same_table, rows, run_sql
+from tests.support import assert_same_table, defined, rows
 
 
 class Stopped(Exception):
@@ -53,8 +52,8 @@ def test_a_paged_run_survives_a_stop_in_each_of_its_writes(spark, sample_data, o
     restarted.prepare(agents.where("false"), batches=7)
     restarted.finish(source)
     restarted.finish(Untouchable())
-    assert_same_table(restarted.report(), run_sql(data_dir, definitions.statement("link_names_paged")))
-    assert_same_table(restarted.matches.read().fillna(""), run_sql(data_dir, definitions.statement("write_matches_csv")))
+    assert_same_table(restarted.report(), defined(data_dir, "link_names_paged"))
+    assert_same_table(restarted.matches.read().fillna(""), defined(data_dir, "write_matches_csv"))
 
 
 def test_a_staged_run_reuses_complete_stages_and_redoes_half_written_ones(spark, sample_data, output, monkeypatch):
@@ -66,14 +65,15 @@ def test_a_staged_run_reuses_complete_stages_and_redoes_half_written_ones(spark,
         return read_table(spark, data_dir, name)
 
     def restart():
-        return StagedRun(spark, output, "run-1", lambda: open_table("agents"), lambda: RecordedResponses(open_table("responses")))
+        inputs = lambda: open_table("agents"), lambda: RecordedResponses(open_table("responses"))
+        return StagedRun(spark, output, "run-1", *inputs)
 
     for folder_name in ("enriched", "matched"):
         with monkeypatch.context() as patch, pytest.raises(Stopped):
             stop_while_writing(patch, folder_name)
             restart().report()
 
-    assert_same_table(restart().report(), run_sql(data_dir, definitions.statement("link_stage_snapshots")))
+    assert_same_table(restart().report(), defined(data_dir, "link_stage_snapshots"))
     assert opened == ["agents", "responses", "responses"]
 
 

@@ -9,7 +9,7 @@ from namesake.sources.stored import store_table
 from tests.support import AS_IF_LARGE, rows, session_settings, table
 
 NAMES = "agent_id bigint, searched_name string"
-WORDS = ["Lee", "ANN", "bo", "Zoë", "zoe", "Ode", "Иван", "𠃟㕕", "ｚｚ", *(f"{letter}ax" for letter in "bcdfghjklm"), "x", "7"]
+WORDS = "Lee ANN bo Zoë zoe Ode Иван 𠃟㕕 ｚｚ bax cax dax fax gax hax jax kax lax max x 7".split()
 
 
 def random_names(seed, count):
@@ -33,7 +33,8 @@ def test_registry_search_equals_brute_force(spark, output, window):
     for agent_id, name in enumerate(names):
         count, probe = min(((holders[token], token) for token in tokens_of(name) if holders[token]), default=(0, None))
         status = "no_hits" if not count else "too_common" if count > 60 else "ok"
-        found = [(id_, len(tokens_of(name) & tokens_of(held))) for id_, held in profiles.items() if probe in tokens_of(held)]
+        holding = {id_: tokens_of(held) for id_, held in profiles.items() if probe in tokens_of(held)}
+        found = [(id_, len(tokens_of(name) & held)) for id_, held in holding.items()]
         ranked = enumerate(sorted(found if status == "ok" else [], key=lambda hit: -hit[1]), start=1)
         hits = [(agent_id, rank, status, *hit) for rank, hit in ranked][window.offset : window.last_rank]
         expected += hits or [(agent_id, 0, status, None, None)]
@@ -48,7 +49,8 @@ def test_registry_search_equals_brute_force(spark, output, window):
 def test_author_search_equals_brute_force(spark):
     chance = random.Random(3)
     names = [*random_names(4, 120), "Unlisted Ode"]
-    authors = [(f"a-{number:03}", name, chance.choice([None, 0, 5, 9])) for number, name in enumerate(random_names(5, 300))]
+    display_names = enumerate(random_names(5, 300))
+    authors = [(f"a-{number:03}", name, chance.choice([None, 0, 5, 9])) for number, name in display_names]
     most_published = sorted(authors, key=lambda author: (author[2] is None, -(author[2] or 0), author[0]))
 
     expected = []

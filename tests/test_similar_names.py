@@ -57,7 +57,7 @@ def test_no_close_pair_is_missed_at_any_length(spark, min_score):
 def test_crowded_buckets_are_tiled_without_changing_the_result(spark):
     names = ["".join(given) + " van der Marden-Lee" for given in product("abcdefg", repeat=3)]
     families = table(spark, "family string, name string", [("lee", name) for name in names] + [("other", names[0])])
-    found = close_names(families, None, 90, names_per_tile=10)
+    found = close_names(families, None, 90, within=["family"], names_per_tile=10)
     unordered = sorted((*sorted(pair), score) for _, *pair, score in rows(found))
     assert unordered == all_close_pairs(combinations(names, 2), 90)
 

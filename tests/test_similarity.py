@@ -62,7 +62,7 @@ def test_the_earliest_choice_wins_and_null_choices_take_no_part(spark):
 
 def test_folding_ignores_case_accents_and_punctuation(spark):
     cases = [
-        ("JOSÉ  Núñez-Ruiz", ["josé nunezruiz."], 100),
+        ("JOSÉ  Núñez-Ruiz", ["jose\u0301\u00a0nunezruiz."], 100),
         ("ΟΔΥΣΣΕΑΣ", ["Οδυσσέας"], 100),
         ("Sørn", ["Sorn"], 75),
         ("?", ["_"], 0),

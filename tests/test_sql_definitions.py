@@ -8,7 +8,7 @@ from namesake import definitions
 from namesake.catalog import all_jobs
 from namesake.sources.tables import SCHEMAS
 from tests.odd_rows import ODD_ROWS
-from tests.support import assert_same_table, run_sql, write_parquet
+from tests.support import assert_same_table, defined, write_parquet
 
 DEFINED_JOBS = sorted(definitions.defined_names() & set(all_jobs()))
 
@@ -27,6 +27,6 @@ def data_dir(spark, sample_data, tmp_path_factory):
 
 @pytest.mark.parametrize("name", DEFINED_JOBS)
 def test_job_equals_its_definition(spark, data_dir, name):
-    expected = run_sql(data_dir, definitions.statement(name))
+    expected = defined(data_dir, name)
     assert expected.num_rows > 0
     assert_same_table(all_jobs()[name](spark, data_dir), expected)

@@ -35,7 +35,11 @@ def test_edits_are_routed_once(spark, output):
     deliver(job, agent_edits=[first, first, (2, 1, at(), "delete")])
     forget_last_commit(job)
     deliver(job, agent_edits=[first, (3, 1, at(days=-400), "upsert", "A.", None, "Lee"), (4, 2, at(), "upsert")])
-    assert rows(job.result()) == [(1, 1, "lookup", "Ann Lee"), (3, 1, "short_name", "A Lee"), (4, 2, "ineligible", None)]
+    assert rows(job.result()) == [
+        (1, 1, "lookup", "Ann Lee"),
+        (3, 1, "short_name", "A Lee"),
+        (4, 2, "ineligible", None),
+    ]
     assert len(list(Path(output, "routed").glob("route=*"))) == 3
 
 
@@ -83,7 +87,10 @@ def test_a_late_call_joins_two_sessions(spark, output):
     assert job.result().count() == 3
     forget_last_commit(job)
     deliver(job, responses=[calls[0], (4, 1, at(minutes=40), None)])
-    assert rows(job.result()) == [(1, at(minutes=10), at(minutes=70), 3, 2, "ok"), (1, too_late, too_late, 1, 0, "no_hits")]
+    assert rows(job.result()) == [
+        (1, at(minutes=10), at(minutes=70), 3, 2, "ok"),
+        (1, too_late, too_late, 1, 0, "no_hits"),
+    ]
 
 
 def test_an_edit_finds_its_first_call_whichever_stream_delivers_first(spark, output):
@@ -92,7 +99,8 @@ def test_an_edit_finds_its_first_call_whichever_stream_delivers_first(spark, out
     edits = [(agent_id, agent_id, at(minutes=50), "upsert") for agent_id in (1, 2, 3)]
     deliver(job, agent_edits=edits, responses=[(9, 3, at(minutes=61))])
     forget_last_commit(job)
-    deliver(job, agent_edits=edits[:1], responses=[(8, 3, at(minutes=50)), (7, 3, at(minutes=50)), (6, 3, at(minutes=49))])
+    late_calls = [(8, 3, at(minutes=50)), (7, 3, at(minutes=50)), (6, 3, at(minutes=49))]
+    deliver(job, agent_edits=edits[:1], responses=late_calls)
     assert rows(job.result()) == [(1, 1, 1, 3_600_000_000), (2, 2, None, None), (3, 3, 7, 0)]
 
 

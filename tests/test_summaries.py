@@ -4,30 +4,14 @@ from collections import Counter
 
 import pytest
 
-from namesake import definitions
 from namesake.operators.curation import review_sample
 from namesake.plans import reports, summaries
-from tests.support import at, body, hit, rows, run_sql
-
-EXACT_REACH = """
-SELECT coalesce(month_label, 'all'), count(*), count(DISTINCT orcid_id), count(DISTINCT agent_id)
-FROM (
-    SELECT strftime(make_timestamp(epoch_us(fetched_at)), '%Y-%m') AS month_label, orcid_id, agent_id
-    FROM parse_candidates JOIN calls USING (response_id, agent_id)
-)
-GROUP BY ROLLUP (month_label)"""
-
-KNOWN_LAST_NAMES = r"""
-SELECT
-    agent_id,
-    last_name,
-    list_has_any(regexp_extract_all(lower(last_name), '\pL{2,}'), (SELECT list(token) FROM token_holders)) AS is_known
-FROM kept_agents"""
+from tests.support import at, body, defined, hit, rows
 
 
 def test_reach_estimates_are_close_to_the_exact_counts(spark, sample_data):
     data_dir = f"{sample_data}/sf0.1"
-    exact = rows(run_sql(data_dir, definitions.complete(EXACT_REACH)))
+    exact = rows(defined(data_dir, "exact_reach"))
     estimated = rows(summaries.approx_distinct_identities(spark, data_dir))
     assert [row[:2] for row in estimated] == [row[:2] for row in exact]
     assert [row[2:] for row in estimated] == [pytest.approx(row[2:], rel=0.03) for row in exact]
@@ -42,7 +26,7 @@ def test_reach_counts_repeats_once_and_null_identifiers_never(spark, data):
 
 def test_the_screen_passes_every_known_last_name_and_few_others(spark, sample_data):
     data_dir = f"{sample_data}/sf0.01"
-    exact = rows(run_sql(data_dir, definitions.complete(KNOWN_LAST_NAMES)))
+    exact = rows(defined(data_dir, "known_last_names"))
     screened = rows(summaries.approx_registry_screen(spark, data_dir))
     assert [row[:2] for row in screened] == [row[:2] for row in exact]
     answers = Counter((truth[2], answer[2]) for truth, answer in zip(exact, screened, strict=True))
@@ -59,8 +43,7 @@ def test_the_screen_ignores_case_and_stops_names_without_tokens(spark, data):
 
 def test_a_sample_has_fifty_rows_of_each_band_and_weights_that_add_up(spark, sample_data):
     data_dir = f"{sample_data}/sf0.001"
-    banded = "SELECT agent_id, hit_pos, orcid_id, match_confidence, coalesce(match_confidence // 10 * 10, 0)"
-    population = rows(run_sql(data_dir, definitions.complete(f"{banded} FROM match_candidates WHERE orcid_id IS NOT NULL")))
+    population = rows(defined(data_dir, "banded_hits"))
     sizes = Counter(row[4] for row in population)
     sample = rows(reports.review_sample(spark, data_dir))
 
@@ -70,7 +53,9 @@ def test_a_sample_has_fifty_rows_of_each_band_and_weights_that_add_up(spark, sam
 
 
 def test_a_sample_depends_on_its_seed_alone_and_favours_no_rows(spark):
-    scored = spark.range(4000).selectExpr("id div 4 agent_id", "int(id % 4) hit_pos", "'id' orcid_id", "75 match_confidence")
+    scored = spark.range(4000).selectExpr(
+        "id div 4 AS agent_id", "int(id % 4) AS hit_pos", "'id-1' AS orcid_id", "75 AS match_confidence"
+    )
     sample = rows(review_sample(scored, 800, seed=1))
     assert rows(review_sample(scored.repartition(3), 800, seed=1)) == sample
     assert len(set(sample) & set(rows(review_sample(scored, 800, seed=2)))) == pytest.approx(160, abs=45)

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 from namesake import definitions
 from namesake.operators.lookup_history import rate_audit
 from namesake.plans import upkeep
-from tests.support import assert_same_table, at, rows, run_sql, table
+from tests.support import assert_same_table, at, defined, rows, run_sql, table
 
 
 def test_a_late_older_edit_undoes_nothing_in_a_later_run(spark, data, output):
@@ -28,7 +28,7 @@ def test_a_late_older_update_revives_no_profile_in_a_later_run(spark, data, outp
 
 def test_relinking_equals_linking_the_edited_table_and_can_be_repeated(spark, sample_data, data, output):
     data_dir = f"{sample_data}/sf0.01"
-    pq.write_table(run_sql(data_dir, definitions.statement("merge_agent_edits")), f"{data.path}/agents.parquet")
+    pq.write_table(defined(data_dir, "merge_agent_edits"), f"{data.path}/agents.parquet")
     shutil.copyfile(f"{data_dir}/responses.parquet", f"{data.path}/responses.parquet")
     from_scratch = "SELECT m.*, last_edit_id IS NOT NULL AS is_relinked FROM link_names m JOIN agents USING (agent_id)"
     expected = run_sql(data.path, definitions.complete(from_scratch))
