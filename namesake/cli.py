@@ -14,6 +14,7 @@ from namesake.catalog import Job, all_jobs
 from namesake.operators.collectors import only_collectors
 from namesake.plans.authors import lookup_authors
 from namesake.plans.linking import run_linking
+from namesake.plans.lookups import fetch_responses
 from namesake.session import build_session
 from namesake.sources import match_table
 from namesake.sources.candidates import CandidateSource, LiveRegistry, RecordedResponses, RegistryTable
@@ -21,7 +22,7 @@ from namesake.sources.collection import scan_agents
 from namesake.sources.database import DatabaseTable
 from namesake.sources.formats import CSV, PARQUET
 from namesake.sources.lookup import NameLookup, RateLimit, RemoteSearch
-from namesake.sources.services import HttpService, registry_search_url
+from namesake.sources.services import REGISTRY_ENDPOINT, HttpService, registry_search_url
 from namesake.sources.tables import read_table
 from namesake.streaming import linking, monitoring
 from namesake.workspace import materialize
@@ -65,6 +66,12 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--every", help="keep running at this interval, such as '1 minute' (default: catch up once)")
     follow.set_defaults(command=_follow)
 
+    lookup = commands.add_parser("lookup", help="ask the registry about every kept agent, for a table of responses")
+    _add_folders(lookup)
+    _add_search_arguments(lookup)
+    _add_result_arguments(lookup)
+    lookup.set_defaults(command=_lookup)
+
     authors = commands.add_parser("lookup-authors", help="ask the scholarly catalogue about every kept agent")
     _add_folders(authors)
     _add_result_arguments(authors)
@@ -82,6 +89,15 @@ def _add_result_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--format", choices=FORMATS, default="parquet")
 
 
+def _add_search_arguments(parser: argparse.ArgumentParser) -> None:
+    search = parser.add_argument_group(f"searching (live calls need ${ACCESS_TOKEN_VARIABLE})")
+    search.add_argument("--offset", type=int, help="hits to skip (default: 0 in a registry table, 4 in live calls)")
+    search.add_argument("--rows", type=int, default=settings.FIRST_HITS.rows, help="hits to take for each name")
+    search.add_argument("--endpoint", default=REGISTRY_ENDPOINT)
+    search.add_argument("--calls-per-second", type=int, default=settings.CALLS_PER_SECOND)
+    search.add_argument("--retry-failures", action="store_true", help="ask again where a stored reply is a failure")
+
+
 def _add_link_arguments(parser: argparse.ArgumentParser) -> None:
     _add_folders(parser)
     parser.add_argument("--run-label", help="the run's folder under OUTPUT_DIR (default: its starting time)")
@@ -102,12 +118,8 @@ def _add_link_arguments(parser: argparse.ArgumentParser) -> None:
     rules.add_argument("--floor", type=int, default=settings.SCORE_FLOOR)
     rules.add_argument("--pass-mark", type=int, default=settings.PASS_MARK)
 
-    candidates = parser.add_argument_group(f"candidates (live calls need ${ACCESS_TOKEN_VARIABLE})")
-    candidates.add_argument("--candidates", choices=("responses", "registry", "live"), default="responses")
-    candidates.add_argument("--offset", type=int, help="hits to skip (default: 0 in a registry table, 4 in live calls)")
-    candidates.add_argument("--rows", type=int, default=settings.FIRST_HITS.rows, help="hits to take for each name")
-    candidates.add_argument("--calls-per-second", type=int, default=settings.CALLS_PER_SECOND)
-    candidates.add_argument("--retry-failures", action="store_true", help="ask again where a stored reply is a failure")
+    parser.add_argument("--candidates", choices=("responses", "registry", "live"), default="responses")
+    _add_search_arguments(parser)
 
     target = parser.add_argument_group("target table (default: CSV outputs only)")
     target.add_argument("--target-url", help="JDBC URL, with $NAMESAKE_TARGET_USER and $NAMESAKE_TARGET_PASSWORD")
@@ -139,6 +151,11 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(options.job(spark, options.data_dir, **parameters), options)
 
 
+def _lookup(spark: SparkSession, options: argparse.Namespace) -> None:
+    agents = read_table(spark, options.data_dir, "agents")
+    _deliver(fetch_responses(agents, _remote_registry(options), options.output_dir), options)
+
+
 def _lookup_authors(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(lookup_authors(read_table(spark, options.data_dir, "agents"), output_dir=options.output_dir), options)
 
@@ -188,15 +205,21 @@ def _agents(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _candidate_source(spark: SparkSession, options: argparse.Namespace) -> CandidateSource:
     if options.candidates == "responses":
         return RecordedResponses(read_table(spark, options.data_dir, "responses"))
-    usual = settings.REQUESTED_HITS if options.candidates == "live" else settings.FIRST_HITS
-    window = settings.HitWindow(usual.offset if options.offset is None else options.offset, options.rows)
     if options.candidates == "registry":
-        return RegistryTable(read_table(spark, options.data_dir, "registry"), window=window)
+        registry = read_table(spark, options.data_dir, "registry")
+        return RegistryTable(registry, window=_window(options, settings.FIRST_HITS))
+    return LiveRegistry(NameLookup(spark, _remote_registry(options), f"{options.output_dir}/replies"))
+
+
+def _remote_registry(options: argparse.Namespace) -> RemoteSearch:
     if not (access_token := os.environ.get(ACCESS_TOKEN_VARIABLE)):
         raise SystemExit(f"live calls need an access token in ${ACCESS_TOKEN_VARIABLE}")
-    url_for = partial(registry_search_url, window=window)
-    remote = RemoteSearch(HttpService(access_token), url_for, RateLimit(options.calls_per_second))
-    return LiveRegistry(NameLookup(spark, remote, f"{options.output_dir}/replies", options.retry_failures))
+    url_for = partial(registry_search_url, window=_window(options, settings.REQUESTED_HITS), endpoint=options.endpoint)
+    return RemoteSearch(HttpService(access_token), url_for, RateLimit(options.calls_per_second), options.retry_failures)
+
+
+def _window(options: argparse.Namespace, usual: settings.HitWindow) -> settings.HitWindow:
+    return settings.HitWindow(usual.offset if options.offset is None else options.offset, options.rows)
 
 
 def _login(database: str) -> dict[str, str]:

@@ -37,21 +37,26 @@ def statement(name: str) -> str:
 
 
 def complete(select: str) -> str:
-    """Put the definitions that a ``SELECT`` needs in front of it, and spell out its scores."""
-    needed: dict[str, str] = {}
+    """Put the definitions that a ``SELECT`` needs in front of it."""
+    clauses = ",\n".join(f"{name} AS (\n{sql})" for name, sql in needed_relations(select).items())
+    return f"WITH {clauses}\n{select}" if clauses else select
 
-    def require(sql: str) -> None:
-        for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", sql):
-            if name in _definitions() and name not in needed:
-                require(_definitions()[name])
-                needed[name] = f"{name} AS (\n{_definitions()[name]})"
 
-    require(select)
-    query = "WITH " + ",\n".join(needed.values()) + f"\n{select}" if needed else select
-    calls = r"plain_score\(([\w.]+), ([\w.]+)\)"
-    return re.sub(calls, lambda call: PLAIN_SCORE.format(left=call[1], right=call[2]), query)
+def needed_relations(select: str) -> dict[str, str]:
+    """The SQL of each relation that a ``SELECT`` depends on, each after those that it selects from."""
+    needed = {}
+    for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", select):
+        if name in _definitions() and name not in needed:
+            needed |= {**needed_relations(_definitions()[name]), name: _definitions()[name]}
+    return needed
 
 
 @cache
 def _definitions() -> dict[str, str]:
-    return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.glob("*/sql/*.sql")}
+    files = Path(__file__).parent.glob("*/sql/*.sql")
+    return {file.stem: _spell_out_scores(file.read_text(encoding="utf-8")) for file in files}
+
+
+def _spell_out_scores(sql: str) -> str:
+    call = r"plain_score\((?P<left>\w+), (?P<right>\w+)\)"
+    return re.sub(call, lambda columns: PLAIN_SCORE.format(**columns.groupdict()), sql)

@@ -56,8 +56,8 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
 
 
 def task_count(spark: SparkSession) -> int:
-    """Enough tasks to keep every core busy, and as many as the session uses for a large shuffle."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Enough tasks to keep every core busy, and as many as the session was told to use for a large shuffle."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -20,9 +20,16 @@ def lookup_registry(agents: DataFrame, remote: RemoteSearch, output_dir: str | N
 
     Each distinct name is asked about once. A later run with the same ``output_dir`` asks only about new names.
     """
-    spark = agents.sparkSession
-    lookup = NameLookup(spark, remote, f"{output_folder(spark, output_dir)}/replies")
-    return lookup.enrich(cleaning.searched_names(agents))
+    return _enrich(agents, remote, output_dir).drop("fetched_at")
+
+
+def fetch_responses(agents: DataFrame, remote: RemoteSearch, output_dir: str | None = None) -> DataFrame:
+    """``lookup_registry`` in the layout of the ``responses`` table, which all the other jobs and streams read.
+
+    A stored reply has the same ``response_id`` in every run, so appending it again only makes a harmless copy.
+    """
+    response_id = "xxhash64(agent_id, fetched_at) AS response_id"
+    return _enrich(agents, remote, output_dir).selectExpr(response_id, "agent_id", "fetched_at", "body", "error_code")
 
 
 @job
@@ -69,3 +76,9 @@ def retry_worklist(spark: SparkSession, data_dir: str, output_dir: str | None =
 def lookup_rate_audit(spark: SparkSession, data_dir: str, calls_per_second: int = CALLS_PER_SECOND) -> DataFrame:
     """Check hour by hour whether all workers together kept to the rate limit, and whether excess was throttled."""
     return lookup_history.rate_audit(read_table(spark, data_dir, "responses"), calls_per_second)
+
+
+def _enrich(agents: DataFrame, remote: RemoteSearch, output_dir: str | None) -> DataFrame:
+    spark = agents.sparkSession
+    lookup = NameLookup(spark, remote, f"{output_folder(spark, output_dir)}/replies")
+    return lookup.enrich(cleaning.searched_names(agents))

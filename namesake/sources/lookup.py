@@ -48,32 +48,29 @@ class RateLimit:
 
 @dataclass(frozen=True)
 class RemoteSearch:
-    """Whom to ask, how to word the request for a name, and how fast."""
+    """Whom to ask, how to word the request for a name, how fast, and whether to ask again after a stored failure."""
 
     service: Service
     url_for: Callable[[str], str] = registry_search_url
     rate_limit: RateLimit | None = RateLimit()
+    retry_failures: bool = False
 
 
 class NameLookup:
-    """Looks up each distinct ``searched_name`` once, and answers from the replies stored at ``path`` ever after.
+    """Looks up each distinct ``searched_name`` once, and answers from the replies stored at ``path`` ever after."""
 
-    With ``retry_failures``, a name whose stored reply is a failure is asked about again.
-    """
-
-    def __init__(self, spark: SparkSession, remote: RemoteSearch, path: str, retry_failures: bool = False):
+    def __init__(self, spark: SparkSession, remote: RemoteSearch, path: str):
         self.remote = remote
-        self.retry_failures = retry_failures
         self.replies = KeyedTable(spark, path, REPLY_SCHEMA, key=["searched_name"], version=["fetched_at"])
 
     def enrich(self, names: DataFrame) -> DataFrame:
-        """Add each name's ``body`` and ``error_code``. The result reads stored replies, so reusing it calls nobody."""
+        """Add ``fetched_at``, ``body`` and ``error_code``. These are read from storage, so reuse calls nobody."""
         self.fetch(names)
-        return join_skewed(names, self.replies.read().drop("fetched_at"), ["searched_name"], "left")
+        return join_skewed(names, self.replies.read(), ["searched_name"], "left")
 
     def fetch(self, names: DataFrame) -> None:
         """Ask about the names without a stored reply. Replies are saved in batches, so a stop wastes few calls."""
-        settled = self.replies.read().where("error_code IS NULL" if self.retry_failures else "true")
+        settled = self.replies.read().where("error_code IS NULL" if self.remote.retry_failures else "true")
         pending = materialize(names.select("searched_name").distinct().join(settled, "searched_name", "left_anti"))
         pending_count = pending.count()
         if limit := self.remote.rate_limit:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from namesake.sources import filesystem
 from namesake.sources.stored import store_table
 from namesake.sources.tables import SCHEMAS, read_table
-from namesake.workspace import new_run_label, output_folder
+from namesake.workspace import is_local, new_run_label, output_folder
 
 MAX_BYTES_PER_BATCH = 16 * 1024**3
 
@@ -98,7 +98,11 @@ class StreamJob(ABC):
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so the session itself can be left as it was."""
-    missing = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    defaults = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Every partition has a state store of its own, and Spark's default of 200 is meant for a cluster.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    missing = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     for key, value in missing.items():
         spark.conf.set(key, value)
     try:

@@ -10,13 +10,18 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 PASSES_PER_WRITTEN_TABLE = 5
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process, not on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without, and gets a temporary one."""
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="namesake-")
     if not in_use:

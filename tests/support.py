@@ -7,6 +7,7 @@ import json
 import math
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -108,17 +109,25 @@ def _sort_key(value):
 
 
 def run_sql(data_dir, query) -> pa.Table:
-    with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
-        return database.sql(query).to_arrow_table()
+    return _database(data_dir).sql(query).to_arrow_table()
 
 
 def defined(data_dir, name) -> pa.Table:
-    """The rows of one of the relations that the library defines in SQL."""
-    return run_sql(data_dir, definitions.statement(name))
+    """The rows of one of the relations that the library defines in SQL. Each is computed once for a folder."""
+    query = f"SELECT * FROM {name}"
+    for relation, sql in definitions.needed_relations(query).items():
+        _database(data_dir).execute(f"CREATE TABLE IF NOT EXISTS {relation} AS\n{sql}")
+    return run_sql(data_dir, query)
+
+
+@cache
+def _database(data_dir):
+    database = duckdb.connect()
+    for name in SCHEMAS:
+        path = Path(data_dir, f"{name}.parquet")
+        files = path / "*.parquet" if path.is_dir() else path
+        database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+    return database
 
 
 def assert_same_table(result, expected: pa.Table):

@@ -9,12 +9,13 @@ from pyspark.errors import AnalysisException
 from namesake.operators.cleaning import rejected_agents
 from namesake.operators.matching import MATCH_COLUMNS, accepted_matches, scored_hits
 from namesake.plans.linking import link_names, run_linking
-from namesake.plans.lookups import drop_log
+from namesake.plans.lookups import drop_log, harvest_profiles
 from namesake.plans.scoring import candidate_name, write_outcomes_csv
 from namesake.settings import CleaningRules, Thresholds
 from namesake.sources.candidates import RecordedResponses, RegistryTable
 from namesake.sources.csv_outputs import RunFiles
-from namesake.sources.tables import read_tables
+from namesake.sources.stored import StoredTable
+from namesake.sources.tables import SCHEMAS, read_tables
 from tests.support import AS_IF_LARGE, at, body, final_plan, hit, rows, session_settings, table
 
 AGENTS = [
@@ -80,6 +81,13 @@ def test_a_registry_table_reports_names_without_candidates(data, output):
     assert rows(run.files.read_without_candidates(), "agent_id", "status") == [(6, "too_common"), (7, "no_hits")]
 
 
+def test_harvested_profiles_can_serve_as_the_registry(spark, data, output):
+    harvest_profiles(spark, data.fill(agents=AGENTS, responses=RESPONSES), output)
+    harvested = StoredTable(spark, f"{output}/profiles", SCHEMAS["registry"]).read()
+    run = run_linking(data.read("agents"), RegistryTable(harvested), output)
+    assert rows(run.matches, "agent_id", "orcid_id") == [(1, "id-1"), (1, "id-2"), (1, "id-old"), (7, "id-7")]
+
+
 def test_the_earliest_best_variant_wins_and_poor_scores_are_blanked(spark):
     name = "Alice Marden"
     hits = [

@@ -7,14 +7,17 @@ import time
 import urllib.error
 import urllib.request
 import uuid
+from dataclasses import replace
 from pathlib import Path
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
 from pyspark import cloudpickle
 
+from namesake.operators.matching import accepted_matches
 from namesake.plans.authors import lookup_authors
 from namesake.plans.linking import link_names_live
+from namesake.plans.lookups import fetch_responses
 from namesake.settings import HitWindow
 from namesake.sources.lookup import NameLookup, RateLimit, RemoteSearch
 from namesake.sources.services import HttpService, Reply, author_search_url, registry_search_url
@@ -58,7 +61,7 @@ def test_each_name_is_asked_about_once_and_failures_are_kept(spark, tmp_path, ou
     assert service.asked() == ["", odd_name, "Unreachable"]
 
     service.answers["Unreachable"] = Reply("{}", None)
-    retried = NameLookup(spark, remote, output, retry_failures=True).enrich(names)
+    retried = NameLookup(spark, replace(remote, retry_failures=True), output).enrich(names)
     assert rows(retried, "agent_id", "body", "error_code") == [*expected[:3], (4, "{}", None)]
     assert service.asked() == ["", "", odd_name, "Unreachable", "Unreachable"]
 
@@ -92,6 +95,10 @@ def test_a_live_run_links_every_agent_of_a_name_with_one_call(spark, tmp_path, o
     agents = table(spark, "agents", [(1, "Ann", None, "Lee"), (2, "Ann.", "", "Lee"), (3, "A.", None, "Lee")])
     matches = link_names_live(agents, RemoteSearch(service), output)
     assert rows(matches, "agent_id", "orcid_id") == [(1, "id-1"), (2, "id-1")]
+
+    responses = fetch_responses(agents, RemoteSearch(service), output)
+    assert responses.dtypes == table(spark, "responses", []).dtypes
+    assert rows(accepted_matches(agents, responses).drop("hit_pos")) == rows(matches)
     assert service.asked() == ["Ann Lee"]
 
 
