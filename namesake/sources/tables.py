@@ -4,6 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from namesake.operators.relational import small_table
 from namesake.sources import filesystem
 
 _AGENT_TEXT = "first_name string, middle_name string, last_name string, title string"
@@ -41,6 +42,13 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_table_if_present(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``read_table`` for an optional input, which is empty if it is missing."""
+    if filesystem.exists(spark, _table_path(data_dir, name)):
+        return read_table(spark, data_dir, name)
+    return small_table(spark, [], SCHEMAS[name])
+
+
 def read_table_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``read_table`` ahead of heavy work on every row. A table too small to split by itself is divided by its id."""
     table = read_table(spark, data_dir, name)

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from namesake.operators.relational import task_count
 from namesake.sources import filesystem
 from namesake.sources.stored import store_table
 from namesake.sources.tables import SCHEMAS, read_table
 from namesake.workspace import is_local, new_run_label, output_folder
 
-MAX_BYTES_PER_BATCH = 16 * 1024**3
+# A backlog is worked off in batches of this much input for each task that the session runs.
+BATCH_BYTES_PER_TASK = 128 * 1024**2
 
 # Used unless the session says otherwise. State that is never evicted belongs on disk, not on the heap.
 STATE_SETTINGS = {
@@ -25,9 +27,9 @@ STATE_SETTINGS = {
 }
 
 
-def read_inbox(spark: SparkSession, inbox: str, table: str, bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
+def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """The Parquet files that arrive in or under ``inbox``, as a stream with the declared schema of ``table``."""
-    options = {"recursiveFileLookup": "true", "maxBytesPerTrigger": str(bytes_per_batch)}
+    options = {"recursiveFileLookup": "true", "maxBytesPerTrigger": str(BATCH_BYTES_PER_TASK * task_count(spark))}
     return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(inbox)
 
 
@@ -64,10 +66,7 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Work off what has arrived and stop, or keep looking for more ``every`` so often, such as ``1 minute``."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger)
-        with _state_defaults(self.spark):
-            return writer.start()
+        return self._start(self.writer(*streams), every)
 
     def inbox(self, table: str) -> str:
         """The folder in which ``follow`` looks for new files of an input."""
@@ -77,8 +76,7 @@ class StreamJob(ABC):
 
     def follow(self, every: str | None = None) -> None:
         """Run the job on the files that reach its inboxes, until it stops. ``every`` is as for ``start``."""
-        streams = (read_inbox(self.spark, self.inbox(table), table) for table in self.inputs)
-        self.start(*streams, every=every).awaitTermination()
+        self.start(*self._inbox_streams(), every=every).awaitTermination()
 
     def backfill(self, data_dir: str, deliveries: int = 3) -> DataFrame:
         """Feed stored input tables to the job in several deliveries, resuming it for each, and return its result."""
@@ -87,13 +85,22 @@ class StreamJob(ABC):
         for table in self.inputs:
             rows = read_table(self.spark, data_dir, table).withColumn("delivery", F.floor(F.rand(0) * deliveries))
             rows.write.partitionBy("delivery").parquet(f"{waiting}/{table}")
+        writer = self.writer(*self._inbox_streams())
         for delivery in range(deliveries):
             for table in self.inputs:
                 if filesystem.exists(self.spark, files := f"{waiting}/{table}/delivery={delivery}"):
                     filesystem.move(self.spark, files, f"{self.inbox(table)}/{label}_{delivery}")
-            self.follow()
+            self._start(writer).awaitTermination()
         return self.result()
 
+    def _inbox_streams(self) -> list[DataFrame]:
+        return [read_inbox(self.spark, self.inbox(table), table) for table in self.inputs]
+
+    def _start(self, writer: DataStreamWriter, every: str | None = None) -> StreamingQuery:
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        with _state_defaults(self.spark):
+            return writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
+
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:

@@ -9,10 +9,11 @@ from namesake.functions.variants import variant_slots
 from namesake.operators import replies
 from namesake.operators.cleaning import route_names, searched_names
 from namesake.operators.matching import MATCH_COLUMNS, MATCH_SCHEMA, accepted_matches, passes, score_candidates
-from namesake.operators.relational import top_per_key
-from namesake.sources.stored import KeyedTable, StoredTable
-from namesake.sources.tables import read_table, read_tables
+from namesake.operators.relational import join_skewed, top_per_key
+from namesake.sources.stored import KeyedTable
+from namesake.sources.tables import read_table, read_table_if_present, read_tables
 from namesake.streaming.base import StreamJob
+from namesake.streaming.skew import busiest_keys, join_salted, without_copies
 
 
 class EditRouter(StreamJob):
@@ -21,7 +22,7 @@ class EditRouter(StreamJob):
     inputs = ("agent_edits",)
 
     def writer(self, edits: DataFrame) -> DataStreamWriter:
-        routed = route_names(edits.where("change_kind = 'upsert'").dropDuplicates(["edit_id"]))
+        routed = route_names(without_copies(edits.where("change_kind = 'upsert'"), "edit_id"))
         rows = routed.select("edit_id", "agent_id", "searched_name", "route")
         return rows.writeStream.format("parquet").partitionBy("route").option("path", f"{self.folder}/routed")
 
@@ -31,21 +32,28 @@ class EditRouter(StreamJob):
 
 
 class ResponseLinker(StreamJob):
-    """Appends the accepted hits of each reply to one of ``names``, and sets failed and unreadable replies aside."""
+    """Appends the accepted hits of each reply to one of ``names``, and sets failed and unreadable replies aside.
+
+    ``busy_agents`` are those expected to get the most replies. They affect the balance of work, never the result.
+    """
 
     inputs = ("responses",)
 
-    def __init__(self, spark: SparkSession, folder: str, names: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, names: DataFrame, busy_agents: DataFrame):
         super().__init__(spark, folder)
         self.names = names
+        self.busy_agents = busy_agents
 
     @staticmethod
     def fixed_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-        return {"names": searched_names(read_table(spark, data_dir, "agents"))}
+        return {
+            "names": searched_names(read_table(spark, data_dir, "agents")),
+            "busy_agents": busiest_keys(read_table_if_present(spark, data_dir, "responses"), "agent_id"),
+        }
 
     def writer(self, responses: DataFrame) -> DataStreamWriter:
-        # Removing copies after the join spreads a busy agent's replies over all tasks before they are scored.
-        read = replies.read_responses(replies.distinct_responses(responses.join(self.names, "agent_id", "left")))
+        calls = without_copies(responses, "response_id")
+        read = replies.read_responses(join_salted(calls, self.names, self.busy_agents, "response_id"))
         wanted = read.where(replies.is_failure() | F.isnotnull("searched_name"))
         scored = score_candidates(replies.explode_hits(wanted, keep_empty=True))
         output = F.when(replies.is_failure(), "set_aside").when(passes(), "matches").alias("output")
@@ -101,7 +109,10 @@ class IdentityTracker(StreamJob):
 
 
 class RegistryAlerts(StreamJob):
-    """Appends an alert for each upserted profile that bears one of the ``waiting`` names."""
+    """Appends an alert for each upserted profile that bears one of the ``waiting`` names.
+
+    Few updates raise an alert, so the alerts themselves are all that has to be remembered to spot a copy.
+    """
 
     inputs = ("registry_updates",)
     SCHEMA = "update_id bigint, orcid_id string, agent_count bigint, first_agent_id bigint"
@@ -109,7 +120,7 @@ class RegistryAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, waiting: DataFrame):
         super().__init__(spark, folder)
         self.waiting = waiting
-        self.alerts = StoredTable(spark, f"{folder}/alerts", self.SCHEMA)
+        self.alerts = KeyedTable(spark, f"{folder}/alerts", self.SCHEMA, key=["update_id"], version=["update_id"])
 
     @staticmethod
     def fixed_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -117,24 +128,19 @@ class RegistryAlerts(StreamJob):
         return {"waiting": waiting_names(searched_names(agents), accepted_matches(agents, responses))}
 
     def writer(self, updates: DataFrame) -> DataStreamWriter:
-        names = F.explode(F.array_distinct(F.transform(variant_slots(), lambda name: F.lower(name))))
-        borne = updates.where("change_kind = 'upsert'").select("update_id", "orcid_id", names.alias("name"))
-        # Joining first means that only the few updates that fit have to be remembered.
-        fits = borne.join(self.waiting, "name").dropDuplicates(["update_id", "name"])
-        return fits.writeStream.foreachBatch(self._append)
+        return updates.where("change_kind = 'upsert'").writeStream.foreachBatch(self._append)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _append(self, fits: DataFrame, batch_id: int) -> None:
-        if str(batch_id) in self.alerts.labels():
-            # The alerts were written before a stop. Spark only saves a batch's state once all its rows were read.
-            fits.count()
-            return
+    def _append(self, upserts: DataFrame, batch_id: int) -> None:
+        names = F.explode(F.transform(variant_slots(), lambda name: F.lower(name)))
+        borne = upserts.select("update_id", "orcid_id", names.alias("name"))
+        fits = join_skewed(borne, self.waiting, ["name"]).distinct()
         alerts = fits.groupBy("update_id", "orcid_id").agg(
             F.sum("agent_count").alias("agent_count"), F.min("first_agent_id").alias("first_agent_id")
         )
-        self.alerts.append(alerts, label=str(batch_id))
+        self.alerts.merge(alerts.join(self.alerts.read(), "update_id", "left_anti"))
 
 
 def waiting_names(names: DataFrame, matches: DataFrame) -> DataFrame:

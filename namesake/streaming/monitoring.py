@@ -12,6 +12,7 @@ from namesake.operators import replies
 from namesake.sources.formats import PARQUET
 from namesake.sources.stored import KeyedTable
 from namesake.streaming.base import StreamJob
+from namesake.streaming.skew import without_copies
 
 STATUSES = ("ok", "no_hits", *replies.FAILURES)
 SESSION_GAP = 30 * utc.MINUTE
@@ -159,7 +160,8 @@ def stream_edit_lookup_lag(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def _calls(responses: DataFrame) -> DataFrame:
-    return replies.response_statuses(responses).select("agent_id", *replies.RESPONSE_ORDER, "status")
+    statuses = replies.read_responses(responses).select("agent_id", *replies.RESPONSE_ORDER, "status")
+    return without_copies(statuses, "response_id")
 
 
 def _updated_table(spark: SparkSession, path: str, schema: str, key: list[str]) -> KeyedTable:

@@ -85,7 +85,8 @@ def test_harvested_profiles_can_serve_as_the_registry(spark, data, output):
     harvest_profiles(spark, data.fill(agents=AGENTS, responses=RESPONSES), output)
     harvested = StoredTable(spark, f"{output}/profiles", SCHEMAS["registry"]).read()
     run = run_linking(data.read("agents"), RegistryTable(harvested), output)
-    assert rows(run.matches, "agent_id", "orcid_id") == [(1, "id-1"), (1, "id-2"), (1, "id-old"), (7, "id-7")]
+    # "A. Marden" is no candidate here, as it lacks "alice", the rarer of the name's two tokens.
+    assert rows(run.matches, "agent_id", "orcid_id") == [(1, "id-1"), (1, "id-old"), (7, "id-7")]
 
 
 def test_the_earliest_best_variant_wins_and_poor_scores_are_blanked(spark):

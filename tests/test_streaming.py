@@ -6,8 +6,10 @@ from pathlib import Path
 from namesake.cli import main
 from namesake.streaming.linking import EditRouter, IdentityTracker, RegistryAlerts, ResponseLinker
 from namesake.streaming.monitoring import EditLookupLag, LookupHealth, RetrySessions
-from tests.support import at, body, hit, rows, table, write_parquet
+from namesake.streaming.skew import busiest_keys, join_salted
+from tests.support import AS_IF_LARGE, at, body, hit, rows, session_settings, write_parquet
 
+AGENTS = [(1, "Ann", None, "Lee"), (2, "Ann", None, "Lee")]
 ANSWER = body(hit("id-2", "Ann", "Lee"), hit("id-1", "Ann", "Lee"), hit(None, "Ann", "Lee"), hit("id-0", "Xu", "Qi"))
 
 
@@ -25,8 +27,14 @@ def forget_last_commit(job):
         (commits / name).unlink(missing_ok=True)
 
 
-def names(spark):
-    return table(spark, "agent_id bigint, searched_name string", [(1, "Ann Lee"), (2, "Ann Lee")])
+def test_salting_spreads_a_busy_key_and_changes_no_row(spark):
+    calls = spark.range(9000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS agent_id")
+    names = spark.range(5000).selectExpr("id AS agent_id", "string(id) AS name")
+    with session_settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
+        joined = join_salted(calls, names, busiest_keys(calls, "agent_id"), "id")
+        placed = rows(joined.selectExpr("*", "spark_partition_id() AS task"))
+    assert [row[:-1] for row in placed] == rows(calls.join(names, "agent_id", "left"))
+    assert len({task for agent_id, *_, task in placed if agent_id == 0}) >= 4
 
 
 def test_edits_are_routed_once(spark, output):
@@ -43,8 +51,8 @@ def test_edits_are_routed_once(spark, output):
     assert len(list(Path(output, "routed").glob("route=*"))) == 3
 
 
-def test_replies_are_linked_once_and_failures_set_aside(spark, output):
-    job = ResponseLinker(spark, output, names(spark))
+def test_replies_are_linked_once_and_failures_set_aside(spark, data, output):
+    job = ResponseLinker.from_tables(spark, data.fill(agents=AGENTS), output)
     deliver(job, responses=[(1, 1, at(days=9), ANSWER), (2, 1, at(), ANSWER[:-1]), (3, 99, at(), ANSWER)])
     forget_last_commit(job)
     deliver(job, responses=[(1, 1, at(days=9), ANSWER), (4, 1, at(days=-400), ANSWER), (5, 99, at(), None, "429")])
@@ -52,8 +60,8 @@ def test_replies_are_linked_once_and_failures_set_aside(spark, output):
     assert rows(job.set_aside()) == [(2, 1, "unknown_error", None), (5, 99, "http_error", "429")]
 
 
-def test_a_newer_failure_clears_an_identity_and_a_late_one_does_not(spark, output):
-    job = IdentityTracker(spark, output, names(spark))
+def test_a_newer_failure_clears_an_identity_and_a_late_one_does_not(spark, data, output):
+    job = IdentityTracker.from_tables(spark, data.fill(agents=AGENTS), output)
     deliver(job, responses=[(1, 1, at(days=1), ANSWER), (2, 2, at(days=1), ANSWER)])
     forget_last_commit(job)
     deliver(job, responses=[(3, 1, at(days=1), None, "503"), (4, 2, at(), None, "503")])
