@@ -19,7 +19,7 @@ BEST_CHOICE = StructType().add("slot", IntegerType()).add("score", IntegerType()
 def plain_score(left: pa.Array, right: pa.Array) -> pa.Array:
     """The plain score of two names."""
     scores = _scores(code_points(left), code_points(right))
-    return pc.if_else(pc.and_(left.is_valid(), right.is_valid()), scores, np.int32(0))
+    return pa.array(scores * (_is_present(left) & _is_present(right)))
 
 
 @arrow_udf(IntegerType())
@@ -48,7 +48,8 @@ def best_choice(name: pa.Array, choices: pa.Array) -> pa.Array:
     The earliest choice wins a tie. Null choices take no part; without any other, both fields are null.
     """
     owner = _owners(choices)
-    return _best_of_each(choices, owner, _scores(code_points(name).take(owner), code_points(choices.flatten())))
+    scores = _scores(code_points(name).take(owner), code_points(choices.flatten()))
+    return _best_of_each(choices, owner, scores * _is_present(name)[owner])
 
 
 @arrow_udf(BEST_CHOICE)
@@ -66,6 +67,10 @@ def _scores(left: Texts, right: Texts) -> np.ndarray:
     return np.rint(100 * (1 - edits / np.maximum(total, 1))).astype(np.int32)
 
 
+def _is_present(values: pa.Array) -> np.ndarray:
+    return values.is_valid().to_numpy(zero_copy_only=False)
+
+
 def _owners(lists: pa.Array) -> np.ndarray:
     """For each entry of the flattened lists, the row it came from."""
     return np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
@@ -75,7 +80,7 @@ def _best_of_each(choices: pa.Array, owner: np.ndarray, scores: np.ndarray) -> p
     """Each row's winner, found as the maximum of a number that holds the score above the reversed position."""
     span = len(owner) + 1
     slot = np.arange(len(owner)) - np.searchsorted(owner, owner)
-    present = choices.flatten().is_valid().to_numpy(zero_copy_only=False)
+    present = _is_present(choices.flatten())
     best = np.full(len(choices), -1)
     np.maximum.at(best, owner[present], (scores.astype(np.int64) * span + span - 1 - slot)[present])
     fields = [pa.array(values, pa.int32(), mask=best < 0) for values in (span - 1 - best % span, best // span)]

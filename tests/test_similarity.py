@@ -52,9 +52,10 @@ def test_the_earliest_choice_wins_and_null_choices_take_no_part(spark):
         (4, "Ann", [None]),
         (5, "Ann", []),
         (6, "Ann", None),
+        (7, None, [""]),
     ]
     names = table(spark, "id int, name string, choices array<string>", cases)
-    expected = [(1, 1, 100), (2, 2, 100), (3, 1, 0), (4, None, None), (5, None, None), (6, None, None)]
+    expected = [(1, 1, 100), (2, 2, 100), (3, 1, 0), (4, None, None), (5, None, None), (6, None, None), (7, 0, 0)]
     for divided in (names, names.coalesce(1)):
         best = divided.withColumn("best", best_choice("name", "choices"))
         assert rows(best.select("id", "best.*")) == expected
