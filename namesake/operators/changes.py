@@ -62,3 +62,9 @@ def resolve_merges(profiles: DataFrame) -> DataFrame:
         "target AS final_orcid_id",
         "int(hops) AS hops",
     )
+
+
+def valid_identifiers(profiles: DataFrame) -> DataFrame:
+    """Each ``orcid_id`` that still leads to an active profile, with that profile's ``valid_orcid_id``."""
+    active = profiles.where("profile_state = 'active'").selectExpr("orcid_id", "orcid_id AS valid_orcid_id")
+    return active.union(resolve_merges(profiles).where("outcome = 'active'").select("orcid_id", "final_orcid_id"))

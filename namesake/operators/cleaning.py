@@ -120,3 +120,18 @@ def team_members(agents: DataFrame) -> DataFrame:
         F.size("members").alias("member_count"),
         "last_name",
     )
+
+
+def members_as_agents(members: DataFrame) -> DataFrame:
+    """Give each of the ``team_members`` name columns of their own.
+
+    In ``Ann Lee & Bo & Cy J.`` with the last name ``Fox``, the last member and those of one word are Foxes.
+    """
+    is_whole_name = "member_pos < member_count - 1 AND contains(member_name, ' ')"
+    return members.selectExpr(
+        "agent_id",
+        "member_pos",
+        f"IF({is_whole_name}, regexp_replace(member_name, ' [^ ]+$', ''), member_name) AS first_name",
+        "string(NULL) AS middle_name",
+        f"IF({is_whole_name}, substring_index(member_name, ' ', -1), last_name) AS last_name",
+    )

@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     """
     edges = edges.toDF("node", "other")
     node_type = edges.schema["node"].dataType.simpleString()
-    star_schema = f"node {node_type}, centre {node_type}, draw bigint"
+    star_schema = f"node {node_type}, centre {node_type}"
     to_stars = partial(_reduce_to_stars, edges_per_chunk=edges_per_chunk)
     passes: list[DataFrame] = []
     while not passes or not edges.isEmpty():
@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
         neighbourhoods = both_ways.hint("rebalance", "node").sortWithinPartitions("node")
         draws = (f"xxhash64({pass_number}, {end}) AS {end}_draw" for end in edges.columns)
         stars = materialize_pass(neighbourhoods.selectExpr("*", *draws).mapInArrow(to_stars, star_schema), pass_number)
-        chosen = stars.groupBy("node").agg(F.min(F.struct("draw", "centre"))["centre"].alias("component"))
+        chosen = stars.groupBy("node").agg(F.min("centre").alias("component"))
         links = stars.join(chosen, "node").where("centre <> component").select("centre", "component")
         edges = materialize(links.distinct().toDF("node", "other"))
         passes.append(chosen)
@@ -95,10 +95,11 @@ def _reduce_to_stars(batches: Iterator[pa.RecordBatch], edges_per_chunk: int) ->
 
 
 def _stars(edges: pa.Table) -> list[pa.RecordBatch]:
-    """Each node of these edges with the lowest-drawing node that they connect it with, and that node's draw."""
+    """Each node of these edges with the lowest-drawing node that they connect it with."""
     ends = pa.chunked_array(edges["node"].chunks + edges["other"].chunks).combine_chunks().dictionary_encode()
     draws = np.empty(len(ends.dictionary), np.int64)
     draws[ends.indices] = np.concatenate([edges["node_draw"], edges["other_draw"]])
+    # Nodes are numbered by draw. Each edge hooks its higher centre under its lower one, until no edge spans two.
     by_draw = np.argsort(draws)
     one, other = np.argsort(by_draw)[ends.indices].reshape(2, -1)
     centre = np.arange(len(draws))
@@ -109,5 +110,4 @@ def _stars(edges: pa.Table) -> list[pa.RecordBatch]:
             centre = jumped
         one, other = centre[one], centre[other]
     nodes = ends.dictionary.take(by_draw)
-    stars = pa.table({"node": nodes, "centre": nodes.take(centre), "draw": draws[by_draw][centre]})
-    return stars.to_batches(max_chunksize=100_000)
+    return pa.table({"node": nodes, "centre": nodes.take(centre)}).to_batches(max_chunksize=100_000)

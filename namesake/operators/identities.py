@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from namesake.operators.graph import edges_by_shared_key, with_clusters
-from namesake.operators.relational import join_skewed, with_group_totals
+from namesake.operators.relational import join_skewed, top_per_key, with_group_totals
+from namesake.settings import PERFECT_SCORE
 from namesake.workspace import materialize
 
 PAIR = ("agent_id", "orcid_id")
@@ -104,3 +105,25 @@ def stale_matches(matches: DataFrame, profiles: DataFrame, resolved_merges: Data
         .fillna({"already_linked": False})
         .select(*PAIR, "problem", "replacement_orcid_id", "already_linked")
     )
+
+
+def settled_identities(matches: DataFrame, verdicts: DataFrame, valid_identifiers: DataFrame) -> DataFrame:
+    """Each agent's identity after curators and merges have had their say, with its ``basis`` and ``is_clear``.
+
+    Identifiers are first replaced by those valid today, so merged profiles no longer tie with each other. A
+    confirmed identity then outranks any score, and one that curators only ever rejected is out.
+    """
+    claims = matches.select(*PAIR, "match_confidence").unionByName(verdicts, allowMissingColumns=True)
+    current = join_skewed(claims, valid_identifiers, ["orcid_id"])
+    standing = current.groupBy("agent_id", F.col("valid_orcid_id").alias("orcid_id")).agg(
+        F.bool_or("is_same").alias("confirmed"), F.max("match_confidence").alias("match_confidence")
+    )
+    strength = F.expr(f"IF(confirmed, {PERFECT_SCORE + 1}, match_confidence)")
+    contenders = standing.where("confirmed IS NOT FALSE").withColumn("strength", strength)
+    best_two = top_per_key(contenders, ["agent_id"], [F.desc("strength"), "orcid_id"], 2)
+    runner_up = F.lead("strength").over(Window.partitionBy("agent_id").orderBy("rank"))
+    return (
+        best_two.withColumn("is_clear", ~runner_up.eqNullSafe(F.col("strength")))
+        .where("rank = 1")
+        .selectExpr(*PAIR, "IF(confirmed, 'curator', 'score') AS basis", "match_confidence", "is_clear")
+    )

@@ -65,7 +65,7 @@ def passes(pass_mark: int = PASS_MARK) -> Column:
     return F.expr(f"coalesce(match_confidence >= {pass_mark}, false)")
 
 
-def accept_hits(enriched: DataFrame, thresholds: Thresholds) -> DataFrame:
+def accept_hits(enriched: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """The matches among the ``hits`` of each ``searched_name``."""
     return score_candidates(explode_hits(enriched), thresholds.floor).where(passes(thresholds.pass_mark))
 

@@ -11,6 +11,7 @@ from namesake.operators.collectors import only_collectors
 from namesake.operators.search import MAX_PROBE_PROFILES
 from namesake.operators.similar_names import trigram_similar_names
 from namesake.settings import CLOSE_SCORE, REQUESTED_HITS, STRICT_RULES, HitWindow
+from namesake.sources.candidates import RegistryTable
 from namesake.sources.stored import store_table
 from namesake.sources.tables import read_tables
 from namesake.workspace import output_folder
@@ -55,6 +56,15 @@ def link_names_folded(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def link_team_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link each member of an entry that names several collectors, so that all of them can be credited."""
+    agents, registry = read_tables(spark, data_dir, "agents", "registry")
+    members = cleaning.kept_agents(cleaning.members_as_agents(cleaning.team_members(agents)))
+    enriched = RegistryTable(registry).enrich(members.select("agent_id", "member_pos", "searched_name"))
+    return matching.accept_hits(enriched).select(*matching.MATCH_COLUMNS, "member_pos")
+
+
 @job
 def match_initials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give names that were rejected for a bare initial a second chance, by family name and that initial."""

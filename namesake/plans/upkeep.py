@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from namesake.catalog import job
 from namesake.operators import changes, identities
 from namesake.operators.cleaning import AGENT_TEXT_COLUMNS
+from namesake.operators.curation import verdicts
 from namesake.operators.matching import MATCH_COLUMNS, MATCH_SCHEMA, accepted_matches
 from namesake.operators.relational import join_skewed
 from namesake.sources import match_table
@@ -112,6 +113,15 @@ def stale_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return identities.stale_matches(matches, profiles, changes.resolve_merges(profiles))
 
 
+@job
+def settled_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each agent the identity to publish: curators' verdicts before scores, under today's valid identifier."""
+    agents, responses, match_reviews = read_tables(spark, data_dir, "agents", "responses", "match_reviews")
+    on_known_agents = join_skewed(verdicts(match_reviews), agents, ["agent_id"], "left_semi")
+    valid = changes.valid_identifiers(_profile_states(spark, data_dir))
+    return identities.settled_identities(accepted_matches(agents, responses), on_known_agents, valid)
+
+
 def _earlier_and_current_run(spark: SparkSession, data_dir: str, earlier_end: datetime) -> list[DataFrame]:
     agents, responses = read_tables(spark, data_dir, "agents", "responses")
     earlier_responses, _ = _earlier_and_later(responses, "fetched_at", earlier_end)

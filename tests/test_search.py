@@ -4,9 +4,10 @@ from collections import Counter
 import pytest
 
 from namesake.operators.search import search_authors, search_registry, token_index
+from namesake.plans.searching import link_team_members
 from namesake.settings import HitWindow
 from namesake.sources.stored import store_table
-from tests.support import AS_IF_LARGE, rows, session_settings, table
+from tests.support import AS_IF_LARGE, defined, rows, run_sql, session_settings, table
 
 NAMES = "agent_id bigint, searched_name string"
 WORDS = "Lee ANN bo Zoë zoe Ode Иван 𠃟㕕 ｚｚ bax cax dax fax gax hax jax kax lax max x 7".split()
@@ -62,3 +63,28 @@ def test_author_search_equals_brute_force(spark):
     with session_settings(spark, AS_IF_LARGE):
         hits = search_authors(table(spark, NAMES, enumerate(names)), catalogue, limit=5)
         assert rows(hits, "agent_id", "hit_rank", "author_id") == expected
+
+
+def test_team_members_are_linked_under_their_own_or_the_shared_last_name(spark, data):
+    agents = [(1, "Ann Lee & Bo and X. & Cy J.", None, "Fox"), (2, "Bo", None, "Fox"), (3, "&"), (4, "Bo & Cy")]
+    data.fill(agents=agents, registry=[("id-1", "Ann", "Lee"), ("id-2", "Bo", "Fox"), ("id-3", "Cy", "Fox")])
+    assert rows(link_team_members(spark, data.path), "agent_id", "member_pos", "full_name", "orcid_id") == [
+        (1, 0, "Ann Lee", "id-1"),
+        (1, 1, "Bo Fox", "id-2"),
+        (1, 3, "Cy J Fox", "id-3"),
+    ]
+
+
+def test_team_members_match_as_they_would_if_entered_one_by_one(spark, sample_data, data):
+    data_dir = f"{sample_data}/sf0.01"
+    members = rows(defined(data_dir, "split_team_members"))
+    agents = []
+    for number, (_, position, name, count, shared) in enumerate(members):
+        first, last = name.rsplit(" ", 1) if " " in name and position < count - 1 else (name, shared)
+        agents.append((number, first, None, last))
+    data.fill(agents=agents, registry=rows(run_sql(data_dir, "SELECT * FROM registry")))
+
+    one_by_one = rows(defined(data.path, "link_names_from_registry"))
+    expected = sorted((members[number][0], *match, members[number][1]) for number, *match in one_by_one)
+    assert expected
+    assert rows(link_team_members(spark, data_dir)) == expected
