@@ -41,13 +41,13 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
 def join_skewed(many: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys adaptive execution can always split over several tasks.
 
-    Spark only splits a join that reads both sides straight from a shuffle, which is not so when one side was
-    just grouped by the key. Comparing null-safely gives the join a shuffle of its own. Null keys match nothing.
+    Spark only splits a join that reads both sides straight from a shuffle, and whose partitioning no later step
+    relies on. Neither holds next to a grouping by the same key. Joining on an expression that merely equals the
+    key gives the join a shuffle of its own.
     """
     renamed = {key: f"_other_{key}" for key in keys}
-    condition = F.expr(" AND ".join(f"{key} <=> {other_key}" for key, other_key in renamed.items()))
-    present = other.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    return many.join(present.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+    equal = (f"greatest({ours}, {ours}) = greatest({theirs}, {theirs})" for ours, theirs in renamed.items())
+    return many.join(other.withColumnsRenamed(renamed), F.expr(" AND ".join(equal)), how).drop(*renamed.values())
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:

@@ -26,6 +26,7 @@ SIZING_SAMPLE = 0.02
 # Below this score almost any two names have a bucket in common.
 LOWEST_SEARCHABLE_SCORE = 80
 LONG_FINGERPRINT_WORDS = 8
+MAX_BANDS = 256
 
 
 def close_names(
@@ -77,11 +78,8 @@ def trigram_similar_names(
     if not (0 < min_similarity < 1 and 0 < recall < 1):
         raise ValueError("min_similarity and recall must lie strictly between 0 and 1")
     left, right = (_numbered(names.where("length(name) >= 3")) for names in (left, right))
-    # Two names that share only one word agree on about a third of their hashes. So one more hash in each band
-    # for every tripling of the input keeps a name's chance meetings level.
-    hashes_per_band = max(4, round(math.log(1 + min(left.count(), right.count()), 3)) - 6)
-    bands = math.ceil(math.log(1 - recall) / math.log(1 - min_similarity**hashes_per_band))
-    buckets = signatures.minhash_bands("name", bands, hashes_per_band)
+    layout = _band_layout(min(left.count(), right.count()), min_similarity, recall)
+    buckets = signatures.minhash_bands("name", *layout)
 
     trigrams = substrings("name", 3)
     tolerance = (1 - min_similarity) / (1 + min_similarity) + 1e-9
@@ -133,6 +131,20 @@ class _BucketJoin:
         return names.withColumn("bucket", F.explode("buckets")).withColumn("bucket", F.xxhash64("bucket", *self.within))
 
 
+def _band_layout(name_count: int, similarity: float, recall: float) -> tuple[int, int]:
+    """The number of MinHash bands, and of hashes in each, that find a pair of this similarity with this recall.
+
+    Two names that share only one word agree on about a third of their hashes. So one more hash in each band for
+    every tripling of the input keeps a name's chance meetings level, for as long as the bands stay affordable.
+    """
+    hashes_per_band = max(4, round(math.log(1 + name_count, 3)) - 6)
+    while True:
+        bands = math.ceil(math.log1p(-recall) / math.log1p(-(similarity**hashes_per_band)))
+        if bands <= MAX_BANDS or hashes_per_band == 1:
+            return bands, hashes_per_band
+        hashes_per_band -= 1
+
+
 def _into_tiles(rows: DataFrame, crowded: DataFrame, tiles_of_row: str) -> DataFrame:
     sized = join_skewed(rows, crowded, ["bucket"], "left").fillna({"tiles": 1})
     tiled = sized.withColumn("tile", F.explode(F.expr(tiles_of_row)))

@@ -22,6 +22,7 @@ def test_a_group_with_a_third_of_all_rows_is_split_over_tasks(spark):
     with session_settings(spark, EASILY_SKEWED):
         sized = with_group_totals(members, ["team"], F.count("*").alias("size"))
         assert "skew=true" in final_plan(sized)
+        assert "skew=true" in final_plan(sized.groupBy("team", "size").max("member"))
         assert rows(sized.groupBy("size").count()) == [(1, 20_000), (10_000, 10_000)]
 
 
