@@ -7,7 +7,7 @@ from namesake.functions.identifiers import identifier_fault, normalise_identifie
 from namesake.functions.similarity import plain_score
 from namesake.operators.identities import PAIR
 from namesake.operators.matching import passes
-from namesake.operators.relational import join_skewed, with_computed
+from namesake.operators.relational import join_skewed, once_per_value, with_computed
 from namesake.operators.search import search_authors
 from namesake.settings import PASS_MARK
 
@@ -28,11 +28,15 @@ def validate_identifiers(authors: DataFrame, registry: DataFrame) -> DataFrame:
 
 def author_links(names: DataFrame, authors: DataFrame, pass_mark: int = PASS_MARK) -> DataFrame:
     """The authors found for each name whose display name reaches the pass mark, with their sound identifiers."""
-    found = search_authors(names, with_cited_identifier(authors).drop("orcid", "fault"))
-    scored = with_computed(found, match_confidence=plain_score("searched_name", "display_name"))
-    return scored.where(passes(pass_mark)).select(
-        "agent_id", "author_id", "display_name", "works_count", "orcid_id", "match_confidence"
-    )
+    catalogue = with_cited_identifier(authors).drop("orcid", "fault")
+
+    def link(distinct_names: DataFrame) -> DataFrame:
+        found = search_authors(distinct_names, catalogue)
+        scored = with_computed(found, match_confidence=plain_score("searched_name", "display_name"))
+        return scored.where(passes(pass_mark))
+
+    links = once_per_value(names, "searched_name", link)
+    return links.select("agent_id", "author_id", "display_name", "works_count", "orcid_id", "match_confidence")
 
 
 def combine_evidence(matches: DataFrame, author_links: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Joins, rankings and numberings that keep working when a single key holds a large share of the rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -55,6 +55,11 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
     return join_skewed(rows, rows.groupBy(*keys).agg(*totals), keys)
 
 
+def once_per_value(rows: DataFrame, column: str, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``compute`` to the distinct values of one column, and join its result back to all rows."""
+    return join_skewed(rows, compute(rows.select(column).distinct()), [column])
+
+
 def task_count(spark: SparkSession) -> int:
     """Enough tasks to keep every core busy, and as many as the session was told to use for a large shuffle."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from namesake.catalog import job
 from namesake.operators import cleaning
 from namesake.operators.matching import MATCH_COLUMNS, SCORED_HIT_COLUMNS, passes, score_candidates
+from namesake.operators.relational import once_per_value
 from namesake.operators.replies import explode_hits
 from namesake.settings import PLAIN_RULES, CleaningRules, Thresholds
 from namesake.sources.candidates import CandidateSource, LiveRegistry, RecordedResponses, RegistryTable
@@ -47,10 +48,15 @@ def run_linking(
     files = RunFiles(spark, f"{output_folder(spark, output_dir)}/{run_label or new_run_label()}")
     files.append_rejects(cleaning.rejected_agents(agents, rules))
 
-    candidates = explode_hits(source.enrich(cleaning.searched_names(agents, rules)), keep_empty=True)
     is_match, is_empty = passes(thresholds.pass_mark), F.isnull("hit_pos")
-    scored = score_candidates(candidates, thresholds.floor).where(is_match | is_empty)
-    reported = materialize(scored.select(*SCORED_HIT_COLUMNS, "status"))
+
+    def link(names: DataFrame) -> DataFrame:
+        candidates = explode_hits(source.enrich(names), keep_empty=True)
+        return score_candidates(candidates, thresholds.floor).where(is_match | is_empty)
+
+    names = cleaning.searched_names(agents, rules)
+    linked = once_per_value(names, "searched_name", link) if source.answers_by_name else link(names)
+    reported = materialize(linked.select(*SCORED_HIT_COLUMNS, "status"))
     files.append_matches(reported.where(is_match))
     files.append_without_candidates(reported.where(is_empty))
     return LinkRun(files, reported.where(is_match).drop("status"))

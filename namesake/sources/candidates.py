@@ -14,6 +14,9 @@ ENRICHED_SCHEMA = f"agent_id bigint, searched_name string, status string, hits {
 
 
 class CandidateSource(ABC):
+    # Whether agents of one name get the same hits, so that ``enrich`` can do without ``agent_id``.
+    answers_by_name = True
+
     @abstractmethod
     def enrich(self, names: DataFrame) -> DataFrame:
         """Give every row of ``agent_id`` and ``searched_name`` a ``status`` and, if that is ``ok``, its ``hits``."""
@@ -28,6 +31,7 @@ class RecordedResponses(CandidateSource):
     """A log of calls to the registry's search. An agent's newest response counts."""
 
     responses: DataFrame
+    answers_by_name = False
 
     def enrich(self, names: DataFrame) -> DataFrame:
         return replies.current_lookups(names, self.responses)
