@@ -18,6 +18,7 @@ def job(function: Job) -> Job:
 
 
 def all_jobs() -> dict[str, Job]:
+    """Every batch and streaming job, by name."""
     for package_name in ("namesake.plans", "namesake.streaming"):
         for module in pkgutil.iter_modules(importlib.import_module(package_name).__path__):
             importlib.import_module(f"{package_name}.{module.name}")

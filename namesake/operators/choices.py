@@ -22,6 +22,7 @@ def choice_pairs(name_choices: DataFrame) -> DataFrame:
 
 
 def with_plain_score(pairs: DataFrame, left: str = "query_name", right: str = "choice") -> DataFrame:
+    """Add the ``score`` that decides matches, in which case, accents and word order all count."""
     return with_computed(pairs, score=plain_score(left, right))
 
 

@@ -29,7 +29,8 @@ def ranked_pairs(matches: DataFrame) -> DataFrame:
 
 def best_identity(matches: DataFrame) -> DataFrame:
     """Each agent's strongest identity, its ``margin`` over the next, and whether it ``is_clear`` or a tie."""
-    choices = ranked_pairs(matches).groupBy("agent_id").agg(
+    pairs = ranked_pairs(matches)
+    choices = pairs.groupBy("agent_id").agg(
         F.min_by("orcid_id", "choice_rank").alias("orcid_id"),
         F.max("match_confidence").alias("match_confidence"),
         F.count("*").alias("identity_count"),
@@ -40,7 +41,8 @@ def best_identity(matches: DataFrame) -> DataFrame:
 
 def shared_identities(matches: DataFrame) -> DataFrame:
     """The identities that two or more agents match, with the strongest of those agents."""
-    shared = linked_pairs(matches, "full_name").groupBy("orcid_id").agg(
+    pairs = linked_pairs(matches, "full_name")
+    shared = pairs.groupBy("orcid_id").agg(
         F.count("*").alias("agent_count"),
         F.count_distinct("full_name").alias("name_count"),
         F.expr("min_by(agent_id, struct(-match_confidence, agent_id))").alias("best_agent_id"),

@@ -60,7 +60,8 @@ def rate_audit(responses: DataFrame, calls_per_second: int = CALLS_PER_SECOND) -
         F.count("*").alias("calls"), F.count_if(F.col("error_code") == THROTTLED).alias("throttled")
     )
     excess = f"load > {calls_per_second}"
-    return _with_load(instants).groupBy(utc.hour_start(F.timestamp_micros("instant")).alias("hour_start")).agg(
+    hours = _with_load(instants).groupBy(utc.hour_start(F.timestamp_micros("instant")).alias("hour_start"))
+    return hours.agg(
         F.sum("calls").alias("call_count"),
         F.max("load").alias("peak_load"),
         F.expr(f"sum(IF({excess}, calls, 0))").alias("excess_calls"),

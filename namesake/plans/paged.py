@@ -64,6 +64,7 @@ class PagedRun:
         return sorted(batch for batch in batches if str(batch["batch"]) not in finished)
 
     def run_batch(self, batch: Row, source: CandidateSource) -> None:
+        """Link one of the ``open_batches``, and record its pages as finished."""
         number, first_agent_id, last_agent_id = batch
         agents, label = self.agents.read().where(F.col("batch") == number), str(number)
         self.rejects.append(reject_rows(cleaning.rejected_agents(agents, self.rules)), label)

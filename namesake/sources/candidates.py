@@ -14,6 +14,8 @@ ENRICHED_SCHEMA = f"agent_id bigint, searched_name string, status string, hits {
 
 
 class CandidateSource(ABC):
+    """Finds the registry profiles that a name is to be scored against."""
+
     # Whether agents of one name get the same hits, so that ``enrich`` can do without ``agent_id``.
     answers_by_name = True
 

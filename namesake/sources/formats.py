@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 @dataclass(frozen=True)
 class FileFormat:
+    """A Spark data source, with the options under which it reads back what it wrote."""
+
     name: str
     options: Mapping[str, str]
 

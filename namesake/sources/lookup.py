@@ -2,6 +2,7 @@
 
 import math
 import time
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -36,14 +37,13 @@ class RateLimit:
         if min(self.calls_per_second, self.max_tasks, self.seconds_between_saves) < 1:
             raise ValueError(f"all parts of a rate limit must be at least 1: {self}")
 
-    @property
-    def tasks(self) -> int:
-        return min(self.max_tasks, self.calls_per_second)
+    def divide(self, cores: int) -> tuple[int, float]:
+        """The number of tasks, and the seconds between one task's calls.
 
-    @property
-    def seconds_between_calls(self) -> float:
-        """A whole number of calls a second for each task, so that no single second exceeds the limit."""
-        return 1 / (self.calls_per_second // self.tasks)
+        Each task gets a whole number of calls a second, so that no single second exceeds the limit.
+        """
+        tasks = min(self.max_tasks, self.calls_per_second, cores)
+        return tasks, 1 / (self.calls_per_second // tasks)
 
 
 @dataclass(frozen=True)
@@ -57,11 +57,15 @@ class RemoteSearch:
 
 
 class NameLookup:
-    """Looks up each distinct ``searched_name`` once, and answers from the replies stored at ``path`` ever after."""
+    """Looks up each distinct ``searched_name`` once, and answers from the replies stored under ``path`` ever after.
+
+    Requests to another endpoint or for another window of hits are another search, with replies of their own.
+    """
 
     def __init__(self, spark: SparkSession, remote: RemoteSearch, path: str):
         self.remote = remote
-        self.replies = KeyedTable(spark, path, REPLY_SCHEMA, key=["searched_name"], version=["fetched_at"])
+        search = f"search_{zlib.crc32(remote.url_for('').encode()):08x}"
+        self.replies = KeyedTable(spark, f"{path}/{search}", REPLY_SCHEMA, ["searched_name"], ["fetched_at"])
 
     def enrich(self, names: DataFrame) -> DataFrame:
         """Add ``fetched_at``, ``body`` and ``error_code``. These are read from storage, so reuse calls nobody."""
@@ -75,7 +79,7 @@ class NameLookup:
         pending_count = pending.count()
         if limit := self.remote.rate_limit:
             batches = math.ceil(pending_count / (limit.calls_per_second * limit.seconds_between_saves))
-            tasks, pause = limit.tasks, limit.seconds_between_calls
+            tasks, pause = limit.divide(names.sparkSession.sparkContext.defaultParallelism)
         else:
             batches, tasks, pause = min(pending_count, 1), task_count(names.sparkSession), 0.0
         ask = partial(_ask, remote=self.remote, pause=pause)

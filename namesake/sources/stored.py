@@ -57,6 +57,7 @@ class StoredTable:
         return {write.label for write in self._live_writes()}
 
     def read(self) -> DataFrame:
+        """The table as it is now, unaffected by later writes. A table that was never written is empty."""
         return self._read(self._live_writes())
 
     def append(self, rows: DataFrame, label: str = "") -> None:
@@ -66,6 +67,7 @@ class StoredTable:
             self._write(rows, "batch", label, live)
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
+        """Make ``rows`` the table's only content."""
         self._write(rows, "snapshot", label, self._live_writes())
 
     def obsolete_folders(self) -> list[str]:
@@ -123,6 +125,7 @@ class KeyedTable(StoredTable):
         self.compact_after = compact_after
 
     def merge(self, changes: DataFrame, label: str = "") -> None:
+        """Add versions of rows, in any order."""
         self.append(changes, label)
         if len(self._live_writes()) > self.compact_after:
             self.replace(self.read(), label)

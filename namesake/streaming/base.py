@@ -29,7 +29,12 @@ STATE_SETTINGS = {
 
 def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """The Parquet files that arrive in or under ``inbox``, as a stream with the declared schema of ``table``."""
-    options = {"recursiveFileLookup": "true", "maxBytesPerTrigger": str(BATCH_BYTES_PER_TASK * task_count(spark))}
+    options = {
+        "recursiveFileLookup": "true",
+        "maxBytesPerTrigger": str(BATCH_BYTES_PER_TASK * task_count(spark)),
+        # By default Spark skips a file that was written a week before the newest one that it has seen.
+        "maxFileAge": "36500d",
+    }
     return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(inbox)
 
 
@@ -79,7 +84,10 @@ class StreamJob(ABC):
         self.start(*self._inbox_streams(), every=every).awaitTermination()
 
     def backfill(self, data_dir: str, deliveries: int = 3) -> DataFrame:
-        """Feed stored input tables to the job in several deliveries, resuming it for each, and return its result."""
+        """Feed stored input tables to the job in several deliveries, resuming it for each, and return its result.
+
+        The rows are copied to the job's inboxes. To read a folder where it lies, pass its ``read_inbox`` to ``start``.
+        """
         label = new_run_label()
         waiting = f"{self.folder}/backfill/{label}"
         for table in self.inputs:

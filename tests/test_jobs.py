@@ -1,5 +1,7 @@
 """The command line, and the jobs whose loops, models or stored tables could trip over having nothing to do."""
 
+from pathlib import Path
+
 import pytest
 
 from namesake.catalog import all_jobs
@@ -43,6 +45,11 @@ def test_help_describes_every_job(capsys):
     assert set(all_jobs()) <= set(capsys.readouterr().out.split())
 
 
+def test_the_documentation_lists_every_job():
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"| `{name}` |" not in listing] == []
+
+
 def test_a_job_takes_its_parameters_from_the_command_line(spark, data, output):
     responses = [(1, 1, at(hours=-1), body(hit("id-1", "Ann", "Lee"))), (2, 1, at(), None, "503")]
     data.fill(agents=[(1, "Ann", None, "Lee")], responses=responses)

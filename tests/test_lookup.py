@@ -8,6 +8,7 @@ import urllib.error
 import urllib.request
 import uuid
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 from urllib.parse import parse_qs, urlsplit
 
@@ -66,6 +67,14 @@ def test_each_name_is_asked_about_once_and_failures_are_kept(spark, tmp_path, ou
     assert service.asked() == ["", "", odd_name, "Unreachable", "Unreachable"]
 
 
+def test_another_window_of_hits_is_not_answered_from_stored_replies(spark, output):
+    names = table(spark, NAMES, [(1, "Ann")])
+    for window in (HitWindow(4, 6), HitWindow(0, 6)):
+        url_for = partial(registry_search_url, window=window)
+        echo = RemoteSearch(lambda url: Reply(url, None), url_for, rate_limit=None)
+        assert rows(NameLookup(spark, echo, output).enrich(names), "body") == [(url_for("Ann"),)]
+
+
 def test_all_tasks_together_keep_to_the_rate_across_a_stop(spark, tmp_path, output, monkeypatch):
     answers = {f"Name {number:02}": Reply("{}", None) for number in range(60)}
     service = FakeRegistry(tmp_path, answers)

@@ -1,9 +1,11 @@
 """Streams count late and repeated rows once, across restarts and across a batch that has to be done again."""
 
+import os
 import uuid
 from pathlib import Path
 
 from namesake.cli import main
+from namesake.streaming.base import read_inbox
 from namesake.streaming.linking import EditRouter, IdentityTracker, RegistryAlerts, ResponseLinker
 from namesake.streaming.monitoring import EditLookupLag, LookupHealth, RetrySessions
 from namesake.streaming.skew import busiest_keys, join_salted
@@ -87,6 +89,16 @@ def test_hourly_figures_take_in_late_calls(spark, output):
     assert rows(job.result()) == [(at(), 2, 1, 0, 1, 0, 0.5), (at(days=400), 1, 0, 1, 0, 0, 0.0)]
 
 
+def test_a_file_that_was_written_long_ago_still_counts(spark, output):
+    job = EditRouter(spark, output)
+    deliver(job, agent_edits=[(1, 1, at(), "upsert")])
+    old_file = f"{job.inbox('agent_edits')}/old.parquet"
+    write_parquet(old_file, "agent_edits", [(2, 1, at(), "upsert")])
+    os.utime(old_file, (0, at(days=-4000).timestamp()))
+    job.follow()
+    assert rows(job.result(), "edit_id") == [(1,), (2,)]
+
+
 def test_a_late_call_joins_two_sessions(spark, output):
     job = RetrySessions(spark, output)
     too_late = at(minutes=100, microseconds=1)
@@ -112,6 +124,20 @@ def test_an_edit_finds_its_first_call_whichever_stream_delivers_first(spark, out
     assert rows(job.result()) == [(1, 1, 1, 3_600_000_000), (2, 2, None, None), (3, 3, 7, 0)]
 
 
+def test_a_running_stream_takes_in_files_as_they_arrive(spark, output, tmp_path):
+    job = LookupHealth(spark, output)
+    query = job.start(read_inbox(spark, job.inbox("responses"), "responses"), every="100 milliseconds")
+    try:
+        for calls in (1, 2):
+            write_parquet(tmp_path / "complete.parquet", "responses", [(calls, 1, at(), "{}")])
+            (tmp_path / "complete.parquet").rename(f"{job.inbox('responses')}/{calls}.parquet")
+            while sum(progress.numInputRows for progress in query.recentProgress) < calls:
+                query.processAllAvailable()
+            assert rows(job.result(), "call_count") == [(calls,)]
+    finally:
+        query.stop()
+
+
 def test_the_follow_command_leaves_the_session_as_it_was(spark, output):
     job = LookupHealth(spark, output)
     write_parquet(f"{job.inbox('responses')}/first.parquet", "responses", [(1, 1, at(), "{}")])
