@@ -4,6 +4,9 @@ Two bags of hashed n-grams model the *target* text, which curators labelled good
 corpus. A document's importance weight is the ratio of its probabilities under the two. Adding Gumbel noise to the
 log weights and taking the top ``k`` samples without replacement in proportion to the weights (Xie and others, *Data
 Selection for Language Models via Importance Resampling*, 2023).
+
+Texts are dealt into folds, and each is weighed by a target model that has not seen its own fold. Otherwise labelled
+documents would look better than equally good ones without a label.
 """
 
 from collections.abc import Iterator
@@ -17,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namesake.llm.arrays import ASCII_SPACE, GOLDEN_RATIO, hashed_tokens, owners_of, row_blocks, text_blocks
+from namesake.llm.arrays import ASCII_SPACE, GOLDEN_RATIO, hashed_tokens, owners_of, row_blocks
 from namesake.llm.frames import document_key, unused_name, whole_text
 from namesake.operators.relational import with_row_number
 from namesake.workspace import materialize
@@ -30,6 +33,8 @@ _BYTE_CLASSES[ASCII_SPACE], _BYTE_CLASSES[list(punctuation.encode())], _BYTE_CLA
 # the text has used before all go to one bucket of their own.
 _ECHO_TOKENS = 6
 
+_FOLDS = 5
+
 
 @dataclass(frozen=True)
 class Resampling:
@@ -43,7 +48,7 @@ class Resampling:
 
     keep: int | None = None
     max_labels: int = 100_000
-    bucket_bits: int = 16
+    bucket_bits: int = 14
     passage_ngrams: int = 256
     seed: int = 0
 
@@ -64,7 +69,8 @@ def resample(documents: DataFrame, labels: DataFrame, settings: Resampling = DEF
     """
     sample = _label_sample(labels, settings)
     texts = documents.select("doc_id", document_key().alias("document"), whole_text().alias("text"))
-    labelled = texts.join(F.broadcast(sample), "doc_id", "left")
+    fold = F.pmod("document.text_hash", F.lit(_FOLDS))
+    labelled = texts.withColumn("fold", fold).join(F.broadcast(sample), "doc_id", "left")
     weight = _log_weight(documents, _log_ratios(labelled, settings.bucket_bits), settings)
     weighted = materialize(labelled.select("document", "is_good", weight.alias("log_weight")))
     keep = settings.keep
@@ -104,41 +110,45 @@ def _label_sample(labels: DataFrame, settings: Resampling) -> DataFrame:
 
 
 def _log_ratios(labelled: DataFrame, bucket_bits: int) -> np.ndarray:
-    """The log of each bucket's probability in target text over that in raw text."""
-    texts = labelled.select("text", F.coalesce("is_good", F.lit(False)).alias("is_good"))
-    counted = texts.mapInArrow(partial(_count, bucket_bits=bucket_bits), "bucket bigint, raw bigint, target bigint")
-    totals = counted.groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toArrow()
-    raw, target = np.zeros((2, (1 << bucket_bits) + 1))
-    raw[totals["bucket"].to_numpy()], target[totals["bucket"].to_numpy()] = totals["raw"], totals["target"]
-    raw_model = (raw + 1) / (raw + 1).sum()
+    """For each fold, the log of each bucket's probability in target text over that in raw text."""
+    texts = labelled.select("text", F.when(F.col("is_good"), F.col("fold")).otherwise(_FOLDS).alias("part"))
+    counted = texts.mapInArrow(partial(_count, bucket_bits=bucket_bits), "cell bigint, uses bigint")
+    totals = counted.groupBy("cell").agg(F.sum("uses").alias("uses")).toArrow()
+    counts = _no_counts(bucket_bits)
+    counts.flat[totals["cell"].to_numpy()] = totals["uses"].to_numpy()
+    raw, targets = counts.sum(axis=0) + 1, counts[:_FOLDS].sum(axis=0) - counts[:_FOLDS]
     # The target model is smoothed towards the raw one, so that a lack of labels gives ratios near 1.
     prior = len(raw)
-    return np.log((target / raw_model + prior) / (target.sum() + prior))
+    return np.log((targets / (raw / raw.sum()) + prior) / (targets.sum(axis=1, keepdims=True) + prior))
+
+
+def _no_counts(bucket_bits: int) -> np.ndarray:
+    """A row of buckets for the target text of each fold, and one for all other text."""
+    return np.zeros((_FOLDS + 1, (1 << bucket_bits) + 1), np.int64)
 
 
 def _count(batches: Iterator[pa.RecordBatch], bucket_bits: int) -> Iterator[pa.RecordBatch]:
-    raw, target = np.zeros((2, (1 << bucket_bits) + 1), np.int64)
+    counts = _no_counts(bucket_bits)
     for block in row_blocks(batches, "text"):
         buckets, owners = ngram_buckets(block["text"], bucket_bits)
-        is_target = block["is_good"].to_numpy(zero_copy_only=False)[owners]
-        raw += np.bincount(buckets.ravel(), minlength=len(raw))
-        target += np.bincount(buckets.compress(is_target, axis=1).ravel(), minlength=len(raw))
-    seen = np.flatnonzero(raw)
-    yield pa.record_batch({"bucket": seen, "raw": raw[seen], "target": target[seen]})
+        np.add.at(counts.ravel(), (buckets + block["part"].to_numpy()[owners] * counts.shape[1]).ravel(), 1)
+    cells = np.flatnonzero(counts)
+    yield pa.record_batch({"cell": cells, "uses": counts.flat[cells]})
 
 
 def _log_weight(documents: DataFrame, log_ratios: np.ndarray, settings: Resampling) -> Column:
     shared = documents.sparkSession.sparkContext.broadcast(log_ratios)
 
     @F.arrow_udf("double")
-    def mean_log_ratio(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in text_blocks(batches):
-            buckets, owners = ngram_buckets(texts, settings.bucket_bits)
-            totals = np.bincount(owners, shared.value[buckets].mean(axis=0), len(texts))
-            tokens = np.bincount(owners, minlength=len(texts))
+    def mean_log_ratio(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for block in row_blocks((pa.record_batch(list(columns), ["text", "fold"]) for columns in batches), "text"):
+            buckets, owners = ngram_buckets(block["text"], settings.bucket_bits)
+            ratios = shared.value.take(buckets + block["fold"].to_numpy()[owners] * shared.value.shape[1])
+            totals = np.bincount(owners, ratios.mean(axis=0), block.num_rows)
+            tokens = np.bincount(owners, minlength=block.num_rows)
             yield pa.array(totals / np.maximum(tokens, 1), mask=tokens == 0)
 
-    return mean_log_ratio("text") * settings.passage_ngrams
+    return mean_log_ratio("text", "fold") * settings.passage_ngrams
 
 
 def _best_cut(weighted: DataFrame) -> float:

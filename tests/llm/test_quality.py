@@ -26,14 +26,17 @@ def labels(spark, given):
 
 def test_weights_are_the_ratio_of_the_two_models_and_unlabelled_junk_goes(spark):
     sampled = quality.resample(documents(spark, GOOD + JUNK), labels(spark, LABELS), quality.Resampling(bucket_bits=10))
-    found = rows(sampled.select("document.doc_id", "log_weight", "keep"))
+    found = rows(sampled.select("document.*", "log_weight", "keep"))
+    folds = {doc_id: text_hash % 5 for doc_id, text_hash, *_ in found}
     buckets = {doc_id: quality.ngram_buckets(pa.array([text]), 10)[0].ravel() for doc_id, text in GOOD + JUNK}
     raw = np.bincount(np.concatenate(list(buckets.values())), minlength=1025) + 1
     raw = raw / raw.sum()
-    target = np.bincount(np.concatenate([buckets[doc_id] for doc_id, good in LABELS if good]), minlength=1025)
-    target = (target + 1025 * raw) / (target.sum() + 1025)
-    assert [row[1] for row in found] == pytest.approx([256 * np.log(target / raw)[own].mean() for own in buckets.values()])
-    assert [doc_id for doc_id, _, keep in found if keep] == [doc_id for doc_id, _ in GOOD]
+    for doc_id, _, log_weight, _ in found:
+        of_other_folds = [buckets[other] for other, good in LABELS if good and folds[other] != folds[doc_id]]
+        target = np.bincount(np.concatenate(of_other_folds), minlength=1025)
+        target = (target + 1025 * raw) / (target.sum() + 1025)
+        assert log_weight == pytest.approx(256 * np.log(target / raw)[buckets[doc_id]].mean())
+    assert [doc_id for doc_id, *_, keep in found if keep] == [doc_id for doc_id, _ in GOOD]
 
 
 def test_a_given_number_is_drawn_by_gumbel_noise_whatever_the_partitioning(spark):
