@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesake.llm.arrays import block_slices, offsets_of, owners_of
-from namesake.llm.frames import document_key, unused_name, whole_text, with_results
+from namesake.llm.frames import document_key, unused_name, whole_text
 from namesake.operators.graph import connected_components
 from namesake.operators.relational import join_skewed, spread, top_per_key, with_computed, with_group_totals
 from namesake.workspace import materialize
@@ -70,10 +70,10 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     It has the group's smallest id. A hash of the text decides between equal ids, and of repeated rows one stays.
     """
     grouped = _with_first_of_group(documents, shingle_words, max_distance)
-    name = unused_name(documents)
-    firsts = grouped.where("document = first.document").groupBy("document").agg(F.count("*").alias(name))
-    once_each = top_per_key(documents, [document_key()], ["doc_id"], 1, name).drop(name)
-    return with_results(once_each, firsts).where(F.col(name).isNotNull()).drop(name)
+    key = unused_name(documents)
+    firsts = grouped.where("document = first.document").select(F.col("document").alias(key)).distinct()
+    once_each = top_per_key(documents.withColumn(key, document_key()), [key], [key], 1, f"{key}_copy")
+    return once_each.join(firsts, key, "left_semi").drop(key, f"{key}_copy")
 
 
 def fingerprint_links(distinct: DataFrame, max_distance: int = 3, bucket_variants: int = BUCKET_VARIANTS) -> DataFrame:
