@@ -85,16 +85,18 @@ def test_odd_rows_are_left_alone_and_secrets_are_redacted(spark):
     assert rows(secrets.find_secrets(documents(spark, []))) == []
 
 
-def test_secret_report_of_the_sample_equals_a_full_scan(spark, sample_data):
+def test_secret_report_of_the_sample_equals_a_full_scan(spark, sample_data, tmp_path):
     assignment = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = {"assign": (assignment, 12), "access": ("(AKIA[A-Z0-9]+)", 18), "hex": ("([0-9a-f]+)", 16)}
-    expected = []
-    for doc_id, text in rows(pq.read_table(f"{sample_data}/sf0.1/documents.parquet"), "doc_id", "text"):
+    sample = rows(pq.read_table(f"{sample_data}/sf0.01/documents.parquet"), "doc_id", "text")
+    texts, expected = [*enumerate(list(CASES)[:5], -5), *sample], []
+    pq.write_table(documents(spark, texts).toArrow(), tmp_path / "documents.parquet")
+    for doc_id, text in texts:
         found = {
             kind: [(kind, *match.span(1)) for match in re.finditer(pattern, text) if len(match[1]) >= shortest]
             for kind, (pattern, shortest) in kinds.items()
         }
         spans = ",".join(":".join(map(str, span)) for span in sorted(sum(found.values(), []), key=lambda span: span[1]))
         expected.append((doc_id, *map(len, found.values()), hashlib.sha256(spans.encode()).hexdigest(), spans))
-    assert rows(queries.secret_report(spark, f"{sample_data}/sf0.1")) == expected
+    assert rows(queries.secret_report(spark, str(tmp_path))) == expected
     assert all(any(row[column] for row in expected) for column in (1, 2, 3))
