@@ -1,15 +1,16 @@
 """Score registry candidates against the names that were searched."""
 
 from collections.abc import Callable
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from namesake.functions.similarity import best_choice
 from namesake.functions.variants import variant_label, variant_slots
 from namesake.operators.cleaning import searched_names
-from namesake.operators.relational import with_computed
-from namesake.operators.replies import current_candidates, explode_hits
+from namesake.operators.relational import newest_per_key, with_computed
+from namesake.operators.replies import RESPONSE_ORDER, current_candidates, explode_hits, read_responses
 from namesake.settings import PASS_MARK, SCORE_FLOOR, Thresholds
 
 MATCH_SCHEMA = (
@@ -78,3 +79,15 @@ def scored_hits(agents: DataFrame, responses: DataFrame, floor: int = SCORE_FLOO
 def accepted_matches(agents: DataFrame, responses: DataFrame) -> DataFrame:
     """The scored hits that reach the pass mark."""
     return scored_hits(agents, responses).where(passes()).select(*SCORED_HIT_COLUMNS)
+
+
+def matches_then_and_now(agents: DataFrame, responses: DataFrame, earlier_end: datetime) -> DataFrame:
+    """The ``accepted_matches`` of the responses before a time (``is_earlier``) and of all (``is_current``).
+
+    A response that is its agent's newest in both is parsed and scored once.
+    """
+    dated = responses.withColumn("is_earlier", F.col("fetched_at") < F.lit(earlier_end))
+    newest = newest_per_key(dated, ["agent_id", "is_earlier"], RESPONSE_ORDER)
+    is_current = F.col("is_earlier") == F.bool_and("is_earlier").over(Window.partitionBy("agent_id"))
+    answered = searched_names(agents).join(newest.withColumn("is_current", is_current).hint("merge"), "agent_id")
+    return accept_hits(read_responses(answered)).select(*SCORED_HIT_COLUMNS, "is_earlier", "is_current")

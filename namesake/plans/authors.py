@@ -11,12 +11,14 @@ from namesake.operators.matching import accepted_matches
 from namesake.sources.formats import CSV
 from namesake.sources.lookup import NameLookup, RateLimit, RemoteSearch
 from namesake.sources.services import HttpService, author_search_url
-from namesake.sources.stored import store_table
+from namesake.sources.published import publish
 from namesake.sources.tables import read_table, read_tables
 from namesake.workspace import materialize, output_folder
 
 AUTHOR_COLUMNS = ("author_id", "display_name", "works_count")
-CATALOGUE_SEARCH = RemoteSearch(HttpService(), author_search_url, RateLimit(calls_per_second=10, max_tasks=5))
+CATALOGUE_SEARCH = RemoteSearch(
+    HttpService(), author_search_url, RateLimit(calls_per_second=10, max_tasks=5), layout=replies.AUTHOR_REPLY
+)
 
 
 @job
@@ -27,7 +29,7 @@ def list_author_hits(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     read = materialize(replies.read_author_replies(read_table(spark, data_dir, "author_replies")))
     failed = read.where("failure IS NOT NULL").drop("hits")
-    store_table(failed, f"{output_folder(spark, output_dir)}/failed_author_replies", CSV)
+    publish(failed, f"{output_folder(spark, output_dir)}/failed_author_replies", CSV)
     return _ranked_authors(read).select("reply_id", "hit_rank", "author_name", *AUTHOR_COLUMNS)
 
 
@@ -69,7 +71,7 @@ def validate_author_identifiers(spark: SparkSession, data_dir: str, output_dir:
     """Check the identifiers that the catalogue cites before they are used as links, and quarantine the broken ones."""
     checked = materialize(validate_identifiers(*read_tables(spark, data_dir, "authors", "registry")))
     broken = checked.where("status IN ('bad_form', 'bad_check')").drop("orcid_id")
-    store_table(broken, f"{output_folder(spark, output_dir)}/identifier_quarantine")
+    publish(broken, f"{output_folder(spark, output_dir)}/identifier_quarantine")
     return checked.drop("orcid")
 
 

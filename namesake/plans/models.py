@@ -10,7 +10,7 @@ from namesake.learning import agent_kind, agreement, calibration, match_model, s
 from namesake.operators import cleaning, matching, replies
 from namesake.plans.reports import read_judged_pairs
 from namesake.sources.formats import CSV
-from namesake.sources.stored import store_table
+from namesake.sources.published import publish
 from namesake.sources.tables import read_table, read_tables
 from namesake.workspace import materialize, new_run_label, output_folder
 
@@ -73,7 +73,7 @@ def learned_agreement_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def learned_spelling_costs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn from confirmed matches which letter changes and transliterations are harmless, and store their costs."""
     costs = spelling.learn_costs(spelling.spelling_pairs(read_judged_pairs(spark, data_dir).where("is_same")))
-    return store_table(costs, f"{output_folder(spark, output_dir)}/spelling_costs")
+    return publish(costs, f"{output_folder(spark, output_dir)}/spelling_costs")
 
 
 @job

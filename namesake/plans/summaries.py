@@ -4,23 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from namesake.catalog import job
 from namesake.operators import cleaning, matching, replies, summaries
-from namesake.sources.stored import store_table
-from namesake.sources.tables import read_table, read_table_spread, read_tables
+from namesake.sources.published import publish
+from namesake.sources.tables import read_table, read_tables
 from namesake.workspace import output_folder
 
 
 @job
 def approx_distinct_identities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate how many identities and agents the lookups reached, from stored monthly sketches that combine."""
-    sketches = summaries.monthly_reach_sketches(read_table_spread(spark, data_dir, "responses"))
-    return summaries.estimate_reach(store_table(sketches, f"{output_folder(spark, output_dir)}/reach_sketches"))
+    sketches = summaries.monthly_reach_sketches(read_table(spark, data_dir, "responses"))
+    return summaries.estimate_reach(publish(sketches, f"{output_folder(spark, output_dir)}/reach_sketches"))
 
 
 @job
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the distribution of scores drift from month to month, over every hit ever received for a kept agent."""
     names = cleaning.searched_names(read_table(spark, data_dir, "agents"))
-    candidates = replies.historic_candidates(names, read_table_spread(spark, data_dir, "responses"))
+    candidates = replies.historic_candidates(names, read_table(spark, data_dir, "responses"))
     return summaries.monthly_score_quantiles(matching.with_best_score(candidates))
 
 
@@ -35,5 +35,5 @@ def approx_registry_screen(spark: SparkSession, data_dir: str, output_dir: str |
     """Store a Bloom filter of the registry's tokens, and use it to spare calls for last names that it can't hold."""
     agents, registry = read_tables(spark, data_dir, "agents", "registry")
     path = f"{output_folder(spark, output_dir)}/registry_filter"
-    bloom_filter = store_table(summaries.registry_filter(registry), path)
+    bloom_filter = publish(summaries.registry_filter(registry), path)
     return summaries.screen_last_names(cleaning.kept_agents(agents), bloom_filter)

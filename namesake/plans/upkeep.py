@@ -9,10 +9,11 @@ from namesake.catalog import job
 from namesake.operators import changes, identities
 from namesake.operators.cleaning import AGENT_TEXT_COLUMNS
 from namesake.operators.curation import verdicts
-from namesake.operators.matching import MATCH_COLUMNS, MATCH_SCHEMA, accepted_matches
+from namesake.operators.matching import MATCH_COLUMNS, MATCH_SCHEMA, accepted_matches, matches_then_and_now
 from namesake.operators.relational import join_skewed
 from namesake.sources import match_table
-from namesake.sources.stored import KeyedTable, StoredTable, store_table
+from namesake.sources.published import PublishedTable, publish
+from namesake.sources.stored import KeyedTable
 from namesake.sources.tables import read_tables
 from namesake.workspace import materialize, output_folder
 
@@ -29,9 +30,9 @@ def replace_match_table(
     The table holds one row for each agent and target name. The rows that a load leaves out are reported beside it.
     """
     folder = output_folder(spark, output_dir)
-    table = StoredTable(spark, f"{folder}/match_table", MATCH_SCHEMA)
+    table = PublishedTable(spark, f"{folder}/match_table", MATCH_SCHEMA)
     for load_no, matches in enumerate(_earlier_and_current_run(spark, data_dir, earlier_end), start=1):
-        store_table(match_table.replace_matches(table, matches), f"{folder}/left_out/load_{load_no}")
+        publish(match_table.replace_matches(table, matches), f"{folder}/left_out/load_{load_no}")
     return table.read()
 
 
@@ -44,10 +45,10 @@ def insert_matches(
     Each row says which load stored it. The rows that a load leaves out are reported beside the table.
     """
     folder = output_folder(spark, output_dir)
-    table = StoredTable(spark, f"{folder}/match_table", f"{MATCH_SCHEMA}, load_no int")
+    table = PublishedTable(spark, f"{folder}/match_table", f"{MATCH_SCHEMA}, load_no int")
     for load_no, matches in enumerate(_earlier_and_current_run(spark, data_dir, earlier_end), start=1):
         left_out = match_table.insert_matches(table, matches.withColumn("load_no", F.lit(load_no)))
-        store_table(left_out, f"{folder}/left_out/load_{load_no}")
+        publish(left_out, f"{folder}/left_out/load_{load_no}")
     return table.read()
 
 
@@ -65,7 +66,7 @@ def merge_agent_edits(
     agents, edits = read_tables(spark, data_dir, "agents", "agent_edits")
     path = f"{output_folder(spark, output_dir)}/agents"
     table = _versioned_table(changes.unedited_agents(agents), path, "agent_id", changes.EDIT_ORDER)
-    for batch in _earlier_and_later(edits, "edited_at", earlier_end):
+    for batch in earlier_and_later(edits, "edited_at", earlier_end):
         table.merge(changes.edited_agents(batch))
     return table.read().where("NOT is_deleted").selectExpr("agent_id", *AGENT_TEXT_COLUMNS, "edit_id AS last_edit_id")
 
@@ -78,7 +79,7 @@ def merge_registry_updates(
     registry, updates = read_tables(spark, data_dir, "registry", "registry_updates")
     path = f"{output_folder(spark, output_dir)}/registry"
     table = _versioned_table(changes.unchanged_profiles(registry), path, "orcid_id", changes.UPDATE_ORDER)
-    for batch in _earlier_and_later(updates, "changed_at", earlier_end):
+    for batch in earlier_and_later(updates, "changed_at", earlier_end):
         table.merge(changes.profile_versions(batch))
     return table.read().drop(*changes.UPDATE_ORDER)
 
@@ -117,18 +118,18 @@ def stale_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def settled_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each agent the identity to publish: curators' verdicts before scores, under today's valid identifier."""
     agents, responses, match_reviews = read_tables(spark, data_dir, "agents", "responses", "match_reviews")
-    on_known_agents = join_skewed(verdicts(match_reviews), agents, ["agent_id"], "left_semi")
+    on_known_agents = verdicts(match_reviews).join(agents, "agent_id", "left_semi")
     valid = changes.valid_identifiers(_profile_states(spark, data_dir))
     return identities.settled_identities(accepted_matches(agents, responses), on_known_agents, valid)
 
 
 def _earlier_and_current_run(spark: SparkSession, data_dir: str, earlier_end: datetime) -> list[DataFrame]:
-    agents, responses = read_tables(spark, data_dir, "agents", "responses")
-    earlier_responses, _ = _earlier_and_later(responses, "fetched_at", earlier_end)
-    return [accepted_matches(agents, earlier_responses), accepted_matches(agents, responses)]
+    both = materialize(matches_then_and_now(*read_tables(spark, data_dir, "agents", "responses"), earlier_end))
+    return [both.where(run).drop("is_earlier", "is_current") for run in ("is_earlier", "is_current")]
 
 
-def _earlier_and_later(rows: DataFrame, time_column: str, earlier_end: datetime) -> list[DataFrame]:
+def earlier_and_later(rows: DataFrame, time_column: str, earlier_end: datetime) -> list[DataFrame]:
+    """Two batches of changes: those before ``earlier_end``, and the rest."""
     is_earlier = F.col(time_column) < F.lit(earlier_end)
     return [rows.where(is_earlier), rows.where(~is_earlier)]
 

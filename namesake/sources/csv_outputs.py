@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from namesake.operators.matching import MATCH_COLUMNS, MATCH_SCHEMA, passes
 from namesake.settings import PASS_MARK
 from namesake.sources.formats import CSV
+from namesake.sources.published import PublishedTable
 
 # The output that each class of rejected names goes to.
 REJECT_OUTPUTS = {
@@ -21,6 +22,7 @@ FAILED_OUTPUT = "failed_fuzzymatch"
 REJECT_SCHEMA = (
     "first_name string, middle_name string, last_name string, title string, agent_id bigint, output_name string"
 )
+DROP_LOG_SCHEMA = "agent_id bigint, name string, failure_point string"
 
 
 def reject_rows(rejected: DataFrame) -> DataFrame:
@@ -30,6 +32,14 @@ def reject_rows(rejected: DataFrame) -> DataFrame:
     return rejected.select("first_name", "middle_name", "last_name", "title", "agent_id", output_name)
 
 
+def write_drop_log(rejected: DataFrame, unanswered: DataFrame, folder: str) -> DataFrame:
+    """Start ``folder/drop_log`` anew with the rejected agents, add those without hits, and read it back."""
+    log = PublishedTable(rejected.sparkSession, f"{folder}/drop_log", DROP_LOG_SCHEMA, CSV)
+    log.replace(rejected.selectExpr("agent_id", "searched_name AS name", "reject_reason AS failure_point"))
+    log.append(unanswered.selectExpr("agent_id", "searched_name AS name", "status AS failure_point"))
+    return log.read().fillna("")
+
+
 class RunFiles:
     """The CSV outputs in one run's folder. Every write appends, and CSV doesn't tell null from empty text."""
 
@@ -52,6 +62,10 @@ class RunFiles:
     def append_without_candidates(self, agents: DataFrame) -> None:
         CSV.append(agents.select("agent_id", "full_name", "status"), f"{self.folder}/without_candidates")
 
+    def append_left_out(self, matches: DataFrame) -> None:
+        """Report the matches that a load of the target table refused or skipped."""
+        CSV.append(matches, f"{self.folder}/left_out")
+
     def read_rejects(self) -> DataFrame:
         return self._read("rejects", REJECT_SCHEMA)
 

@@ -17,9 +17,10 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system, and absolute."""
     system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
+    return system.makeQualified(location).toString()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -142,10 +142,3 @@ class KeyedTable(StoredTable):
         contested = snapshot.join(changed_keys, self.key, "left_semi").unionByName(changes)
         untouched = snapshot.join(changed_keys, self.key, "left_anti")
         return untouched.unionByName(newest_per_key(contested, self.key, self.version)).select(*self.columns)
-
-
-def store_table(rows: DataFrame, path: str, file_format: FileFormat = PARQUET) -> DataFrame:
-    """Make ``rows`` the content of the stored table at ``path``, and return them as read back."""
-    table = StoredTable(rows.sparkSession, path, rows.schema.toDDL(), file_format)
-    table.replace(rows)
-    return table.read()

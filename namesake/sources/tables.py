@@ -29,9 +29,6 @@ SCHEMAS = {
     "responses": "response_id bigint, agent_id bigint, fetched_at timestamp, body string, error_code string",
 }
 
-# Below this much Parquet for each core, a table has too few row groups to keep all cores busy.
-SMALL_TABLE_BYTES_PER_CORE = 32 * 1024 * 1024
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
@@ -49,17 +46,6 @@ def read_table_if_present(spark: SparkSession, data_dir: str, name: str) -> Data
     return small_table(spark, [], SCHEMAS[name])
 
 
-def read_table_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``read_table`` ahead of heavy work on every row. A table too small to split by itself is divided by its id."""
-    table = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    is_small = (
-        len(table.inputFiles()) < cores
-        and filesystem.size_in_bytes(spark, _table_path(data_dir, name)) < cores * SMALL_TABLE_BYTES_PER_CORE
-    )
-    return table.repartition(cores, table.columns[0]) if is_small else table
-
-
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read with a declared schema. A missing path is an error, and so is a column that Spark would fill with nulls."""
     rows = spark.read.schema(schema).parquet(path)

@@ -14,8 +14,7 @@ from namesake.plans.scoring import candidate_name, write_outcomes_csv
 from namesake.settings import CleaningRules, Thresholds
 from namesake.sources.candidates import RecordedResponses, RegistryTable
 from namesake.sources.csv_outputs import RunFiles
-from namesake.sources.stored import StoredTable
-from namesake.sources.tables import SCHEMAS, read_tables
+from namesake.sources.tables import SCHEMAS, read_parquet, read_tables
 from tests.support import AS_IF_LARGE, at, body, final_plan, hit, rows, session_settings, table
 
 AGENTS = [
@@ -83,7 +82,7 @@ def test_a_registry_table_reports_names_without_candidates(data, output):
 
 def test_harvested_profiles_can_serve_as_the_registry(spark, data, output):
     harvest_profiles(spark, data.fill(agents=AGENTS, responses=RESPONSES), output)
-    harvested = StoredTable(spark, f"{output}/profiles", SCHEMAS["registry"]).read()
+    harvested = read_parquet(spark, f"{output}/profiles", SCHEMAS["registry"])
     run = run_linking(data.read("agents"), RegistryTable(harvested), output)
     # "A. Marden" is no candidate here, as it lacks "alice", the rarer of the name's two tokens.
     assert rows(run.matches, "agent_id", "orcid_id") == [(1, "id-1"), (1, "id-old"), (7, "id-7")]
