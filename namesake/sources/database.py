@@ -1,11 +1,15 @@
 """Tables in a relational database, read and written by the executors over JDBC."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from namesake.operators.relational import small_table
+# More than any text column of a keyed table holds, so that an overlong value is refused rather than cut to fit.
+STAGED_TEXT_LENGTH = 4000
 
 
 @dataclass(frozen=True)
@@ -23,30 +27,118 @@ class DatabaseTable:
     connections: int = 8
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def create_if_missing(self, schema: str) -> None:
-        self._write(small_table(self.spark, [], schema), "ignore")
+    def key_range(self) -> DataFrame:
+        """One row with the ``lowest`` and ``highest`` value of ``split_by``, which the database works out."""
+        key = self.quoted(self.split_by)
+        return self._reader(f"(SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {self.table}) key_range").load()
 
     def read(self) -> DataFrame:
         """All rows. The outer ranges are open-ended, so none is lost if keys change while they are read."""
-        keys = self._reader().load().selectExpr(f"min(`{self.split_by}`)", f"max(`{self.split_by}`)")
-        lowest, highest = keys.first()
-        if lowest is None:
-            return self._reader().load()
-        return self._reader().options(partitionColumn=self.split_by, lowerBound=lowest, upperBound=highest).load()
+        lowest, highest = self.key_range().first()
+        ranges = {"partitionColumn": self.split_by, "lowerBound": lowest, "upperBound": highest}
+        return self._reader(self.table).options(**({} if lowest is None else ranges)).load()
 
     def append(self, rows: DataFrame) -> None:
-        self._write(rows, "append")
+        """Add rows, to a new table with Spark's column types if there is none. A retried task may add its own twice."""
+        rows.write.format("jdbc").options(**self._all_options(self.table)).mode("append").save()
 
-    def replace(self, rows: DataFrame) -> None:
-        """Empty the table, keeping its keys and indexes where the database allows, and fill it with ``rows``."""
-        self._write(rows, "overwrite", truncate="true")
+    def exists(self) -> bool:
+        with self._transaction() as connection:
+            return self._jdbc().JdbcUtils.tableExists(connection, self._jvm_options())
+
+    def execute(self, *statements: str) -> None:
+        """Have the database run all of these statements, or none."""
+        with self._transaction() as connection:
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+
+    def quoted(self, column: str) -> str:
+        return self._dialect().quoteIdentifier(column)
 
-    def _all_options(self) -> dict[str, str]:
+    @contextmanager
+    def _transaction(self) -> Iterator[JavaObject]:
+        connection = self._dialect().createConnectionFactory(self._jvm_options()).apply(-1)
+        connection.setAutoCommit(False)
+        try:
+            yield connection
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
+
+    def _all_options(self, relation: str) -> dict[str, str]:
         defaults = {"fetchsize": "10000", "batchsize": "10000", "numPartitions": str(self.connections)}
-        return {**defaults, **self.options, "url": self.url, "dbtable": self.table}
+        return {**defaults, **self.options, "url": self.url, "dbtable": relation}
+
+    def _reader(self, relation: str) -> DataFrameReader:
+        return self.spark.read.format("jdbc").options(**self._all_options(relation))
+
+    def _dialect(self) -> JavaObject:
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
+    def _jdbc(self) -> JavaObject:
+        return self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+
+    def _jvm_options(self) -> JavaObject:
+        return self._jdbc().JdbcOptionsInWrite(self.spark._jvm.PythonUtils.toScalaMap(self._all_options(self.table)))
+
+
+@dataclass(frozen=True)
+class KeyedDatabaseTable:
+    """A table with a primary ``key``, created from the SQL types of its ``columns`` if it is missing.
+
+    Executors write each load into a staging table. One transaction then takes the distinct rows over, so a retried
+    task stores nothing twice, and readers see all of a load or none of it.
+    """
+
+    location: DatabaseTable
+    columns: Mapping[str, str]
+    key: Sequence[str]
+
+    def read(self) -> DataFrame:
+        self._create_if_missing()
+        return self.location.read()
+
+    def append(self, rows: DataFrame) -> None:
+        """Add the rows whose key is not stored yet."""
+        self._load(rows)
+
+    def replace(self, rows: DataFrame) -> None:
+        self._load(rows, f"DELETE FROM {self.location.table}")
+
+    def _create_if_missing(self) -> None:
+        if self.location.exists():
+            return
+        quoted = self.location.quoted
+        parts = [f"{quoted(name)} {kind}{' NOT NULL' * (name in self.key)}" for name, kind in self.columns.items()]
+        parts.append(f"PRIMARY KEY ({', '.join(map(quoted, self.key))})")
+        self.location.execute(f"CREATE TABLE {self.location.table} ({', '.join(parts)}) {self._table_options()}")
+
+    def _load(self, rows: DataFrame, *beforehand: str) -> None:
+        self._create_if_missing()
+        target, quoted = self.location, self.location.quoted
+        options = {**target.options, "createTableOptions": self._table_options()}
+        staging = replace(target, table=f"{target.table}_load_{uuid.uuid4().hex[:8]}", options=options)
+        # Most databases can't compare the unbounded text that Spark stages. MySQL can, and has no such casts.
+        text = "{0}" if self._is_mysql() else f"CAST({{0}} AS VARCHAR({STAGED_TEXT_LENGTH})) AS {{0}}"
+        values = [text.format(quoted(name)) if "CHAR" in kind else quoted(name) for name, kind in self.columns.items()]
+        same_key = " AND ".join(f"present.{name} = staged.{name}" for name in map(quoted, self.key))
+        take_over = (
+            f"INSERT INTO {target.table} ({', '.join(map(quoted, self.columns))})"
+            f" SELECT * FROM (SELECT DISTINCT {', '.join(values)} FROM {staging.table}) staged"
+            f" WHERE NOT EXISTS (SELECT 1 FROM {target.table} present WHERE {same_key})"
+        )
+        try:
+            staging.append(rows.select(*self.columns))
+            target.execute(*beforehand, take_over)
+        finally:
+            if staging.exists():
+                staging.execute(f"DROP TABLE {staging.table}")
 
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("jdbc").options(**self._all_options())
+    def _is_mysql(self) -> bool:
+        return self.location.url.startswith(("jdbc:mysql", "jdbc:mariadb"))
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
-        rows.write.format("jdbc").options(**self._all_options()).options(**options).mode(mode).save()
+    def _table_options(self) -> str:
+        """Unless it is told otherwise, MySQL takes names that differ only in case or accents for the same key."""
+        exact_text = "CHARACTER SET utf8mb4 COLLATE utf8mb4_bin" if self._is_mysql() else ""
+        return self.location.options.get("createTableOptions", exact_text)

@@ -2,26 +2,38 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from namesake.sources.database import DatabaseTable
-from namesake.sources.stored import StoredTable
+from namesake.sources.database import DatabaseTable, KeyedDatabaseTable
+from namesake.sources.published import PublishedTable
 from namesake.workspace import materialize
 
 MATCH_KEY = ("agent_id", "target_name")
-# The width of the target table's text columns.
 MAX_TEXT_LENGTH = 255
+DATABASE_COLUMNS = {
+    "agent_id": "BIGINT",
+    "full_name": f"VARCHAR({MAX_TEXT_LENGTH})",
+    "target_name": f"VARCHAR({MAX_TEXT_LENGTH})",
+    "best_match_source_field": f"VARCHAR({MAX_TEXT_LENGTH})",
+    "orcid_id": f"VARCHAR({MAX_TEXT_LENGTH})",
+    "match_confidence": "INTEGER",
+}
 
-TargetTable = StoredTable | DatabaseTable
+TargetTable = PublishedTable | KeyedDatabaseTable
+
+
+def in_database(location: DatabaseTable, key: Sequence[str] = MATCH_KEY) -> KeyedDatabaseTable:
+    return KeyedDatabaseTable(location, DATABASE_COLUMNS, key)
 
 
 def replace_matches(table: TargetTable, matches: DataFrame, key: Sequence[str] = MATCH_KEY) -> DataFrame:
     """Make ``matches`` the table's only content, and return the rows that were left out, each with its ``problem``.
 
-    A row is left out if it is ``too_long``, or ``repeated``: a row with a lower ``hit_pos`` has the same key.
+    A row is left out if it is ``too_long``, or ``repeated``: a row with a lower ``hit_pos`` has the same key. Files
+    compare keys exactly. A database follows SQL, in which trailing spaces don't count.
     """
-    screened = materialize(_screen(matches, key))
+    screened = materialize(_screen(matches, _compared(table, key)))
     table.replace(_storable(screened))
     return screened.where("problem IS NOT NULL")
 
@@ -31,20 +43,24 @@ def insert_matches(table: TargetTable, matches: DataFrame, key: Sequence[str] =
 
     A load that was stopped part way can therefore simply be run again.
     """
-    screened = _screen(matches, key)
-    if isinstance(table, DatabaseTable):
-        table.create_if_missing(_storable(screened).schema.toDDL())
-    stored = table.read().select(*key, F.lit("already_stored").alias("clash")).distinct()
-    compared = screened.join(stored, list(key), "left").withColumn("problem", F.coalesce("problem", "clash"))
-    screened = materialize(compared.select(*screened.columns))
+    own_key = _compared(table, key)
+    screened, stored = _screen(matches, own_key), table.read().select(own_key.alias("stored_key")).distinct()
+    problem = F.coalesce("problem", F.when(F.isnotnull("stored_key"), "already_stored"))
+    compared = screened.join(stored, own_key == F.col("stored_key"), "left").withColumn("problem", problem)
+    screened = materialize(compared.drop("stored_key"))
     table.append(_storable(screened))
     return screened.where("problem IS NOT NULL")
 
 
-def _screen(matches: DataFrame, key: Sequence[str]) -> DataFrame:
+def _compared(table: TargetTable, key: Sequence[str]) -> Column:
+    declared = table.columns if isinstance(table, KeyedDatabaseTable) else {}
+    return F.struct(*(F.rtrim(name).alias(name) if "CHAR" in declared.get(name, "") else name for name in key))
+
+
+def _screen(matches: DataFrame, key: Column) -> DataFrame:
     too_long = F.greatest(*(F.length(name) for name in ("full_name", "target_name", "orcid_id"))) > MAX_TEXT_LENGTH
     # The rows of one key all come from one agent's hit list.
-    place = F.row_number().over(Window.partitionBy(*key).orderBy(too_long, "hit_pos"))
+    place = F.row_number().over(Window.partitionBy(key).orderBy(too_long, "hit_pos"))
     return matches.withColumn("problem", F.when(too_long, "too_long").when(place > 1, "repeated"))
 
 

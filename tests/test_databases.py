@@ -8,9 +8,9 @@ from namesake.cli import main
 from namesake.operators.matching import MATCH_SCHEMA
 from namesake.sources.collection import scan_agents
 from namesake.sources.database import DatabaseTable
-from namesake.sources.match_table import insert_matches, replace_matches
-from namesake.sources.stored import StoredTable
-from tests.support import at, body, hit, rows, table
+from namesake.sources.match_table import in_database, insert_matches, replace_matches
+from namesake.sources.published import PublishedTable
+from tests.support import at, body, final_plan, hit, rows, table
 
 SOURCE_SCHEMA = "AgentID bigint, FirstName string, MiddleInitial string, LastName string, Title string"
 AGENTS = [
@@ -29,8 +29,8 @@ def database_url(spark, tmp_path):
 @pytest.fixture(params=["files", "database"])
 def target(request, spark, output, database_url):
     if request.param == "files":
-        return StoredTable(spark, output, MATCH_SCHEMA)
-    return DatabaseTable(spark, database_url, "matches", "agent_id", connections=2)
+        return PublishedTable(spark, output, MATCH_SCHEMA)
+    return in_database(DatabaseTable(spark, database_url, "matches", "agent_id", connections=2))
 
 
 def load(spark, *matches):
@@ -40,7 +40,7 @@ def load(spark, *matches):
 
 def test_agents_come_back_unchanged_from_a_database(spark, database_url):
     source = DatabaseTable(spark, database_url, "agent", "AgentID", connections=4)
-    source.create_if_missing(SOURCE_SCHEMA)
+    source.append(table(spark, SOURCE_SCHEMA, []))
     assert rows(scan_agents(spark, source)) == []
 
     source.append(table(spark, SOURCE_SCHEMA, AGENTS))
@@ -48,6 +48,8 @@ def test_agents_come_back_unchanged_from_a_database(spark, database_url):
     assert agents.columns == ["agent_id", "first_name", "middle_name", "last_name", "title"]
     assert rows(agents) == AGENTS
     assert agents.selectExpr("spark_partition_id()").distinct().count() == 3
+    assert rows(source.key_range()) == [(-(2**63), 2**63 - 1)]
+    assert "Aggregate" not in final_plan(source.key_range())
 
 
 def test_agents_come_back_unchanged_from_an_export(spark, output):
@@ -80,6 +82,21 @@ def test_a_replacement_leaves_no_earlier_row(spark, target):
     assert rows(target.read(), "agent_id", "orcid_id") == [(1, "new")]
 
 
+def test_the_database_enforces_key_and_widths_and_takes_a_load_whole_or_not_at_all(spark, database_url):
+    target = in_database(DatabaseTable(spark, database_url, "matches", "agent_id"))
+    written_twice = load(spark, *[(1, "Ann", "id-1", 0)] * 2)
+    target.append(written_twice)
+    target.append(written_twice)
+    refused = {"duplicate key": [(2, "Bo", "id-2", 0), (2, "Bo", "id-3", 1)], "truncation": [(2, "o" * 256, "id-2", 0)]}
+    for problem, matches in refused.items():
+        with pytest.raises(Exception, match=problem):
+            target.replace(load(spark, *matches))
+    assert rows(insert_matches(target, load(spark, (1, "Ann ", "id-4", 0))), "problem") == [("already_stored",)]
+    assert rows(target.read(), "agent_id", "orcid_id") == [(1, "id-1")]
+    own_tables = "SELECT tablename FROM sys.systables WHERE tabletype = 'T'"
+    assert rows(spark.read.format("jdbc").options(url=database_url, query=own_tables).load()) == [("MATCHES",)]
+
+
 def test_the_link_command_goes_from_one_database_table_to_another(spark, data, output, database_url):
     DatabaseTable(spark, database_url, "agent", "AgentID").append(table(spark, SOURCE_SCHEMA, AGENTS))
     data.fill(responses=[(1, 2**63 - 1, at(), body(hit("id-1", "Alice", "Marden")))])
