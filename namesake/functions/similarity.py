@@ -8,12 +8,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from namesake.functions.subsequence import Texts, code_points, common_lengths
 
 BEST_CHOICE = StructType().add("slot", IntegerType()).add("score", IntegerType())
 
+# Weights of the weighted score: for reordered words, for a part of a name, and for a part of a far longer name.
+WORD_WEIGHT = 0.95
+PARTIAL_WEIGHT = 0.9
+DISTANT_PARTIAL_WEIGHT = 0.6
+# How many times longer than the other a name is when only a part of it is compared, and when it is far longer.
+PARTIAL_FROM = 1.5
+DISTANT_ABOVE = 8
+WORD_FORMS = (("our_words", "their_words"), ("shared", "our_set"), ("shared", "their_set"), ("our_set", "their_set"))
+
 
 @arrow_udf(IntegerType())
 def plain_score(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -22,23 +31,23 @@ def plain_score(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(scores * (_is_present(left) & _is_present(right)))
 
 
-@arrow_udf(IntegerType())
-def whole_or_partial_score(left: pa.Array, right: pa.Array, partial: pa.Array) -> pa.Array:
-    """The plain score or, where ``partial``, the best one for the shorter name and as much of the longer one.
+@arrow_udf(ArrayType(IntegerType()))
+def weighted_scores(form_lists: pa.Array) -> pa.Array:
+    """For each pair of names in a list, the best of several comparisons, each discounted by how much it forgives.
 
-    An empty name scores 0 here.
+    They are of the normalised names, of their sorted words, and of the words they share with and without each
+    side's other words. Names of very different length are compared by the best-fitting part of the longer one.
     """
-    left, right = left.fill_null(""), right.fill_null("")
-    in_order = pc.less_equal(pc.utf8_length(left), pc.utf8_length(right))
-    shorter, longer = code_points(pc.if_else(in_order, left, right)), code_points(pc.if_else(in_order, right, left))
-    slides = partial.to_numpy(zero_copy_only=False) & (shorter.length > 0)
-    width = np.where(slides, shorter.length, longer.length)
-    window_count = longer.length - width + 1
-    first_window = np.cumsum(window_count) - window_count
-    row = np.repeat(np.arange(len(width)), window_count)
-    windows = Texts(longer.codes, longer.start[row] + np.arange(len(row)) - first_window[row], width[row])
-    best = np.maximum.reduceat(_scores(shorter.take(row), windows), first_window)
-    return pa.array(best * (shorter.length > 0))
+    form = form_lists.flatten().field
+    lengths = np.sort([pc.utf8_length(form(side)) for side in ("ours", "theirs")], axis=0)
+    times_longer = lengths[1] / np.maximum(lengths[0], 1)
+    partial = times_longer >= PARTIAL_FROM
+    weight = np.select([times_longer > DISTANT_ABOVE, partial], [DISTANT_PARTIAL_WEIGHT, PARTIAL_WEIGHT], 1.0)
+    whole = _whole_or_partial(form("ours"), form("theirs"), np.zeros_like(partial))
+    in_part = _whole_or_partial(pc.if_else(partial, form("ours"), ""), form("theirs"), partial)
+    by_words = np.max([_whole_or_partial(form(one), form(other), partial) for one, other in WORD_FORMS], axis=0)
+    best = np.rint(np.max([whole, in_part * weight, by_words * WORD_WEIGHT * weight], axis=0)).astype(np.int32)
+    return pa.ListArray.from_arrays(np.searchsorted(_owners(form_lists), np.arange(len(form_lists) + 1)), best)
 
 
 @arrow_udf(BEST_CHOICE)
@@ -61,12 +70,22 @@ def best_folded_choice(name: pa.Array, choices: pa.Array) -> pa.Array:
     return _best_of_each(choices, owner, scores * (folded.length > 0))
 
 
-def _scores(left: Texts, right: Texts) -> np.ndarray:
-    total = left.length + right.length
-    edits = total - 2 * common_lengths(left, right)
+def _scores(left: Texts, right: Texts, window: np.ndarray | None = None) -> np.ndarray:
+    total = left.length + (right.length if window is None else window)
+    edits = total - 2 * common_lengths(left, right, window)
     return np.rint(100 * (1 - edits / np.maximum(total, 1))).astype(np.int32)
 
 
+def _whole_or_partial(left: pa.Array, right: pa.Array, partial: np.ndarray) -> np.ndarray:
+    """The plain score or, where ``partial``, the best one for the shorter name and as much of the longer one.
+
+    An empty name scores 0 here.
+    """
+    in_order = pc.less_equal(pc.utf8_length(left), pc.utf8_length(right))
+    shorter, longer = code_points(pc.if_else(in_order, left, right)), code_points(pc.if_else(in_order, right, left))
+    return _scores(shorter, longer, np.where(partial, shorter.length, longer.length)) * (shorter.length > 0)
+
+
 def _is_present(values: pa.Array) -> np.ndarray:
     return values.is_valid().to_numpy(zero_copy_only=False)
 

@@ -1,7 +1,8 @@
 """Longest common subsequences for one Arrow batch of string pairs.
 
 Spark has no such function, and ``levenshtein`` counts a substitution as one edit where the name score counts
-two. This is the bit-parallel method of Hyyrö, "Bit-Parallel LCS-length Computation Revisited" (2004).
+two. This is the bit-parallel method of Hyyrö, "Bit-Parallel LCS-length Computation Revisited" (2004), applied to
+many pairs, windows and machine words at once.
 """
 
 from typing import NamedTuple
@@ -9,10 +10,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 
-# Pairs compared side by side. Small enough for their characters to stay in the processor's cache.
-PAIRS_PER_STEP = 4096
+# These divide the work into parts of bounded memory, and have no effect on the result.
+COMPARISONS_PER_STEP = 1 << 21
+WINDOWS_PER_STRETCH = 1024
+POSITIONS_PER_BLOCK = 256
+
+# Two values that are no code point, for what lies beyond the end of either text.
+_BEYOND_LEFT, _BEYOND_RIGHT = 0x110000, 0x110001
 
 
 class Texts(NamedTuple):
@@ -25,8 +30,10 @@ class Texts(NamedTuple):
     def take(self, rows: np.ndarray) -> "Texts":
         return self._replace(start=self.start[rows], length=self.length[rows])
 
-    def text(self, row: int) -> list[int]:
-        return self.codes[self.start[row] : self.start[row] + self.length[row]].tolist()
+    def padded(self, positions: np.ndarray, filler: int) -> np.ndarray:
+        """A row for each text with its code points at ``positions``, or ``filler`` beyond its end."""
+        found = self.codes.take(self.start[:, None] + positions, mode="clip") if len(self.codes) else np.uint32(0)
+        return np.where(positions < self.length[:, None], found, np.uint32(filler))
 
 
 def code_points(strings: pa.Array) -> Texts:
@@ -38,44 +45,60 @@ def code_points(strings: pa.Array) -> Texts:
     return Texts(np.frombuffer(joined.encode("utf-32-le"), np.uint32), np.cumsum(length) - length, length)
 
 
-def common_lengths(left: Texts, right: Texts) -> np.ndarray:
-    """The length of each pair's longest common subsequence. Texts may be of any length."""
-    longest = np.maximum(left.length, right.length)
-    common = np.zeros(len(longest), np.int64)
-    left = left._replace(codes=np.pad(left.codes, (0, 64)))
-    for word, fits in ((np.uint32, longest <= 32), (np.uint64, (longest > 32) & (longest <= 64))):
-        rows = np.flatnonzero(fits & (left.length > 0))
-        rows = rows[np.argsort(right.length[rows].astype(np.uint8), kind="stable")]
-        for first in range(0, len(rows), PAIRS_PER_STEP):
-            step = rows[first : first + PAIRS_PER_STEP]
-            common[step] = _short_common_lengths(left.take(step), right.take(step), word)
-    for row in np.flatnonzero(longest > 64):
-        common[row] = _long_common_length(left.text(row), right.text(row))
+def size_class(sizes: np.ndarray) -> np.ndarray:
+    """The exponent of the lowest power of two that is no less than each size."""
+    return np.frexp(np.maximum(sizes, 1) - 1)[1]
+
+
+def common_lengths(left: Texts, right: Texts, window: np.ndarray | None = None) -> np.ndarray:
+    """The length of each pair's longest common subsequence. Texts may be of any length.
+
+    With ``window``, the best for the left text and any stretch of the right one that has so many characters.
+    """
+    window = right.length if window is None else window
+    stretches = (right.length - window) // WINDOWS_PER_STRETCH + 1
+    pair = np.repeat(np.arange(len(window)), stretches * ((left.length > 0) & (window > 0)))
+    skipped = (np.arange(len(pair)) - np.searchsorted(pair, pair)) * WINDOWS_PER_STRETCH
+    common, left, window = np.zeros(len(window), np.int64), left.take(pair), window[pair]
+    windows = np.minimum(right.length[pair] - window + 1 - skipped, WINDOWS_PER_STRETCH)
+    right = Texts(right.codes, right.start[pair] + skipped, window + windows - 1)
+
+    shapes = np.maximum(size_class(left.length), 4) << 8 | size_class(windows)
+    for shape in np.unique(shapes).tolist():
+        rows = np.flatnonzero(shapes == shape)
+        rows, width = rows[np.argsort(window[rows])], 1 << (shape >> 8)
+        positions = min(window[rows[-1]], POSITIONS_PER_BLOCK) + windows[rows].max()
+        rows_per_step = max(1, COMPARISONS_PER_STEP // (width * positions))
+        for first in range(0, len(rows), rows_per_step):
+            step = rows[first : first + rows_per_step]
+            np.maximum.at(common, pair[step], _best_of_windows(left.take(step), right.take(step), window[step], width))
     return common
 
 
-def _short_common_lengths(left: Texts, right: Texts, word: type) -> np.ndarray:
-    """Many pairs at once, with one machine word for each. ``right`` is in order of rising length."""
-    width = np.iinfo(word).bits
-    letters = sliding_window_view(left.codes, width)[left.start]
-    unmatched = np.full(len(letters), np.iinfo(word).max, word)
-    for position in range(right.length[-1]):
-        active = slice(np.searchsorted(right.length, position, side="right"), None)
-        equal = letters[active] == right.codes[right.start[active] + position, None]
-        bits = unmatched[active]
-        matched = bits & np.packbits(equal, bitorder="little").view(word)
-        unmatched[active] = (bits + matched) | (bits - matched)
-    # Bits beyond a text's end belong to its neighbour in the buffer. They never affect lower bits.
-    return np.bitwise_count(~unmatched << (width - left.length).astype(word))
-
-
-def _long_common_length(left: list[int], right: list[int]) -> int:
-    """One pair, with an integer as wide as ``left`` is long."""
-    positions: dict[int, int] = {}
-    for position, letter in enumerate(left):
-        positions[letter] = positions.get(letter, 0) | 1 << position
-    unmatched = everything = (1 << len(left)) - 1
-    for letter in right:
-        matched = unmatched & positions.get(letter, 0)
-        unmatched = ((unmatched + matched) | (unmatched - matched)) & everything
-    return len(left) - unmatched.bit_count()
+def _best_of_windows(left: Texts, right: Texts, window: np.ndarray, width: int) -> np.ndarray:
+    """Pairs in order of rising ``window``, with ``width`` bits for each window: one for each left character."""
+    word = np.dtype(f"<u{min(width, 64) // 8}")
+    letters = left.padded(np.arange(width), _BEYOND_LEFT)[:, None]
+    windows = (right.length - window).max() + 1
+    unmatched = np.full((max(1, width // 64), windows, len(window)), np.iinfo(word).max, word)
+    for first in range(0, window[-1], POSITIONS_PER_BLOCK):
+        steps = min(POSITIONS_PER_BLOCK, window[-1] - first)
+        # Where each right character occurs on the left is worked out once, for all the windows that hold it.
+        equal = letters == right.padded(first + np.arange(steps + windows - 1), _BEYOND_RIGHT)[:, :, None]
+        masks = np.packbits(equal, bitorder="little").view(word).reshape(*equal.shape[:2], -1).T.copy()
+        for step, finished in enumerate(np.searchsorted(window, first + np.arange(steps), side="right")):
+            bits = unmatched[:, :, finished:]
+            matched = bits & masks[:, step : step + windows, finished:]
+            bits[:] = _long_sum(bits, matched) | (bits - matched)
+    return np.bitwise_count(~unmatched).sum(axis=0, dtype=np.int64).max(axis=0)
+
+
+def _long_sum(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Add numbers whose words lie along the first axis, lowest first."""
+    total = one + other
+    if len(total) > 1:
+        # A word of all ones passes a carry on. So the nearest other word below decides, by whether it overflowed.
+        lower = total[:-1]
+        verdicts = np.arange(0, 2 * len(lower), 2, dtype=np.uint32)[:, None, None] + (lower < one[:-1])
+        total[1:] += np.maximum.accumulate(verdicts * (~lower != 0)) & 1
+    return total

@@ -1,19 +1,11 @@
-"""Score names against lists of choices, with the plain score or the forgiving weighted one."""
+"""Score names against lists of choices, with the plain score or the forgiving weighted one. Nothing is shuffled."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namesake.functions.similarity import plain_score, whole_or_partial_score
-from namesake.functions.text import words
-from namesake.operators.relational import top_per_key, with_computed
-
-# Weights of the weighted score: for reordered words, for a part of a name, and for a part of a far longer name.
-WORD_WEIGHT = 0.95
-PARTIAL_WEIGHT = 0.9
-DISTANT_PARTIAL_WEIGHT = 0.6
-# How many times longer than the other a name is when only a part of it is compared, and when it is far longer.
-PARTIAL_FROM = 1.5
-DISTANT_ABOVE = 8
+from namesake.functions.similarity import plain_score, weighted_scores
+from namesake.functions.text import ColumnOrName, words
+from namesake.operators.relational import with_computed
 
 
 def choice_pairs(name_choices: DataFrame) -> DataFrame:
@@ -26,58 +18,48 @@ def with_plain_score(pairs: DataFrame, left: str = "query_name", right: str = "c
     return with_computed(pairs, score=plain_score(left, right))
 
 
-def with_weighted_score(pairs: DataFrame, left: str = "query_name", right: str = "choice") -> DataFrame:
-    """Add a ``score`` that tolerates case, punctuation, word order, extra words and partial names.
-
-    It is the best of several comparisons, each discounted by how much it forgives: of the normalised names,
-    of their sorted words, and of the words they share with and without each side's other words. Names of very
-    different length are compared by the best-fitting part of the longer one.
-    """
-    normal = with_computed(pairs, _a=_normalise(left), _b=_normalise(right))
+def with_weighted_scores(rows: DataFrame, name: str = "query_name", choices: ColumnOrName = "choices") -> DataFrame:
+    """Add ``scores``: one for each choice, which tolerates case, punctuation, word order and partial names."""
+    normal = with_computed(rows, _ours=_normalise(name), _theirs=F.transform(choices, _normalise))
     split = with_computed(
-        normal,
-        _a_words=F.sort_array(words("_a")),
-        _b_words=F.sort_array(words("_b")),
-        _times_longer=F.expr("greatest(length(_a), length(_b)) / greatest(least(length(_a), length(_b)), 1)"),
-    )
-    shared = F.array_intersect("_a_words", "_b_words")
-    forms = with_computed(
-        split,
-        _shared=_joined(shared),
-        _a_set=_joined(F.array_union(shared, "_a_words")),
-        _b_set=_joined(F.array_union(shared, "_b_words")),
-        _partial=F.col("_times_longer") >= PARTIAL_FROM,
-    )
-    word_forms = [
-        (_joined("_a_words"), _joined("_b_words")),
-        ("_shared", "_a_set"),
-        ("_shared", "_b_set"),
-        ("_a_set", "_b_set"),
-    ]
-    by_words = F.greatest(*(whole_or_partial_score(one, other, "_partial") for one, other in word_forms))
-    weight = F.when(~F.col("_partial"), 1.0).otherwise(
-        F.when(F.col("_times_longer") > DISTANT_ABOVE, DISTANT_PARTIAL_WEIGHT).otherwise(PARTIAL_WEIGHT)
-    )
-    best = F.greatest(
-        whole_or_partial_score("_a", "_b", F.lit(False)),
-        whole_or_partial_score("_a", "_b", "_partial") * weight,
-        by_words * WORD_WEIGHT * weight,
+        normal, _our_words=_sorted_words("_ours"), _their_words=F.transform("_theirs", _sorted_words)
     )
-    return with_computed(forms, score=F.rint(best).cast("int")).select(*pairs.columns, "score")
+
+    def forms(theirs: Column, their_words: Column) -> Column:
+        shared = F.array_intersect("_our_words", their_words)
+        word_lists = {
+            "our_words": F.col("_our_words"),
+            "their_words": their_words,
+            "shared": shared,
+            "our_set": F.array_union(shared, "_our_words"),
+            "their_set": F.array_union(shared, their_words),
+        }
+        joined = (F.array_join(word_list, " ").alias(form) for form, word_list in word_lists.items())
+        return F.struct(F.col("_ours").alias("ours"), theirs.alias("theirs"), *joined)
+
+    compared = with_computed(split, _forms=F.zip_with("_theirs", "_their_words", forms))
+    return with_computed(compared, scores=weighted_scores("_forms")).select(*rows.columns, "scores")
+
+
+def with_weighted_score(pairs: DataFrame, left: str = "query_name", right: str = "choice") -> DataFrame:
+    """Add the weighted ``score`` of two names."""
+    return with_weighted_scores(pairs, left, F.array(right)).withColumn("score", F.col("scores")[0]).drop("scores")
 
 
 def top_matches(name_choices: DataFrame, limit: int = 3) -> DataFrame:
     """Each name's ``limit`` closest choices by the weighted score. The earlier choice wins a tie."""
-    scored = with_weighted_score(choice_pairs(name_choices))
-    best = top_per_key(scored, ["query_id"], [F.desc("score"), "choice_pos"], limit, "match_rank")
-    return best.select("query_id", "match_rank", "choice_pos", "choice", "score")
+    ranking = F.sort_array(F.expr("transform(scores, (score, place) -> struct(-score, place))"))["place"]
+    best = F.posexplode(F.slice(ranking, 1, limit)).alias("rank", "choice_pos")
+    chosen = ["choices[choice_pos] AS choice", "scores[choice_pos] AS score"]
+    ranked = with_weighted_scores(name_choices).select("*", best)
+    return ranked.selectExpr("query_id", "rank + 1 AS match_rank", "choice_pos", *chosen)
 
 
-def _normalise(name: str) -> Column:
+def _normalise(name: ColumnOrName) -> Column:
     """Drop code points 128 to 255, turn all but word characters into spaces, lower-case and trim."""
     without_latin_1 = F.regexp_replace(F.coalesce(name, F.lit("")), r"[\x80-\xFF]", "")
     return F.trim(F.lower(F.regexp_replace(without_latin_1, r"[^\p{L}\p{N}_]", " ")))
 
 
-def _joined(word_list: Column | str) -> Column:
-    return F.array_join(word_list, " ")
+def _sorted_words(name: ColumnOrName) -> Column:
+    return F.sort_array(words(name))

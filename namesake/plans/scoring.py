@@ -10,7 +10,7 @@ from namesake.operators import choices, cleaning, matching, replies
 from namesake.operators.matching import MATCH_COLUMNS, SCORED_HIT_COLUMNS
 from namesake.settings import PASS_MARK, SCORE_FLOOR
 from namesake.sources.csv_outputs import RunFiles
-from namesake.sources.tables import read_table, read_table_spread, read_tables
+from namesake.sources.tables import read_table, read_tables
 from namesake.workspace import output_folder
 
 
@@ -37,14 +37,14 @@ def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def score_pairs_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each name against each of its choices, tolerating case, word order and partial names."""
-    pairs = choices.choice_pairs(read_table_spread(spark, data_dir, "name_choices"))
-    return choices.with_weighted_score(pairs).select("query_id", "choice_pos", "score")
+    scored = choices.with_weighted_scores(read_table(spark, data_dir, "name_choices"))
+    return scored.select("query_id", F.posexplode("scores").alias("choice_pos", "score"))
 
 
 @job
 def top_matches(spark: SparkSession, data_dir: str, limit: int = 3) -> DataFrame:
     """Return the choices closest to each name by the weighted score."""
-    return choices.top_matches(read_table_spread(spark, data_dir, "name_choices"), limit)
+    return choices.top_matches(read_table(spark, data_dir, "name_choices"), limit)
 
 
 @job

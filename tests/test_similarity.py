@@ -2,14 +2,17 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from namesake.functions import subsequence
 from namesake.functions.similarity import best_choice, best_folded_choice
 from namesake.functions.subsequence import code_points, common_lengths
 from namesake.operators.choices import top_matches, with_plain_score, with_weighted_score
-from tests.support import AS_IF_LARGE, rows, session_settings, table, textbook_common_length, textbook_score
+from tests.support import AS_IF_LARGE, final_plan, rows, session_settings, table, textbook_common_length, textbook_score
 
 PAIRS = "query_name string, choice string"
 TEXTS = st.integers(0, 70).flatmap(lambda length: st.text("ab é\x00𠃟", min_size=length, max_size=length))
@@ -24,6 +27,26 @@ def test_common_lengths_equal_the_textbook_table(pairs):
     assert common_lengths(right, left).tolist() == expected
 
 
+@pytest.mark.parametrize("length", [1, 16, 17, 64, 65, 130, 200])
+def test_the_best_window_is_found_across_words_blocks_and_stretches(length, monkeypatch):
+    monkeypatch.setattr(subsequence, "WINDOWS_PER_STRETCH", 5)
+    monkeypatch.setattr(subsequence, "POSITIONS_PER_BLOCK", 50)
+    chance = random.Random(length)
+    names = ["".join(chance.choices("abc", k=length)), ("a" + "x" * length)[: length - 1] + "b"]
+    pairs = [(name, "".join(chance.choices("abc", k=length + extra))) for name in names for extra in (0, 2, 3, 11)]
+    found = common_lengths(*(code_points(pa.array(side)) for side in zip(*pairs, strict=True)), np.full(8, length))
+    assert found.tolist() == [
+        max(textbook_common_length(name, text[start : start + length]) for start in range(len(text) - length + 1))
+        for name, text in pairs
+    ]
+
+
+def test_choices_are_ranked_where_they_lie(spark):
+    ranked = top_matches(table(spark, "name_choices", [(1, "Ann Lee", ["Bo", "Lee Ann", None, "ann lee", "Lee, Ann"])]))
+    assert rows(ranked) == [(1, 1, 3, "ann lee", 100), (1, 2, 1, "Lee Ann", 95), (1, 3, 4, "Lee, Ann", 95)]
+    assert "Exchange" not in final_plan(ranked)
+
+
 def test_plain_scores_of_known_pairs(spark):
     known = [
         ("Alice Marden", "Alice Marden", 100),
