@@ -5,21 +5,24 @@ two spellings of one name, ``é`` nearly always stands against ``e`` and ``н``
 stands against ``o`` only by accident.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
 
+from namesake.functions.alignment import ALIGNMENT_TYPE, Aligner
 from namesake.functions.text import comparable
-from namesake.operators.relational import join_skewed, spread
+from namesake.operators.relational import join_skewed, spread, with_computed
 from namesake.workspace import materialize
 
 # Imagined uses of every letter in which it didn't change, so that a single sighting proves little.
 PRIOR_USES = 2
-# Names that differ more in length than this are different names, such as a nickname, and teach nothing about letters.
-MAX_LENGTH_DIFFERENCE = 2
+# What a pair counts for if its spellings have nothing in common. Another script starts out from this.
+LOWEST_WEIGHT = 0.25
+# Changes cheaper than this steer the alignments. A letter is the rarer one in fewer than 20 of them, which bounds
+# their broadcast by the size of the alphabet.
+STEERING_COST = 0.95
 SPELLINGS = ["spelling", "other_spelling"]
 CHANGE = ["letter", "other_letter"]
 
@@ -33,66 +36,62 @@ def spelling_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.select("*", F.inline(F.array(*parts))).fillna("", SPELLINGS)
 
 
-def learn_costs(same_names: DataFrame) -> DataFrame:
+def learn_costs(same_names: DataFrame, passes: int = 3) -> DataFrame:
     """The ``cost``, from 0 to 1, of each change seen between a ``spelling`` and an ``other_spelling`` of one name.
 
-    Changes have no direction: ``letter`` is the lower by code point, and is empty for an insertion or deletion.
+    Every pair with two spellings is used, equal ones too. Each pass aligns the others under the costs so far, and
+    weighs them by how alike that makes them, so that a nickname or a wrong label teaches little. Changes have no
+    direction: ``letter`` is the lower by code point, and is empty for an insertion or deletion.
     """
-    differing = same_names.where("spelling <> other_spelling AND '' NOT IN (spelling, other_spelling)")
-    respelled = differing.where(f"abs(length(spelling) - length(other_spelling)) <= {MAX_LENGTH_DIFFERENCE}")
-    aligned = _aligned_letters(respelled.groupBy(*SPELLINGS).count())
-    sightings = materialize(aligned.groupBy(*CHANGE).agg(F.sum("count").alias("change_count")))
-    letters = sightings.selectExpr("explode(array_remove(array(letter, other_letter), '')) AS letter", "change_count")
-    uses = letters.groupBy("letter").agg(F.sum("change_count"))
-    changes = sightings.where("letter <> other_letter")
-    for side in CHANGE:
-        changes = changes.join(uses.toDF(side, f"{side}_uses"), side, "left")
-    cost = f"1 - change_count / (least(letter_uses, other_letter_uses) + {PRIOR_USES}) AS cost"
-    return changes.selectExpr(*CHANGE, "change_count", cost)
+    spellings = materialize(same_names.where("'' NOT IN (spelling, other_spelling)").groupBy(*SPELLINGS).count())
+    letters = spellings.where("spelling = other_spelling").withColumn("letter", F.explode(F.split("spelling", "")))
+    unchanged = materialize(letters.groupBy("letter").agg(F.sum("count").alias("weight")))
+    costs = None
+    for _ in range(passes):
+        aligned = _with_alignment(spellings.where("spelling <> other_spelling"), costs)
+        likeness = "1 - aggregate(alignment.cost, 0D, (total, cost) -> total + cost) / size(alignment)"
+        weighted = with_computed(aligned, weight=F.expr(f"count * greatest({likeness}, {LOWEST_WEIGHT})"))
+        totals = [F.sum("count").alias("change_count"), F.sum("weight").alias("weight")]
+        costs = materialize(_costs(_aligned_letters(weighted).groupBy(*CHANGE).agg(*totals), unchanged))
+    return costs
 
 
 def score_spellings(pairs: DataFrame, key: Sequence[str], costs: DataFrame) -> DataFrame:
     """Each pair's ``unit_score`` and ``fitted_score`` from 0 to 100, with every change costing 1 or as learned."""
     spellings = materialize(spelling_pairs(pairs).select(*key, *SPELLINGS))
-    priced = join_skewed(_aligned_letters(spellings.select(*SPELLINGS).distinct()), costs, CHANGE, "left")
-    totals = priced.groupBy(*SPELLINGS).agg(
-        F.count("*").alias("letters"),
-        F.expr("count_if(letter <> other_letter)").alias("unit"),
-        F.expr("sum(coalesce(cost, int(letter <> other_letter)))").alias("fitted"),
-    )
+    aligned = _aligned_letters(_with_alignment(spellings.select(*SPELLINGS).distinct(), costs))
+    priced = aligned.where("letter <> other_letter").join(costs, CHANGE, "left")
+    fitted = priced.groupBy(*SPELLINGS).agg(F.expr("sum(coalesce(cost, 1))").alias("fitted"))
+    letters = "sum(greatest(length(spelling), length(other_spelling)))"
     scores = (
-        F.expr(f"coalesce(100 * (1 - sum({cost}) / sum(letters)), 0)").alias(f"{cost}_score")
-        for cost in ("unit", "fitted")
+        F.expr(f"greatest(100 * (1 - try_divide(sum({cost}), {letters})), 0)").alias(name)
+        for name, cost in (("unit_score", "levenshtein(spelling, other_spelling)"), ("fitted_score", "nvl(fitted, 0)"))
     )
-    return join_skewed(spellings, totals, SPELLINGS, "left").groupBy(*key).agg(*scores)
-
-
-def _aligned_letters(spellings: DataFrame) -> DataFrame:
-    aligned = spread(spellings).withColumn("letters", F.explode(_alignment(*SPELLINGS)))
-    return aligned.selectExpr(*spellings.columns, "array_min(letters) AS letter", "array_max(letters) AS other_letter")
-
-
-@F.arrow_udf(ArrayType(ArrayType(StringType())))
-def _alignment(names: pa.Array, others: pa.Array) -> pa.Array:
-    pairs = zip(names.to_pylist(), others.to_pylist(), strict=True)
-    return pa.array([list(_align(name, other)) for name, other in pairs], pa.list_(pa.list_(pa.string())))
-
-
-def _align(name: str, other: str) -> Iterator[tuple[str, str]]:
-    """Each letter beside the one it stands against, or beside empty text, with as few changes as possible."""
-    changes = [list(range(len(other) + 1))]
-    for letter in name:
-        above, cells = changes[-1], [len(changes)]
-        for place, other_letter in enumerate(other):
-            cells.append(above[place] if letter == other_letter else 1 + min(above[place], above[place + 1], cells[-1]))
-        changes.append(cells)
-    row, column = len(name), len(other)
-    while row or column:
-        if row and changes[row][column] > changes[row - 1][column]:
-            step = name[row - 1], ""
-        elif column and changes[row][column] > changes[row][column - 1]:
-            step = "", other[column - 1]
-        else:
-            step = name[row - 1], other[column - 1]
-        row, column = row - len(step[0]), column - len(step[1])
-        yield step
+    return join_skewed(spellings, fitted, SPELLINGS, "left").groupBy(*key).agg(*scores)
+
+
+def _costs(sightings: DataFrame, unchanged: DataFrame) -> DataFrame:
+    sightings = materialize(sightings)
+    letters = sightings.selectExpr("explode(array_distinct(array(letter, other_letter))) AS letter", "weight")
+    uses = letters.unionByName(unchanged).where("letter <> ''").groupBy("letter").agg(F.sum("weight"))
+    changes = sightings.where("letter <> other_letter")
+    for side in CHANGE:
+        changes = changes.join(uses.toDF(side, f"{side}_uses"), side, "left")
+    cost = f"1 - weight / (least(letter_uses, other_letter_uses) + {PRIOR_USES}) AS cost"
+    return changes.selectExpr(*CHANGE, "change_count", cost)
+
+
+def _with_alignment(spellings: DataFrame, costs: DataFrame | None) -> DataFrame:
+    cheap = [] if costs is None else costs.where(F.col("cost") < STEERING_COST).collect()
+    aligner = spellings.sparkSession.sparkContext.broadcast(Aligner({tuple(row[:2]): row.cost for row in cheap}))
+
+    @F.arrow_udf(ALIGNMENT_TYPE)
+    def cheapest_alignment(names: pa.Array, others: pa.Array) -> pa.Array:
+        return aligner.value(names, others)
+
+    return with_computed(spread(spellings), alignment=cheapest_alignment(*SPELLINGS))
+
+
+def _aligned_letters(aligned: DataFrame) -> DataFrame:
+    steps = aligned.select("*", F.inline("alignment")).drop("alignment", "cost")
+    return steps.withColumns({"letter": F.least("one", "other"), "other_letter": F.greatest("one", "other")})

@@ -1,13 +1,18 @@
 import math
 import shutil
 from collections import Counter
+from functools import cache
 from statistics import fmean, pvariance
 
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from namesake.functions.alignment import Aligner
 from namesake.learning import spelling
 from namesake.operators.cleaning import kept_agents
 from namesake.operators.curation import judged_pairs
@@ -98,14 +103,53 @@ def test_agreement_weights_equal_a_fit_over_the_single_hits(spark, sample_data):
     assert rows(models.learned_agreement_weights(spark, data_dir)) == expected
 
 
-def test_a_regular_change_of_letter_is_cheap_and_an_accident_is_not(spark):
-    same_names = [("renée", "renee")] * 8 + [("anna", "anno"), ("anna", "anna."), ("bo", "bonaventura"), ("ann", "")]
+def costs_of(spark, same_names):
     costs = spelling.learn_costs(table(spark, "spelling string, other_spelling string", same_names))
-    assert rows(costs) == [
-        ("", ".", 1, pytest.approx(2 / 3)),
-        ("a", "o", 1, pytest.approx(2 / 3)),
-        ("e", "é", 8, pytest.approx(0.2)),
-    ]
+    return {(letter, other): cost for letter, other, _, cost in rows(costs)}
+
+
+def test_a_regular_change_of_letter_is_cheap_and_an_accident_is_not(spark):
+    unchanged = [("tom", "tom"), ("tim", "tim")] * 5000
+    costs = costs_of(spark, [*[("renée", "renee")] * 30, *[("tom", "tim")] * 20, *unchanged, ("ann", "")])
+    assert costs == {("e", "é"): pytest.approx(2 / 32, abs=0.01), ("i", "o"): pytest.approx(0.997, abs=0.001)}
+
+
+def test_a_transliteration_of_any_length_teaches_costs_and_a_nickname_hardly_does(spark):
+    costs = costs_of(spark, [*[("щукин", "shchukin")] * 50, ("bo", "bo" + "xyz" * 3), *[("xyz", "xyz")] * 20])
+    assert all(costs[change] < 0.1 for change in zip("ukin", "укин", strict=True))
+    assert all(costs["", letter] > 0.9 for letter in "xyz")
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(*[st.text("ab𠃟", max_size=9)] * 2), max_size=8))
+def test_alignments_spell_both_names_at_the_lowest_cost(pairs):
+    costs = {("", "a"): 0.25, ("b", "𠃟"): 0.5}
+
+    def cost(*letters):
+        return 0 if letters[0] == letters[1] else costs.get(tuple(sorted(letters)), 1)
+
+    @cache
+    def lowest(one, other):
+        steps = {(one[:ours], other[:theirs]) for ours, theirs in ((1, 0), (0, 1), (1, 1))} - {("", "")}
+        return min((cost(a, b) + lowest(one[len(a) :], other[len(b) :]) for a, b in steps), default=0)
+
+    found = Aligner(costs)(*(pa.array([pair[side] for pair in pairs], pa.string()) for side in (0, 1)))
+    for pair, steps in zip(pairs, found.to_pylist(), strict=True):
+        assert tuple("".join(step[side] for step in steps) for side in ("one", "other")) == pair
+        assert sum(step["cost"] for step in steps) == lowest(*pair)
+
+
+def test_the_spelling_jobs_on_the_sample_tables(spark, sample_data, output):
+    data_dir = f"{sample_data}/sf0.01"
+    scores = models.spelling_fitted_scores(spark, data_dir, output).toArrow()
+    key = "agent_id", "hit_pos", "orcid_id"
+    assert rows(scores, *key) == rows(defined(data_dir, "match_candidates"), *key)
+    pairs = rows(scores, "unit_score", "fitted_score")
+    assert all(0 <= unit <= fitted + 0.1 <= 100.1 for unit, fitted in pairs)
+    assert any(fitted > unit + 10 for unit, fitted in pairs)
+    harmless = rows(spark.read.parquet(f"{output}/spelling_costs").where("cost < 0.5"), "letter", "other_letter")
+    assert ("", '"') in harmless
+    assert any(letter.isalpha() and not other.isascii() for letter, other in harmless)
 
 
 def test_spelling_costs_raise_the_scores_of_held_out_matches_in_another_script(spark, sample_data):
