@@ -1,83 +1,57 @@
-"""One-to-one assignment of identities to agents, strongest pairs first."""
+"""One-to-one assignment of identities to agents, strongest pairs first.
+
+Walking through all pairs in order ends with the only assignment in which no pair is stronger than what both its
+sides have. Deferred acceptance (Gale and Shapley, 1962) arrives at the same one with joins alone.
+"""
 
-from collections.abc import Iterator
 from functools import reduce
-from itertools import count
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from namesake.functions.text import ColumnOrName
-from namesake.operators.graph import connected_components, edges_by_shared_key
-from namesake.operators.identities import PAIR, ranked_pairs
-from namesake.operators.relational import join_skewed, top_per_key, with_group_totals, with_row_number
+from namesake.operators.graph import reachable
+from namesake.operators.identities import ranked_pairs
+from namesake.operators.relational import with_group_totals
 from namesake.workspace import materialize, materialize_pass
 
-# The most pairs of one tangle that a single task walks through.
-MAX_PAIRS_PER_TANGLE = 250_000
-
 
-def assign_identities(matches: DataFrame, max_pairs_per_tangle: int = MAX_PAIRS_PER_TANGLE) -> DataFrame:
+def assign_identities(matches: DataFrame) -> DataFrame:
     """The pairs that one would take by walking through all linked pairs, strongest first, while both sides are free.
 
-    Tangles of pairs that share no agent or identity can't affect each other, so tasks walk through them side
-    by side. A tangle too large for that first gives up the pairs that are certain, along with their rivals,
-    until it falls apart.
-    """
-    pairs = materialize(ranked_pairs(matches))
-    columns, assigned = pairs.columns, []
-    for pass_number in count(1):
-        tangled = _with_tangles(pairs)
-        assigned.append(_walk(tangled.where(f"tangle_size <= {max_pairs_per_tangle}")).select(*columns))
-        oversized = tangled.where(f"tangle_size > {max_pairs_per_tangle}")
-        if oversized.isEmpty():
-            break
-        oversized = materialize(oversized)
-        certain = materialize(_certain_pairs(oversized, max_pairs_per_tangle).select(*columns).distinct())
-        assigned.append(certain)
-        for side in PAIR:
-            oversized = join_skewed(oversized, certain.select(side), [side], "left_anti")
-        pairs = materialize_pass(oversized.select(*columns), pass_number)
-    return reduce(DataFrame.union, assigned)
-
-
-def _strongest_first() -> list[ColumnOrName]:
-    return [F.desc("match_confidence"), *PAIR]
-
-
-def _with_tangles(pairs: DataFrame) -> DataFrame:
-    components = connected_components(edges_by_shared_key(pairs, "agent_id", ["orcid_id"]))
-    labelled = pairs.join(components.toDF("agent_id", "tangle"), "agent_id", "left")
-    labelled = materialize(labelled.withColumn("tangle", F.coalesce("tangle", "agent_id")))
-    return with_group_totals(labelled, ["tangle"], F.count("*").alias("tangle_size"))
-
-
-def _certain_pairs(pairs: DataFrame, walkable: int) -> DataFrame:
-    """Pairs that the whole walk would take: those that are first for both their sides, and those of its beginning.
-
-    The former usually settle most of a tangle at once. The latter keep a long chain of ever weaker pairs moving.
+    In each pass, every agent claims its best remaining identity. Each identity holds its strongest claim, and its
+    weaker pairs are struck out. A claim that is best for both its sides is final. An agent that is turned away
+    displaces the holder of its next choice, who displaces another; such a chain is followed to its end within the
+    pass, in a number of steps that grows with the logarithm of its length.
     """
-    best_of_agent, best_of_identity = (top_per_key(pairs, [side], _strongest_first(), 1) for side in PAIR)
-    unbeaten = best_of_agent.join(best_of_identity, list(PAIR), "left_semi").drop("rank")
-    beginning = with_row_number(pairs, _strongest_first(), "step").where(f"step <= {walkable}").drop("step")
-    return unbeaten.unionByName(_walk(beginning))
-
-
-def _walk(pairs: DataFrame) -> DataFrame:
-    ordered = pairs.repartition("tangle").sortWithinPartitions("tangle", *_strongest_first())
-    return ordered.mapInArrow(_take_free_pairs, pairs.schema)
-
-
-def _take_free_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    current, agents, identities = None, set(), set()
-    for batch in batches:
-        taken = []
-        for tangle, agent, identity in zip(*(batch[name].to_pylist() for name in ("tangle", *PAIR)), strict=True):
-            if tangle != current:
-                current, agents, identities = tangle, set(), set()
-            taken.append(agent not in agents and identity not in identities)
-            if taken[-1]:
-                agents.add(agent)
-                identities.add(identity)
-        yield batch.filter(pa.array(taken, pa.bool_()))
+    pairs, assigned = materialize(ranked_pairs(matches)), []
+    while True:
+        standing = materialize_pass(_after_claims(pairs), len(assigned) + 1)
+        if standing.where("is_turned_away").isEmpty():
+            return reduce(DataFrame.union, assigned, standing.where("is_held")).select(*pairs.columns)
+        assigned.append(standing.where("is_settled AND is_held"))
+        unsettled = standing.where("NOT is_settled")
+        threats = unsettled.where("is_next_choice AND holder IS NOT NULL")
+        first_displaced = threats.where("is_turned_away").select("holder")
+        if not first_displaced.isEmpty():
+            displaced = reachable(first_displaced, threats.select("agent_id", "holder"))
+            unsettled = unsettled.join(displaced, F.expr("agent_id = node AND is_held"), "left_anti")
+        pairs = unsettled.select(*pairs.columns)
+
+
+def _after_claims(pairs: DataFrame) -> DataFrame:
+    """The pairs that no claim beats, each with its identity's ``holder`` and with how its agent stands."""
+    # An agent's pairs all come from one hit list, so only the identities can be hot keys.
+    of_agent = Window.partitionBy("agent_id")
+    place = F.struct((-F.col("match_confidence")).alias("weakness"), "agent_id")
+    claim = F.when(F.col("choice_rank") == F.min("choice_rank").over(of_agent), place)
+    strongest = [F.min("claim").alias("held"), F.min(place).alias("best")]
+    contested = with_group_totals(pairs.withColumn("claim", claim), ["orcid_id"], *strongest)
+    is_held = place.eqNullSafe(F.col("held"))
+    return contested.where(F.isnull("held") | (place <= F.col("held"))).select(
+        *pairs.columns,
+        F.col("held.agent_id").alias("holder"),
+        is_held.alias("is_held"),
+        (F.col("choice_rank") == F.min(F.when(~is_held, F.col("choice_rank"))).over(of_agent)).alias("is_next_choice"),
+        (~F.bool_or(is_held).over(of_agent)).alias("is_turned_away"),
+        F.bool_or(is_held & (place == F.col("best"))).over(of_agent).alias("is_settled"),
+    )

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -56,7 +57,7 @@ def with_clusters(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add ``cluster_id``, the lowest node that each row's node is connected with, and ``cluster_size`` in nodes."""
     totals = [F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size")]
     clusters = with_group_totals(connected_components(edges), ["component"], *totals)
-    joined = join_skewed(rows, clusters.drop("component").withColumnRenamed("node", node), [node], "left")
+    joined = rows.join(clusters.drop("component").withColumnRenamed("node", node), node, "left")
     return joined.withColumn("cluster_id", F.coalesce("cluster_id", node)).fillna({"cluster_size": 1})
 
 
@@ -82,6 +83,22 @@ def follow_chains(pointers: DataFrame) -> DataFrame:
             return paths.selectExpr("node", "IF(ended, target, NULL) AS target", "IF(ended, hops, NULL) AS hops")
 
 
+def reachable(starts: DataFrame, pointers: DataFrame) -> DataFrame:
+    """Each ``node`` of ``starts``, and all that a two-column table of pointers, at most one a node, leads to from them.
+
+    Each pass doubles the distance that a pointer covers, and with it the distance that has been reached.
+    """
+    reached, jumps = materialize(starts.toDF("node").distinct()), pointers.toDF("node", "target")
+    for pass_number in count(1):
+        landed = jumps.join(reached, "node", "left_semi").selectExpr("target AS node").distinct()
+        new = materialize(landed.join(reached, "node", "left_anti"))
+        if new.isEmpty():
+            return reached
+        reached = materialize_pass(reached.union(new).hint("rebalance"), pass_number)
+        doubled = jumps.join(jumps.toDF("target", "beyond"), "target").selectExpr("node", "beyond AS target")
+        jumps = materialize_pass(doubled, pass_number)
+
+
 def _reduce_to_stars(batches: Iterator[pa.RecordBatch], edges_per_chunk: int) -> Iterator[pa.RecordBatch]:
     chunk, edge_count = [], 0
     for batch in batches:

@@ -3,6 +3,7 @@ from itertools import pairwise
 
 import pytest
 
+from namesake.operators import assignment, graph
 from namesake.operators.assignment import assign_identities
 from namesake.operators.graph import connected_components, follow_chains
 from namesake.plans import identities
@@ -59,18 +60,28 @@ def walk_strongest_first(matches):
     return sorted((agent_id, *choice) for agent_id, choice in taken.items())
 
 
-@pytest.mark.parametrize("max_pairs_per_tangle", [1000, 40])
-def test_assignment_equals_one_walk_through_all_pairs(spark, max_pairs_per_tangle):
-    chance = random.Random(2)
+@pytest.mark.parametrize("seed", [2, 3])
+def test_assignment_equals_one_walk_through_all_pairs(spark, seed):
+    chance = random.Random(seed)
     crowd = [
         (chance.randrange(80), f"id-{int(chance.paretovariate(0.6))}", chance.choice([70, 90])) for _ in range(300)
     ]
     ever_weaker = [(1000 + step // 2, f"chain-{(step + 1) // 2:02}", 80) for step in range(70)]
     matches = crowd + ever_weaker
-    assigned = assign_identities(table(spark, MATCHES, [*matches, (5000, None, 100)]), max_pairs_per_tangle)
+    assigned = assign_identities(table(spark, MATCHES, [*matches, (5000, None, 100)]))
     assert rows(assigned.drop("choice_rank")) == walk_strongest_first(matches)
 
 
+def test_a_long_chain_of_ever_weaker_pairs_takes_few_passes(spark, monkeypatch):
+    passes, materialize_pass = [], graph.materialize_pass
+    for module in (assignment, graph):
+        monkeypatch.setattr(module, "materialize_pass", lambda *given: passes.append(1) or materialize_pass(*given))
+    chain = [((step + 1) // 2, f"id-{step // 2:04}", 80) for step in range(1001)]
+    assigned = assign_identities(table(spark, MATCHES, chain))
+    assert rows(assigned, "agent_id", "orcid_id") == [(number, f"id-{number:04}") for number in range(501)]
+    assert len(passes) < 25
+
+
 def test_assignment_of_the_sample_tables(spark, sample_data):
     data_dir = f"{sample_data}/sf0.01"
     pairs = rows(defined(data_dir, "linked_pairs").drop_columns("full_name"))
