@@ -7,7 +7,7 @@ from namesake.functions.text import comparable, sorted_words, trim_white_space
 from namesake.operators.collectors import with_collector_rows
 from namesake.operators.graph import edges_by_shared_key, with_clusters
 from namesake.operators.relational import join_skewed, with_computed
-from namesake.operators.similar_names import close_names
+from namesake.operators.similar_names import close_name_links
 from namesake.settings import CLOSE_SCORE
 from namesake.workspace import materialize
 
@@ -27,13 +27,13 @@ def duplicate_agents(names: DataFrame, collectors: DataFrame) -> DataFrame:
 def spelling_clusters(kept: DataFrame, min_score: int = CLOSE_SCORE) -> DataFrame:
     """Cluster agents of one last name whose lower-cased names are linked by scores of ``min_score`` or more.
 
-    Each distinct spelling is compared once, on behalf of all agents that bear it.
+    Each distinct spelling stands for all agents that bear it, and a crowd of alike ones is not linked pair by pair.
     """
     spelling = ["family", "name"]
     family = F.nullif(F.lower(trim_white_space("last_name")), F.lit(""))
     agents = materialize(kept.select("agent_id", family.alias("family"), F.lower("searched_name").alias("name")))
     bearers = agents.groupBy(*spelling).agg(F.min("agent_id"))
-    alike = close_names(agents, None, min_score, within=["family"])
+    alike = close_name_links(agents, min_score, within=["family"])
     for side in ("left", "right"):
         alike = join_skewed(alike, bearers.toDF("family", f"{side}_name", f"{side}_agent"), ["family", f"{side}_name"])
     edges = alike.select("left_agent", "right_agent").union(edges_by_shared_key(agents, "agent_id", spelling))

@@ -15,7 +15,8 @@ from namesake.functions import signatures
 from namesake.functions.signatures import MAX_COVERED_EDITS
 from namesake.functions.similarity import plain_score
 from namesake.functions.text import substrings
-from namesake.operators.relational import join_skewed, spread, with_computed
+from namesake.operators.graph import connected_components
+from namesake.operators.relational import join_skewed, spread, top_per_key, with_computed, with_group_totals
 from namesake.settings import PERFECT_SCORE
 from namesake.workspace import materialize
 
@@ -26,7 +27,12 @@ SIZING_SAMPLE = 0.02
 # Below this score almost any two names have a bucket in common.
 LOWEST_SEARCHABLE_SCORE = 80
 LONG_FINGERPRINT_WORDS = 8
-MAX_BANDS = 256
+HASHES_PER_BAND = 4
+# A name is linked to this many of the pivots that it is close to. Any other that matters is found across groups.
+PIVOT_LINKS = 2
+
+_IDS = ("left_id", "right_id")
+_NAMES = ("left_name", "right_name")
 
 
 def close_names(
@@ -41,50 +47,75 @@ def close_names(
     Both inputs have a ``name`` column. A pair must also agree on the columns ``within``, which are returned with
     it. Without ``right``, each pair of different names in ``left`` is returned once. No pair is ever missed.
     """
-    if not LOWEST_SEARCHABLE_SCORE <= min_score <= PERFECT_SCORE:
-        raise ValueError(f"min_score must lie between {LOWEST_SEARCHABLE_SCORE} and {PERFECT_SCORE}: {min_score}")
-    # The edits that a score rounded up to ``min_score`` allows: per character of both names, and of either one.
-    tolerance = (100.5 - min_score) / 100 + 1e-9
-    edits_per_character = 2 * tolerance / (1 - tolerance)
-    longest_covered = math.floor((MAX_COVERED_EDITS + 1) / edits_per_character)
-    # Narrow enough for any longer name to have at least one more piece than edits.
-    piece_width = math.floor((MAX_COVERED_EDITS + 1) / (MAX_COVERED_EDITS + 2) / edits_per_character)
+    edits = _AllowedEdits(min_score)
     left = _numbered(left, within)
     right = left if right is None else _numbered(right, within)
 
-    def candidates(lengths: str, left_buckets: Column, right_buckets: Column, words: int) -> DataFrame:
-        fingerprint = signatures.letter_fingerprint("name", words)
-        join = _BucketJoin(F.length("name"), fingerprint, words, tolerance, within, names_per_tile)
-        return join.pairs(left.where(lengths), left_buckets, right.where(lengths), right_buckets)
-
-    covering = signatures.covering_signatures("name", edits_per_character)
-    pieces, stretches = signatures.piece_signatures("name", piece_width, edits_per_character)
-    with_a_short_name = candidates(f"length(name) <= {longest_covered + MAX_COVERED_EDITS}", covering, covering, 1)
-    both_long = candidates(f"length(name) > {longest_covered}", pieces, stretches, LONG_FINGERPRINT_WORDS)
+    def candidates(applies: Column, left_buckets: Column, right_buckets: Column, words: int) -> DataFrame:
+        join = edits.bucket_join(words, within, names_per_tile)
+        return join.pairs(left.where(applies), left_buckets, right.where(applies), right_buckets)
 
+    with_a_short_name = candidates(edits.is_short, edits.covering, edits.covering, 1)
+    both_long = candidates(edits.is_long, edits.pieces, edits.stretches, LONG_FINGERPRINT_WORDS)
     ids = with_a_short_name.union(both_long).where("left_id < right_id" if right is left else "true")
-    scored = with_computed(_with_names(ids, left, right, within), score=plain_score("left_name", "right_name"))
-    return scored.where(f"score >= {min_score}")
+    return _scoring_at_least(min_score, _with_names(ids, left, right)).select(*within, *_NAMES, "score")
+
+
+def close_name_links(names: DataFrame, min_score: int, within: Sequence[str] = ()) -> DataFrame:
+    """Enough of the ``close_names`` of one table to connect all that every pair would.
+
+    First each name is compared with one pivot in each of its buckets, which joins up a crowd of alike names with
+    about one comparison each. After that, names are only compared across the groups that this leaves, and those of
+    a bucket's largest group ask for no comparison themselves.
+    """
+    edits, names = _AllowedEdits(min_score), _numbered(names, within)
+    join = edits.bucket_join(1, within)
+    long_rows = join.rows(names.where(edits.is_long), F.array_union(edits.pieces, edits.stretches))
+    rows = join.rows(names.where(edits.is_short), edits.covering).union(long_rows)
+    totals = [F.min(F.struct("id", "size", "bits_0")).alias("pivot"), F.count("*").alias("members")]
+    rows = materialize(with_group_totals(materialize(rows), ["bucket"], *totals).where("members > 1"))
+
+    asking = rows.where(join.may_be_close("", "pivot.")).where("id <> pivot.id").select("id", "pivot.id").toDF(*_IDS)
+    close_pivots = _scoring_at_least(min_score, _with_names(asking, names, names))
+    first_links = materialize(top_per_key(close_pivots, ["left_id"], ["right_id"], PIVOT_LINKS))
+
+    groups = connected_components(first_links.select(*_IDS)).toDF("id", "group")
+    grouped = rows.drop("pivot", "members").join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
+    grouped = materialize(grouped)
+    sizes = grouped.groupBy("bucket", "group").count()
+    largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "group"))["group"].alias("largest"))
+    others = materialize(join_skewed(grouped, largest, ["bucket"]).where("group <> largest").drop("largest"))
+    across = join.meetings(others, grouped, others.sample(SIZING_SAMPLE, seed=0)).where("left_group <> right_group")
+    unordered = across.select(F.least(*_IDS), F.greatest(*_IDS)).toDF(*_IDS)
+    later_links = _scoring_at_least(min_score, _with_names(unordered, names, names))
+    return first_links.select(*within, *_NAMES).union(later_links.select(*within, *_NAMES))
 
 
 def trigram_similar_names(
-    left: DataFrame, right: DataFrame, min_similarity: float = 0.7, recall: float = 0.99
+    left: DataFrame,
+    right: DataFrame,
+    min_similarity: float = 0.7,
+    recall: float = 0.99,
+    hashes_per_band: int = HASHES_PER_BAND,
 ) -> DataFrame:
     """Pairs of names whose sets of trigrams have a Jaccard ``similarity`` of at least ``min_similarity``.
 
     Every pair returned is true and has its exact similarity. A pair right at ``min_similarity`` is found with
-    probability ``recall``, a closer one more surely, and equal names always.
+    probability ``recall``, a closer one more surely, and equal names always. Other names have no say in that.
+
+    Each further hash in a MinHash band cuts the chance meetings of names that share just a word to about half, and
+    takes more bands for the same recall. Add one for every tripling of the names beyond 100,000.
     """
-    if not (0 < min_similarity < 1 and 0 < recall < 1):
-        raise ValueError("min_similarity and recall must lie strictly between 0 and 1")
+    if not (0 < min_similarity < 1 and 0 < recall < 1 and hashes_per_band >= 1):
+        raise ValueError("min_similarity and recall must lie strictly between 0 and 1, and a band needs a hash")
     left, right = (_numbered(names.where("length(name) >= 3")) for names in (left, right))
-    layout = _band_layout(min(left.count(), right.count()), min_similarity, recall)
-    buckets = signatures.minhash_bands("name", *layout)
+    bands = math.ceil(math.log1p(-recall) / math.log1p(-(min_similarity**hashes_per_band)))
+    buckets = signatures.minhash_bands("name", bands, hashes_per_band)
 
     trigrams = substrings("name", 3)
     tolerance = (1 - min_similarity) / (1 + min_similarity) + 1e-9
     join = _BucketJoin(F.size(trigrams), signatures.set_fingerprint(trigrams), 1, tolerance)
-    pairs = _with_names(join.pairs(left, buckets, right, buckets), left, right)
+    pairs = _with_names(join.pairs(left, buckets, right, buckets), left, right).select(*_NAMES)
 
     compared = with_computed(pairs, ours=substrings("left_name", 3), theirs=substrings("right_name", 3))
     similarity = F.expr("size(array_intersect(ours, theirs)) / size(array_union(ours, theirs))")
@@ -108,41 +139,59 @@ class _BucketJoin:
 
     def pairs(self, left: DataFrame, left_buckets: Column, right: DataFrame, right_buckets: Column) -> DataFrame:
         """``left_id`` and ``right_id``, once for each bucket that they share."""
-        ours, theirs = self._rows(left, left_buckets, "left"), self._rows(right, right_buckets, "right")
         sample = self._in_buckets(left.sample(SIZING_SAMPLE, seed=0).withColumn("buckets", left_buckets))
+        return self.meetings(self.rows(left, left_buckets), self.rows(right, right_buckets), sample).select(*_IDS)
+
+    def rows(self, names: DataFrame, buckets: Column) -> DataFrame:
+        """One narrow row for each name and each of its buckets."""
+        summaries = with_computed(names, buckets=buckets, size=self.size, bits=self.fingerprint)
+        bits = (f"bits[{word}] AS bits_{word}" for word in range(self.words))
+        return self._in_buckets(summaries).selectExpr("bucket", "id", "size", *bits)
+
+    def meetings(self, left_rows: DataFrame, right_rows: DataFrame, left_sample: DataFrame) -> DataFrame:
+        """The ``rows`` that share a bucket and may be close, side by side."""
+        ours, theirs = _as_side(left_rows, "left"), _as_side(right_rows, "right")
         tiles = F.ceil(F.count("*") / (SIZING_SAMPLE * self.names_per_tile)).alias("tiles")
-        crowded = materialize(sample.groupBy("bucket").agg(tiles).where("tiles > 1"))
+        crowded = materialize(left_sample.groupBy("bucket").agg(tiles).where("tiles > 1"))
         if not crowded.isEmpty():
             ours = _into_tiles(ours, crowded, "array(pmod(xxhash64(left_id), tiles))")
             theirs = _into_tiles(theirs, crowded, "sequence(0, tiles - 1)")
-
-        flipped = " + ".join(f"bit_count(left_bits_{word} ^ right_bits_{word})" for word in range(self.words))
-        least_difference = f"greatest(abs(left_size - right_size), {flipped})"
-        may_be_close = f"{least_difference} <= {self.tolerance}D * (left_size + right_size)"
         # Spark would size these inputs by their names rather than their buckets, and might broadcast one.
-        return ours.hint("merge").join(theirs, "bucket").where(may_be_close).select("left_id", "right_id")
+        return ours.hint("merge").join(theirs, "bucket").where(self.may_be_close())
 
-    def _rows(self, names: DataFrame, buckets: Column, side: str) -> DataFrame:
-        summaries = with_computed(names, buckets=buckets, size=self.size, bits=self.fingerprint)
-        bits = (f"bits[{word}] AS {side}_bits_{word}" for word in range(self.words))
-        return self._in_buckets(summaries).selectExpr("bucket", f"id AS {side}_id", f"size AS {side}_size", *bits)
+    def may_be_close(self, one: str = "left_", other: str = "right_") -> str:
+        """The cheap test on two rows whose columns have these prefixes."""
+        flipped = " + ".join(f"bit_count({one}bits_{word} ^ {other}bits_{word})" for word in range(self.words))
+        return f"greatest(abs({one}size - {other}size), {flipped}) <= {self.tolerance}D * ({one}size + {other}size)"
 
     def _in_buckets(self, names: DataFrame) -> DataFrame:
         return names.withColumn("bucket", F.explode("buckets")).withColumn("bucket", F.xxhash64("bucket", *self.within))
 
 
-def _band_layout(name_count: int, similarity: float, recall: float) -> tuple[int, int]:
-    """The number of MinHash bands, and of hashes in each, that find a pair of this similarity with this recall.
+class _AllowedEdits:
+    """The buckets in which names that reach a score are sure to meet: one kind if either is short, else another."""
+
+    def __init__(self, min_score: int):
+        if not LOWEST_SEARCHABLE_SCORE <= min_score <= PERFECT_SCORE:
+            raise ValueError(f"min_score must lie between {LOWEST_SEARCHABLE_SCORE} and {PERFECT_SCORE}: {min_score}")
+        # The edits that a score rounded up to ``min_score`` allows: per character of both names, and of either one.
+        self.tolerance = (100.5 - min_score) / 100 + 1e-9
+        per_character = 2 * self.tolerance / (1 - self.tolerance)
+        longest_covered = math.floor((MAX_COVERED_EDITS + 1) / per_character)
+        self.is_short = F.length("name") <= longest_covered + MAX_COVERED_EDITS
+        self.is_long = F.length("name") > longest_covered
+        self.covering = signatures.covering_signatures("name", per_character)
+        # Narrow enough for any longer name to have at least one more piece than edits.
+        piece_width = math.floor((MAX_COVERED_EDITS + 1) / (MAX_COVERED_EDITS + 2) / per_character)
+        self.pieces, self.stretches = signatures.piece_signatures("name", piece_width, per_character)
+
+    def bucket_join(self, words: int, within: Sequence[str], names_per_tile: int = NAMES_PER_TILE) -> _BucketJoin:
+        fingerprint = signatures.letter_fingerprint("name", words)
+        return _BucketJoin(F.length("name"), fingerprint, words, self.tolerance, within, names_per_tile)
 
-    Two names that share only one word agree on about a third of their hashes. So one more hash in each band for
-    every tripling of the input keeps a name's chance meetings level, for as long as the bands stay affordable.
-    """
-    hashes_per_band = max(4, round(math.log(1 + name_count, 3)) - 6)
-    while True:
-        bands = math.ceil(math.log1p(-recall) / math.log1p(-(similarity**hashes_per_band)))
-        if bands <= MAX_BANDS or hashes_per_band == 1:
-            return bands, hashes_per_band
-        hashes_per_band -= 1
+
+def _as_side(rows: DataFrame, side: str) -> DataFrame:
+    return rows.withColumnsRenamed({name: f"{side}_{name}" for name in rows.columns if name != "bucket"})
 
 
 def _into_tiles(rows: DataFrame, crowded: DataFrame, tiles_of_row: str) -> DataFrame:
@@ -157,7 +206,10 @@ def _numbered(names: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return materialize(distinct.withColumn("id", F.monotonically_increasing_id()))
 
 
-def _with_names(ids: DataFrame, left: DataFrame, right: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    with_left = join_skewed(ids.distinct(), left.toDF(*within, "left_name", "left_id"), ["left_id"])
-    with_both = join_skewed(with_left, right.selectExpr("name AS right_name", "id AS right_id"), ["right_id"])
-    return with_both.select(*within, "left_name", "right_name")
+def _with_names(ids: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+    with_left = ids.distinct().join(left.withColumnsRenamed({"name": "left_name", "id": "left_id"}), "left_id")
+    return with_left.join(right.selectExpr("name AS right_name", "id AS right_id"), "right_id")
+
+
+def _scoring_at_least(min_score: int, pairs: DataFrame) -> DataFrame:
+    return with_computed(pairs, score=plain_score(*_NAMES)).where(f"score >= {min_score}")

@@ -7,7 +7,8 @@ import pytest
 
 from namesake import definitions
 from namesake.functions.subsequence import code_points, common_lengths
-from namesake.operators.similar_names import close_names, trigram_similar_names
+from namesake.operators import similar_names
+from namesake.operators.similar_names import close_name_links, close_names, trigram_similar_names
 from namesake.plans.searching import approx_similar_names
 from tests.support import rows, run_sql, table
 
@@ -62,6 +63,38 @@ def test_crowded_buckets_are_tiled_without_changing_the_result(spark):
     assert unordered == all_close_pairs(combinations(names, 2), 90)
 
 
+def lowest_linked(names, links):
+    lowest = dict(zip(names, names, strict=True))
+    while apart := [link for link in links if lowest[link[0]] != lowest[link[1]]]:
+        for one, other, *_ in apart:
+            lowest[one] = lowest[other] = min(lowest[one], lowest[other])
+    return lowest
+
+
+def test_links_connect_what_all_close_pairs_would(spark):
+    chance = random.Random(5)
+    originals, copies = misspelled_names(5, [*range(0, 60, 2), 120], 90)
+    names = sorted({*originals, *copies, *("".join(chance.choices("abcd", k=7)) + " lee" for _ in range(400))})
+    links, close = rows(close_name_links(names_table(spark, names), 90)), all_close_pairs(combinations(names, 2), 90)
+    assert {tuple(sorted(link)) for link in links} <= {pair[:2] for pair in close}
+    assert lowest_linked(names, links) == lowest_linked(names, close)
+
+
+def test_a_crowd_of_alike_names_is_linked_with_few_comparisons_each(spark, monkeypatch):
+    compared, scoring = [], similar_names._scoring_at_least
+
+    def counting(min_score, pairs):
+        compared.append(pairs.count())
+        return scoring(min_score, pairs)
+
+    monkeypatch.setattr(similar_names, "_scoring_at_least", counting)
+    names = [f"maximiliane {chr(0x4E00 + number)} marden" for number in range(10_000)]
+    links = rows(close_name_links(names_table(spark, names), 90))
+    assert set(lowest_linked(names, links).values()) == {names[0]}
+    assert len(links) <= 2 * len(names)
+    assert sum(compared) <= 10 * len(names)
+
+
 def test_a_score_too_low_to_search_by_is_refused(spark):
     with pytest.raises(ValueError, match="min_score"):
         close_names(names_table(spark, []), None, 60)
