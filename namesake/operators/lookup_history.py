@@ -7,15 +7,13 @@ from namesake.functions import utc
 from namesake.functions.variants import PROFILE_COLUMNS
 from namesake.operators import replies
 from namesake.operators.relational import join_skewed
-from namesake.settings import CALLS_PER_SECOND
+from namesake.settings import CALLS_PER_SECOND, THROTTLED
 from namesake.workspace import materialize
 
-THROTTLED = "429"
-
 
 def harvest_profiles(responses: DataFrame) -> DataFrame:
     """Each profile as it was last seen in any reply, with when and how often it was seen."""
-    read = replies.read_responses(replies.distinct_responses(responses))
+    read = replies.answered_calls(responses)
     hits = replies.explode_hits(read.withColumn("listed_ids", F.col("hits.orcid_id")))
     first_listings = hits.where("array_position(listed_ids, orcid_id) = hit_pos + 1")
     seen = first_listings.groupBy("orcid_id").agg(

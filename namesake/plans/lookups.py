@@ -1,47 +1,55 @@
 """Jobs over the calls made to the registry's search."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from namesake.catalog import job
 from namesake.functions.variants import PROFILE_COLUMNS
 from namesake.operators import cleaning, lookup_history, replies
 from namesake.settings import CALLS_PER_SECOND
-from namesake.sources.formats import CSV
-from namesake.sources.lookup import NameLookup, RemoteSearch
-from namesake.sources.stored import StoredTable, store_table
-from namesake.sources.tables import read_table, read_table_spread, read_tables
+from namesake.sources.csv_outputs import write_drop_log
+from namesake.sources.lookup import NameLookup, RemoteSearch, read_call_logs
+from namesake.sources.published import publish
+from namesake.sources.tables import read_parquet, read_table, read_tables
 from namesake.workspace import output_folder
 
-DROP_LOG_SCHEMA = "agent_id bigint, name string, failure_point string"
-
 
 def lookup_registry(agents: DataFrame, remote: RemoteSearch, output_dir: str | None = None) -> DataFrame:
     """Give each kept agent the ``body`` and ``error_code`` with which the search answers its name.
 
     Each distinct name is asked about once. A later run with the same ``output_dir`` asks only about new names.
     """
-    return _enrich(agents, remote, output_dir).drop("fetched_at")
+    return _enrich(cleaning.searched_names(agents), remote, output_dir).drop("fetched_at")
 
 
 def fetch_responses(agents: DataFrame, remote: RemoteSearch, output_dir: str | None = None) -> DataFrame:
     """``lookup_registry`` in the layout of the ``responses`` table, which all the other jobs and streams read.
 
     A stored reply has the same ``response_id`` in every run, so appending it again only makes a harmless copy.
+    Namesakes each get a response from one call. The calls themselves are logged in ``output_dir/replies``.
     """
-    response_id = "xxhash64(agent_id, fetched_at) AS response_id"
-    return _enrich(agents, remote, output_dir).selectExpr(response_id, "agent_id", "fetched_at", "body", "error_code")
+    return _as_responses(_enrich(cleaning.searched_names(agents), remote, output_dir))
+
+
+def fetch_worklist(
+    spark: SparkSession, worklist: str, remote: RemoteSearch, output_dir: str | None = None
+) -> DataFrame:
+    """``fetch_responses`` for just the names in a stored ``retry_worklist``, asking again where they have failed."""
+    names = read_parquet(spark, worklist, "agent_id bigint, searched_name string")
+    return _as_responses(_enrich(names, replace(remote, retry_failures=True), output_dir))
 
 
 @job
 def lookup_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell failed and unreadable calls from empty and real answers, and mark each agent's current response."""
-    return replies.lookup_status(read_table_spread(spark, data_dir, "responses"))
+    return replies.lookup_status(read_table(spark, data_dir, "responses"))
 
 
 @job
 def parse_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the raw JSON of every answered call into one typed row for each hit."""
-    candidates = replies.all_candidates(read_table_spread(spark, data_dir, "responses"))
+    candidates = replies.all_candidates(read_table(spark, data_dir, "responses"))
     return candidates.select("response_id", "hit_pos", "agent_id", "orcid_id", *PROFILE_COLUMNS)
 
 
@@ -49,36 +57,42 @@ def parse_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Start a new CSV log of the eligible agents that never reach scoring, with the step that dropped each."""
     agents, responses = read_tables(spark, data_dir, "agents", "responses")
-    rejected = cleaning.rejected_agents(agents)
     unanswered = replies.current_lookups(cleaning.searched_names(agents), responses).where("status <> 'ok'")
-    log = StoredTable(spark, f"{output_folder(spark, output_dir)}/drop_log", DROP_LOG_SCHEMA, CSV)
-    log.replace(rejected.select("agent_id", "searched_name", "reject_reason").toDF(*log.columns))
-    log.append(unanswered.select("agent_id", "searched_name", "status").toDF(*log.columns))
-    return log.read().fillna("")
+    return write_drop_log(cleaning.rejected_agents(agents), unanswered, output_folder(spark, output_dir))
 
 
 @job
 def harvest_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the latest sighting of every profile in the replies, as a table that can stand in for the registry."""
-    profiles = lookup_history.harvest_profiles(read_table_spread(spark, data_dir, "responses"))
-    return store_table(profiles, f"{output_folder(spark, output_dir)}/profiles")
+    profiles = lookup_history.harvest_profiles(read_table(spark, data_dir, "responses"))
+    return publish(profiles, f"{output_folder(spark, output_dir)}/profiles")
 
 
 @job
 def retry_worklist(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the names that still need an answer, so that the next run spends its calls only on them."""
     names = cleaning.searched_names(read_table(spark, data_dir, "agents"))
-    worklist = lookup_history.retry_worklist(names, read_table_spread(spark, data_dir, "responses"))
-    return store_table(worklist, f"{output_folder(spark, output_dir)}/retry_worklist")
+    worklist = lookup_history.retry_worklist(names, read_table(spark, data_dir, "responses"))
+    return publish(worklist, f"{output_folder(spark, output_dir)}/retry_worklist")
 
 
 @job
-def lookup_rate_audit(spark: SparkSession, data_dir: str, calls_per_second: int = CALLS_PER_SECOND) -> DataFrame:
-    """Check hour by hour whether all workers together kept to the rate limit, and whether excess was throttled."""
-    return lookup_history.rate_audit(read_table(spark, data_dir, "responses"), calls_per_second)
+def lookup_rate_audit(
+    spark: SparkSession, data_dir: str, calls_per_second: int = CALLS_PER_SECOND, call_log: str | None = None
+) -> DataFrame:
+    """Check hour by hour whether all workers together kept to the rate limit, and whether excess was throttled.
 
+    For live lookups, in which namesakes share a call, name their ``replies`` folder as the ``call_log``.
+    """
+    calls = read_call_logs(spark, call_log) if call_log else read_table(spark, data_dir, "responses")
+    return lookup_history.rate_audit(calls, calls_per_second)
+
+
+def _enrich(names: DataFrame, remote: RemoteSearch, output_dir: str | None) -> DataFrame:
+    spark = names.sparkSession
+    return NameLookup(spark, remote, f"{output_folder(spark, output_dir)}/replies").enrich(names)
 
-def _enrich(agents: DataFrame, remote: RemoteSearch, output_dir: str | None) -> DataFrame:
-    spark = agents.sparkSession
-    lookup = NameLookup(spark, remote, f"{output_folder(spark, output_dir)}/replies")
-    return lookup.enrich(cleaning.searched_names(agents))
+
+def _as_responses(enriched: DataFrame) -> DataFrame:
+    response_id = "xxhash64(agent_id, fetched_at) AS response_id"
+    return enriched.selectExpr(response_id, "agent_id", "fetched_at", "body", "error_code")

@@ -20,6 +20,9 @@ PERFECT_SCORE = 100
 
 # The registry's limit on searches, for all of a client's workers together.
 CALLS_PER_SECOND = 24
+# The HTTP statuses for too many calls, and for a missing or expired access token.
+THROTTLED = "429"
+UNAUTHORISED = "401"
 
 
 @dataclass(frozen=True)

@@ -1,37 +1,45 @@
-"""Ask a rate-limited search service about a table of names, from the executors, and keep every reply."""
+"""Ask a rate-limited search service about a table of names, from the executors, and keep a log of every call."""
 
 import math
 import time
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
+from itertools import batched
 
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namesake.operators.relational import join_skewed, task_count
-from namesake.settings import CALLS_PER_SECOND
+from namesake.functions.reply_json import ReplyLayout
+from namesake.operators.relational import join_skewed, newest_per_key, task_count
+from namesake.operators.replies import REGISTRY_REPLY, read_hits
+from namesake.settings import CALLS_PER_SECOND, THROTTLED, UNAUTHORISED
+from namesake.sources import filesystem
+from namesake.sources.formats import PARQUET
 from namesake.sources.services import Reply, Service, registry_search_url
-from namesake.sources.stored import KeyedTable
-from namesake.workspace import materialize
+from namesake.sources.stored import StoredTable
+from namesake.workspace import materialize, output_folder
 
-REPLY_SCHEMA = "searched_name string, fetched_at timestamp, body string, error_code string"
-REPLIES_PER_ARROW_BATCH = 1000
+CALL_SCHEMA = "searched_name string, fetched_at timestamp, body string, error_code string"
+CALLS_PER_ARROW_BATCH = 1000
 
 
 @dataclass(frozen=True)
 class RateLimit:
     """A limit on the calls of all tasks together. Each task keeps to an equal share, so they need not confer.
 
+    A task that is throttled all the same waits for each of ``back_off_seconds`` in turn, and asks again after each.
     Speculative execution would run tasks twice, and should be off.
     """
 
     calls_per_second: int = CALLS_PER_SECOND
     max_tasks: int = 8
     seconds_between_saves: int = 600
+    back_off_seconds: tuple[float, ...] = (1, 2, 4, 8, 16)
 
     def __post_init__(self) -> None:
         if min(self.calls_per_second, self.max_tasks, self.seconds_between_saves) < 1:
@@ -48,62 +56,117 @@ class RateLimit:
 
 @dataclass(frozen=True)
 class RemoteSearch:
-    """Whom to ask, how to word the request for a name, how fast, and whether to ask again after a stored failure."""
+    """Whom to ask, how to word the request for a name, and how fast.
+
+    With ``retry_failures``, a name is asked about again if its stored reply is an error or can't be read by
+    ``layout``. After ``max_refusals`` unauthorised calls in a row, the access token is taken to have expired. If that
+    is ``None``, such a reply is a failure like any other.
+    """
 
     service: Service
     url_for: Callable[[str], str] = registry_search_url
     rate_limit: RateLimit | None = RateLimit()
     retry_failures: bool = False
+    max_refusals: int | None = 3
+    layout: ReplyLayout = REGISTRY_REPLY
 
 
 class NameLookup:
-    """Looks up each distinct ``searched_name`` once, and answers from the replies stored under ``path`` ever after.
+    """Looks up each distinct ``searched_name`` once, and answers from the calls logged under ``path`` ever after.
 
-    Requests to another endpoint or for another window of hits are another search, with replies of their own.
+    Requests to another endpoint or for another window of hits are another search, with a log of their own.
     """
 
     def __init__(self, spark: SparkSession, remote: RemoteSearch, path: str):
+        self.spark = spark
         self.remote = remote
-        search = f"search_{zlib.crc32(remote.url_for('').encode()):08x}"
-        self.replies = KeyedTable(spark, f"{path}/{search}", REPLY_SCHEMA, ["searched_name"], ["fetched_at"])
+        self.log = StoredTable(spark, f"{path}/search_{zlib.crc32(remote.url_for('').encode()):08x}", CALL_SCHEMA)
 
     def enrich(self, names: DataFrame) -> DataFrame:
         """Add ``fetched_at``, ``body`` and ``error_code``. These are read from storage, so reuse calls nobody."""
         self.fetch(names)
-        return join_skewed(names, self.replies.read(), ["searched_name"], "left")
+        return join_skewed(names, self.replies(), ["searched_name"], "left")
+
+    def replies(self) -> DataFrame:
+        """The last call for each name."""
+        return newest_per_key(self.log.read(), ["searched_name"], ["fetched_at"])
 
     def fetch(self, names: DataFrame) -> None:
-        """Ask about the names without a stored reply. Replies are saved in batches, so a stop wastes few calls."""
-        settled = self.replies.read().where("error_code IS NULL" if self.remote.retry_failures else "true")
-        pending = materialize(names.select("searched_name").distinct().join(settled, "searched_name", "left_anti"))
-        pending_count = pending.count()
+        """Ask about the names without a stored reply. Calls are saved in batches, so a stop wastes few of them.
+
+        An expired access token is a ``PermissionError``. The next run goes on with the names that it left open.
+        """
+        pending = materialize(names.select("searched_name").distinct().join(self._settled(), "searched_name", "anti"))
+        if not (pending_count := pending.count()):
+            return
         if limit := self.remote.rate_limit:
             batches = math.ceil(pending_count / (limit.calls_per_second * limit.seconds_between_saves))
-            tasks, pause = limit.divide(names.sparkSession.sparkContext.defaultParallelism)
+            tasks, pause = limit.divide(self.spark.sparkContext.defaultParallelism)
+            pauses = [pause + wait for wait in (0, *limit.back_off_seconds)]
         else:
-            batches, tasks, pause = min(pending_count, 1), task_count(names.sparkSession), 0.0
-        ask = partial(_ask, remote=self.remote, pause=pause)
-        for batch in range(batches):
-            due = pending.where(F.pmod(F.xxhash64("searched_name"), F.lit(batches)) == batch)
+            batches, tasks, pauses = 1, task_count(self.spark), [0.0]
+        refused_tasks = self.spark.sparkContext.accumulator(0)
+        ask = partial(_ask, remote=self.remote, pauses=pauses, refused_tasks=refused_tasks)
+        for due in _divided(pending, batches) if batches > 1 else [pending]:
             in_order = due.repartitionByRange(tasks, "searched_name").sortWithinPartitions("searched_name")
-            self.replies.merge(in_order.mapInArrow(ask, REPLY_SCHEMA))
+            self.log.append(in_order.mapInArrow(ask, CALL_SCHEMA))
+            if refused_tasks.value:
+                raise PermissionError("the search refuses the access token; the replies so far are saved")
+
+    def _settled(self) -> DataFrame:
+        replies = self.replies()
+        if self.remote.retry_failures:
+            return read_hits(replies, "error_code IS NULL", self.remote.layout).where("hits IS NOT NULL")
+        return replies.where(~F.col("error_code").eqNullSafe(UNAUTHORISED)) if self.remote.max_refusals else replies
 
 
-def _ask(batches: Iterator[pa.RecordBatch], remote: RemoteSearch, pause: float) -> Iterator[pa.RecordBatch]:
+def read_call_logs(spark: SparkSession, path: str) -> DataFrame:
+    """One row for each call that the lookups under ``path`` really made, with a ``response_id`` of its own."""
+    calls = PARQUET.reader(spark, CALL_SCHEMA).option("recursiveFileLookup", "true").load(path)
+    return calls.withColumn("response_id", F.xxhash64("searched_name", "fetched_at"))
+
+
+def _divided(names: DataFrame, batches: int) -> Iterator[DataFrame]:
+    """Write the names once, with a folder for each batch, so that a batch reads no names but its own."""
+    spark = names.sparkSession
+    folder = f"{output_folder(spark, None)}/pending_names"
+    dealt = names.withColumn("batch", F.pmod(F.xxhash64("searched_name"), F.lit(batches)))
+    PARQUET.append(dealt.repartition("batch"), folder, ["batch"])
+    for child in filesystem.child_names(spark, folder):
+        if child.startswith("batch="):
+            yield PARQUET.reader(spark, names.schema).load(f"{folder}/{child}")
+
+
+def _ask(
+    batches: Iterator[pa.RecordBatch], remote: RemoteSearch, pauses: list[float], refused_tasks: Accumulator
+) -> Iterator[pa.RecordBatch]:
     text, instant = pa.string(), pa.timestamp("us", "UTC")
     schema = pa.schema({"searched_name": text, "fetched_at": instant, "body": text, "error_code": text})
+    names = (name for batch in batches for name in batch["searched_name"].to_pylist())
+    for calls in batched(_calls(names, remote, pauses, refused_tasks), CALLS_PER_ARROW_BATCH):
+        yield pa.record_batch(list(zip(*calls, strict=True)), schema=schema)
+
+
+def _calls(
+    names: Iterable[str], remote: RemoteSearch, pauses: list[float], refused_tasks: Accumulator
+) -> Iterator[tuple]:
+    """Ask about each name after the first pause, and after each further one for as long as that is throttled."""
     # Waiting before the first call too keeps this task clear of the last call of the one before it.
-    last_call = time.monotonic()
-    for batch in batches:
-        for first in range(0, batch.num_rows, REPLIES_PER_ARROW_BATCH):
-            rows = []
-            for name in batch["searched_name"][first : first + REPLIES_PER_ARROW_BATCH].to_pylist():
-                url = remote.url_for(name)
-                if (wait := last_call + pause - time.monotonic()) > 0:
-                    time.sleep(wait)
-                last_call = time.monotonic()
-                rows.append((name, datetime.now(timezone.utc), *_call(remote.service, url)))
-            yield pa.record_batch(list(zip(*rows, strict=True)), schema=schema)
+    last_call, refusals = time.monotonic(), 0
+    for name in names:
+        url = remote.url_for(name)
+        for pause in pauses:
+            if (wait := last_call + pause - time.monotonic()) > 0:
+                time.sleep(wait)
+            last_call, called_at = time.monotonic(), datetime.now(timezone.utc)
+            reply = _call(remote.service, url)
+            yield name, called_at, *reply
+            if reply.error_code != THROTTLED:
+                break
+        refusals = refusals + 1 if reply.error_code == UNAUTHORISED else 0
+        if refusals == remote.max_refusals:
+            refused_tasks.add(1)
+            return
 
 
 def _call(service: Service, url: str) -> Reply:

@@ -18,11 +18,12 @@ from pyspark import cloudpickle
 from namesake.operators.matching import accepted_matches
 from namesake.plans.authors import lookup_authors
 from namesake.plans.linking import link_names_live
-from namesake.plans.lookups import fetch_responses
+from namesake.plans.lookups import fetch_responses, fetch_worklist, lookup_rate_audit, retry_worklist
 from namesake.settings import HitWindow
+from namesake.sources import lookup
 from namesake.sources.lookup import NameLookup, RateLimit, RemoteSearch
 from namesake.sources.services import HttpService, Reply, author_search_url, registry_search_url
-from tests.support import body, hit, rows, table
+from tests.support import at, body, hit, rows, table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -82,13 +83,13 @@ def test_all_tasks_together_keep_to_the_rate_across_a_stop(spark, tmp_path, outp
     names = table(spark, NAMES, enumerate(answers))
 
     stopping = NameLookup(spark, remote, output)
-    save = stopping.replies.merge
+    save = stopping.log.append
 
     def save_and_stop(replies):
         save(replies)
         raise InterruptedError
 
-    monkeypatch.setattr(stopping.replies, "merge", save_and_stop)
+    monkeypatch.setattr(stopping.log, "append", save_and_stop)
     with pytest.raises(InterruptedError):
         stopping.fetch(names)
     assert 0 < len(service.asked()) < len(answers)
@@ -111,6 +112,49 @@ def test_a_live_run_links_every_agent_of_a_name_with_one_call(spark, tmp_path, o
     assert service.asked() == ["Ann Lee"]
 
 
+def test_a_stored_worklist_feeds_a_run_that_asks_again_after_an_unreadable_reply(spark, data, tmp_path, output):
+    service = FakeRegistry(tmp_path, {"Ann Lee": Reply("<html>", None), "Bo Lee": Reply("{}", None)})
+    remote, agents = RemoteSearch(service, rate_limit=None), [(1, "Ann", None, "Lee"), (2, "Bo", None, "Lee")]
+    responses = rows(fetch_responses(table(spark, "agents", agents), remote, output))
+    data.fill(agents=[*agents, (3, "Cy", None, "Lee")], responses=[*responses, (1, 3, at(), "{}")])
+    retry_worklist(spark, data.path, output)
+
+    service.answers["Ann Lee"] = Reply("{}", None)
+    assert rows(fetch_worklist(spark, f"{output}/retry_worklist", remote, output), "agent_id", "body") == [(1, "{}")]
+    assert service.asked() == ["Ann Lee", "Ann Lee", "Bo Lee"]
+
+
+def test_a_throttled_task_backs_off_and_every_real_call_is_audited_once(spark, data, tmp_path, output):
+    service = FakeRegistry(tmp_path, {"Ann Lee": Reply("busy", "429"), "Bo Lee": Reply("{}", None)})
+    remote = RemoteSearch(service, rate_limit=RateLimit(back_off_seconds=(0.3, 0.6)))
+    agents = table(spark, "agents", [(number, "Bo" if number else "Ann", None, "Lee") for number in range(31)])
+    assert fetch_responses(agents, remote, output).count() == 31
+    first, second, third = (called_at for called_at, name in service.calls() if name == "Ann Lee")
+    assert second - first > 0.29 and third - second > 0.59
+    audit = lookup_rate_audit(spark, data.path, call_log=f"{output}/replies")
+    assert rows(audit.groupBy().sum("call_count", "throttled_calls", "excess_calls")) == [(4, 3, 0)]
+
+
+def test_an_expired_token_stops_the_run_and_leaves_its_names_open(spark, tmp_path, output):
+    names = [f"Name {number}" for number in range(10)]
+    service = FakeRegistry(tmp_path, {name: Reply("{}", None if name < "Name 2" else "401") for name in names})
+    searching = NameLookup(spark, RemoteSearch(service, rate_limit=RateLimit(100, max_tasks=1)), output)
+    with pytest.raises(PermissionError, match="access token"):
+        searching.fetch(table(spark, NAMES, enumerate(names)))
+    assert service.asked() == names[:5]
+
+    service.answers = dict.fromkeys(names, Reply("{}", None))
+    assert rows(searching.enrich(table(spark, NAMES, enumerate(names))), "error_code") == [(None,)] * 10
+    assert service.asked() == sorted(names + names[2:5])
+
+
+def test_each_batch_of_names_has_files_of_its_own(spark):
+    batches = list(lookup._divided(spark.range(100).selectExpr("string(id) AS searched_name"), 4))
+    files = [path for batch in batches for path in batch.inputFiles()]
+    assert len(files) == len(set(files)) == 4
+    assert sorted(int(name) for batch in batches for (name,) in rows(batch)) == list(range(100))
+
+
 def test_authors_are_listed_in_the_order_of_the_catalogue(spark, output):
     def catalogue(url):
         results = json.dumps({"results": [{"id": "a-2"}, {"id": "a-1"}]})
