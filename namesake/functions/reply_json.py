@@ -4,12 +4,15 @@ A body is readable if it is one complete JSON object whose known keys have the d
 alone is more forgiving than that: it ignores whatever follows the first value, and reads any value as text.
 """
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = "map('columnNameOfCorruptRecord', 'corrupt', 'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+# The key of the envelope. It is new in every process, so no recorded body can imitate it.
+_SEAL = f"seal_{uuid.uuid4().hex}"
 # A line that could be a JSON list, object, boolean or number.
 _LIKE_JSON = r"\n(?:[\[{]|(?:true|false|-?[0-9.]++(?:[eE].*)?)\n)"
 
@@ -33,8 +36,8 @@ class ReplyLayout:
 
     def hits(self, parsed: str) -> Column:
         """The hits of a parsed body: null if it is not one complete object, empty if it has no list."""
-        reply = f"get({parsed}.bodies, 0)"
-        whole = f"{parsed}.complete AND {parsed}.corrupt IS NULL AND size({parsed}.bodies) = 1 AND {reply} IS NOT NULL"
+        reply = f"get({parsed}.{_SEAL}, 0)"
+        whole = f"get({parsed}.{_SEAL}, 1).{_SEAL} AND {parsed}.corrupt IS NULL AND {reply} IS NOT NULL"
         return F.expr(f"IF({whole}, coalesce(CAST({reply}.`{self.list_key}` AS {self.hits_type}), array()), NULL)")
 
     def well_typed(self, hits: str, body: str) -> Column:
@@ -52,12 +55,12 @@ class ReplyLayout:
                 values.append(f"coalesce(hit.`{key}`, array())")
         doubtful = rf"concat_ws('\n', '', {', '.join(texts)}, '') RLIKE r'{_LIKE_JSON}'"
         mistyped = f"""exists(
-            get({self._from_json(body, "variant")}.bodies, 0).`{self.list_key}`,
+            get({self._from_json(body, "variant")}.{_SEAL}, 0).`{self.list_key}`,
             hit -> exists(concat({", ".join(values)}), value -> schema_of_variant(value) NOT IN ('STRING', 'VOID')))"""
         return F.expr(f"IF({doubtful} AND {mistyped}, NULL, {hits})")
 
     def _from_json(self, body: str, text_type: str) -> str:
-        """The body is set in an envelope, whose end is only reached if nothing is missing or left over."""
+        """The body is set in a list before a seal, which only comes second if nothing is missing or left over."""
         hit = ", ".join(f"`{key}` {kind.replace('string', text_type)}" for key, (_, kind) in self.fields.items())
-        schema = f"bodies array<struct<`{self.list_key}` array<struct<{hit}>>>>, complete boolean, corrupt string"
-        return f"""from_json('{{"bodies":[' || {body} || '],"complete":true}}', '{schema}', {_STRICT})"""
+        schema = f"{_SEAL} array<struct<`{self.list_key}` array<struct<{hit}>>, {_SEAL} boolean>>, corrupt string"
+        return f"""from_json('{{"{_SEAL}":[' || {body} || ',{{"{_SEAL}":true}}]}}', '{schema}', {_STRICT})"""

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesake.functions.reply_json import ReplyLayout
-from namesake.operators.relational import join_skewed, newest_per_key, with_computed
+from namesake.operators.relational import newest_per_key, with_computed
 
 REGISTRY_REPLY = ReplyLayout(
     "expanded-result",
@@ -57,7 +57,7 @@ def read_responses(responses: DataFrame) -> DataFrame:
         WHEN hits IS NULL THEN 'unknown_error'
         WHEN size(hits) > 0 THEN 'ok'
         ELSE 'no_hits' END"""
-    return _read_hits(responses, "error_code IS NULL", REGISTRY_REPLY).withColumn("status", F.expr(status))
+    return read_hits(responses, "error_code IS NULL", REGISTRY_REPLY).withColumn("status", F.expr(status))
 
 
 def explode_hits(replies: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -80,9 +80,14 @@ def lookup_status(responses: DataFrame) -> DataFrame:
     return marked.select("response_id", "agent_id", "status", "error_code", "hit_count", "is_current")
 
 
+def answered_calls(responses: DataFrame) -> DataFrame:
+    """One row for each call that has ``hits``. Copies are removed after parsing, so that no body is shuffled."""
+    return read_responses(responses).where("size(hits) > 0").select("agent_id", *RESPONSE_ORDER, "hits").distinct()
+
+
 def all_candidates(responses: DataFrame) -> DataFrame:
     """Every hit of every readable response, current or not."""
-    return explode_hits(read_responses(distinct_responses(responses)))
+    return explode_hits(answered_calls(responses))
 
 
 def current_lookups(names: DataFrame, responses: DataFrame) -> DataFrame:
@@ -100,17 +105,17 @@ def current_candidates(names: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def historic_candidates(names: DataFrame, responses: DataFrame) -> DataFrame:
-    """Each name with every hit it ever got. Removing copies after the join spreads a busy agent's responses."""
-    return all_candidates(join_skewed(responses, names, ["agent_id"]))
+    """Each name with every hit it ever got."""
+    return explode_hits(answered_calls(responses).join(names, "agent_id"))
 
 
 def read_author_replies(replies: DataFrame) -> DataFrame:
     """Replace ``body`` by the list of ``hits`` and a ``failure``: ``bad_status``, ``unreadable`` or null."""
     failure = "CASE WHEN NOT status_code <=> 200 THEN 'bad_status' WHEN hits IS NULL THEN 'unreadable' END"
-    return _read_hits(replies, "status_code = 200", AUTHOR_REPLY).withColumn("failure", F.expr(failure))
+    return read_hits(replies, "status_code = 200", AUTHOR_REPLY).withColumn("failure", F.expr(failure))
 
 
-def _read_hits(replies: DataFrame, succeeded: str, layout: ReplyLayout) -> DataFrame:
+def read_hits(replies: DataFrame, succeeded: str, layout: ReplyLayout) -> DataFrame:
     """Replace ``body`` by its ``hits``: null unless the call ``succeeded`` and the body is readable."""
     parsed = with_computed(replies, hits=layout.parse(f"IF({succeeded}, body, NULL)"))
     listed = with_computed(parsed, hits=layout.hits("hits"))

@@ -17,6 +17,7 @@ def test_anything_but_one_complete_object_is_unreadable(spark):
     cut_off = [whole[:length] for length in range(len(whole))]
     bodies = [None, " ", "null", "7", "[]", f"[{whole}]", "<html>", "{'a': 1}", '{"a": NaN}', *cut_off]
     bodies += [whole + rest for rest in (" x", whole, f",{whole}", "}", "]}")]
+    bodies += [whole + rest for rest in ('],"more":[1', '],"complete":true} junk', ',{}],"more":[1', '],"bodies":[{}')]
     assert statuses(spark, bodies) == dict.fromkeys(bodies, "unknown_error")
 
 
