@@ -1,5 +1,7 @@
 """Other ways of matching, for names that the plain search and score let slip."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from namesake.workspace import materialize
 HIT = ("agent_id", "hit_pos", "orcid_id")
 
 
-def match_initials(rejected: DataFrame, registry: DataFrame) -> DataFrame:
+def match_initials(rejected: DataFrame, registry: DataFrame, carried: Sequence[str] = ("agent_id",)) -> DataFrame:
     """For agents rejected for a bare initial: the profiles of that initial and family name, and the one if unique."""
 
     def key(first: text.ColumnOrName, last: text.ColumnOrName) -> dict[str, Column]:
@@ -28,7 +30,7 @@ def match_initials(rejected: DataFrame, registry: DataFrame) -> DataFrame:
     profiles = with_computed(registry, **key(*map(text.strip_punctuation, ("given_names", "family_names"))))
     fitting = profiles.groupBy("initial", "family").agg(F.count("*").alias("fits"), F.min("orcid_id").alias("orcid_id"))
     return join_skewed(asking, fitting, ["initial", "family"], "left").selectExpr(
-        "agent_id", "coalesce(fits, 0) AS candidate_count", "IF(fits = 1, orcid_id, NULL) AS orcid_id"
+        *carried, "coalesce(fits, 0) AS candidate_count", "IF(fits = 1, orcid_id, NULL) AS orcid_id"
     )
 
 
@@ -62,7 +64,7 @@ def nearest_profiles(names: DataFrame, registry: DataFrame, min_score: int = CLO
     bearers = materialize(groups.selectExpr("explode(all_names) AS right_name", "orcid_id", "profiles"))
     close = close_names(asking.selectExpr("left_name AS name"), bearers.selectExpr("right_name AS name"), min_score)
     nearest = (
-        join_skewed(bearers, close, ["right_name"])
+        bearers.join(close, "right_name")
         .groupBy("left_name", "orcid_id", "profiles")
         .agg(F.max("score").alias("score"))
         .groupBy("left_name")

@@ -6,42 +6,50 @@ from pyspark.sql import functions as F
 from namesake.catalog import job
 from namesake.functions.similarity import best_folded_choice
 from namesake.functions.variants import variant_slots
-from namesake.operators import cleaning, matching, replies, search, second_chance
+from namesake.operators import cleaning, matching, replies, search, second_chance, teams
 from namesake.operators.collectors import only_collectors
 from namesake.operators.search import MAX_PROBE_PROFILES
-from namesake.operators.similar_names import trigram_similar_names
+from namesake.operators.similar_names import HASHES_PER_BAND, trigram_similar_names
 from namesake.settings import CLOSE_SCORE, REQUESTED_HITS, STRICT_RULES, HitWindow
-from namesake.sources.candidates import RegistryTable
-from namesake.sources.stored import store_table
 from namesake.sources.tables import read_tables
+from namesake.sources.token_index import stored_or_new_index, write_token_index
 from namesake.workspace import output_folder
 
 
 @job
-def search_registry(spark: SparkSession, data_dir: str, max_probe_profiles: int = MAX_PROBE_PROFILES) -> DataFrame:
+def search_registry(
+    spark: SparkSession, data_dir: str, max_probe_profiles: int = MAX_PROBE_PROFILES, token_index: str | None = None
+) -> DataFrame:
     """Find each name's six best candidates among the profiles that hold its rarest token, or say why there are none."""
     agents, registry = read_tables(spark, data_dir, "agents", "registry")
-    names, index = cleaning.searched_names(agents), search.token_index(registry)
+    names, index = cleaning.searched_names(agents), stored_or_new_index(registry, token_index)
     hits = search.search_registry(names, index, max_probe_profiles=max_probe_profiles)
     return hits.select("agent_id", "hit_rank", "status", "orcid_id", "shared_tokens")
 
 
 @job
 def hit_window(
-    spark: SparkSession, data_dir: str, offset: int = REQUESTED_HITS.offset, rows: int = REQUESTED_HITS.rows
+    spark: SparkSession,
+    data_dir: str,
+    offset: int = REQUESTED_HITS.offset,
+    rows: int = REQUESTED_HITS.rows,
+    token_index: str | None = None,
 ) -> DataFrame:
     """Page through each name's ranked candidates: skip ``offset`` of them and return the next ``rows``."""
     agents, registry = read_tables(spark, data_dir, "agents", "registry")
-    names, index = cleaning.searched_names(agents), search.token_index(registry)
+    names, index = cleaning.searched_names(agents), stored_or_new_index(registry, token_index)
     hits = search.search_registry(names, index, HitWindow(offset, rows))
     return hits.where("orcid_id IS NOT NULL").select("agent_id", "hit_rank", "orcid_id", "shared_tokens", "found_count")
 
 
 @job
 def registry_token_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the registry's token index for later searches, and show how heavily each token is used."""
+    """Store the registry's token index for later searches, and show how heavily each token is used.
+
+    The jobs that search the registry take its folder, ``output_dir/token_index``, as their ``token_index``.
+    """
     agents, registry = read_tables(spark, data_dir, "agents", "registry")
-    index = store_table(search.token_index(registry), f"{output_folder(spark, output_dir)}/token_index")
+    index = write_token_index(search.token_index(registry), f"{output_folder(spark, output_dir)}/token_index")
     return search.token_usage(cleaning.searched_names(agents), index)
 
 
@@ -57,12 +65,10 @@ def link_names_folded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def link_team_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link each member of an entry that names several collectors, so that all of them can be credited."""
+def link_team_members(spark: SparkSession, data_dir: str, token_index: str | None = None) -> DataFrame:
+    """Link each member of an entry that names several collectors, or say why that member can't be credited."""
     agents, registry = read_tables(spark, data_dir, "agents", "registry")
-    members = cleaning.kept_agents(cleaning.members_as_agents(cleaning.team_members(agents)))
-    enriched = RegistryTable(registry).enrich(members.select("agent_id", "member_pos", "searched_name"))
-    return matching.accept_hits(enriched).select(*matching.MATCH_COLUMNS, "member_pos")
+    return teams.link_members(cleaning.team_members(agents), registry, stored_or_new_index(registry, token_index))
 
 
 @job
@@ -87,12 +93,15 @@ def nearest_registry_name(spark: SparkSession, data_dir: str, min_score: int = C
 
 
 @job
-def approx_similar_names(spark: SparkSession, data_dir: str, min_similarity: float = 0.7) -> DataFrame:
+def approx_similar_names(
+    spark: SparkSession, data_dir: str, min_similarity: float = 0.7, hashes_per_band: int = HASHES_PER_BAND
+) -> DataFrame:
     """Find nearly all pairs of agent and registry names with mostly the same trigrams, ignoring case."""
     agents, registry = read_tables(spark, data_dir, "agents", "registry")
     ours = cleaning.searched_names(agents).select(F.lower("searched_name").alias("name"))
     theirs = registry.select(F.explode(variant_slots()).alias("name")).select(F.lower("name").alias("name"))
-    return trigram_similar_names(ours, theirs, min_similarity).toDF("agent_name", "registry_name", "similarity")
+    pairs = trigram_similar_names(ours, theirs, min_similarity, hashes_per_band=hashes_per_band)
+    return pairs.toDF("agent_name", "registry_name", "similarity")
 
 
 @job

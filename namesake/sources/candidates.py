@@ -48,7 +48,7 @@ class RegistryTable(CandidateSource):
     def __init__(
         self,
         registry: DataFrame,
-        index: DataFrame | None = None,
+        index: search.TokenIndex | None = None,
         window: HitWindow = FIRST_HITS,
         max_probe_profiles: int = search.MAX_PROBE_PROFILES,
     ):

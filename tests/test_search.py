@@ -4,9 +4,10 @@ from collections import Counter
 import pytest
 
 from namesake.operators.search import search_authors, search_registry, token_index
-from namesake.plans.searching import link_team_members
+from namesake.plans.linking import link_names_from_registry
+from namesake.plans.searching import link_team_members, registry_token_index
 from namesake.settings import HitWindow
-from namesake.sources.stored import store_table
+from namesake.sources.token_index import write_token_index
 from tests.support import AS_IF_LARGE, defined, rows, run_sql, session_settings, table
 
 NAMES = "agent_id bigint, searched_name string"
@@ -40,7 +41,7 @@ def test_registry_search_equals_brute_force(spark, output, window):
         hits = [(agent_id, rank, status, *hit) for rank, hit in ranked][window.offset : window.last_rank]
         expected += hits or [(agent_id, 0, status, None, None)]
 
-    index = store_table(token_index(table(spark, "registry", profiles.items())), output)
+    index = write_token_index(token_index(table(spark, "registry", profiles.items())), output)
     with session_settings(spark, AS_IF_LARGE):
         hits = search_registry(table(spark, NAMES, enumerate(names)), index, window, max_probe_profiles=60)
         assert rows(hits, "agent_id", "hit_rank", "status", "orcid_id", "shared_tokens") == expected
@@ -65,13 +66,23 @@ def test_author_search_equals_brute_force(spark):
         assert rows(hits, "agent_id", "hit_rank", "author_id") == expected
 
 
-def test_team_members_are_linked_under_their_own_or_the_shared_last_name(spark, data):
-    agents = [(1, "Ann Lee & Bo and X. & Cy J.", None, "Fox"), (2, "Bo", None, "Fox"), (3, "&"), (4, "Bo & Cy")]
-    data.fill(agents=agents, registry=[("id-1", "Ann", "Lee"), ("id-2", "Bo", "Fox"), ("id-3", "Cy", "Fox")])
-    assert rows(link_team_members(spark, data.path), "agent_id", "member_pos", "full_name", "orcid_id") == [
-        (1, 0, "Ann Lee", "id-1"),
-        (1, 1, "Bo Fox", "id-2"),
-        (1, 3, "Cy J Fox", "id-3"),
+def test_every_team_member_is_linked_or_accounted_for(spark, data):
+    agents = [(1, "Ann Lee & Bo and X. & Cy J.", None, "Fox"), (2, "Bo", None, "Fox"), (3, "&"), (4, "Bo &")]
+    agents += [(5, "A. & B. & C.", None, "Fox"), (6, "Ulf Ode & Capt. & Wilhelmina", None, "Fox")]
+    foxes = [("id-2", "Bo", "Fox"), ("id-3", "Cy", "Fox"), ("id-4", "Agatha", "Fox"), ("id-5", "Cornelius", "Fox")]
+    data.fill(agents=agents, registry=[("id-1", "Ann", "Lee"), *foxes])
+    assert rows(link_team_members(spark, data.path), "agent_id", "member_pos", "full_name", "orcid_id", "status") == [
+        (1, 0, "Ann Lee", "id-1", "matched"),
+        (1, 1, "Bo Fox", "id-2", "matched"),
+        (1, 2, "X Fox", None, "no_hits"),
+        (1, 3, "Cy J Fox", "id-3", "matched"),
+        (4, 0, None, None, "ineligible"),
+        (5, 0, "A Fox", "id-4", "matched_by_initial"),
+        (5, 1, "B Fox", "id-2", "matched_by_initial"),
+        (5, 2, "C Fox", None, "ambiguous_initial"),
+        (6, 0, "Ulf Ode", None, "no_hits"),
+        (6, 1, "Capt Fox", None, "title"),
+        (6, 2, "Wilhelmina Fox", None, "below_pass_mark"),
     ]
 
 
@@ -87,4 +98,13 @@ def test_team_members_match_as_they_would_if_entered_one_by_one(spark, sample_da
     one_by_one = rows(defined(data.path, "link_names_from_registry"))
     expected = sorted((members[number][0], *match, members[number][1]) for number, *match in one_by_one)
     assert expected
-    assert rows(link_team_members(spark, data_dir)) == expected
+    linked = rows(link_team_members(spark, data_dir))
+    assert [row[:-1] for row in linked if row[-1] == "matched"] == expected
+    assert {(row[0], row[-2]) for row in linked} == {member[:2] for member in members}
+
+
+def test_a_stored_index_is_searched_in_place_of_the_registry(spark, data, output):
+    data.fill(agents=[(1, "Ann", None, "Lee")], registry=[("id-1", "Ann", "Lee")])
+    registry_token_index(spark, data.path, output)
+    data.fill(registry=[("id-1", "Ann", "Lee"), ("not indexed", "Ann", "Lee")])
+    assert rows(link_names_from_registry(spark, data.path, output, f"{output}/token_index"), "orcid_id") == [("id-1",)]
