@@ -10,7 +10,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from namesake.operators.relational import task_count
 from namesake.sources import filesystem
-from namesake.sources.stored import store_table
 from namesake.sources.tables import SCHEMAS, read_table
 from namesake.workspace import is_local, new_run_label, output_folder
 
@@ -51,14 +50,11 @@ class StreamJob(ABC):
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str, output_dir: str | None = None) -> "StreamJob":
         """The job, with whatever fixed inputs it has taken from the tables in ``data_dir``."""
-        folder = output_folder(spark, output_dir)
-        # A stream evaluates its fixed side in every batch, so that side is computed and stored beforehand.
-        fixed = cls.fixed_inputs(spark, data_dir)
-        return cls(spark, folder, **{name: store_table(rows, f"{folder}/{name}") for name, rows in fixed.items()})
+        return cls(spark, output_folder(spark, output_dir), **cls.fixed_inputs(spark, data_dir))
 
     @staticmethod
     def fixed_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-        """The DataFrames that the job's constructor takes."""
+        """The DataFrames that the job's constructor takes. It stores them, since every batch reads them again."""
         return {}
 
     @abstractmethod

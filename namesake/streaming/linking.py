@@ -13,7 +13,9 @@ from namesake.operators.relational import join_skewed, top_per_key
 from namesake.sources.stored import KeyedTable
 from namesake.sources.tables import read_table, read_table_if_present, read_tables
 from namesake.streaming.base import StreamJob
-from namesake.streaming.skew import busiest_keys, join_salted, without_copies
+from namesake.streaming.skew import SaltedTable, busiest_keys, without_copies
+from namesake.streaming.storage import DailyLog, day_of, store_bucketed
+from namesake.workspace import materialize
 
 
 class EditRouter(StreamJob):
@@ -41,8 +43,7 @@ class ResponseLinker(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, names: DataFrame, busy_agents: DataFrame):
         super().__init__(spark, folder)
-        self.names = names
-        self.busy_agents = busy_agents
+        self.names = SaltedTable(names, busy_agents, f"{folder}/names")
 
     @staticmethod
     def fixed_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -53,7 +54,7 @@ class ResponseLinker(StreamJob):
 
     def writer(self, responses: DataFrame) -> DataStreamWriter:
         calls = without_copies(responses, "response_id")
-        read = replies.read_responses(join_salted(calls, self.names, self.busy_agents, "response_id"))
+        read = replies.read_responses(self.names.joined_to(calls, "response_id"))
         wanted = read.where(replies.is_failure() | F.isnotnull("searched_name"))
         scored = score_candidates(replies.explode_hits(wanted, keep_empty=True))
         output = F.when(replies.is_failure(), "set_aside").when(passes(), "matches").alias("output")
@@ -86,7 +87,7 @@ class IdentityTracker(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, names: DataFrame):
         super().__init__(spark, folder)
-        self.names = names
+        self.names = store_bucketed(names, f"{folder}/names", ["agent_id"])
         self.identities = KeyedTable(spark, f"{folder}/identities", self.SCHEMA, ["agent_id"], replies.RESPONSE_ORDER)
 
     @staticmethod
@@ -100,18 +101,21 @@ class IdentityTracker(StreamJob):
         return self.identities.read().drop("fetched_at")
 
     def _upsert(self, responses: DataFrame, batch_id: int) -> None:
+        self.identities.merge(self.changes(responses), label=str(batch_id))
+
+    def changes(self, responses: DataFrame) -> DataFrame:
+        """The row that a batch of responses gives each of its agents."""
         read = replies.read_responses(replies.current_responses(responses).join(self.names, "agent_id"))
         scored = score_candidates(replies.explode_hits(read, keep_empty=True))
         is_link = passes() & F.isnotnull("orcid_id")
         links = scored.withColumns({name: F.when(is_link, F.col(name)) for name in ("orcid_id", "match_confidence")})
-        best = top_per_key(links, ["agent_id"], [F.desc("match_confidence"), "orcid_id"], 1)
-        self.identities.merge(best, label=str(batch_id))
+        return top_per_key(links, ["agent_id"], [F.desc("match_confidence"), "orcid_id"], 1)
 
 
 class RegistryAlerts(StreamJob):
     """Appends an alert for each upserted profile that bears one of the ``waiting`` names.
 
-    Few updates raise an alert, so the alerts themselves are all that has to be remembered to spot a copy.
+    A copy of an update has the same time, so the alerts of its own day are all that has to be read to spot it.
     """
 
     inputs = ("registry_updates",)
@@ -119,8 +123,8 @@ class RegistryAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, waiting: DataFrame):
         super().__init__(spark, folder)
-        self.waiting = waiting
-        self.alerts = KeyedTable(spark, f"{folder}/alerts", self.SCHEMA, key=["update_id"], version=["update_id"])
+        self.waiting = store_bucketed(waiting, f"{folder}/waiting", ["name"])
+        self.alerts = DailyLog(spark, f"{folder}/alerts", self.SCHEMA)
 
     @staticmethod
     def fixed_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -134,13 +138,19 @@ class RegistryAlerts(StreamJob):
         return self.alerts.read()
 
     def _append(self, upserts: DataFrame, batch_id: int) -> None:
+        raised = materialize(self.changes(upserts))
+        self.alerts.append(raised.join(self.alerts.read(days_of=raised), "update_id", "left_anti"))
+
+    def changes(self, upserts: DataFrame) -> DataFrame:
+        """The alerts that a batch of upserts raises, each with its ``day``."""
         names = F.explode(F.transform(variant_slots(), lambda name: F.lower(name)))
-        borne = upserts.select("update_id", "orcid_id", names.alias("name"))
-        fits = join_skewed(borne, self.waiting, ["name"]).distinct()
-        alerts = fits.groupBy("update_id", "orcid_id").agg(
+        borne = upserts.select("update_id", "orcid_id", day_of("changed_at").alias("day"), names.alias("name"))
+        # Each name meets the buckets once, however many profiles of the batch bear it.
+        awaited = self.waiting.join(borne.select("name").distinct(), "name", "left_semi")
+        fits = join_skewed(borne, awaited, ["name"]).distinct()
+        return fits.groupBy("update_id", "orcid_id", "day").agg(
             F.sum("agent_count").alias("agent_count"), F.min("first_agent_id").alias("first_agent_id")
         )
-        self.alerts.merge(alerts.join(self.alerts.read(), "update_id", "left_anti"))
 
 
 def waiting_names(names: DataFrame, matches: DataFrame) -> DataFrame:

@@ -9,10 +9,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from namesake.catalog import job
 from namesake.functions import utc
 from namesake.operators import replies
-from namesake.sources.formats import PARQUET
+from namesake.operators.relational import join_skewed
 from namesake.sources.stored import KeyedTable
 from namesake.streaming.base import StreamJob
 from namesake.streaming.skew import without_copies
+from namesake.streaming.storage import DailyLog, day_of
+from namesake.workspace import materialize
 
 STATUSES = ("ok", "no_hits", *replies.FAILURES)
 SESSION_GAP = 30 * utc.MINUTE
@@ -88,17 +90,18 @@ class EditLookupLag(StreamJob):
     """Keeps, for each upserted name, the agent's first call within ``max_lag`` microseconds after the edit.
 
     A stream-to-stream join would pair every edit of a busy agent with all its calls, and needs a watermark to
-    report edits without one. Instead both streams go into a narrow log, and each batch runs an as-of join
-    over just those agents and periods of the log that it touches.
+    report edits without one. Instead both streams go into a narrow log, and each batch reads just the days
+    that it touches, for an as-of join over just its own agents and periods.
     """
 
     inputs = ("agent_edits", "responses")
-    EVENT_SCHEMA = "agent_id bigint, instant bigint, edit_id bigint, response_id bigint"
+    EVENT_SCHEMA = "agent_id bigint, instant bigint, edit_id bigint, response_id bigint, period bigint"
     SCHEMA = "edit_id bigint, agent_id bigint, response_id bigint, lag_micros bigint"
 
     def __init__(self, spark: SparkSession, folder: str, max_lag: int = MAX_LAG):
         super().__init__(spark, folder)
         self.max_lag = max_lag
+        self.events = DailyLog(spark, f"{folder}/events", self.EVENT_SCHEMA)
         self.lags = _updated_table(spark, f"{folder}/lags", self.SCHEMA, ["edit_id"])
 
     def writer(self, edits: DataFrame, responses: DataFrame) -> DataStreamWriter:
@@ -111,16 +114,12 @@ class EditLookupLag(StreamJob):
         return self.lags.read().drop("batch_id")
 
     def _update(self, arrived: DataFrame, batch_id: int) -> None:
-        earliest, latest = arrived.agg(F.min("instant"), F.max("instant")).first()
-        if earliest is None:
-            return
-        # Events logged twice by a repeated batch do no harm. Their order lets later reads skip most of the log.
-        log = f"{self.folder}/events"
-        PARQUET.append(arrived.sortWithinPartitions("instant"), log)
-        in_reach = F.col("instant").between(earliest - 2 * self.max_lag, latest + 2 * self.max_lag)
-        logged = self._by_period(PARQUET.reader(self.spark, self.EVENT_SCHEMA).load(log).where(in_reach).distinct())
         period = ["agent_id", "period"]
-        touched = logged.join(self._by_period(arrived).select(*period).distinct(), period, "left_semi")
+        events = materialize(self._by_period(arrived).withColumn("day", day_of(F.timestamp_micros("period"))))
+        # Events logged twice by a repeated batch do no harm.
+        self.events.append(events)
+        logged = self.events.read(days_of=events)
+        touched = join_skewed(logged, events.select(*period).distinct(), period, "left_semi").distinct()
 
         from_now_on = Window.partitionBy(*period).orderBy(F.desc("instant"))
         call = F.when(F.isnotnull("response_id"), F.struct("instant", "response_id"))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from namesake.operators.relational import task_count
+from namesake.streaming.storage import store_bucketed
+from namesake.workspace import materialize
 
 # No other key can have held more than a thousandth of the rows.
 MAX_BUSY_KEYS = 1000
@@ -22,17 +24,23 @@ def busiest_keys(history: DataFrame, key: str) -> DataFrame:
     return history.groupBy(key).count().orderBy(F.desc("count"), key).limit(MAX_BUSY_KEYS).select(key)
 
 
-def join_salted(stream: DataFrame, fixed: DataFrame, busy_keys: DataFrame, id_column: str) -> DataFrame:
-    """Left-join a stream to a fixed table, spreading the rows of each of the ``busiest_keys`` over all tasks."""
-    (key,) = busy_keys.columns
-    salts = F.broadcast(busy_keys.withColumn("salts", F.lit(task_count(fixed.sparkSession))))
+class SaltedTable:
+    """A fixed table, stored in buckets, in which each of the ``busiest_keys`` has a row for every task."""
 
-    def salted(rows: DataFrame, salt: str) -> DataFrame:
-        return rows.join(salts, key, "left").selectExpr(*rows.columns, f"{salt} AS salt")
+    def __init__(self, fixed: DataFrame, busy_keys: DataFrame, folder: str):
+        (self.key,) = busy_keys.columns
+        salts = busy_keys.limit(MAX_BUSY_KEYS).withColumn("salts", F.lit(task_count(fixed.sparkSession)))
+        self._salts = F.broadcast(materialize(salts))
+        repeated = self._salted(fixed, "explode(sequence(0, coalesce(salts, 1) - 1))")
+        self._rows = store_bucketed(repeated, folder, [self.key, "salt"])
 
-    scattered = salted(stream, f"pmod(hash({id_column}), coalesce(salts, 1))")
-    repeated = salted(fixed, "explode(sequence(0, coalesce(salts, 1) - 1))")
-    return scattered.join(repeated, [key, "salt"], "left").drop("salt")
+    def joined_to(self, stream: DataFrame, id_column: str) -> DataFrame:
+        """Left-join a stream to the table. Only the stream is shuffled, and a busy key's rows go to all tasks."""
+        scattered = self._salted(stream, f"pmod(hash({id_column}), coalesce(salts, 1))")
+        return scattered.join(self._rows, [self.key, "salt"], "left").drop("salt")
+
+    def _salted(self, rows: DataFrame, salt: str) -> DataFrame:
+        return rows.join(self._salts, self.key, "left").selectExpr(*rows.columns, f"{salt} AS salt")
 
 
 @F.arrow_udf(BooleanType())

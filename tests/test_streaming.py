@@ -8,8 +8,8 @@ from namesake.cli import main
 from namesake.streaming.base import read_inbox
 from namesake.streaming.linking import EditRouter, IdentityTracker, RegistryAlerts, ResponseLinker
 from namesake.streaming.monitoring import EditLookupLag, LookupHealth, RetrySessions
-from namesake.streaming.skew import busiest_keys, join_salted
-from tests.support import AS_IF_LARGE, at, body, hit, rows, session_settings, write_parquet
+from namesake.streaming.skew import SaltedTable, busiest_keys
+from tests.support import AS_IF_LARGE, at, body, final_plan, hit, rows, session_settings, table, write_parquet
 
 AGENTS = [(1, "Ann", None, "Lee"), (2, "Ann", None, "Lee")]
 ANSWER = body(hit("id-2", "Ann", "Lee"), hit("id-1", "Ann", "Lee"), hit(None, "Ann", "Lee"), hit("id-0", "Xu", "Qi"))
@@ -29,12 +29,54 @@ def forget_last_commit(job):
         (commits / name).unlink(missing_ok=True)
 
 
-def test_salting_spreads_a_busy_key_and_changes_no_row(spark):
+def assert_buckets_are_not_shuffled(result):
+    """Spark turns a bucketed scan into a plain one unless a later step relies on its partitioning."""
+    plan = final_plan(result)
+    assert "Bucketed: true" in plan and "Bucketed: false" not in plan
+
+
+def damage_all_days_but(log, kept):
+    """Overwrite the other days' files with made-up bytes, so that reading any of them fails."""
+    damaged = [path for path in Path(log.path).glob("day=*/*.parquet") if path.parent.name != f"day={kept}"]
+    assert damaged
+    for path in damaged:
+        path.write_bytes(b"damaged")
+
+
+def test_a_batch_moves_and_the_fixed_side_stays(spark, data, output):
+    data.fill(agents=AGENTS)
+    batches = {
+        IdentityTracker: table(spark, "responses", [(1, 1, at(), ANSWER)]),
+        RegistryAlerts: table(spark, "registry_updates", [(1, "id-1", at(), "upsert", None, "Ann", "Lee")]),
+    }
+    with session_settings(spark, AS_IF_LARGE):
+        for kind, batch in batches.items():
+            assert_buckets_are_not_shuffled(kind.from_tables(spark, data.path, output).changes(batch))
+
+
+def test_a_late_row_reads_only_its_own_day_of_a_long_history(spark, data, output):
+    lag = EditLookupLag(spark, f"{output}/lag")
+    alerts = RegistryAlerts.from_tables(spark, data.fill(agents=AGENTS), output)
+    updates = [(day, "id-1", at(days=day), "upsert", None, "Ann", "Lee") for day in range(30)]
+    deliver(lag, agent_edits=[(day, 1, at(days=day, hours=5), "upsert") for day in range(30)])
+    deliver(alerts, registry_updates=updates)
+    third_day = int(at(days=3).timestamp()) // 86_400
+    for log in (lag.events, alerts.alerts):
+        damage_all_days_but(log, third_day)
+
+    deliver(lag, responses=[(7, 1, at(days=3, hours=5, seconds=1))])
+    assert rows(lag.result().dropna()) == [(3, 1, 7, 1_000_000)]
+    deliver(alerts, registry_updates=[updates[3], (99, *updates[3][1:])])
+    assert rows(spark.read.parquet(f"{alerts.alerts.path}/day={third_day}"), "update_id") == [(3,), (99,)]
+
+
+def test_salting_spreads_a_busy_key_and_changes_no_row(spark, output):
     calls = spark.range(9000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS agent_id")
     names = spark.range(5000).selectExpr("id AS agent_id", "string(id) AS name")
     with session_settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
-        joined = join_salted(calls, names, busiest_keys(calls, "agent_id"), "id")
+        joined = SaltedTable(names, busiest_keys(calls, "agent_id"), output).joined_to(calls, "id")
         placed = rows(joined.selectExpr("*", "spark_partition_id() AS task"))
+        assert_buckets_are_not_shuffled(joined)
     assert [row[:-1] for row in placed] == rows(calls.join(names, "agent_id", "left"))
     assert len({task for agent_id, *_, task in placed if agent_id == 0}) >= 4
 
