@@ -26,8 +26,7 @@ def eligible_agents(agents: DataFrame, rules: CleaningRules = PLAIN_RULES) -> Da
 def strip_punctuation(agents: DataFrame, rules: CleaningRules = PLAIN_RULES) -> DataFrame:
     """Strip the three name columns, and keep them as they were in ``ENTERED_COLUMNS``."""
     stripped = {name: text.strip_punctuation(name, rules.keep_all_scripts) for name in NAME_COLUMNS}
-    entered = (f"{name} AS {copy}" for copy, name in ENTERED_COLUMNS.items())
-    return with_computed(agents.selectExpr("*", *entered), **stripped)
+    return with_computed(_with_entered_names(agents), **stripped)
 
 
 def is_title(rules: CleaningRules) -> Column:
@@ -83,9 +82,13 @@ def searched_names(agents: DataFrame, rules: CleaningRules = PLAIN_RULES) -> Dat
 
 
 def flag_by_rule(agents: DataFrame, reason: str, rules: CleaningRules = PLAIN_RULES) -> DataFrame:
-    """Strip the names and apply one of ``REJECT_RULES`` by itself. A row it can't judge is kept, never lost."""
+    """Apply one of ``REJECT_RULES`` by itself. A row it can't judge is kept, never lost.
+
+    Names are judged as they are given, except that a title is recognised after stripping, as in ``Capt.``.
+    """
+    named = strip_punctuation(agents, rules) if reason == "title" else _with_entered_names(agents)
     is_rejected = F.coalesce(REJECT_RULES[reason](rules), F.lit(False))
-    return strip_punctuation(agents, rules).select(*agents.columns, is_rejected.alias("is_rejected"))
+    return named.select(*agents.columns, is_rejected.alias("is_rejected"))
 
 
 def route_names(agents: DataFrame, rules: CleaningRules = PLAIN_RULES) -> DataFrame:
@@ -135,3 +138,7 @@ def members_as_agents(members: DataFrame) -> DataFrame:
         "string(NULL) AS middle_name",
         f"IF({is_whole_name}, substring_index(member_name, ' ', -1), last_name) AS last_name",
     )
+
+
+def _with_entered_names(agents: DataFrame) -> DataFrame:
+    return agents.selectExpr("*", *(f"{name} AS {copy}" for copy, name in ENTERED_COLUMNS.items()))

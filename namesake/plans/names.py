@@ -43,19 +43,19 @@ def split_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def split_teams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the agents whose stripped first name is nothing but the word that joins a team."""
+    """Flag the agents whose first name is nothing but the sign or word that joins a team."""
     return cleaning.flag_by_rule(read_table(spark, data_dir, "agents"), "team")
 
 
 @job
 def split_institutions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the agents whose stripped first name is nothing but a word for an institution."""
+    """Flag the agents whose first name is nothing but a word for an institution."""
     return cleaning.flag_by_rule(read_table(spark, data_dir, "agents"), "institution")
 
 
 @job
 def split_short_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the agents whose stripped first or last name is a single character."""
+    """Flag the agents whose first or last name is a single character."""
     return cleaning.flag_by_rule(read_table(spark, data_dir, "agents"), "short_name")
 
 

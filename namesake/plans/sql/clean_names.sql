@@ -2,9 +2,9 @@ SELECT
     *,
     CASE
         WHEN agent_id IN (SELECT agent_id FROM split_titles WHERE is_rejected) THEN 'title'
-        WHEN agent_id IN (SELECT agent_id FROM split_teams WHERE is_rejected) THEN 'team'
-        WHEN agent_id IN (SELECT agent_id FROM split_institutions WHERE is_rejected) THEN 'institution'
-        WHEN agent_id IN (SELECT agent_id FROM split_short_names WHERE is_rejected) THEN 'short_name'
+        WHEN lower(first_name) = ' and ' THEN 'team'
+        WHEN lower(first_name) IN ('university', 'institute', 'college', 'research') THEN 'institution'
+        WHEN length(first_name) = 1 OR length(last_name) = 1 THEN 'short_name'
     END AS reject_reason,
     regexp_replace(
         concat_ws(' ', first_name, nullif(middle_name, ''), last_name), '^[ \t-\r]+|[ \t-\r]+$', '', 'g'

@@ -1,2 +1,2 @@
 SELECT *, coalesce(lower(first_name) IN ('university', 'institute', 'college', 'research'), false) AS is_rejected
-FROM strip_punctuation
+FROM agents

@@ -1 +1 @@
-SELECT *, coalesce(lower(first_name) = ' and ', false) AS is_rejected FROM strip_punctuation
+SELECT *, coalesce(lower(first_name) IN ('&', ' and '), false) AS is_rejected FROM agents
