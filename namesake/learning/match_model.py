@@ -59,7 +59,7 @@ def labelled_pairs(candidates: DataFrame, match_reviews: DataFrame, test_from: d
 
 def pair_evidence(pairs: DataFrame, kept: DataFrame, registry: DataFrame) -> DataFrame:
     """Add ``evidence`` to the pairs of a kept agent and a listed profile. It depends on names alone, never on ids."""
-    known = join_skewed(join_skewed(pairs, kept, ["agent_id"]), _with_name_counts(registry), ["orcid_id"])
+    known = pairs.join(kept, "agent_id").join(_with_name_counts(registry), "orcid_id")
     flags = ", ".join(f"({condition}) IS TRUE" for condition in EVIDENCE.values())
     return _comparisons(spread(known)).selectExpr(*pairs.columns, f"array({flags}) AS evidence")
 

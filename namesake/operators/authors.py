@@ -7,9 +7,10 @@ from namesake.functions.identifiers import identifier_fault, normalise_identifie
 from namesake.functions.similarity import plain_score
 from namesake.operators.identities import PAIR
 from namesake.operators.matching import passes
-from namesake.operators.relational import join_skewed, once_per_value, with_computed
+from namesake.operators.relational import once_per_value, with_computed
 from namesake.operators.search import search_authors
 from namesake.settings import PASS_MARK
+from namesake.workspace import materialize
 
 
 def with_cited_identifier(authors: DataFrame) -> DataFrame:
@@ -21,8 +22,11 @@ def with_cited_identifier(authors: DataFrame) -> DataFrame:
 
 def validate_identifiers(authors: DataFrame, registry: DataFrame) -> DataFrame:
     """Each author's raw ``orcid`` with a ``status``: its fault, or whether the registry has it ``listed`` or not."""
-    cited = with_cited_identifier(authors.selectExpr("id AS author_id", "orcid").distinct())
-    checked = join_skewed(cited, registry.selectExpr("orcid_id", "'listed' AS listing"), ["orcid_id"], "left")
+    cited = materialize(with_cited_identifier(authors.selectExpr("id AS author_id", "orcid").distinct()))
+    # Most authors cite no usable identifier. They go around the join, in which they would all share one key.
+    listed = registry.selectExpr("orcid_id", "'listed' AS listing")
+    sound = cited.where("fault IS NULL").join(listed, "orcid_id", "left")
+    checked = sound.unionByName(cited.where("fault IS NOT NULL"), allowMissingColumns=True)
     return checked.selectExpr("author_id", "coalesce(fault, listing, 'unlisted') AS status", "orcid_id", "orcid")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from namesake.functions.variants import PROFILE_COLUMNS
 from namesake.operators.cleaning import AGENT_TEXT_COLUMNS
 from namesake.operators.graph import follow_chains
-from namesake.operators.relational import join_skewed, newest_per_key
+from namesake.operators.relational import newest_per_key
 
 EDIT_ORDER = ("edited_at", "edit_id")
 UPDATE_ORDER = ("changed_at", "update_id")
@@ -55,7 +55,7 @@ def current_profiles(registry: DataFrame, updates: DataFrame) -> DataFrame:
 def resolve_merges(profiles: DataFrame) -> DataFrame:
     """Where each merged profile's chain of merges ends, and the ``outcome``: a state, ``missing`` or ``cycle``."""
     chains = follow_chains(profiles.where("profile_state = 'merged'").select("orcid_id", "merged_into"))
-    ends = join_skewed(chains, profiles.select(F.col("orcid_id").alias("target"), "profile_state"), ["target"], "left")
+    ends = chains.join(profiles.select(F.col("orcid_id").alias("target"), "profile_state"), "target", "left")
     return ends.selectExpr(
         "node AS orcid_id",
         "IF(hops IS NULL, 'cycle', coalesce(profile_state, 'missing')) AS outcome",

@@ -102,7 +102,7 @@ def stale_matches(matches: DataFrame, profiles: DataFrame, resolved_merges: Data
     )
     linked = pairs.selectExpr("agent_id", "orcid_id AS replacement_orcid_id", "true AS already_linked")
     return (
-        join_skewed(stale, successors, ["orcid_id"], "left")
+        stale.join(successors, "orcid_id", "left")
         .join(linked, ["agent_id", "replacement_orcid_id"], "left")
         .fillna({"already_linked": False})
         .select(*PAIR, "problem", "replacement_orcid_id", "already_linked")
@@ -116,7 +116,7 @@ def settled_identities(matches: DataFrame, verdicts: DataFrame, valid_identifier
     confirmed identity then outranks any score, and one that curators only ever rejected is out.
     """
     claims = matches.select(*PAIR, "match_confidence").unionByName(verdicts, allowMissingColumns=True)
-    current = join_skewed(claims, valid_identifiers, ["orcid_id"])
+    current = claims.join(valid_identifiers, "orcid_id")
     standing = current.groupBy("agent_id", F.col("valid_orcid_id").alias("orcid_id")).agg(
         F.bool_or("is_same").alias("confirmed"), F.max("match_confidence").alias("match_confidence")
     )

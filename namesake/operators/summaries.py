@@ -36,12 +36,12 @@ def monthly_reach_sketches(responses: DataFrame) -> DataFrame:
 
 def estimate_reach(sketches: DataFrame) -> DataFrame:
     """Estimates for each of the given months' sketches, and under ``all`` for those months together."""
-    periods = sketches.withColumn("month_label", F.expr("explode(array(month_label, 'all'))"))
-    return periods.groupBy("month_label").agg(
-        F.sum("hit_count").alias("hit_count"),
+    totals = [
+        F.coalesce(F.sum("hit_count"), F.lit(0)).alias("hit_count"),
         F.hll_sketch_estimate(F.hll_union_agg("identities")).alias("identity_estimate"),
         F.hll_sketch_estimate(F.hll_union_agg("agents")).alias("agent_estimate"),
-    )
+    ]
+    return sketches.groupBy("month_label").agg(*totals).union(sketches.select(F.lit("all"), *totals))
 
 
 def monthly_score_quantiles(scored: DataFrame, percents: Sequence[int] = (5, 25, 50, 75, 95)) -> DataFrame:
@@ -88,7 +88,7 @@ def screen_last_names(kept: DataFrame, bloom_filter: DataFrame) -> DataFrame:
     asking = kept.select("agent_id", "last_name")
     hashes = asking.select("last_name").distinct().withColumn("token", F.explode(tokens("last_name")))
     placed = hashes.select("last_name", _token_hash()).select("*", _word(any_word["word_count"] if any_word else 1))
-    checked = join_skewed(placed, bloom_filter, ["word"]).withColumn("wanted", _token_bits())
+    checked = placed.join(bloom_filter, "word").withColumn("wanted", _token_bits())
     passed = checked.where("bits & wanted = wanted").selectExpr("last_name", "true AS worth_lookup").distinct()
     return join_skewed(asking, passed, ["last_name"], "left").fillna({"worth_lookup": False})
 
