@@ -13,8 +13,8 @@ from namesake import settings
 from namesake.catalog import Job, all_jobs
 from namesake.operators.collectors import only_collectors
 from namesake.plans.authors import lookup_authors
-from namesake.plans.linking import run_linking
-from namesake.plans.lookups import fetch_responses
+from namesake.plans.linking import publish_run, run_linking
+from namesake.plans.lookups import fetch_responses, fetch_worklist
 from namesake.session import build_session
 from namesake.sources import match_table
 from namesake.sources.candidates import CandidateSource, LiveRegistry, RecordedResponses, RegistryTable
@@ -24,8 +24,8 @@ from namesake.sources.formats import CSV, PARQUET
 from namesake.sources.lookup import NameLookup, RateLimit, RemoteSearch
 from namesake.sources.services import REGISTRY_ENDPOINT, HttpService, registry_search_url
 from namesake.sources.tables import read_table
+from namesake.sources.token_index import stored_or_new_index
 from namesake.streaming import linking, monitoring
-from namesake.workspace import materialize
 
 ACCESS_TOKEN_VARIABLE = "NAMESAKE_ACCESS_TOKEN"
 FORMATS = {"parquet": PARQUET, "csv": CSV}
@@ -68,6 +68,7 @@ def _parser() -> argparse.ArgumentParser:
 
     lookup = commands.add_parser("lookup", help="ask the registry about every kept agent, for a table of responses")
     _add_folders(lookup)
+    lookup.add_argument("--worklist", metavar="FOLDER", help="ask only about the names that retry_worklist stored here")
     _add_search_arguments(lookup)
     _add_result_arguments(lookup)
     lookup.set_defaults(command=_lookup)
@@ -119,9 +120,10 @@ def _add_link_arguments(parser: argparse.ArgumentParser) -> None:
     rules.add_argument("--pass-mark", type=int, default=settings.PASS_MARK)
 
     parser.add_argument("--candidates", choices=("responses", "registry", "live"), default="responses")
+    parser.add_argument("--token-index", metavar="FOLDER", help="where registry_token_index stored its index")
     _add_search_arguments(parser)
 
-    target = parser.add_argument_group("target table (default: CSV outputs only)")
+    target = parser.add_argument_group("target table (default: Parquet files in OUTPUT_DIR/match_table)")
     target.add_argument("--target-url", help="JDBC URL, with $NAMESAKE_TARGET_USER and $NAMESAKE_TARGET_PASSWORD")
     target.add_argument("--target-table", default="matches")
     target.add_argument("--load", choices=LOADS, default="insert")
@@ -152,8 +154,12 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _lookup(spark: SparkSession, options: argparse.Namespace) -> None:
-    agents = read_table(spark, options.data_dir, "agents")
-    _deliver(fetch_responses(agents, _remote_registry(options), options.output_dir), options)
+    remote = _remote_registry(options)
+    if options.worklist:
+        responses = fetch_worklist(spark, options.worklist, remote, options.output_dir)
+    else:
+        responses = fetch_responses(read_table(spark, options.data_dir, "agents"), remote, options.output_dir)
+    _deliver(responses, options)
 
 
 def _lookup_authors(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -182,17 +188,18 @@ def _link(spark: SparkSession, options: argparse.Namespace) -> None:
     thresholds = settings.Thresholds(options.floor, options.pass_mark)
     source = _candidate_source(spark, options)
     run = run_linking(_agents(spark, options), source, options.output_dir, rules, thresholds, options.run_label)
+    target = None
     if options.target_url:
         table = DatabaseTable(spark, options.target_url, options.target_table, "agent_id", options=_login("TARGET"))
-        CSV.append(LOADS[options.load](table, run.accepted_hits), f"{run.files.folder}/left_out")
+        target = match_table.in_database(table)
+    publish_run(run, options.output_dir, target, LOADS[options.load])
     print(f"{run.matches.count()} matches written to {run.files.folder}")
 
 
 def _agents(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.source_url:
         table = DatabaseTable(spark, options.source_url, options.source_table, "AgentID", options=_login("SOURCE"))
-        # One copy gives all outputs the same view of a table that may be changing, and spares the database.
-        agents = materialize(scan_agents(spark, table))
+        agents = scan_agents(spark, table)
     elif options.source_export:
         agents = scan_agents(spark, options.source_export)
     else:
@@ -207,7 +214,8 @@ def _candidate_source(spark: SparkSession, options: argparse.Namespace) -> Candi
         return RecordedResponses(read_table(spark, options.data_dir, "responses"))
     if options.candidates == "registry":
         registry = read_table(spark, options.data_dir, "registry")
-        return RegistryTable(registry, window=_window(options, settings.FIRST_HITS))
+        index = stored_or_new_index(registry, options.token_index)
+        return RegistryTable(registry, index, _window(options, settings.FIRST_HITS))
     return LiveRegistry(NameLookup(spark, _remote_registry(options), f"{options.output_dir}/replies"))
 
 

@@ -1,29 +1,36 @@
 """The main job: link agents' names to registry identities, and write the matches and the rejected names."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namesake.catalog import job
 from namesake.operators import cleaning
-from namesake.operators.matching import MATCH_COLUMNS, SCORED_HIT_COLUMNS, passes, score_candidates
+from namesake.operators.matching import MATCH_COLUMNS, MATCH_SCHEMA, SCORED_HIT_COLUMNS, passes, score_candidates
 from namesake.operators.relational import once_per_value
 from namesake.operators.replies import explode_hits
 from namesake.settings import PLAIN_RULES, CleaningRules, Thresholds
 from namesake.sources.candidates import CandidateSource, LiveRegistry, RecordedResponses, RegistryTable
-from namesake.sources.csv_outputs import RunFiles
+from namesake.sources.csv_outputs import RunFiles, write_drop_log
 from namesake.sources.lookup import NameLookup, RemoteSearch
+from namesake.sources.match_table import TargetTable, replace_matches
+from namesake.sources.published import PublishedTable
 from namesake.sources.tables import read_tables
+from namesake.sources.token_index import stored_or_new_index
 from namesake.workspace import materialize, new_run_label, output_folder
 
 
 @dataclass(frozen=True)
 class LinkRun:
-    """A finished run: its CSV ``files``, and its ``accepted_hits`` ready for a load into the target table."""
+    """A finished run: its CSV ``files``, its ``accepted_hits`` for the target table, and those never scored."""
 
     files: RunFiles
     accepted_hits: DataFrame
+    rejected: DataFrame
+    unanswered: DataFrame
 
     @property
     def matches(self) -> DataFrame:
@@ -37,16 +44,19 @@ def run_linking(
     rules: CleaningRules = PLAIN_RULES,
     thresholds: Thresholds = Thresholds(),
     run_label: str | None = None,
+    agents_are_unique: bool = False,
 ) -> LinkRun:
     """Clean the agents, score the candidates that ``source`` has for them, and write the outcome as CSV.
 
     The folder ``output_dir/run_label`` gets the matches, the four classes of rejected names, and the kept
     agents that had no candidates, each with the reason. Using a label again appends to its outputs. An agent
-    may match several identities.
+    may match several identities. A repeated agent counts once; ``agents_are_unique`` saves looking for any.
     """
+    agents = agents if agents_are_unique else materialize(agents.distinct())
     spark = agents.sparkSession
     files = RunFiles(spark, f"{output_folder(spark, output_dir)}/{run_label or new_run_label()}")
-    files.append_rejects(cleaning.rejected_agents(agents, rules))
+    rejected = cleaning.rejected_agents(agents, rules)
+    files.append_rejects(rejected)
 
     is_match, is_empty = passes(thresholds.pass_mark), F.isnull("hit_pos")
 
@@ -59,21 +69,52 @@ def run_linking(
     reported = materialize(linked.select(*SCORED_HIT_COLUMNS, "status"))
     files.append_matches(reported.where(is_match))
     files.append_without_candidates(reported.where(is_empty))
-    return LinkRun(files, reported.where(is_match).drop("status"))
+    unanswered = reported.where(is_empty).selectExpr("agent_id", "full_name AS searched_name", "status")
+    return LinkRun(files, reported.where(is_match).drop("status"), rejected, unanswered)
+
+
+def publish_run(
+    run: LinkRun,
+    output_dir: str,
+    target: TargetTable | None = None,
+    load: Callable[[TargetTable, DataFrame], DataFrame] = replace_matches,
+) -> dict[str, DataFrame]:
+    """Put a run's results in the places that other tools read, and return all four outputs as read back.
+
+    The log replaces ``output_dir/drop_log``. The matches go into ``target``, or else ``output_dir/match_table``.
+    """
+    target = target or PublishedTable(run.files.spark, f"{output_dir}/match_table", MATCH_SCHEMA)
+    run.files.append_left_out(load(target, run.accepted_hits))
+    return {
+        "reject": run.files.read_rejects(),
+        "match": run.files.read_matches(),
+        "log": write_drop_log(run.rejected, run.unanswered, output_dir),
+        "stored": target.read(),
+    }
+
+
+def rows_by_agent(**tables: DataFrame) -> DataFrame:
+    """Account for a run: how many rows each agent has in each of these tables, as ``<name>_rows``."""
+    labelled = (rows.select("agent_id", F.lit(name).alias("source")) for name, rows in tables.items())
+    counts = (F.count_if(F.col("source") == name).alias(f"{name}_rows") for name in tables)
+    return reduce(DataFrame.union, labelled).groupBy("agent_id").agg(*counts)
 
 
 @job
 def link_names(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Link names to the identities in each agent's newest recorded response."""
     agents, responses = read_tables(spark, data_dir, "agents", "responses")
-    return run_linking(agents, RecordedResponses(responses), output_dir).matches
+    return run_linking(agents, RecordedResponses(responses), output_dir, agents_are_unique=True).matches
 
 
 @job
-def link_names_from_registry(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def link_names_from_registry(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, token_index: str | None = None
+) -> DataFrame:
     """Link names to a local copy of the registry. With no remote calls, no rate limit bounds the size of a run."""
     agents, registry = read_tables(spark, data_dir, "agents", "registry")
-    return run_linking(agents, RegistryTable(registry), output_dir).matches
+    source = RegistryTable(registry, stored_or_new_index(registry, token_index))
+    return run_linking(agents, source, output_dir, agents_are_unique=True).matches
 
 
 def link_names_live(agents: DataFrame, remote: RemoteSearch, output_dir: str | None = None) -> DataFrame:

@@ -11,10 +11,11 @@ from tests.support import at, body, hit, rows
 
 ROWS_FROM_EMPTY_TABLES = {
     "approx_common_tokens": 0,
-    "approx_distinct_identities": 0,
+    "approx_distinct_identities": 1,
     "approx_registry_screen": 0,
     "approx_similar_names": 0,
     "assign_identities": 0,
+    "collector_directory": 0,
     "duplicate_agent_clusters": 0,
     "insert_matches": 0,
     "learned_agreement_weights": 0,
@@ -22,6 +23,7 @@ ROWS_FROM_EMPTY_TABLES = {
     "link_funnel": 0,
     "link_names_from_registry": 0,
     "link_names_paged": 0,
+    "link_team_members": 0,
     "match_quality": 51,
     "name_field_profile": 3,
     "search_recall": 12,
@@ -30,6 +32,7 @@ ROWS_FROM_EMPTY_TABLES = {
     "stream_clean_edits": 0,
     "stream_retry_sessions": 0,
     "threshold_sweep": 51,
+    "top_matches": 0,
     "write_rejects_csv": 0,
 }
 
@@ -67,6 +70,17 @@ def test_the_link_command_reads_its_settings_from_a_file(spark, data, output, tm
     assert rows(matches) == [(2, "Zoë Lü", "Zoë Lü", "full_name", "id-1", 100)]
 
 
+def test_the_link_command_counts_a_repeated_agent_once_and_publishes_its_run(spark, data, output):
+    agents = [(1, "Ann", None, "Lee"), (2, "Ann", None, "Lee"), (3, "A.", None, "Lee")] * 2
+    data.fill(agents=agents, responses=[(1, 1, at(), body(hit("id-1", "Ann", "Lee")))])
+    main(["link", "--data-dir", data.path, "--output-dir", output, "--run-label", "monday"], spark)
+    files = RunFiles(spark, f"{output}/monday")
+    assert rows(files.read_matches(), "agent_id") == rows(spark.read.parquet(f"{output}/match_table"), "agent_id")
+    assert (rows(files.read_matches(), "agent_id"), rows(files.read_rejects(), "agent_id")) == ([(1,)], [(3,)])
+    logged = spark.read.csv(f"{output}/drop_log", header=True)
+    assert rows(logged) == [("2", "Ann Lee", "not_searched"), ("3", "A Lee", "short_name")]
+
+
 def test_live_calls_need_an_access_token(spark, data, output, monkeypatch):
     monkeypatch.delenv("NAMESAKE_ACCESS_TOKEN", raising=False)
     with pytest.raises(SystemExit, match="access token"):
