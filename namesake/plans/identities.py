@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from namesake.catalog import job
-from namesake.operators import assignment, cleaning, duplicates, identities
+from namesake.operators import assignment, cleaning, directory, duplicates, identities
 from namesake.operators.matching import accepted_matches
 from namesake.settings import CLOSE_SCORE
-from namesake.sources.stored import store_table
+from namesake.sources.published import publish
 from namesake.sources.tables import read_table, read_tables
 from namesake.workspace import output_folder
 
@@ -40,7 +40,15 @@ def attribute_collector_rows(spark: SparkSession, data_dir: str, output_dir: str
     """Store every collector row with its agent's identity, so that specimens can be credited to researchers."""
     collectors = read_table(spark, data_dir, "collectors")
     rows = identities.attribute_collector_rows(collectors, best_identity(spark, data_dir))
-    return store_table(rows, f"{output_folder(spark, output_dir)}/attributed_collectors")
+    return publish(rows, f"{output_folder(spark, output_dir)}/attributed_collectors")
+
+
+@job
+def collector_directory(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish one record for each identified researcher, with their agents, collecting, partners and publications."""
+    collectors, authors = read_tables(spark, data_dir, "collectors", "authors")
+    records = directory.collector_directory(best_identity(spark, data_dir), collectors, authors)
+    return publish(records, f"{output_folder(spark, output_dir)}/collector_directory")
 
 
 @job
