@@ -9,7 +9,6 @@ import base64
 import heapq
 import json
 from collections.abc import Iterable, Iterator, Mapping
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np

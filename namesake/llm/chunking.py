@@ -97,6 +97,7 @@ def _cuts(data: np.ndarray, offsets: np.ndarray, sizes: ChunkSizes) -> Iterator[
     yield 0
     for cut, end in pairwise(offsets.tolist()):
         while cut < end:
-            early = strict.find(1, cut + sizes.smallest - 1, cut + sizes.normal - 1) + 1
-            cut = min(early or loose.find(1, cut + sizes.normal - 1, cut + sizes.largest) + 1 or cut + sizes.largest, end)
+            smallest, normal, largest = cut + sizes.smallest, cut + sizes.normal, cut + sizes.largest
+            boundary = strict.find(1, smallest - 1, normal - 1) + 1 or loose.find(1, normal - 1, largest) + 1
+            cut = min(boundary or largest, end)
             yield cut

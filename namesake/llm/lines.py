@@ -79,7 +79,7 @@ def remove_repeated_runs(documents: DataFrame, size: RunSize = DEFAULT_RUN_SIZE)
         {
             "text": F.when(F.size(removed) > 0, let(F.split("text", "\n"), between_runs)).otherwise(F.col("text")),
             "removed_runs": removed,
-            "removed_lines": F.aggregate(removed, F.lit(0), lambda lines, run: lines + run.last_line - run.first_line + 1),
+            "removed_lines": F.aggregate(removed, F.lit(0), lambda n, run: n + run.last_line - run.first_line + 1),
         }
     )
 

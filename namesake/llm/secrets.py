@@ -43,7 +43,12 @@ class Rule:
 
 # Values assigned to a telling name, cloud access key ids, and long hexadecimal strings.
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=12,
+    ),
     Rule("access", r"AKIA[A-Z0-9]+", min_length=18),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
@@ -59,8 +64,8 @@ FORMAT_RULES = (
     Rule("google", r"\bAIza[A-Za-z0-9_-]{35}"),
     Rule("stripe", r"\b[rs]k_live_[A-Za-z0-9]{20,}"),
     Rule("jwt", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{16,}"),
-    Rule("bearer", r"(?i)\bauthorization: *bearer +([\w.~+/=-]+)", 1, 16),
-    Rule("url_password", r"://[^\s/:@]+:([^\s/@]+)@", 1, 4),
+    Rule("bearer", r"(?i)\bauthorization: *bearer +([\w.~+/=-]+)", group=1, min_length=16),
+    Rule("url_password", r"://[^\s/:@]+:([^\s/@]+)@", group=1, min_length=4),
 )
 
 DEFAULT_RULES = BASE_RULES + FORMAT_RULES

@@ -62,7 +62,8 @@ def test_a_tokenizer_file_gives_the_ids_of_its_library():
     library.encode_special_tokens = True
     encoder = bpe.Encoder(bpe.Vocabulary.from_tokenizer_file(tokenizer_file(queries.TOKENIZER_FILE)))
     texts = [*HARD_TEXTS, "".join(map(chr, range(0x800)))]
-    assert encoder(pa.array(texts)).to_pylist() == [library.encode(text, add_special_tokens=False).ids for text in texts]
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encoder(pa.array(texts)).to_pylist() == expected
     with pytest.raises(ValueError, match="not a plain byte-level"):
         bpe.Vocabulary.from_tokenizer_file(tokenizer_file("word_bpe_49k.json"))
 
@@ -92,5 +93,6 @@ def test_token_digests_of_the_sample(spark, sample_data):
     library, expected = library_encoding(queries.RANK_FILE), []
     for row in pq.read_table(f"{sample_data}/sf0.01/documents.parquet").to_pylist():
         ids = np.array(library.encode_ordinary(row["text"]), "<u4")
-        expected.append((row["doc_id"], len(ids), *(hashlib.sha256(b).hexdigest() for b in (ids, row["text"].encode()))))
+        digests = [hashlib.sha256(data).hexdigest() for data in (ids, row["text"].encode())]
+        expected.append((row["doc_id"], len(ids), *digests))
     assert rows(queries.token_digests(spark, f"{sample_data}/sf0.01")) == in_order(expected)

@@ -52,7 +52,8 @@ def mixtures(pieces):
 @given(st.lists(st.tuples(st.integers(0, 150), st.integers(1, 60)), min_size=1, max_size=5), st.integers(1, 40))
 def test_any_part_of_the_schedule_continues_the_serial_one(queues, length):
     totals, weights = zip(*queues, strict=True)
-    schedule, served = packing.Schedule(totals, weights, length), np.array(one_cycle_after_another(totals, weights, length))
+    schedule = packing.Schedule(totals, weights, length)
+    served = np.array(one_cycle_after_another(totals, weights, length))
     for queue, total in enumerate(totals):
         parts = [schedule.places(queue, part).tolist() for part in np.array_split(np.arange(total), 3) if len(part)]
         assert sum(parts, []) == np.flatnonzero(served == queue).tolist()
@@ -63,7 +64,8 @@ def test_every_sequence_has_the_corpus_mixture_whatever_the_partitioning(spark):
     assert_gapless(pieces.to_pylist(), 100)
     mixed = mixtures(pieces.to_pylist())
     whole = sum(mixed, Counter())
-    assert all(abs(tokens[source] - 100 * whole[source] / whole.total()) < 2 for tokens in mixed[:-1] for source in whole)
+    for source, total in whole.items():
+        assert all(abs(tokens[source] - 100 * total / whole.total()) < 2 for tokens in mixed[:-1])
     with session_settings(spark, AS_IF_LARGE):
         assert rows(packing.pack(documents(spark, MIXED[::-1]).repartition(5), BYTES, 0, 100)) == rows(pieces)
 

@@ -81,7 +81,8 @@ def test_odd_rows_are_left_alone_and_secrets_are_redacted(spark):
     counts = secrets.find_secrets(given).selectExpr("doc_id", "size(secrets)")
     assert rows(counts) == in_order([*((row[0], 0) for row in ODD_DOCUMENTS), (7, 1), (8, 3)])
     redacted = [(7, f"{long_text} [REDACTED]"), (8, "é token=[REDACTED], [REDACTED]!")]
-    assert rows(secrets.redact_secrets(given), "doc_id", "text") == in_order(row[:2] for row in ODD_DOCUMENTS + redacted)
+    expected = in_order(row[:2] for row in ODD_DOCUMENTS + redacted)
+    assert rows(secrets.redact_secrets(given), "doc_id", "text") == expected
     assert rows(secrets.find_secrets(documents(spark, []))) == []
 
 

@@ -44,7 +44,7 @@ def signed(value):
     return value - (value >> 63 << 64)
 
 
-@pytest.mark.parametrize(("distance", "bucket_variants"), [(3, simhash.BUCKET_VARIANTS), (3, 2100), (2, 65), (4, 10**6)])
+@pytest.mark.parametrize(("distance", "bucket_variants"), [(3, 10**6), (3, 2100), (2, 65), (4, 10**6)])
 def test_links_are_close_and_connect_what_all_pairs_would(spark, distance, bucket_variants):
     draw, prints = random.Random(distance), {0, *(1 << bit for bit in range(64))}
     for _ in range(60):

@@ -107,7 +107,8 @@ def test_the_tree_beats_its_root_on_held_out_documents_of_the_sample(spark, samp
     root = PlainTree([text for doc_id, text in texts if doc_id not in held_out], TreeSettings(max_depth=0))
     found = queries.language_model_scores(spark, f"{sample_data}/sf0.01").toArrow()
     assert_scores(rows(found, "doc_id", "n_tokens", "n_known", "base_score"), [root.row(*row)[:4] for row in texts])
-    assert rows(found, "doc_id", "held_out", "train_tokens") == [(row[0], row[0] in held_out, root.total) for row in texts]
+    folds = [(doc_id, doc_id in held_out, root.total) for doc_id, _ in texts]
+    assert rows(found, "doc_id", "held_out", "train_tokens") == folds
     gains = [score - base for unseen, base, score in rows(found, "held_out", "base_score", "score") if unseen]
     assert sum(gain > 0 for gain in gains) > 0.7 * len(gains)
     assert sum(gains) > 0

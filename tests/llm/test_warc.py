@@ -40,9 +40,10 @@ def parsed(spark, *archives):
 
 def test_plain_and_gzipped_files_are_read_by_declared_length(spark, tmp_path):
     body = b"\xff\x00\r\n\r\n" + response("inner", "http://a.example/", 0) + b"x" * 5_000_000
+    page = http(200, "ETag:  1 ", "X-A: b\r\n\tc", "x-a:", body=body)
     records = [
         record("warcinfo", "info", None, None, b"software: test"),
-        record("response", "page", "<http://a.example/>", 5, http(200, "ETag:  1 ", "X-A: b\r\n\tc", "x-a:", body=body)),
+        record("response", "page", "<http://a.example/>", 5, page),
         record("response", "bare", "http://a.example/", 6, b"HTTP/1.0 404\n\n"),
     ]
     (tmp_path / "a.warc").write_bytes(b"".join(records))
@@ -133,7 +134,7 @@ def test_a_busy_url_is_resolved_across_ranges(spark):
         found = rows(resolve_revisits(parsed(spark, *archives)), "record_id", "original_record_id")
 
     def latest(url, before):
-        earlier = [(second, name) for name, own, second, is_full in visits if is_full and own == url and second < before]
-        return max(earlier, default=(0, None))[1]
+        responses = [(second, name) for name, own, second, is_full in visits if is_full and own == url]
+        return max((visit for visit in responses if visit[0] < before), default=(0, None))[1]
 
     assert found == [(name, latest(url, second)) for name, url, second, is_full in visits if not is_full]
