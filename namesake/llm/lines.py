@@ -86,9 +86,9 @@ def remove_repeated_runs(documents: DataFrame, size: RunSize = DEFAULT_RUN_SIZE)
 
 def _lines_in_context(documents: DataFrame, size: RunSize) -> DataFrame:
     """Each line that isn't blank, with the ``numbers``, ``hashes`` and ``words`` of the lines around its ``centre``."""
-    lines = documents.select(
-        document_key().alias("document"), F.posexplode(F.split(whole_text(), "\n")).alias("number", "line")
-    )
+    # The key gets a step of its own. Beside the generator, it would hash the whole text again for every line.
+    keyed = documents.select(document_key().alias("document"), "text")
+    lines = keyed.select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     line = F.btrim("line", F.lit(_SPACE))
     word_count = F.size(F.split(line, f"[{_SPACE}]+", size.min_words)).alias("word_count")
     hashed = lines.where(F.col("line").rlike(f"[^{_SPACE}]")).select(
