@@ -9,7 +9,6 @@ Queries and candidates are divided into blocks, and every pair of blocks is one
 """
 
 import math
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -52,8 +51,8 @@ def top_inner_products(
     queries = queries.withColumn("candidate_block", F.explode(F.sequence(F.lit(0), F.lit(candidate_blocks - 1))))
     candidates = candidates.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
     cells = spread(queries, *cell).groupBy(*cell).cogroup(spread(candidates, *cell).groupBy(*cell))
-    search = partial(_search_cell, k=k)
-    best = cells.applyInArrow(lambda left, right: search(left, right), "query_id bigint, vec_id bigint, score bigint")
+    found = "query_id bigint, vec_id bigint, score bigint"
+    best = cells.applyInArrow(lambda asking, offered: _search_cell(asking, offered, k), found)
     return top_per_key(best, ["query_id"], [F.desc("score"), "vec_id"], k).select("query_id", "rank", "vec_id", "score")
 
 
