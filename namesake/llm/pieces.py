@@ -4,7 +4,7 @@ import sys
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 
 from namesake.llm.arrays import binary_array, flat_bytes, translated
 
@@ -16,13 +16,16 @@ _SIGN, _LETTER, _DIGIT, _SPACE = range(4)
 
 
 def character_classes() -> np.ndarray:
-    """The class in ``SPLIT_PATTERN`` of every code point."""
-    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
-    classes = np.full(len(everything), _SIGN, np.uint8)
-    for kind, pattern in ((_LETTER, r"\p{L}+"), (_DIGIT, r"\p{N}+"), (_SPACE, r"\s+")):
-        for run in regex.finditer(pattern, everything):
-            classes[run.start() : run.end()] = kind
-    return classes
+    """The class in ``SPLIT_PATTERN`` of every code point, by the Unicode tables that Arrow comes with."""
+    code_points = np.arange(sys.maxunicode + 1, dtype="<u4")
+    code_points[0xD800:0xE000] = 0
+    characters = pa.array(code_points.view("<U1"))
+    members = {
+        _LETTER: pc.utf8_is_alpha(characters),
+        _DIGIT: pc.utf8_is_numeric(characters),
+        _SPACE: pc.match_substring_regex(characters, r"[\p{Z}\t-\r\x{85}]"),
+    }
+    return np.select(list(map(np.asarray, members.values())), list(members), _SIGN).astype(np.uint8)
 
 
 def split_pieces(texts: pa.Array, classes: np.ndarray) -> tuple[pa.Array, np.ndarray]:

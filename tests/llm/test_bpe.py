@@ -21,6 +21,7 @@ from tests.support import final_plan, rows, table
 
 CLASSES = character_classes()
 FRAGMENTS = [*"'''strevmld   \n\t.1aZé²東\xa0 \x85\x1c\U0001f600", "'ll", "'re", "<|endoftext|>"]
+ASSIGNED_TEXT = st.text(st.characters(exclude_categories=["Cn", "Cs"]))
 HARD_TEXTS = [
     *("".join(random.Random(seed).choices(FRAGMENTS, k=seed)) for seed in range(80)),
     *("a" * length for length in (1, 2, 3, 4, 5, 31, 32, 33, 511, 512, 513, 3000)),
@@ -42,7 +43,7 @@ def vocabulary():
 
 
 @settings(deadline=None, max_examples=300, database=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join) | st.text(), min_size=1, max_size=6))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join) | ASSIGNED_TEXT, min_size=1, max_size=6))
 def test_pieces_are_the_matches_of_the_split_pattern(texts):
     pieces, offsets = split_pieces(pa.array(["skipped", *texts])[1:], CLASSES)
     found = [pieces[start:end].cast(pa.string()).to_pylist() for start, end in zip(offsets, offsets[1:], strict=False)]
@@ -57,6 +58,14 @@ def test_ids_equal_those_of_tiktoken_whatever_the_cache_holds(name, monkeypatch)
         assert encoder(pa.array(texts)).to_pylist() == list(map(library.encode_ordinary, texts))
 
 
+def test_every_character_has_the_class_that_tiktoken_gives_it(vocabulary):
+    # Whether a contraction follows a character or joins it shows in the ids.
+    changes = np.flatnonzero(np.diff(CLASSES))
+    texts = [f"a{chr(code)}'s {chr(code)}1" for code in sorted({*changes, *(changes + 1), *range(0x3000)})]
+    library = library_encoding(queries.RANK_FILE)
+    assert bpe.Encoder(vocabulary)(pa.array(texts)).to_pylist() == list(map(library.encode_ordinary, texts))
+
+
 def test_a_tokenizer_file_gives_the_ids_of_its_library():
     library = Tokenizer.from_file(tokenizer_file(queries.TOKENIZER_FILE))
     library.encode_special_tokens = True
