@@ -2,7 +2,7 @@
 
 A crawler that is told 304 stores no body. The body is that of the latest earlier full response for the same
 canonical URL, provided that the validators agree. Its headers are then refreshed as a cache would (RFC 9111, 3.2 and
-4.3.4). The as-of join moves no bodies, and only those that a revisit needs are joined to it afterwards.
+4.3.4). The as-of join moves no bodies. They are shuffled once, to be joined to its result.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,7 +29,7 @@ HOP_BY_HOP = (
 OF_THE_BODY = ("content-digest", "content-encoding", "content-length", "content-md5", "content-range", "content-type")
 
 
-def resolve_revisits(records: DataFrame) -> DataFrame:
+def resolve_revisits(records: DataFrame, revisits_per_task: int = 1000) -> DataFrame:
     """One row for each not-modified revisit among parsed WARC ``records``, with its ``outcome``.
 
     A revisit has the status 304 or the profile ``server-not-modified``. A full response has the status 200 or 203
@@ -58,17 +58,17 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     judged = paired.withColumn("outcome", _outcome(F.col("headers"), F.col("original")))
     is_resolved = F.col("outcome") == "resolved"
-    # Unresolved revisits look for a body under their own key and find none, so that they don't pile up on null.
-    judged = judged.withColumn("key", F.when(is_resolved, F.col("original.key")).otherwise(F.col("key")))
-    bodies = sound.where("is_full").select("key", "payload").dropDuplicates(["key"])
-    return join_skewed(judged, bodies, ["key"], "left").select(
+    revisits = judged.select(
         *("record_id", "url", "canonical_url", "fetched_at", "outcome"),
         F.col("original.record_id").alias("original_record_id"),
         F.col("original.fetched_at").alias("original_fetched_at"),
         F.when(is_resolved, F.col("original.status")).alias("status"),
         F.when(is_resolved, refreshed_headers(F.col("original.headers"), F.col("headers"))).alias("headers"),
-        "payload",
+        # An unresolved revisit looks for a body under its own key and finds none, so that they don't pile up on null.
+        F.when(is_resolved, F.col("original.key")).otherwise(F.col("key")).alias("key"),
     )
+    bodies = sound.where("is_full").select("key", "payload").dropDuplicates(["key"])
+    return _with_payload(materialize(revisits), bodies, revisits_per_task).drop("key")
 
 
 def refreshed_headers(stored: Column, fresh: Column) -> Column:
@@ -104,6 +104,15 @@ def _with_latest_response(visits: DataFrame) -> DataFrame:
     return timeline.withColumn("original", F.last("response", True).over(so_far)).where("NOT is_full").drop("response")
 
 
+def _with_payload(revisits: DataFrame, bodies: DataFrame, revisits_per_task: int) -> DataFrame:
+    """Bring the revisits to where the distinct bodies already lie. Only a body with very many goes to them instead."""
+    busy = materialize(revisits.groupBy("key").count().where(F.col("count") > revisits_per_task).select("key"))
+    if busy.isEmpty():
+        return revisits.join(bodies, "key", "left")
+    of_quiet_bodies = join_skewed(revisits, busy, ["key"], "left_anti").join(bodies, "key", "left")
+    return of_quiet_bodies.unionByName(join_skewed(revisits, bodies.join(busy, "key", "left_semi"), ["key"]))
+
+
 def _outcome(headers: Column, original: Column) -> Column:
     etag, stored_etag = (F.get(_values(side, "etag"), 0) for side in (headers, original["headers"]))
     date, stored_date = (F.get(_values(side, "last-modified"), 0) for side in (headers, original["headers"]))

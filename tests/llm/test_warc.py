@@ -131,10 +131,13 @@ def test_a_busy_url_is_resolved_across_ranges(spark):
     visits = [(f"{n:04}", draw.choice(urls), draw.randrange(300), draw.random() < 0.02) for n in range(900)]
     archives = [(response if is_full else revisit)(*visit) for *visit, is_full in visits]
     with session_settings(spark, AS_IF_LARGE):
-        found = rows(resolve_revisits(parsed(spark, *archives)), "record_id", "original_record_id")
+        found = resolve_revisits(parsed(spark, *archives), revisits_per_task=30).toArrow()
 
     def latest(url, before):
         responses = [(second, name) for name, own, second, is_full in visits if is_full and own == url]
         return max((visit for visit in responses if visit[0] < before), default=(0, None))[1]
 
-    assert found == [(name, latest(url, second)) for name, url, second, is_full in visits if not is_full]
+    expected = [(name, latest(url, second)) for name, url, second, is_full in visits if not is_full]
+    assert rows(found, "record_id", "original_record_id") == expected
+    for original, payload in rows(found, "original_record_id", "payload"):
+        assert payload == (original and f"body of {original}".encode())
