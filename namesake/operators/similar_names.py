@@ -73,7 +73,7 @@ def close_name_links(names: DataFrame, min_score: int, within: Sequence[str] = (
     long_rows = join.rows(names.where(edits.is_long), F.array_union(edits.pieces, edits.stretches))
     rows = join.rows(names.where(edits.is_short), edits.covering).union(long_rows)
     totals = [F.min(F.struct("id", "size", "bits_0")).alias("pivot"), F.count("*").alias("members")]
-    rows = materialize(with_group_totals(materialize(rows), ["bucket"], *totals).where("members > 1"))
+    rows = materialize(with_group_totals(_never_broadcast(materialize(rows)), ["bucket"], *totals).where("members > 1"))
 
     asking = rows.where(join.may_be_close("", "pivot.")).where("id <> pivot.id").select("id", "pivot.id").toDF(*_IDS)
     close_pivots = _scoring_at_least(min_score, _with_names(asking, names, names))
@@ -84,7 +84,8 @@ def close_name_links(names: DataFrame, min_score: int, within: Sequence[str] = (
     grouped = materialize(grouped)
     sizes = grouped.groupBy("bucket", "group").count()
     largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "group"))["group"].alias("largest"))
-    others = materialize(join_skewed(grouped, largest, ["bucket"]).where("group <> largest").drop("largest"))
+    others = join_skewed(_never_broadcast(grouped), largest, ["bucket"]).where("group <> largest")
+    others = materialize(others.drop("largest"))
     across = join.meetings(others, grouped, others.sample(SIZING_SAMPLE, seed=0)).where("left_group <> right_group")
     unordered = across.select(F.least(*_IDS), F.greatest(*_IDS)).toDF(*_IDS)
     later_links = _scoring_at_least(min_score, _with_names(unordered, names, names))
@@ -156,8 +157,7 @@ class _BucketJoin:
         if not crowded.isEmpty():
             ours = _into_tiles(ours, crowded, "array(pmod(xxhash64(left_id), tiles))")
             theirs = _into_tiles(theirs, crowded, "sequence(0, tiles - 1)")
-        # Spark would size these inputs by their names rather than their buckets, and might broadcast one.
-        return ours.hint("merge").join(theirs, "bucket").where(self.may_be_close())
+        return _never_broadcast(ours).join(theirs, "bucket").where(self.may_be_close())
 
     def may_be_close(self, one: str = "left_", other: str = "right_") -> str:
         """The cheap test on two rows whose columns have these prefixes."""
@@ -190,6 +190,11 @@ class _AllowedEdits:
         return _BucketJoin(F.length("name"), fingerprint, words, self.tolerance, within, names_per_tile)
 
 
+def _never_broadcast(rows: DataFrame) -> DataFrame:
+    """Spark sizes rows in buckets by their names, of which there are far fewer, and would take a side for small."""
+    return rows.hint("merge")
+
+
 def _as_side(rows: DataFrame, side: str) -> DataFrame:
     return rows.withColumnsRenamed({name: f"{side}_{name}" for name in rows.columns if name != "bucket"})
 
