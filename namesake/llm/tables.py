@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from namesake.sources.tables import read_parquet
 
+# Files with narrower number types are widened as they are read.
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "embeddings": "vec_id bigint, embedding array<float>",
-    "labels": "doc_id bigint, quality int",
+    "embeddings": "vec_id bigint, embedding array<double>",
+    "labels": "doc_id bigint, quality bigint",
     "pages": "page_id bigint, url string, html string",
 }
 

@@ -3,6 +3,7 @@
 import random
 from itertools import accumulate
 
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from namesake.llm.tables import SCHEMAS
@@ -44,6 +45,17 @@ def with_clashing_columns(rows):
     return rows.withColumns(dict.fromkeys(CLASHING_NAMES, F.lit("extra")))
 
 
+def scattered_and_failing(rows):
+    """The same rows in several partitions, one of whose tasks is lost at its first attempt in every stage."""
+
+    def fail_at_first(batches):
+        yield from batches
+        if (TaskContext.get().attemptNumber(), TaskContext.get().partitionId()) == (0, 1):
+            raise OSError("executor lost")
+
+    return rows.repartition(3).mapInArrow(fail_at_first, rows.schema)
+
+
 def in_order(values):
     """Sort rows as ``tests.support.rows`` does, with nulls first."""
     return sorted(values, key=_nulls_first)

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from namesake.llm import packing, queries
 from namesake.llm.bpe import Vocabulary
 from namesake.llm.tables import tokenizer_file
-from tests.llm.support import ODD_DOCUMENTS, documents, prose, with_clashing_columns
+from tests.llm.support import ODD_DOCUMENTS, documents, prose, scattered_and_failing, with_clashing_columns
 from tests.support import AS_IF_LARGE, rows, session_settings
 
 BYTES = Vocabulary.from_ranks({bytes([byte]): byte for byte in range(256)})
@@ -67,7 +67,7 @@ def test_every_sequence_has_the_corpus_mixture_whatever_the_partitioning(spark):
     for source, total in whole.items():
         assert all(abs(tokens[source] - 100 * total / whole.total()) < 2 for tokens in mixed[:-1])
     with session_settings(spark, AS_IF_LARGE):
-        assert rows(packing.pack(documents(spark, MIXED[::-1]).repartition(5), BYTES, 0, 100)) == rows(pieces)
+        assert rows(packing.pack(scattered_and_failing(documents(spark, MIXED[::-1])), BYTES, 0, 100)) == rows(pieces)
 
 
 def test_targets_hold_until_a_source_is_used_up_and_unlisted_sources_come_last(spark):

@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from namesake.llm import quality, queries
 from namesake.llm.tables import SCHEMAS, read_corpus_table
-from tests.llm.support import ODD_DOCUMENTS, WORDS, documents, in_order, prose, with_clashing_columns
+from tests.llm.support import (
+    ODD_DOCUMENTS,
+    WORDS,
+    documents,
+    in_order,
+    prose,
+    scattered_and_failing,
+    with_clashing_columns,
+)
 from tests.support import rows, table
 
 GOOD = [(number, prose(number, 40 + number)) for number in range(100, 220)]
@@ -51,7 +59,7 @@ def test_a_given_number_is_drawn_by_gumbel_noise_whatever_the_partitioning(spark
     assert [row[3] for row in drawn] == [True] * 500 + [False] * 2500
     assert keys == sorted(keys, reverse=True)
     assert (np.mean(keys), np.std(keys)) == pytest.approx((np.euler_gamma, math.pi / math.sqrt(6)), abs=0.08)
-    assert draw(copies.repartition(3), 1) == drawn != draw(copies, 2)
+    assert draw(scattered_and_failing(copies), 1) == drawn != draw(copies, 2)
 
 
 def test_odd_rows_and_odd_labels(spark):
