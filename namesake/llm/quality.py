@@ -29,8 +29,8 @@ from namesake.workspace import materialize
 _BYTE_CLASSES = np.ones(256, np.uint8)
 _BYTE_CLASSES[ASCII_SPACE], _BYTE_CLASSES[list(punctuation.encode())], _BYTE_CLASSES[list(digits.encode())] = 0, 2, 3
 
-# A bag of n-grams can't see that a text repeats itself. So the n-grams that end a phrase of this many tokens which
-# the text has used before all go to one bucket of their own.
+# A bag of n-grams can't see that a text repeats itself. So the n-grams that double a token, or that end a phrase of
+# this many tokens which the text has used before, all go to one bucket of their own.
 _ECHO_TOKENS = 6
 
 _FOLDS = 5
@@ -99,7 +99,9 @@ def ngram_buckets(texts: pa.Array, bucket_bits: int) -> tuple[np.ndarray, np.nda
         before[firsts] = 1
         phrases.append(before * GOLDEN_RATIO + tokens)
     buckets = (np.stack(phrases[:2]) >> (64 - bucket_bits)).view(np.int64)
-    buckets[:, pd.Index(phrases[-1] + owners.view(np.uint64)).duplicated()] = 1 << bucket_bits
+    is_doubled = tokens == np.roll(tokens, 1)
+    is_doubled[firsts] = False
+    buckets[:, is_doubled | pd.Index(phrases[-1] + owners.view(np.uint64)).duplicated()] = 1 << bucket_bits
     return buckets, owners
 
 

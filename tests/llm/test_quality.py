@@ -19,11 +19,12 @@ from tests.llm.support import (
 from tests.support import rows, table
 
 GOOD = [(number, prose(number, 40 + number)) for number in range(100, 220)]
-# Junk that is made up for the test: prose littered with signs, shouting, and one word over and over.
+# Junk that is made up for the test: prose littered with signs, shouting, one word over and over, and stutter.
 JUNK = [
     *((number, prose(number, 80).replace(" ", "$$$ ")) for number in range(300, 310)),
     *((number, prose(number, 80).upper()) for number in range(310, 320)),
     *((number, f"{WORDS[number - 300]} " * 80) for number in range(320, 330)),
+    *((number, " ".join(f"{word} {word}" for word in prose(number, 40).split())) for number in range(330, 340)),
 ]
 LABELS = [(doc_id, int(doc_id < 300)) for doc_id, _ in GOOD + JUNK if doc_id % 2]
 
