@@ -43,7 +43,8 @@ def join_skewed(many: DataFrame, other: DataFrame, keys: Sequence[str], how: str
 
     Spark only splits a join that reads both sides straight from a shuffle, and whose partitioning no later step
     relies on. Neither holds next to a grouping by the same key. Joining on an expression that merely equals the
-    key gives the join a shuffle of its own.
+    key gives the join a shuffle of its own. That costs a shuffle, and a filter on the key no longer reaches the other
+    side. So use a plain join unless the key can be hot and such a grouping is near.
     """
     renamed = {key: f"_other_{key}" for key in keys}
     equal = (f"greatest({ours}, {ours}) = greatest({theirs}, {theirs})" for ours, theirs in renamed.items())

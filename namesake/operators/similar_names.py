@@ -64,9 +64,9 @@ def close_names(
 def close_name_links(names: DataFrame, min_score: int, within: Sequence[str] = ()) -> DataFrame:
     """Enough of the ``close_names`` of one table to connect all that every pair would.
 
-    First each name is compared with one pivot in each of its buckets, which joins up a crowd of alike names with
-    about one comparison each. After that, names are only compared across the groups that this leaves, and those of
-    a bucket's largest group ask for no comparison themselves.
+    First each name is compared with one pivot in each of its buckets, which joins up a crowd of alike names in
+    linear time. After that, names are only compared across the groups that this leaves, and those of a bucket's
+    largest group ask for no comparison themselves.
     """
     edits, names = _AllowedEdits(min_score), _numbered(names, within)
     join = edits.bucket_join(1, within)

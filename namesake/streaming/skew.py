@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from namesake.operators.relational import task_count
+from namesake.sources.published import publish
 from namesake.streaming.storage import store_bucketed
-from namesake.workspace import materialize
 
 # No other key can have held more than a thousandth of the rows.
 MAX_BUSY_KEYS = 1000
@@ -30,7 +30,7 @@ class SaltedTable:
     def __init__(self, fixed: DataFrame, busy_keys: DataFrame, folder: str):
         (self.key,) = busy_keys.columns
         salts = busy_keys.limit(MAX_BUSY_KEYS).withColumn("salts", F.lit(task_count(fixed.sparkSession)))
-        self._salts = F.broadcast(materialize(salts))
+        self._salts = F.broadcast(publish(salts, f"{folder}/busy_keys"))
         repeated = self._salted(fixed, "explode(sequence(0, coalesce(salts, 1) - 1))")
         self._rows = store_bucketed(repeated, folder, [self.key, "salt"])
 
