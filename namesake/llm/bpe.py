@@ -120,11 +120,15 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("binary")
     def bpe_decode(lists: pa.Array) -> pa.Array:
-        def spelled(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
-            tokens = shared.value.take(pa.array(ids, mask=(ids < 0) | (ids >= len(shared.value))))
-            return pc.binary_join(list_array(tokens, offsets), b"")
-
-        return _map_id_lists(lists, spelled)
+        ids, offsets = _flat_ids(lists)
+        blocks = []
+        for some in block_slices(np.diff(offsets), BLOCK_BYTES):
+            edges = offsets[some.start : some.stop + 1]
+            block = ids[edges[0] : edges[-1]]
+            tokens = shared.value.take(pa.array(block, mask=(block < 0) | (block >= len(shared.value))))
+            spelled = pc.binary_join(list_array(tokens, edges - edges[0]), b"")
+            blocks.append(pc.if_else(lists[some].is_valid(), spelled, None))
+        return pa.chunked_array(blocks, pa.binary()).combine_chunks()
 
     return rows.withColumn("decoded", bpe_decode("token_ids"))
 
@@ -134,7 +138,9 @@ def ids_as_bytes(token_ids: Column | str) -> Column:
 
     @F.arrow_udf("binary")
     def little_endian(lists: pa.Array) -> pa.Array:
-        return _map_id_lists(lists, lambda ids, offsets: binary_array(ids.astype("<u4"), offsets))
+        ids, offsets = _flat_ids(lists)
+        packed = binary_array(ids.astype("<i4", copy=False), offsets)
+        return pc.if_else(lists.is_valid(), packed, None) if lists.null_count else packed
 
     return little_endian(token_ids)
 
@@ -223,12 +229,7 @@ def _merge_with_heap(ids: list[int], ranks: Mapping[int, int]) -> list[int]:
     return [token for token, stays in zip(ids, is_token, strict=True) if stays]
 
 
-def _map_id_lists(lists: pa.Array, to_bytes) -> pa.Array:
-    """Apply ``to_bytes`` block by block to the ids, laid end to end, and the lists' offsets. Nulls stay null."""
-    sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
-    blocks = [
-        to_bytes(lists[rows].flatten().fill_null(_PADDING).to_numpy(), offsets_of(sizes[rows]))
-        for rows in block_slices(sizes, BLOCK_BYTES)
-    ]
-    joined = pa.chunked_array(blocks, pa.binary()).combine_chunks()
-    return pc.if_else(lists.is_valid(), joined, None) if lists.null_count else joined
+def _flat_ids(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids end to end, not copied unless some are null, and the offsets of the lists among them."""
+    ids, sizes = lists.flatten(), pc.list_value_length(lists).fill_null(0).to_numpy()
+    return (ids.fill_null(_PADDING) if ids.null_count else ids).to_numpy(), offsets_of(sizes)
