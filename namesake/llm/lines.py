@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from namesake.llm.frames import document_key, let, whole_text, with_results
+from namesake.llm.frames import document_key, let, with_results
 from namesake.operators.relational import join_skewed
 from namesake.workspace import materialize
 
