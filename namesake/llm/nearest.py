@@ -42,8 +42,8 @@ def top_inner_products(
 
     Both tables have a ``vec_id`` and a ``vector`` of integers. A query is not compared with candidates of its own
     id. Ties go to the smaller id. Rows with a null id, vector or component take no part. Rows repeated in full count
-    once, and different queries with one id share one ranking. A shorter vector counts as padded with zeros. A vector
-    so long that a score could overflow 64 bits is an error.
+    once, and different queries with one id share one ranking. A shorter vector counts as padded with zeros. A pair
+    so long that its score could overflow 64 bits is an error.
     """
     queries, query_blocks = _in_blocks(queries, "query_block", query_block)
     candidates, candidate_blocks = _in_blocks(candidates, "candidate_block", candidate_block)
@@ -87,8 +87,6 @@ class _Vectors:
         sizes = pc.list_value_length(rows["vector"]).to_numpy()
         self.values[np.arange(width) < sizes[:, None]] = pc.list_flatten(rows["vector"]).to_numpy()
         self.lengths = np.linalg.norm(self.values, axis=1)
-        if self.lengths.max() ** 2 >= 2.0**63 * (1 - _TOLERANCE):
-            raise OverflowError(f"the scores of vector {self.ids[self.lengths.argmax()]} may not fit into 64 bits")
         self.statistics = [segment_statistics(self.values, length) for length in SEGMENT_LENGTHS]
 
 
@@ -102,6 +100,8 @@ def _search(queries: _Vectors, candidates: _Vectors, k: int) -> np.ndarray:
         first += len(tile)
         # A later candidate loses a tie, so it has to beat the query's k-th score by 1.
         rows, columns = _survivors(queries, candidates, tile, bar + 1 - slack)
+        if (queries.lengths[rows] * candidates.lengths[columns] >= 2.0**63 * (1 - _TOLERANCE)).any():
+            raise OverflowError("two vectors are so long that their score may not fit into 64 bits")
         scores = np.einsum("ij,ij->i", queries.values[rows], candidates.values[columns])
         best = np.hstack([best, np.stack([rows, columns, scores])[:, scores > bar[rows]]])
         best = best[:, np.lexsort((best[1], -best[2], best[0]))]

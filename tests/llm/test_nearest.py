@@ -67,6 +67,8 @@ def test_a_score_that_could_overflow_is_an_error():
     block = pa.table({"vec_id": [1, 2], "vector": [[2**32], [2**32]]})
     with pytest.raises(OverflowError):
         nearest._search_cell(block, block, 5)
+    block = pa.table({"vec_id": [1, 2], "vector": [[2**60 + 1], [3]]})
+    assert nearest._search_cell(block, block, 5)["score"].to_pylist() == [3 * 2**60 + 3] * 2
 
 
 def test_nearest_vectors_equal_their_sql(spark, sample_data, tmp_path):
