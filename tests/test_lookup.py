@@ -18,7 +18,7 @@ from pyspark import cloudpickle
 from namesake.operators.matching import accepted_matches
 from namesake.plans.authors import lookup_authors
 from namesake.plans.linking import link_names_live
-from namesake.plans.lookups import fetch_responses, fetch_worklist, lookup_rate_audit, retry_worklist
+from namesake.plans.lookups import fetch_responses, fetch_worklist, lookup_rate_audit, lookup_registry, retry_worklist
 from namesake.settings import HitWindow
 from namesake.sources import lookup
 from namesake.sources.lookup import NameLookup, RateLimit, RemoteSearch
@@ -109,6 +109,8 @@ def test_a_live_run_links_every_agent_of_a_name_with_one_call(spark, tmp_path, o
     responses = fetch_responses(agents, RemoteSearch(service), output)
     assert responses.dtypes == table(spark, "responses", []).dtypes
     assert rows(accepted_matches(agents, responses).drop("hit_pos")) == rows(matches)
+    enriched = lookup_registry(agents, RemoteSearch(service), output)
+    assert rows(enriched) == [(agent_id, "Ann Lee", *service.answers["Ann Lee"]) for agent_id in (1, 2)]
     assert service.asked() == ["Ann Lee"]
 
 
