@@ -21,10 +21,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namesake.llm.arrays import block_slices, offsets_of, owners_of
+from namesake.llm.arrays import block_slices
 from namesake.llm.frames import document_key, unused_name, whole_text
 from namesake.operators.graph import connected_components
-from namesake.operators.relational import join_skewed, spread, top_per_key, with_computed, with_group_totals
+from namesake.operators.relational import join_skewed, spread, top_per_key, with_group_totals
 from namesake.workspace import materialize
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -33,7 +33,6 @@ BUCKET_VARIANTS = 1_000_000
 # The leading bits that name a bucket, at each depth of splitting. At 64, a bucket is one variant.
 _PREFIX_BITS = (12, 28, 46, 64)
 _VALUES_PER_BLOCK = 1 << 16
-_BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -42,15 +41,16 @@ def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
     Only A to Z are lower-cased. Repeated shingles count each time. A text with too few words is one shingle, and a
     text with none has the fingerprint 0.
     """
-    text = whole_text()
-    is_ascii = F.octet_length(text) == F.length(text)
-    lowered = F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
-    keyed = documents.select(document_key().alias("document"), "text")
-    split = with_computed(keyed, words=F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - shingle_words + 1, F.lit(1)))
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.concat_ws(" ", F.slice("words", start, shingle_words))))
-    majority = F.arrow_udf(_majority_bits, "bigint")
-    return split.select("document", majority(F.when(F.size("words") > 0, hashes)).alias("fingerprint"))
+    # Each sum counts two bits, 32 places apart. Repeated rows multiply all counts alike, which moves no majority.
+    paired_votes = [F.expr(f"sum(hash >> {bit} & {1 << 32 | 1})") for bit in range(32)]
+    by_document = _shingle_hashes(documents, shingle_words).groupBy("doc_id", "text_hash")
+    counted = by_document.agg(
+        F.array(paired_votes).alias("pairs"), F.count("*").alias("shingles"), F.count_if("is_first").alias("copies")
+    )
+    votes = f"concat(transform(pairs, pair -> pair % {1 << 32}), transform(pairs, pair -> pair >> 32))"
+    majority = f"aggregate(reverse({votes}), 0L, (bits, ones) -> bits << 1 | int(2 * ones > shingles))"
+    each_row = f"explode(array_repeat({majority}, int(copies))) AS fingerprint"
+    return counted.selectExpr("struct(doc_id, text_hash) AS document", each_row)
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
@@ -105,6 +105,20 @@ def fingerprint_links(distinct: DataFrame, max_distance: int = 3, bucket_variant
     return reduce(DataFrame.unionByName, links).distinct()
 
 
+def _shingle_hashes(documents: DataFrame, shingle_words: int) -> DataFrame:
+    """One row for each shingle. Generated code streams them into the sums, without copying the list of words."""
+    text, start = whole_text(), F.col("start")
+    is_ascii = F.octet_length(text) == F.length(text)
+    lowered = F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+    words = F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0)
+    split = documents.select(document_key().alias("document"), words.alias("words")).select("document.*", "words")
+    starts = split.select("*", F.posexplode_outer("words").alias("start", "word")).fillna({"start": 0})
+    shingle = F.concat_ws(" ", *(F.get("words", start + step) for step in range(shingle_words)))
+    return starts.where((start == 0) | (start + shingle_words <= F.size("words"))).withColumns(
+        {"hash": F.when(F.isnotnull("word"), F.xxhash64(shingle)).otherwise(0), "is_first": start == 0}
+    )
+
+
 def _with_first_of_group(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     printed = materialize(fingerprints(documents, shingle_words))
     # Copies share a fingerprint, so that a group of any size enters the search as a single row.
@@ -179,16 +193,3 @@ def _verified_links(variants: np.ndarray, owners: np.ndarray, max_distance: int)
     nearest = owners[np.searchsorted(variants, variants)]
     is_link = (owners != nearest) & (np.bitwise_count(owners ^ nearest) <= max_distance)
     return np.ascontiguousarray(np.unique(np.sort([owners[is_link], nearest[is_link]], axis=0), axis=1))
-
-
-def _majority_bits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for lists in batches:
-        sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
-        for rows in block_slices(sizes + 256, _VALUES_PER_BLOCK):
-            hash_bytes = lists[rows].flatten().to_numpy().view(np.uint8).reshape(-1, 8)
-            first_cell, row_count = owners_of(offsets_of(sizes[rows])) * 256, len(sizes[rows])
-            # Counting each byte's values first takes 8 passes over the hashes where counting bits takes 64.
-            tallies = [np.bincount(first_cell + column, minlength=256 * row_count) for column in hash_bytes.T]
-            votes = np.hstack([tally.reshape(-1, 256) @ _BITS_OF_BYTE for tally in tallies])
-            is_set = 2 * votes > sizes[rows, None]
-            yield pa.array(np.packbits(is_set, axis=1, bitorder="little").view(np.int64).ravel())
