@@ -32,19 +32,20 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
         pass_number = len(passes) + 1
         both_ways = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
         # Rebalancing keeps a node's edges together, unless there are so many that they have to be split.
-        neighbourhoods = both_ways.hint("rebalance", "node").sortWithinPartitions("node")
+        neighbourhoods = both_ways.hint("rebalance", "node").sortWithinPartitions("node", "other")
         draws = (f"xxhash64({pass_number}, {end}) AS {end}_draw" for end in edges.columns)
-        stars = materialize_pass(neighbourhoods.selectExpr("*", *draws).mapInArrow(to_stars, star_schema), pass_number)
-        chosen = stars.groupBy("node").agg(F.min("centre").alias("component"))
-        links = stars.join(chosen, "node").where("centre <> component").select("centre", "component")
-        edges = materialize(links.distinct().toDF("node", "other"))
-        passes.append(chosen)
+        stars = neighbourhoods.selectExpr("*", *draws).mapInArrow(to_stars, star_schema)
+        # However many edges a node has, it gets at most one centre from each chunk of them.
+        centres = F.sort_array(F.collect_set("centre")).alias("centres")
+        chosen = materialize_pass(stars.groupBy("node").agg(centres), pass_number)
+        edges = chosen.selectExpr("centres[0] AS node", "explode(slice(centres, 2, size(centres))) AS other")
+        passes.append(chosen.selectExpr("node", "centres[0] AS component"))
 
     labels = passes.pop()
     for earlier in reversed(passes):
-        followed = join_skewed(earlier, labels.toDF("component", "later"), ["component"], "left")
-        labels = materialize(followed.selectExpr("node", "coalesce(later, component) AS component"))
-    return labels
+        followed = earlier.join(labels.toDF("component", "later"), "component", "left")
+        labels = followed.selectExpr("node", "coalesce(later, component) AS component")
+    return materialize(labels) if passes else labels
 
 
 def edges_by_shared_key(rows: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
