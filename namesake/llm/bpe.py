@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namesake.llm.arrays import (
@@ -27,7 +27,7 @@ from namesake.llm.arrays import (
     offsets_of,
     text_blocks,
 )
-from namesake.llm.frames import whole_text
+from namesake.llm.frames import whole_text, with_fields
 from namesake.llm.pieces import character_classes, split_pieces
 
 # A matrix takes time in the square of its width, so still longer pieces make the same merges through a heap.
@@ -116,33 +116,39 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     They are null if the list is null, or holds a null or an id that the vocabulary lacks.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary.tokens)
+    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("binary")
-    def bpe_decode(lists: pa.Array) -> pa.Array:
-        ids, offsets = _flat_ids(lists)
-        blocks = []
-        for some in block_slices(np.diff(offsets), BLOCK_BYTES):
-            edges = offsets[some.start : some.stop + 1]
-            block = ids[edges[0] : edges[-1]]
-            tokens = shared.value.take(pa.array(block, mask=(block < 0) | (block >= len(shared.value))))
-            spelled = pc.binary_join(list_array(tokens, edges - edges[0]), b"")
-            blocks.append(pc.if_else(lists[some].is_valid(), spelled, None))
-        return pa.chunked_array(blocks, pa.binary()).combine_chunks()
+    def bpe_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            sizes = pc.list_value_length(lists).fill_null(0)
+            yield from (decode_ids(lists[some], shared.value) for some in block_slices(sizes, BLOCK_BYTES))
 
     return rows.withColumn("decoded", bpe_decode("token_ids"))
 
 
-def ids_as_bytes(token_ids: Column | str) -> Column:
-    """A list of ids as little-endian unsigned 32-bit integers, the layout that training code maps into memory."""
+def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode`` and then ``decode`` in one worker, so that the ids needn't pass through Spark in between.
 
-    @F.arrow_udf("binary")
-    def little_endian(lists: pa.Array) -> pa.Array:
-        ids, offsets = _flat_ids(lists)
-        packed = binary_array(ids.astype("<i4", copy=False), offsets)
-        return pc.if_else(lists.is_valid(), packed, None) if lists.null_count else packed
+    Adds ``decoded``, and the ``ids`` as little-endian unsigned 32-bit integers, which training code maps into memory.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+
+    @F.arrow_udf("struct<ids: binary, decoded: binary>")
+    def bpe_round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in map(Encoder(shared.value), text_blocks(batches, ENCODING_BLOCK_BYTES)):
+            ids = binary_array(lists.values.to_numpy().astype("<u4"), lists.offsets.to_numpy())
+            yield pa.StructArray.from_arrays([ids, decode_ids(lists, shared.value)], ["ids", "decoded"])
 
-    return little_endian(token_ids)
+    return with_fields(documents, bpe_round_trip(whole_text()))
+
+
+def decode_ids(lists: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
+    """The bytes that each list of ids spells, or null."""
+    ids = lists.flatten().fill_null(_PADDING).to_numpy()
+    tokens = vocabulary.tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(vocabulary.tokens))))
+    offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+    return pc.if_else(lists.is_valid(), pc.binary_join(list_array(tokens, offsets), b""), None)
 
 
 class Encoder:
@@ -227,9 +233,3 @@ def _merge_with_heap(ids: list[int], ranks: Mapping[int, int]) -> list[int]:
             for changed in {entry_at(is_token.rfind(1, 0, place)), entry_at(place)} - {None}:
                 heapq.heappush(heap, changed)
     return [token for token, stays in zip(ids, is_token, strict=True) if stays]
-
-
-def _flat_ids(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids end to end, not copied unless some are null, and the offsets of the lists among them."""
-    ids, sizes = lists.flatten(), pc.list_value_length(lists).fill_null(0).to_numpy()
-    return (ids.fill_null(_PADDING) if ids.null_count else ids).to_numpy(), offsets_of(sizes)

@@ -31,11 +31,10 @@ QUALIFY rank <= 5
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again: its number of tokens, and digests of the ids and the bytes."""
     vocabulary = bpe.Vocabulary.from_rank_file(tokenizer_file(RANK_FILE, tokenizer_dir))
-    encoded = bpe.encode(read_corpus_table(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(read_corpus_table(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(bpe.ids_as_bytes("token_ids"), 256).alias("ids_sha256"),
+        F.expr("octet_length(ids) div 4").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -84,13 +84,17 @@ def test_the_lowest_rank_merges_first_and_the_leftmost_of_equals():
 
 
 def test_odd_rows_make_the_round_trip_without_a_shuffle(spark, vocabulary):
-    decoded = bpe.decode(bpe.encode(with_clashing_columns(documents(spark, ODD_DOCUMENTS)), vocabulary), vocabulary)
-    library = library_encoding(queries.RANK_FILE)
-    expected = [(row[0], library.encode_ordinary(row[1] or ""), (row[1] or "").encode()) for row in ODD_DOCUMENTS]
-    assert rows(decoded, "doc_id", "token_ids", "decoded") == in_order(expected)
-    empty = bpe.decode(bpe.encode(documents(spark, []), vocabulary), vocabulary)
-    assert "Exchange" not in final_plan(empty)
-    assert rows(empty) == []
+    library, odd = library_encoding(queries.RANK_FILE), with_clashing_columns(documents(spark, ODD_DOCUMENTS))
+    texts = [(doc_id, text or "") for doc_id, text, *_ in ODD_DOCUMENTS]
+    expected = in_order((doc_id, text.encode(), library.encode_ordinary(text)) for doc_id, text in texts)
+    assert rows(bpe.decode(bpe.encode(odd, vocabulary), vocabulary), "doc_id", "decoded", "token_ids") == expected
+
+    at_once = bpe.round_trip(odd, vocabulary)
+    found = rows(at_once, "doc_id", "decoded", "ids")
+    assert [(*row, np.frombuffer(ids, "<u4").tolist()) for *row, ids in found] == expected
+    plan = final_plan(at_once)
+    assert (plan.count("bpe_round_trip"), plan.count("Exchange")) == (1, 0)
+    assert rows(bpe.round_trip(documents(spark, []), vocabulary)) == []
 
 
 def test_unknown_ids_decode_to_null(spark, vocabulary):
