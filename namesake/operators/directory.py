@@ -7,6 +7,9 @@ from namesake.operators.authors import with_cited_identifier
 from namesake.operators.relational import join_skewed, top_per_key, with_group_totals
 from namesake.workspace import materialize
 
+# The members of an event of this size or more are never paired one by one.
+CROWD = 16
+
 
 def collector_directory(identities: DataFrame, collectors: DataFrame, authors: DataFrame) -> DataFrame:
     """One row for each identity that is clearly the best of some agent. Counts and sums are 0 rather than null."""
@@ -27,34 +30,56 @@ def collector_directory(identities: DataFrame, collectors: DataFrame, authors: D
     return directory.fillna(0, ["event_count", "partner_count", "top_partner_events", "works_total"])
 
 
-def partners(members: DataFrame) -> DataFrame:
+def partners(members: DataFrame, crowd: int = CROWD) -> DataFrame:
     """From distinct pairs of ``orcid_id`` and ``event``: how many others each has met, and whom most often.
 
-    Those at an identity's largest event are counted without being listed, so an event with a crowd of collectors
-    makes no pairs. Only the partners from its other events are listed, and looked up in the largest.
+    Only partners at events of fewer than ``crowd`` members are listed. Identities that were in exactly the same
+    crowds form a *circle*, and those met in crowds are counted circle by circle. Any ``crowd`` gives the same rows.
     """
     shared = materialize(with_group_totals(members, ["event"], F.count("*").alias("size")).where("size > 1"))
-    largest = top_per_key(shared, ["orcid_id"], [F.desc("size"), "event"], 1)
-    largest = materialize(largest.selectExpr("orcid_id", "event AS largest", "size"))
-    attending = shared.selectExpr("event", "orcid_id AS partner")
-
-    elsewhere = join_skewed(shared.drop("size"), largest, ["orcid_id"]).where("event <> largest")
-    listed = elsewhere.join(attending, "event").where("partner <> orcid_id").groupBy("orcid_id", "largest", "partner")
-    also_there = attending.selectExpr("event AS largest", "partner", "1 AS there")
-    met_elsewhere = listed.count().join(also_there, ["largest", "partner"], "left").fillna({"there": 0})
-
-    # Of those met at the largest event only, none but the lowest can be the top partner. It stands for them all.
-    lowest_two = top_per_key(attending, ["event"], ["partner"], 2).selectExpr("event AS largest", "partner")
-    others_there = join_skewed(largest, lowest_two, ["largest"]).where("partner <> orcid_id")
-    met_there = others_there.groupBy("orcid_id", "size").agg(F.min("partner").alias("partner"))
-
-    met = met_elsewhere.selectExpr("orcid_id", "partner", "count + there AS events", "1 - there AS new_partners")
-    return (
-        met.union(met_there.selectExpr("orcid_id", "partner", "1", "size - 1"))
-        .groupBy("orcid_id")
-        .agg(
-            F.sum("new_partners").alias("partner_count"),
-            F.expr("min_by(partner, struct(-events, partner))").alias("top_partner_id"),
-            F.max("events").alias("top_partner_events"),
-        )
+    in_crowds = shared.where(F.col("size") >= crowd)
+    circles = materialize(_circles(in_crowds))
+    attendance = in_crowds.join(circles, "orcid_id").select("circle", "event").distinct()
+    overlaps = materialize(_shared_events(attendance).toDF("circle", "partner_circle", "crowds"))
+
+    in_parties = shared.where(F.col("size") < crowd).select("orcid_id", "event")
+    listed = _shared_events(in_parties).toDF("orcid_id", "partner", "parties").where("partner <> orcid_id")
+    met = listed.selectExpr("orcid_id", "partner", "parties AS events", "1L AS new_partners")
+    if not overlaps.isEmpty():
+        met = met.union(_met_in_both(listed, circles, overlaps)).union(_met_in_crowds(circles, overlaps))
+    return met.groupBy("orcid_id").agg(
+        F.sum("new_partners").alias("partner_count"),
+        F.expr("min_by(partner, struct(-events, partner))").alias("top_partner_id"),
+        F.max("events").alias("top_partner_events"),
     )
+
+
+def _circles(members: DataFrame) -> DataFrame:
+    """Name each identity's set of events by a 128-bit digest, which unlike a list is added up task by task."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "event")).alias(half) for half in ("high", "low"))
+    return members.groupBy("orcid_id").agg(F.struct(*halves).alias("circle"))
+
+
+def _shared_events(attendance: DataFrame) -> DataFrame:
+    """From a table of who was at which event, the number of events of each two who met, and of each with itself."""
+    meetings = attendance.toDF("one", "event").join(attendance.toDF("other", "event"), "event")
+    return meetings.groupBy("one", "other").count()
+
+
+def _met_in_both(listed: DataFrame, circles: DataFrame, overlaps: DataFrame) -> DataFrame:
+    """The listed partners who also share a crowd. Their events add up, and they must not be counted twice."""
+    placed = listed.join(circles, "orcid_id").join(circles.toDF("partner", "partner_circle"), "partner")
+    both = placed.join(overlaps, ["circle", "partner_circle"])
+    return both.selectExpr("orcid_id", "partner", "parties + crowds AS events", "-1L AS new_partners")
+
+
+def _met_in_crowds(circles: DataFrame, overlaps: DataFrame) -> DataFrame:
+    """Each identity's best partner by crowds alone, who stands for everyone that it met in them."""
+    sizes = circles.groupBy(F.col("circle").alias("partner_circle")).count()
+    reach = join_skewed(overlaps, sizes, ["partner_circle"]).groupBy("circle").agg(F.sum("count").alias("reach"))
+    # A circle keeps two candidates, since an identity can't be its own partner.
+    lowest = top_per_key(circles.toDF("partner", "partner_circle"), ["partner_circle"], ["partner"], 2).drop("rank")
+    best = top_per_key(join_skewed(overlaps, lowest, ["partner_circle"]), ["circle"], [F.desc("crowds"), "partner"], 2)
+    offered = join_skewed(circles, best.join(reach, "circle"), ["circle"]).where("partner <> orcid_id")
+    chosen = top_per_key(offered, ["orcid_id"], ["rank"], 1, "choice")
+    return chosen.selectExpr("orcid_id", "partner", "crowds AS events", "reach - 1 AS new_partners")

@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 from namesake.operators.curation import judged_pairs
 from namesake.operators.directory import partners
 from namesake.plans import identities, names, reports, searching, summaries, upkeep
@@ -96,7 +98,8 @@ def test_the_directory_adds_up_an_identity_over_its_agents(spark, data):
     ]
 
 
-def test_partners_equal_those_of_all_pairs(spark):
+@pytest.mark.parametrize("crowd", [3, 16, 100])
+def test_partners_equal_those_of_all_pairs(spark, crowd):
     chance = random.Random(1)
     events = [chance.sample(range(80), size) for size in (40, 25, *chance.choices([1, 2, 3], k=40))]
     expected = []
@@ -105,7 +108,14 @@ def test_partners_equal_those_of_all_pairs(spark):
             top = min(met, key=lambda other: (-met[other], other))
             expected.append((member, len(met), top, met[top]))
     members = [(member, number) for number, event in enumerate(events) for member in event]
-    assert rows(partners(table(spark, "orcid_id int, event int", members))) == expected
+    assert rows(partners(table(spark, "orcid_id int, event int", members), crowd)) == expected
+
+
+def test_overlapping_crowds_are_counted_without_their_billions_of_pairs(spark):
+    events = "array(-1, IF(id < 60000, -2, NULL), IF(id >= 20000, -3, NULL), id div 2)"
+    members = spark.range(100_000).selectExpr("id AS orcid_id", f"explode({events}) AS event").dropna()
+    expected = [(member, 99_999, member ^ 1, 4 if 20_000 <= member < 60_000 else 3) for member in range(100_000)]
+    assert rows(partners(members)) == expected
 
 
 def test_a_filter_on_a_key_reaches_the_scans_of_both_sides_of_a_join(spark, data):
