@@ -5,6 +5,9 @@ Cut two vectors into segments of ``n`` components. Their squared distance is at
 Han and Ahn, 2012). An inner product is half of both squared lengths less the squared distance, and the statistics
 keep a vector's length. So the inner product of the statistics is an upper bound on that of the vectors.
 
+A deviation has no sign, so segments that lean opposite ways look alike. Adding one zigzag to all vectors changes no
+distance, but makes most segments lean the same way, and their deviations then tell them apart.
+
 Queries and candidates are divided into blocks, and every pair of blocks is one task. Nothing is broadcast.
 """
 
@@ -21,7 +24,10 @@ from namesake.workspace import materialize
 
 SEGMENT_LENGTHS = (16, 4, 2)
 
-_QUERIES_PER_TILE = 64
+# The height of the zigzag, in typical deviations of the shortest segments. It affects the work, never the result.
+_ZIGZAG_DEVIATIONS = 2
+
+_QUERIES_PER_TILE = 128
 _CANDIDATES_PER_TILE = 512
 _LOWEST = np.iinfo(np.int64).min
 
@@ -62,6 +68,12 @@ def segment_statistics(vectors: np.ndarray, length: int) -> np.ndarray:
     return np.hstack([segments.mean(axis=2), segments.std(axis=2)]) * math.sqrt(length)
 
 
+def zigzag_for(vectors: np.ndarray) -> np.ndarray:
+    """A vector that goes up and down in turn, by more than most neighbouring components of ``vectors`` differ."""
+    typical = math.sqrt(vectors.reshape(-1, SEGMENT_LENGTHS[-1]).var(axis=1).mean())
+    return np.resize([1.0, -1.0], vectors.shape[1]) * _ZIGZAG_DEVIATIONS * typical
+
+
 def _in_blocks(rows: DataFrame, name: str, block_size: int) -> tuple[DataFrame, int]:
     usable = rows.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>")).dropna()
     usable = materialize(usable.where(F.forall("vector", F.isnotnull)).distinct())
@@ -76,30 +88,35 @@ def _search_cell(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
         width = max(1, math.ceil(longest / SEGMENT_LENGTHS[0])) * SEGMENT_LENGTHS[0]
         others = _Vectors(candidates.sort_by("vec_id"), width)
         for first in range(0, queries.num_rows, _QUERIES_PER_TILE):
-            found.append(_search(_Vectors(queries.slice(first, _QUERIES_PER_TILE), width), others, k))
+            found.append(_search(_Vectors(queries.slice(first, _QUERIES_PER_TILE), width, others.zigzag), others, k))
     return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
 
 
 class _Vectors:
-    def __init__(self, rows: pa.Table, width: int):
+    """Vectors with the statistics of their shifted forms. Shifting adds the ``surplus`` of both to an inner product."""
+
+    def __init__(self, rows: pa.Table, width: int, zigzag: np.ndarray | None = None):
         self.ids = rows["vec_id"].to_numpy()
         self.values = np.zeros((rows.num_rows, width), np.int64)
         sizes = pc.list_value_length(rows["vector"]).to_numpy()
         self.values[np.arange(width) < sizes[:, None]] = pc.list_flatten(rows["vector"]).to_numpy()
         self.lengths = np.linalg.norm(self.values, axis=1)
-        self.statistics = [segment_statistics(self.values, length) for length in SEGMENT_LENGTHS]
+        self.zigzag = zigzag_for(self.values) if zigzag is None else zigzag
+        self.surplus = (self.values + self.zigzag / 2) @ self.zigzag
+        self.statistics = [segment_statistics(self.values + self.zigzag, length) for length in SEGMENT_LENGTHS]
 
 
 def _search(queries: _Vectors, candidates: _Vectors, k: int) -> np.ndarray:
     """Go through the candidates by rising id, in tiles that start small so that the queries soon have a bar to set."""
     bar = np.full(len(queries.ids), _LOWEST)
-    slack = _TOLERANCE * queries.lengths * candidates.lengths.max()
+    shift = np.linalg.norm(candidates.zigzag)
+    slack = _TOLERANCE * (queries.lengths + shift) * (candidates.lengths.max() + shift)
     best, first = np.empty((3, 0), np.int64), 0
     while first < len(candidates.ids):
         tile = np.arange(first, min(first + min(first + 2 * k, _CANDIDATES_PER_TILE), len(candidates.ids)))
         first += len(tile)
         # A later candidate loses a tie, so it has to beat the query's k-th score by 1.
-        rows, columns = _survivors(queries, candidates, tile, bar + 1 - slack)
+        rows, columns = _survivors(queries, candidates, tile, np.where(bar > _LOWEST, bar + 1 - slack, -np.inf))
         if (queries.lengths[rows] * candidates.lengths[columns] >= 2.0**63 * (1 - _TOLERANCE)).any():
             raise OverflowError("two vectors are so long that their score may not fit into 64 bits")
         scores = np.einsum("ij,ij->i", queries.values[rows], candidates.values[columns])
@@ -115,10 +132,10 @@ def _survivors(
     queries: _Vectors, candidates: _Vectors, columns: np.ndarray, needed: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The pairs whose bounds reach the needed score. Each resolution sees only the vectors that still have a pair."""
-    rows = np.arange(len(queries.ids))
+    rows, needed = np.arange(len(queries.ids)), needed + queries.surplus
     alive = queries.ids[:, None] != candidates.ids[columns]
     for ours, theirs in zip(queries.statistics, candidates.statistics, strict=True):
-        alive &= ours[rows] @ theirs[columns].T >= needed[rows, None]
+        alive &= ours[rows] @ theirs[columns].T - candidates.surplus[columns] >= needed[rows, None]
         row_lives, column_lives = alive.any(axis=1), alive.any(axis=0)
         rows, columns, alive = rows[row_lives], columns[column_lives], alive[row_lives][:, column_lives]
     row, column = np.nonzero(alive)

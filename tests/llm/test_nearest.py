@@ -43,7 +43,16 @@ def test_few_pairs_survive_to_be_scored_exactly(monkeypatch):
     scored, einsum = [], np.einsum
     monkeypatch.setattr(np, "einsum", lambda form, left, right: scored.append(len(left)) or einsum(form, left, right))
     assert nearest._search_cell(block[:20], block, 5).num_rows == 100
-    assert sum(scored) < 0.25 * 20 * 4000
+    assert sum(scored) < 0.03 * 20 * 4000
+
+
+@pytest.mark.parametrize(("query_size", "candidate_size"), [(1, 10**9), (10**9, 1), (10**8, 10**8), (5, 0), (2, 2)])
+def test_pruning_loses_nothing_whatever_the_scale_of_either_side(query_size, candidate_size):
+    draw = np.random.default_rng(1)
+    asked, offered = (draw.integers(-size, size + 1, (150, 18)).tolist() for size in (query_size, candidate_size))
+    blocks = (pa.table({"vec_id": range(150), "vector": vectors}) for vectors in (asked, offered))
+    ranked = brute_force(enumerate(asked), list(enumerate(offered)), 5)
+    assert rows(nearest._search_cell(*blocks, 5)) == sorted((query_id, *hit) for query_id, _, *hit in ranked)
 
 
 @pytest.mark.parametrize(("low", "high", "width"), [(-1, 1, 3), (-200, 200, 37), (10**8, 10**8 + 2, 20)])
@@ -63,8 +72,9 @@ def test_odd_vectors(spark):
     assert rows(nearest.top_inner_products(given, empty)) == rows(nearest.top_inner_products(empty, empty)) == []
 
 
-def test_a_score_that_could_overflow_is_an_error():
-    block = pa.table({"vec_id": [1, 2], "vector": [[2**32], [2**32]]})
+@pytest.mark.parametrize("vectors", [[[2**32], [2**32]], [[2**32] * 16, [-(2**32)] * 16]])
+def test_a_score_that_could_overflow_is_an_error(vectors):
+    block = pa.table({"vec_id": [1, 2], "vector": vectors})
     with pytest.raises(OverflowError):
         nearest._search_cell(block, block, 5)
     block = pa.table({"vec_id": [1, 2], "vector": [[2**60 + 1], [3]]})
