@@ -6,7 +6,8 @@ fingerprints that collide are verified.
 
 A ball of radius 2 holds 2,081 variants, too many to shuffle one by one. They are shuffled on their leading bits:
 one row stands for all variants of a fingerprint that begin alike, and the receiving task spells out their other
-bits. A bucket with too many variants is split on further bits, until every bucket fits into a task.
+bits. Each leading bit costs more rows, so a bucket is named by just as many as the number of variants calls for. One
+that still has too many variants is split on further bits, until every bucket fits into a task.
 """
 
 from collections.abc import Iterator
@@ -30,8 +31,9 @@ from namesake.workspace import materialize
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 BUCKET_VARIANTS = 1_000_000
 
-# The leading bits that name a bucket, at each depth of splitting. At 64, a bucket is one variant.
-_PREFIX_BITS = (12, 28, 46, 64)
+# These divide the work, and have no effect on the links.
+_FEWEST_PREFIX_BITS = 8
+_SPLITS = 3
 _VALUES_PER_BLOCK = 1 << 16
 
 
@@ -87,7 +89,7 @@ def fingerprint_links(distinct: DataFrame, max_distance: int = 3, bucket_variant
         raise ValueError(f"a ball for the distance {max_distance} must fit into a bucket of {bucket_variants}")
     pending = distinct.select("fingerprint", F.col("fingerprint").alias("variant"))
     links, free_bits = [], 64
-    for prefix_bits in _PREFIX_BITS:
+    for prefix_bits in prefix_widths(distinct.count() * _ball_size(64, radius), bucket_variants):
         pending = _with_flips(pending, range(64 - prefix_bits, free_bits), radius)
         free_bits = 64 - prefix_bits
         pending = pending.withColumn("bucket", F.shiftrightunsigned("variant", free_bits))
@@ -105,6 +107,15 @@ def fingerprint_links(distinct: DataFrame, max_distance: int = 3, bucket_variant
     return reduce(DataFrame.unionByName, links).distinct()
 
 
+def prefix_widths(variants: int, bucket_variants: int = BUCKET_VARIANTS) -> list[int]:
+    """The leading bits that name a bucket, at each depth of splitting.
+
+    The first leave an average bucket at most half full. At the last, which is 64, a bucket is one variant.
+    """
+    first = min(max((2 * variants // bucket_variants).bit_length(), _FEWEST_PREFIX_BITS), 64 - _SPLITS)
+    return [first + (64 - first) * depth // _SPLITS for depth in range(_SPLITS + 1)]
+
+
 def _shingle_hashes(documents: DataFrame, shingle_words: int) -> DataFrame:
     """One row for each shingle. Generated code streams them into the sums, without copying the list of words."""
     text, start = whole_text(), F.col("start")

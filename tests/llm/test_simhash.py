@@ -58,6 +58,14 @@ def test_links_are_close_and_connect_what_all_pairs_would(spark, distance, bucke
     assert groups_of(prints, links) == groups_of(prints, close_pairs(prints, distance))
 
 
+@pytest.mark.parametrize(("fingerprints", "first"), [(0, 8), (250_000, 11), (15_000_000, 16), (5 * 10**10, 28)])
+def test_buckets_are_named_by_no_more_bits_than_the_corpus_needs(fingerprints, first):
+    widths = simhash.prefix_widths(fingerprints * 2081)
+    assert (widths[0], widths[-1]) == (first, 64)
+    assert widths == sorted(set(widths))
+    assert fingerprints * 2081 / 2**first <= simhash.BUCKET_VARIANTS / 2
+
+
 def test_odd_rows_and_copies_are_grouped_as_by_brute_force(spark):
     base = prose("base", 900)
     near = [(100 + number, f"{base} {prose(number, 2)}") for number in range(30)]
