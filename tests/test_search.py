@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from namesake.operators.search import search_authors, search_registry, token_index
+from namesake.operators.search import _holders_of_both, search_authors, search_registry, token_index
 from namesake.plans.linking import link_names_from_registry
 from namesake.plans.searching import link_team_members, registry_token_index
 from namesake.settings import HitWindow
@@ -66,6 +66,13 @@ def test_author_search_equals_brute_force(spark):
         assert rows(hits, "agent_id", "hit_rank", "author_id") == expected
 
 
+def test_long_author_names_meet_only_the_queries_that_share_two_tokens(spark):
+    held = "split('lee team' || id || ' of the society for all small moths', ' ') AS held"
+    authors = spark.range(30_000).selectExpr("id AS author_id", held)
+    queries = spark.range(29_998, 60_000).selectExpr("id AS query", "'lee' AS token", "'team' || id AS second")
+    assert rows(_holders_of_both(queries, authors)) == [(29_998, 29_998), (29_999, 29_999)]
+
+
 def test_every_team_member_is_linked_or_accounted_for(spark, data):
     agents = [(1, "Ann Lee & Bo and X. & Cy J.", None, "Fox"), (2, "Bo", None, "Fox"), (3, "&"), (4, "Bo &")]
     agents += [(5, "A. & B. & C.", None, "Fox"), (6, "Ulf Ode & Capt. & Wilhelmina", None, "Fox")]
