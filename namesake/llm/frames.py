@@ -1,10 +1,29 @@
 """Column and DataFrame helpers that keep an operator's working columns apart from the caller's."""
 
 from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def frees_shuffles(operator: Callable) -> Callable:
+    """Have Spark drop the shuffle files of each step that ``operator`` runs as it ends, not at a garbage collection."""
+
+    @wraps(operator)
+    def run(documents: DataFrame, *args, **kwargs):
+        settings = documents.sparkSession.conf
+        before = settings.get(_SHUFFLE_CLEANUP)
+        settings.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            return operator(documents, *args, **kwargs)
+        finally:
+            settings.set(_SHUFFLE_CLEANUP, before)
+
+    return run
+
 
 def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))

@@ -5,50 +5,66 @@ words. It lists its frequent followers with discounted counts, and leaves the re
 the context without its oldest word. It is retained only if it diverges from that parent by more than chance would
 explain, or if a longer context does. Each word is predicted by the longest retained context before it.
 
-All counts cover all training text. The vocabulary has no bound and stays a table. The nodes are broadcast, since
-fewer than ``1 / min_share`` phrases of each length can be frequent. That also takes the frequent words, which are
-the hot keys, out of the join with the vocabulary. Words are compared by 64-bit hashes.
+All counts cover all training text, and the tree has no bound: it is counted, smoothed and tested as tables. A node
+stores what it changes in its parent's log probabilities. These changes add up to the prediction of the longest
+retained context, so a text's score is a sum over its phrases. The most used ones, which are the hot keys, are
+broadcast, and the others are joined. Words and phrases are compared by 64-bit hashes.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namesake.llm.arrays import ASCII_SPACE, hashed_tokens, list_array, offsets_of, row_blocks
-from namesake.llm.frames import whole_text
+from namesake.llm.arrays import (
+    ASCII_SPACE,
+    GOLDEN_RATIO,
+    hashed_tokens,
+    list_array,
+    offsets_of,
+    owners_of,
+    row_blocks,
+    scrambled,
+)
+from namesake.llm.frames import frees_shuffles, whole_text
 from namesake.operators.relational import join_skewed
 from namesake.workspace import materialize
 
 _BYTE_CLASSES = (~np.isin(np.arange(256), ASCII_SPACE)).astype(np.uint8)
 
 # The token that ends a text. It is also the context of a text's first word.
-_BOUNDARY = 0
+_BOUNDARY = -1
 _PSEUDO_COUNT = 0.5
 _KEYS_PER_TALLY = 1 << 22
+_TOKENS_PER_BUCKET = 1 << 20
+
+# A key sets three bits in one 64-bit slot of a Bloom filter. These are the parts of the key that choose them.
+_FILTER_SHIFTS = (40, 46, 52)
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """A phrase is frequent if it occurs ``min_count`` times and at ``min_share`` of all places.
+    """A phrase is frequent if it occurs ``min_count`` times, whatever the size of the corpus.
 
     A context passes the divergence test if its count times its Kullback-Leibler divergence from its parent exceeds
     ``penalty`` times what the Bayesian information criterion charges for its followers.
+
+    A broadcast holds at most ``max_broadcast`` phrases and as many slots of a Bloom filter. That changes no result.
     """
 
     max_depth: int = 3
-    min_share: float = 1e-6
     min_count: int = 3
     discount: float = 0.75
     penalty: float = 1.0
+    max_broadcast: int = 1 << 20
 
 
 DEFAULT_TREE_SETTINGS = TreeSettings()
@@ -56,21 +72,20 @@ DEFAULT_TREE_SETTINGS = TreeSettings()
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A fitted model. Each list has an entry for every length of phrase from 1 up, with one value for each phrase.
+    """A fitted model, with a table of retained ``contexts`` for every depth from 1 up.
 
-    The key of a word is its hash. That of a longer phrase joins the numbers of the two phrases that are a word
-    shorter: its context in the high half, and the phrase without its oldest word in the low half.
+    ``weights`` has the ``key`` and ``uses`` of all words, retained contexts and their phrases. A word's ``base`` is its
+    log10 probability at the root over that of an unknown word. ``gain`` is what the other nodes add at each use.
     """
 
-    rare_words: DataFrame
+    weights: DataFrame
+    contexts: list[DataFrame]
     train_tokens: int
     smoothed_total: float
-    keys: list[pd.Index]
-    log_probabilities: list[np.ndarray]
-    log_backoffs: list[np.ndarray]
-    is_retained: list[np.ndarray]
+    max_broadcast: int
 
 
+@frees_shuffles
 def fit_suffix_tree(documents: DataFrame, settings: TreeSettings = DEFAULT_TREE_SETTINGS) -> SuffixTree:
     """Learn from the ``text`` of every row, repeated rows as often as they occur.
 
@@ -78,145 +93,245 @@ def fit_suffix_tree(documents: DataFrame, settings: TreeSettings = DEFAULT_TREE_
     one. Without any rows, all tokens are unknown and have the probability 1.
     """
     texts = documents.select(whole_text().alias("text"))
-    vocabulary = materialize(_count_phrases(texts, []))
-    train_tokens, distinct = vocabulary.agg(F.coalesce(F.sum("uses"), F.lit(0)), F.count("*")).first()
-    is_frequent = F.col("uses") >= max(settings.min_count, math.ceil(settings.min_share * train_tokens))
-    keys, counts = [], []
-    while not keys or (len(keys) <= settings.max_depth and len(keys[-1])):
-        frequent = (_count_phrases(texts, keys) if keys else vocabulary).where(is_frequent).toArrow().sort_by("key")
-        keys.append(pd.Index(frequent["key"].to_numpy()))
-        counts.append(frequent["uses"].to_numpy())
+    # Each task has already added up its own counts, so Spark needn't try again before the shuffle.
+    tallies = texts.mapInArrow(_tally_words, "key bigint, uses bigint").repartition("key")
+    words = materialize(tallies.groupBy("key").agg(F.sum("uses").alias("uses")))
+    train_tokens, distinct = words.agg(F.coalesce(F.sum("uses"), F.lit(0)), F.count("*")).first()
     smoothed_total = train_tokens + _PSEUDO_COUNT * (distinct + 1)
-    nodes = _estimate(keys, counts, train_tokens, smoothed_total, settings)
-    return SuffixTree(vocabulary.where(~is_frequent), train_tokens, smoothed_total, keys, *nodes)
 
+    root = {"suffix": F.lit(None).cast("bigint"), "suffix_uses": F.lit(smoothed_total)}
+    levels = [words.where(F.col("uses") >= settings.min_count).withColumns(root)]
+    for length in range(2, settings.max_depth + 2):
+        levels.append(materialize(_frequent_phrases(texts, levels[-1], length, train_tokens, settings)))
+
+    contexts, gains = [], []
+    for depth in range(settings.max_depth, 0, -1):
+        in_parent = F.col("suffix_uses") + (_PSEUDO_COUNT if depth == 1 else -settings.discount)
+        followers = levels[depth].withColumns({"own": F.col("uses") - settings.discount, "in_parent": in_parent})
+        tested = _tested_contexts(levels[depth - 1], followers, train_tokens, settings.penalty)
+        retained = materialize(_retained(tested, contexts[0]) if contexts else tested.where("diverges"))
+        contexts.insert(0, retained)
+        gains += [retained.selectExpr("key", "uses", "log10(backoff) AS gain"), _follower_gains(followers, retained)]
 
+    at_root = words.withColumns({"gain": F.lit(0.0), "base": F.log10(F.col("uses") / _PSEUDO_COUNT + 1)})
+    parts = reduce(DataFrame.unionByName, (part.withColumn("base", F.lit(0.0)) for part in gains), at_root)
+    sums = (F.sum(name).alias(name) for name in ("base", "gain"))
+    weights = materialize(parts.groupBy("key").agg(F.max("uses").alias("uses"), *sums))
+    return SuffixTree(weights, contexts, train_tokens, smoothed_total, settings.max_broadcast)
+
+
+@frees_shuffles
 def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens``, ``n_known`` and its log10 probability by the root and by the whole tree.
 
     These are ``base_score`` and ``score``. A null or empty text is just the end token. Ids may be null, and repeated
     rows are each scored.
     """
-    nodes = tree.keys, tree.log_probabilities, tree.log_backoffs, tree.is_retained
-    walk = partial(_score_frequent, nodes=documents.sparkSession.sparkContext.broadcast(nodes))
+    is_hot, bloom = _hot_test_and_filter(tree.weights, tree.max_broadcast)
+    hot = tree.weights.where(is_hot).drop("uses").toArrow()
+    nodes = bloom, pd.Index(hot["key"].to_numpy()), hot["base"].to_numpy(), hot["gain"].to_numpy()
+    walk = partial(_score_hot, nodes=documents.sparkSession.sparkContext.broadcast(nodes), depth=len(tree.contexts))
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    walked = texts.mapInArrow(walk, "doc_id bigint, n_tokens bigint, base double, score double, rare array<bigint>")
-    walked = materialize(walked.withColumn("row", F.monotonically_increasing_id()))
-
-    # No context lists a rare word, so each one adds its probability at the root to both scores.
-    rare = join_skewed(walked.select("row", F.explode("rare").alias("key")), tree.rare_words, ["key"])
-    over_unknown = F.sum(F.log10(F.col("uses") / _PSEUDO_COUNT + 1)).alias("over_unknown")
-    known = rare.groupBy("row").agg(F.count("*").alias("known_rare"), over_unknown)
-    joined = walked.withColumn("rare", F.size("rare")).join(known, "row", "left")
-    joined = joined.fillna(0, ["known_rare", "over_unknown"])
-    of_rare = F.col("rare") * math.log10(_PSEUDO_COUNT / tree.smoothed_total) + F.col("over_unknown")
-    return joined.select(
+    schema = "doc_id bigint, n_tokens bigint, n_known bigint, base double, gain double, others array<bigint>"
+    walked = materialize(texts.mapInArrow(walk, schema).withColumn("row", F.monotonically_increasing_id()))
+
+    others = join_skewed(walked.select("row", F.explode("others").alias("key")), tree.weights.where(~is_hot), ["key"])
+    sums = {"other_known": F.count_if(F.col("base") > 0), "other_base": F.sum("base"), "other_gain": F.sum("gain")}
+    by_row = others.groupBy("row").agg(*(total.alias(name) for name, total in sums.items()))
+    joined = walked.drop("others").join(by_row, "row", "left").fillna(0, list(sums))
+    base = F.col("n_tokens") * math.log10(_PSEUDO_COUNT / tree.smoothed_total) + F.col("base") + F.col("other_base")
+    scores = joined.select(
         "doc_id",
         "n_tokens",
-        (F.col("n_tokens") - F.col("rare") + F.col("known_rare")).alias("n_known"),
-        (F.col("base") + of_rare).alias("base_score"),
-        (F.col("score") + of_rare).alias("score"),
+        (F.col("n_known") + F.col("other_known")).alias("n_known"),
+        base.alias("base_score"),
+        (base + F.col("gain") + F.col("other_gain")).alias("score"),
+    )
+    return materialize(scores)
+
+
+def _frequent_phrases(
+    texts: DataFrame, shorter: DataFrame, length: int, train_tokens: int, settings: TreeSettings
+) -> DataFrame:
+    """The frequent phrases of this length. ``context`` is each without its last word, ``suffix`` without its first."""
+    spark_context = texts.sparkSession.sparkContext
+    is_hot, bloom = _hot_test_and_filter(shorter, settings.max_broadcast)
+    hot = spark_context.broadcast(pd.Index(shorter.where(is_hot).select("key").toArrow()["key"].to_numpy()))
+    buckets = max(4 * spark_context.defaultParallelism, train_tokens // _TOKENS_PER_BUCKET)
+    tally = partial(_tally_phrases, length=length, bloom=spark_context.broadcast(bloom), hot=hot, buckets=buckets)
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        parts = zip(bucket["packed"].to_pylist(), bucket["size"].to_pylist(), strict=True)
+        tallied = np.hstack([_unpacked(*part) for part in parts])
+        halves = tallied[:2]
+        is_number = (halves >= 0) & (halves < len(hot.value))
+        halves[is_number] = hot.value.to_numpy()[halves[is_number]]
+        keys, halves, uses = _summed(halves, tallied[2])
+        return pa.table([keys, *halves, uses], ["key", "context", "suffix", "uses"]).filter(uses >= settings.min_count)
+
+    tallies = texts.mapInArrow(tally, "bucket bigint, size bigint, packed binary").groupBy("bucket")
+    phrases = tallies.applyInArrow(add_up, "key bigint, context bigint, suffix bigint, uses bigint")
+    return join_skewed(phrases, shorter.selectExpr("key AS suffix", "uses AS suffix_uses"), ["suffix"])
+
+
+def _tested_contexts(phrases: DataFrame, followers: DataFrame, train_tokens: int, penalty: float) -> DataFrame:
+    """The phrases that have followers, with the ``backoff`` to their parent and whether each ``diverges`` from it."""
+    listed = followers.groupBy(F.col("context").alias("key")).agg(
+        F.count("*").alias("followers"),
+        F.sum("own").alias("own"),
+        F.sum("in_parent").alias("in_parent"),
+        F.sum(F.col("own") * F.log(F.col("own") / F.col("in_parent"))).alias("log_ratios"),
+    )
+    scale, left_over = F.col("suffix_uses") / F.col("uses"), F.col("uses") - F.col("own")
+    backoff = scale * left_over / (F.col("suffix_uses") - F.col("in_parent"))
+    evidence = F.col("log_ratios") + F.col("own") * F.log(scale) + left_over * F.log(backoff)
+    charge = penalty * F.col("followers") * math.log(max(train_tokens, 1)) / 2
+    return phrases.join(listed, "key").select(
+        "key", "suffix", "uses", scale.alias("scale"), backoff.alias("backoff"), (evidence > charge).alias("diverges")
     )
 
 
-def _count_phrases(texts: DataFrame, keys: list[pd.Index]) -> DataFrame:
-    """The ``uses`` of each phrase that is one word longer than those of ``keys`` and can be frequent."""
-    tally = partial(_tally, shorter=texts.sparkSession.sparkContext.broadcast(keys))
-    # Each task has already added up its own counts, so Spark needn't try again before the shuffle.
-    tallies = texts.mapInArrow(tally, "key bigint, uses bigint").repartition("key")
-    return tallies.groupBy("key").agg(F.sum("uses").alias("uses"))
+def _retained(tested: DataFrame, longer: DataFrame) -> DataFrame:
+    """The contexts that diverge, or that are the parent of a ``longer`` retained one."""
+    parents = longer.selectExpr("suffix AS key", "true AS is_parent").distinct()
+    return tested.join(parents, "key", "left").where("diverges OR is_parent").drop("is_parent")
 
 
-def _tally(batches: Iterator[pa.RecordBatch], shorter: Broadcast) -> Iterator[pa.RecordBatch]:
-    def counted(seen: list[np.ndarray]) -> list[pa.RecordBatch]:
-        return pa.table(np.unique(np.concatenate(seen), return_counts=True), ["key", "uses"]).to_batches(100_000)
+def _follower_gains(followers: DataFrame, contexts: DataFrame) -> DataFrame:
+    """The log10 of each listed follower's probability, over the one that it would get by backing off."""
+    listed = join_skewed(followers, contexts.selectExpr("key AS context", "scale / backoff AS factor"), ["context"])
+    return listed.selectExpr("key", "uses", "log10(factor * own / in_parent) AS gain")
 
-    seen = []
-    for block in row_blocks(batches, "text"):
-        tokens, starts = _tokens(block["text"])
-        *_, (_, longest) = _phrases(tokens, starts, shorter.value)
-        seen.append(longest)
-        if sum(map(len, seen)) >= _KEYS_PER_TALLY:
-            yield from counted(seen)
-            seen = []
-    yield from counted(seen) if seen else []
 
+def _hot_test_and_filter(phrases: DataFrame, limit: int) -> tuple[Column, np.ndarray]:
+    """A condition that at most ``limit`` phrases meet, the most used ones, and a Bloom filter of all the keys.
+
+    The filter only saves work. What it lets through in error is counted or joined like the rest, and drops out there.
+    """
+    # Counts of 64 bits fall into about 500 grades, which bounds this collect.
+    grade = F.floor(8 * F.log2("uses"))
+    total, cold_grade = 0, -1
+    for value, count in sorted(phrases.groupBy(grade).count().collect(), reverse=True):
+        total += count
+        if total > limit:
+            cold_grade = max(cold_grade, value)
+
+    bloom = np.zeros(1 << (max(1, min(2 * total, limit)).bit_length() - 1), np.int64)
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in _FILTER_SHIFTS)
+    slots = phrases.groupBy(F.col("key").bitwiseAND(len(bloom) - 1)).agg(F.bit_or(F.expr(bits))).toArrow()
+    bloom[slots[0].to_numpy()] = slots[1].to_numpy()
+    return grade > cold_grade, bloom
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The words of all texts, each text between two boundaries, and the places of the opening ones."""
+
+def _may_hold(bloom: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    bits = reduce(np.bitwise_or, (1 << (keys >> shift & 63) for shift in _FILTER_SHIFTS))
+    return bloom[keys & (len(bloom) - 1)] & bits == bits
+
+
+def _tally_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    blocks = (_tokens(block["text"]) for block in row_blocks(batches, "text"))
+    for words in _gathered(tokens[places > 0] for tokens, _, places in blocks):
+        yield from pa.table(np.unique(words, return_counts=True), ["key", "uses"]).to_batches(100_000)
+
+
+def _tally_phrases(
+    batches: Iterator[pa.RecordBatch], length: int, bloom: Broadcast, hot: Broadcast, buckets: int
+) -> Iterator[pa.RecordBatch]:
+    """Count the phrases whose two halves, context and suffix, can be frequent, and pack them by ranges of keys.
+
+    Most turn out to be rare, so they travel as cheaply as they can: many to a row, and hot halves by their numbers.
+    """
+
+    def candidates(texts: pa.Array) -> np.ndarray:
+        tokens, _, places = _tokens(texts)
+        *_, keys = _phrase_keys(tokens, length - 1)
+        passes = _may_hold(bloom.value, keys)
+        ends = np.flatnonzero(passes & np.roll(passes, 1) & (places >= length - 1))
+        return np.stack([keys[ends - 1], keys[ends]])
+
+    for seen in _gathered(candidates(block["text"]) for block in row_blocks(batches, "text")):
+        keys, halves, uses = _summed(seen, np.ones(seen.shape[1], np.int64))
+        numbers = hot.value.get_indexer(halves.ravel()).reshape(halves.shape)
+        tallied = np.vstack([np.where(numbers >= 0, numbers, halves), uses])
+        filled, sizes = np.unique((keys >> 32) * buckets >> 32, return_counts=True)
+        packed = [_packed(part) for part in np.hsplit(tallied, np.cumsum(sizes)[:-1])]
+        yield pa.record_batch({"bucket": filled, "size": sizes, "packed": packed})
+
+
+def _gathered(blocks: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """The same keys in arrays that are large enough to be worth counting, and never empty."""
+    seen, size = [], 0
+    for block in blocks:
+        seen.append(block)
+        size += block.size
+        if size >= _KEYS_PER_TALLY:
+            whole, seen, size = np.hstack(seen), [], 0
+            yield whole
+    if size:
+        yield np.hstack(seen)
+
+
+def _summed(halves: np.ndarray, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The key, the halves and the total uses of each distinct phrase, in the order of the keys."""
+    keys = _joined(*halves)
+    order = np.argsort(keys)
+    keys = keys[order]
+    firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[firsts], halves.take(order[firsts], axis=1), np.add.reduceat(uses[order], firsts)
+
+
+def _packed(tallied: np.ndarray) -> bytes:
+    """Three rows of numbers, compressed with their bytes of like significance side by side."""
+    planes = np.ascontiguousarray(tallied).view(np.uint8).reshape(3, -1, 8).transpose(0, 2, 1)
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 3 * 8 * size, "zstd"), np.uint8).reshape(3, 8, size)
+    return planes.transpose(0, 2, 1).copy().view(np.int64).reshape(3, size)
+
+
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words of all texts, each text between two boundaries, with each token's text and its place in it."""
     words, offsets = hashed_tokens(pc.ascii_lower(texts), _BYTE_CLASSES)
     tokens = np.insert(words.view(np.int64), np.repeat(offsets, 2)[1:-1], _BOUNDARY)
-    return tokens, offsets[:-1] + 2 * np.arange(len(texts))
+    starts = offsets + 2 * np.arange(len(offsets))
+    owners = owners_of(starts)
+    return tokens, owners, np.arange(len(tokens)) - starts[owners]
 
 
-def _phrases(tokens: np.ndarray, starts: np.ndarray, keys: list[pd.Index]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length, the places where a frequent phrase ends, and its number.
+def _joined(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    return scrambled(contexts.view(np.uint64) * GOLDEN_RATIO + suffixes.view(np.uint64)).view(np.int64)
 
-    Last come the places and keys of the phrases that are a word longer, and frequent without either end.
-    """
-    places = np.delete(np.arange(len(tokens)), starts)
-    candidates = tokens[places]
-    for length, known in enumerate(keys, 1):
-        numbers = np.full(len(tokens), -1)
-        numbers[places] = known.get_indexer(candidates)
-        places = np.flatnonzero(numbers >= 0)
-        yield places, numbers[places]
-        if length == 1:
-            numbers[starts] = known.get_indexer([_BOUNDARY])
-        places = places[numbers[places - 1] >= 0]
-        candidates = numbers[places - 1] << 32 | numbers[places]
-    yield places, candidates
-
-
-def _estimate(
-    keys: list[pd.Index], counts: list[np.ndarray], train_tokens: int, smoothed_total: float, settings: TreeSettings
-) -> tuple[list[np.ndarray], list[np.ndarray], list[np.ndarray]]:
-    """Smooth each context's distribution, and test it against its parent's."""
-    probabilities, backoffs, is_retained = [(counts[0] + _PSEUDO_COUNT) / smoothed_total], [], []
-    for depth in range(1, len(keys)):
-        context, in_parent = np.divmod(keys[depth].to_numpy(), 1 << 32)
-        by_context = partial(np.bincount, context, minlength=len(keys[depth - 1]))
-        own, parents = (counts[depth] - settings.discount) / counts[depth - 1][context], probabilities[-1][in_parent]
-        left_over = 1 - by_context(own)
-        backoff = left_over / (1 - by_context(parents))
-        divergence = by_context(own * np.log(own / parents)) + left_over * np.log(backoff)
-        charge = settings.penalty * by_context() * math.log(train_tokens) / 2
-        probabilities.append(own)
-        backoffs.append(backoff)
-        is_retained.append(counts[depth - 1] * divergence > charge)
-    for depth in reversed(range(1, len(is_retained))):
-        is_retained[depth - 1][keys[depth].to_numpy()[is_retained[depth]] % (1 << 32)] = True
-    return list(map(np.log10, probabilities)), list(map(np.log10, backoffs)), is_retained
-
-
-def _score_frequent(batches: Iterator[pa.RecordBatch], nodes: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Both scores of each text, short of the root's probabilities of its rare words, which are listed."""
-    keys, log_probabilities, log_backoffs, is_retained = nodes.value
-    boundary = keys[0].get_indexer([_BOUNDARY])
+
+def _phrase_keys(tokens: np.ndarray, max_length: int) -> Iterator[np.ndarray]:
+    """For each length from 1, the key of the phrase that ends at each token, even if it starts in an earlier text."""
+    keys = tokens
+    yield keys
+    for _ in range(1, max_length):
+        keys = _joined(np.roll(keys, 1), keys)
+        yield keys
+
+
+def _score_hot(batches: Iterator[pa.RecordBatch], nodes: Broadcast, depth: int) -> Iterator[pa.RecordBatch]:
+    """Add up the weights of each text's hot phrases, and list the ``others`` that can have one."""
+    bloom, hot, bases, gains = nodes.value
     for block in row_blocks(batches, "text"):
-        tokens, starts = _tokens(block["text"])
-        found = list(_phrases(tokens, starts, keys))
-        places, numbers = found[0]
-        base, is_rare = np.zeros(len(tokens) + 1), np.ones(len(tokens), bool)
-        base[places], is_rare[places], is_rare[starts] = log_probabilities[0][numbers], False, False
-        if boundary >= 0:
-            found[0] = np.append(places, starts), np.append(numbers, np.repeat(boundary, len(starts)))
-
-        # Each retained context overrides its parent, so that the longest one has the last word.
-        score = base.copy()
-        for depth, retained in enumerate(is_retained):
-            (ends, contexts), (places, phrases) = found[depth : depth + 2]
-            ends, contexts = ends[retained[contexts]], contexts[retained[contexts]]
-            score[ends + 1] += log_backoffs[depth][contexts]
-            is_listed = retained[keys[depth + 1].to_numpy()[phrases] >> 32]
-            score[places[is_listed]] = log_probabilities[depth + 1][phrases[is_listed]]
-        score[starts] = 0
+        tokens, owners, places = _tokens(block["text"])
+        phrases = list(_phrase_keys(tokens, depth + 1))
+        passes = [_may_hold(bloom, keys) & (places >= max(1, before)) for before, keys in enumerate(phrases)]
+        found = np.flatnonzero(np.column_stack(passes))
+        keys, owners = np.column_stack(phrases).ravel()[found], owners[found // len(phrases)]
+        numbers = hot.get_indexer(keys)
+        is_hot = numbers >= 0
+        by_text, numbers = partial(np.bincount, owners[is_hot], minlength=len(block)), numbers[is_hot]
         yield pa.record_batch(
             {
                 "doc_id": block["doc_id"],
-                "n_tokens": np.diff(starts, append=len(tokens)) - 1,
-                "base": np.add.reduceat(base[:-1], starts),
-                "score": np.add.reduceat(score[:-1], starts),
-                "rare": list_array(tokens[is_rare], offsets_of(np.add.reduceat(is_rare, starts))),
+                "n_tokens": np.diff(np.flatnonzero(places == 0), append=len(tokens)) - 1,
+                "n_known": by_text(bases[numbers] > 0).astype(np.int64),
+                "base": by_text(bases[numbers]).astype(float),
+                "gain": by_text(gains[numbers]).astype(float),
+                "others": list_array(keys[~is_hot], offsets_of(np.bincount(owners[~is_hot], minlength=len(block)))),
             }
         )

@@ -23,7 +23,7 @@ class PlainTree:
         self.words = {phrase[0]: count for phrase, count in self.counts.items() if len(phrase) == 1}
         self.total = sum(self.words.values())
         for phrase, count in self.counts.items():
-            if len(phrase) > 1 and count >= max(settings.min_count, settings.min_share * self.total):
+            if len(phrase) > 1 and count >= settings.min_count:
                 self.followers[phrase[:-1]].add(phrase[-1])
         diverging = filter(self.diverges, list(self.followers))
         self.retained = {()} | {context[start:] for context in diverging for start in range(len(context))}
@@ -71,7 +71,10 @@ def assert_scores(found, expected):
         assert ours == pytest.approx(theirs)
 
 
-@pytest.mark.parametrize("settings", [TreeSettings(), TreeSettings(max_depth=1, min_share=0.02)])
+@pytest.mark.parametrize(
+    "settings",
+    [TreeSettings(), TreeSettings(max_depth=1, min_count=69), TreeSettings(max_broadcast=8)],
+)
 def test_scores_equal_those_of_a_plain_tree(spark, settings):
     training = [*((seed, phrases(seed)) for seed in range(100, 300)), *ODD_DOCUMENTS[:-1]]
     scored = [*((seed, phrases(seed)) for seed in range(280, 320)), *ODD_DOCUMENTS]
@@ -80,11 +83,18 @@ def test_scores_equal_those_of_a_plain_tree(spark, settings):
         found = rows(score_texts(with_clashing_columns(documents(spark, scored)), tree))
     plain = PlainTree([row[1] for row in training], settings)
     assert_scores(found, [plain.row(*row[:2]) for row in scored])
-    assert [retained.sum() for retained in tree.is_retained] == [
+    assert [retained.count() for retained in tree.contexts] == [
         sum(len(context) == depth for context in plain.retained) for depth in range(1, settings.max_depth + 1)
     ]
 
 
+def test_three_uses_are_enough_among_millions_of_tokens(spark):
+    training = [*["filler " * 10_000] * 320, *["rare pair"] * 3]
+    tree = fit_suffix_tree(documents(spark, enumerate(training)))
+    found = score_texts(documents(spark, [(1, "rare pair")]), tree).first()
+    assert found.score == pytest.approx(math.log10(2.25 / len(training) * (2.25 / 3) ** 2))
+
+
 def test_the_plain_tree_keeps_telling_contexts_and_its_probabilities_add_up():
     plain = PlainTree(map(phrases, range(200)), TreeSettings())
     assert {(b"cup", b"of"), (b"fish", b"in", b"the"), (b"in", b"the")} <= plain.retained
