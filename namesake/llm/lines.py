@@ -8,6 +8,10 @@ reach; the extended matches of a longer run overlap, and are chained into one.
 
 A common line may first occur in other surroundings than the run that repeats. Windows that the first position does
 not account for are therefore joined once more, to the first position that has the same window.
+
+A shared passage may start and end inside lines. So a repeated run that is too short by itself is filled up to
+``min_words`` with words from the line above and the line below, in every possible way, and each such passage is
+joined to its own first occurrence.
 """
 
 from dataclasses import dataclass
@@ -15,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from namesake.llm.frames import document_key, let, with_results
+from namesake.llm.frames import document_key, frees_shuffles, let, with_results
 from namesake.operators.relational import join_skewed
 from namesake.workspace import materialize
 
@@ -25,7 +29,11 @@ _SPACE = " \t\x0b\x0c\r"
 
 @dataclass(frozen=True)
 class RunSize:
-    """A run is long enough to be removed if it has ``min_lines`` lines or ``min_words`` words."""
+    """A run is long enough to be removed if it has ``min_lines`` lines or ``min_words`` words.
+
+    Words that both occurrences share at the end of the line above and at the start of the line below count as well.
+    Those two lines stay, since they are only partly equal.
+    """
 
     min_lines: int = 3
     min_words: int = 50
@@ -38,6 +46,7 @@ class RunSize:
 DEFAULT_RUN_SIZE = RunSize()
 
 
+@frees_shuffles
 def repeated_runs(documents: DataFrame, size: RunSize = DEFAULT_RUN_SIZE) -> DataFrame:
     """The ``first_line`` and ``last_line``, from 0, of each stretch of a ``document`` that repeats earlier text.
 
@@ -48,7 +57,8 @@ def repeated_runs(documents: DataFrame, size: RunSize = DEFAULT_RUN_SIZE) -> Dat
     count nor interrupt a run. Null ids come first, and a hash of the text orders equal ids. Rows repeated in full
     are one document, not copies of each other.
     """
-    positions = materialize(_lines_in_context(documents, size).where(F.size(_selecting_windows(size)) > 0))
+    lines = materialize(_lines_in_context(documents, size).withColumn("windows", F.size(_selecting_windows(size))))
+    positions = lines.where("windows > 0").drop("windows")
     matches = materialize(_extended_matches(positions, size))
     unmatched = F.filter(_selecting_windows(size), lambda w: (w.up > F.col("up")) | (w.down > F.col("down")))
     by_window = matches.select(*positions.columns, F.inline(unmatched))
@@ -56,7 +66,9 @@ def repeated_runs(documents: DataFrame, size: RunSize = DEFAULT_RUN_SIZE) -> Dat
     rematched = _extended_matches(by_window.select(*positions.columns), size)
     later = matches.unionByName(rematched).where(F.col("is_later") & _is_long(F.col("up"), F.col("down"), size))
     bounds = ["numbers[centre - up] AS first_line", "numbers[centre + down] AS last_line"]
-    return _chained(later.selectExpr("document", *bounds))
+    long_runs = materialize(_chained(later.selectExpr("document", *bounds)))
+    short_runs = _short_repeats(lines, long_runs, size)
+    return _chained(long_runs.unionByName(_inside_long_passages(documents, short_runs, size)))
 
 
 def remove_repeated_runs(documents: DataFrame, size: RunSize = DEFAULT_RUN_SIZE) -> DataFrame:
@@ -147,13 +159,67 @@ def _extended_matches(positions: DataFrame, size: RunSize) -> DataFrame:
     )
 
 
+def _short_repeats(lines: DataFrame, long_runs: DataFrame, size: RunSize) -> DataFrame:
+    """All occurrences of each run that is ``lacking`` some words, and that repeats somewhere outside ``long_runs``."""
+    up, down, above = F.lit(0), F.col("down"), F.least("centre", F.lit(1))
+    runs = lines.withColumn("down", F.explode(F.lit(list(range(size.min_lines - 1))).cast("array<int>")))
+    fits = F.col("centre") + down < F.size("hashes")
+    can_be_filled = _words(above, down + 1) >= size.min_words
+    runs = runs.where(fits & (_words(up, down) < size.min_words) & can_be_filled).select(
+        "document",
+        F.col("number").alias("first_line"),
+        F.get("numbers", F.col("centre") + down).alias("last_line"),
+        F.get("numbers", F.col("centre") - 1).alias("above"),
+        F.get("numbers", F.col("centre") + down + 1).alias("below"),
+        (size.min_words - _words(up, down)).alias("lacking"),
+        F.xxhash64(_stretch("hashes", up, down)).alias("run"),
+    )
+    runs = materialize(join_skewed(runs, runs.groupBy("run").count().where("count > 1").select("run"), ["run"]))
+    gone = long_runs.toDF("gone_in", "gone_from", "gone_to")
+    marked = runs.join(gone, F.expr("document = gone_in AND first_line >= gone_from AND last_line <= gone_to"), "left")
+    place = F.struct("document", "first_line")
+    repeat_stays = F.max(F.when(F.isnull("gone_from"), place)) > F.min(place)
+    return join_skewed(runs, marked.groupBy("run").agg(repeat_stays.alias("stays")).where("stays"), ["run"])
+
+
+def _inside_long_passages(documents: DataFrame, runs: DataFrame, size: RunSize) -> DataFrame:
+    """The short ``runs`` that repeat an earlier one together with enough words of the lines above and below."""
+    fields = F.struct("first_line", "last_line", "above", "below", "lacking", "run")
+    listed = materialize(runs.groupBy("document").agg(F.collect_list(fields).alias("runs")))
+    texts = documents.select(document_key().alias("document"), "text").join(listed, "document")
+
+    def with_edges(lines: Column) -> Column:
+        def words(number: Column) -> Column:
+            return F.coalesce(F.split(F.btrim(F.get(lines, number), F.lit(_SPACE)), f"[{_SPACE}]+"), F.array())
+
+        def edged(run: Column) -> Column:
+            return run.withField("above", F.reverse(words(run.above))).withField("below", words(run.below))
+
+        return F.transform("runs", edged)
+
+    lacking, taken = F.col("lacking"), F.col("from_above")
+    edged = texts.select("document", F.inline(let(F.split("text", "\n"), with_edges)))
+    edged = edged.withColumns({edge: F.slice(edge, 1, lacking) for edge in ("above", "below")})
+    filled = edged.withColumn("from_above", F.explode(F.sequence(lacking - F.size("below"), F.size("above"))))
+    passage = F.xxhash64("run", taken, F.slice("above", 1, taken), F.slice("below", 1, lacking - taken))
+    passages = materialize(filled.select("document", "first_line", "last_line", passage.alias("passage")))
+
+    place = F.struct("document", "first_line")
+    firsts = passages.groupBy("passage").agg(F.min(place).alias("first"), F.count("*").alias("uses")).where("uses > 1")
+    later = join_skewed(passages, materialize(firsts), ["passage"]).where(place != F.col("first"))
+    return materialize(later.select("document", "first_line", "last_line").distinct())
+
+
 def _stretch(column: str, up: Column, down: Column) -> Column:
     return F.slice(column, F.col("centre") - up + 1, up + down + 1)
 
 
+def _words(up: Column, down: Column) -> Column:
+    return F.aggregate(_stretch("words", up, down), F.lit(0), lambda total, count: total + count)
+
+
 def _is_long(up: Column, down: Column, size: RunSize) -> Column:
-    words = F.aggregate(_stretch("words", up, down), F.lit(0), lambda total, count: total + count)
-    return (up + down + 1 >= size.min_lines) | (words >= size.min_words)
+    return (up + down + 1 >= size.min_lines) | (_words(up, down) >= size.min_words)
 
 
 def _chained(matches: DataFrame) -> DataFrame:

@@ -1,4 +1,6 @@
 import random
+from collections import defaultdict
+from os.path import commonprefix
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,15 +13,17 @@ from tests.support import AS_IF_LARGE, final_plan, rows, session_settings
 
 def brute_force(texts, size):
     """The lines that are left, blank ones aside, after looking up every long enough run among all earlier ones."""
-    seen, kept = set(), []
+    seen, kept = defaultdict(list), []
     for text in texts:
         own, repeated = filled_lines(text), set()
+        words = [[], *(line.split() for line in own), []]
         for start in range(len(own)):
             for end in range(start + 1, len(own) + 1):
-                run = tuple(own[start:end])
-                if run in seen and (len(run) >= size.min_lines or len(" ".join(run).split()) >= size.min_words):
+                run, edges = tuple(own[start:end]), (words[start][::-1], words[end + 1])
+                shared = (sum(len(commonprefix(pair)) for pair in zip(edges, old, strict=True)) for old in seen[run])
+                if any(len(run) >= size.min_lines or len(" ".join(run).split()) + n >= size.min_words for n in shared):
                     repeated.update(range(start, end))
-                seen.add(run)
+                seen[run].append(edges)
         kept.append([line for number, line in enumerate(own) if number not in repeated])
     return kept
 
@@ -55,6 +59,26 @@ def test_common_lines_in_changing_surroundings_hide_no_run(spark, size):
     assert [filled_lines(text) for _, text in found] == brute_force(texts, size)
 
 
+def test_shared_words_of_partly_equal_edge_lines_count(spark):
+    above, inner, below = prose("above", 15), f"{prose('one', 10)}\n{prose('two', 10)}", prose("below", 14)
+    texts = [
+        f"{prose('other', 40)}\n{inner}\nelsewhere",
+        f"first {above}\n{inner}\n{below} fiftieth first",
+        f"second {above}\n\n{inner}\n{below} fiftieth second",
+        f"third {above}\n{inner}\n{below} third",
+    ]
+    found = rows(remove_repeated_runs(documents(spark, enumerate(texts))), "doc_id", "text")
+    assert [text for _, text in found] == [*texts[:2], f"second {above}\n\n{below} fiftieth second", texts[3]]
+
+
+def test_edge_words_count_against_any_earlier_occurrence(spark):
+    draw, size = random.Random(0), RunSize(4, 8)
+    stock = [" ".join(draw.choices("ab", k=draw.randrange(7))) for _ in range(60)]
+    texts = ["\n".join(draw.choices(stock, k=draw.randrange(9))) for _ in range(120)]
+    found = rows(remove_repeated_runs(documents(spark, enumerate(texts)), size), "doc_id", "text")
+    assert [filled_lines(text) for _, text in found] == brute_force(texts, size)
+
+
 def test_odd_rows_stay_and_a_very_long_copy_goes_without_any_python(spark, monkeypatch):
     plans, materialize = [], lines.materialize
     monkeypatch.setattr(lines, "materialize", lambda step: plans.append(final_plan(step)) or materialize(step))
