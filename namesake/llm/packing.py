@@ -6,6 +6,9 @@ deficit, which it carries into the next cycle. When a queue runs dry, the others
 
 Between two such events the credits grow linearly. So the deficits at the start of any cycle follow from a small
 table, and every task continues the one global schedule exactly, without waiting for the tasks before it.
+
+That table has a queue for each of the largest sources and one for all others. These take their turns inside the
+shared queue by a second round-robin, which stays distributed and so serves any number of sources.
 """
 
 import math
@@ -19,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from namesake.llm.arrays import binary_array, flat_bytes, list_array, row_blocks
+from namesake.llm.arrays import binary_array, flat_bytes, list_array, owners_of, row_blocks
 from namesake.llm.bpe import ENCODING_BLOCK_BYTES, Encoder, Vocabulary
 from namesake.llm.frames import document_key, whole_text
 from namesake.operators.relational import small_table
@@ -94,8 +97,8 @@ def pack(
 
     ``targets`` gives positive weights by ``source``; the key ``None`` stands for all other sources together, and
     without it they come last. They hold until a source is used up. By default each source's target is its share of
-    all tokens, the only mixture that can hold to the end; the ``max_sources`` with the most documents then get a
-    queue each, and the others share one.
+    all tokens, the only mixture that can hold to the end; the ``max_sources`` with the most tokens then get a
+    queue each, and the others share one, in which each of them keeps its own share.
 
     A null source counts as one of the others. A null or empty text is the one token ``end_id``. Ids may be null, and
     repeated rows are each packed. Documents queue in the order of a hash, so the result doesn't depend on how the
@@ -104,13 +107,22 @@ def pack(
     if sequence_length < 1 or any(weight <= 0 for weight in (targets or {}).values()):
         raise ValueError("the sequence length and all targets must be positive")
     spark = documents.sparkSession
-    sources = [source for source in targets if source is not None] if targets else _largest(documents, max_sources)
     id_type = np.dtype("<u2" if max(end_id, len(vocabulary.tokens) - 1) < 1 << 16 else "<u4")
-    queued = materialize(_tokenised(documents, sources, spark.sparkContext.broadcast(vocabulary), end_id, id_type))
+    tokenised = materialize(_tokenised(documents, spark.sparkContext.broadcast(vocabulary), end_id, id_type))
+    largest = [] if targets else _largest(tokenised, max_sources + 2)
+    sources = [source for source in targets or largest if source is not None][: None if targets else max_sources]
+    listed_at = F.array_position(F.lit(sources).cast("array<string>"), F.col("source"))
+    own_queue = F.when(listed_at > 0, listed_at - 1).otherwise(len(sources)).cast("int")
+    queued = tokenised.withColumns({"queue": own_queue, "start": F.lit(0).cast("bigint"), "size": F.col("doc_tokens")})
+    # A source that is alone in the shared queue has nobody to take turns with.
+    if len(largest) > len(sources) + 1:
+        is_shared = F.col("queue") == len(sources)
+        cycles = tokenised.agg(F.sum("doc_tokens")).first()[0] / sequence_length
+        queued = queued.where(~is_shared).unionByName(materialize(_in_turns(queued.where(is_shared), cycles, id_type)))
 
     # There is at most one row for each shard of each queue, which bounds both the collect and the broadcast.
     totals, shard_starts = [0] * (len(sources) + 1), []
-    sizes = queued.groupBy("queue", "shard").agg(F.sum("doc_tokens")).toArrow()
+    sizes = queued.groupBy("queue", "shard").agg(F.sum("size")).toArrow()
     for queue, shard, tokens in sorted(zip(*sizes.to_pydict().values(), strict=True)):
         shard_starts.append((queue, shard, totals[queue]))
         totals[queue] += tokens
@@ -118,9 +130,9 @@ def pack(
 
     weights = [*map(targets.get, sources), targets.get(None, math.ulp(0))] if targets else totals
     schedule = spark.sparkContext.broadcast(Schedule(totals, weights, sequence_length))
-    in_shard = Window.partitionBy("queue", "shard").orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    queue_start = F.col("shard_start") + F.sum("doc_tokens").over(in_shard) - F.col("doc_tokens")
-    placed = queued.join(starts, ["queue", "shard"]).withColumn("queue_start", queue_start)
+    in_shard = Window.partitionBy("queue", "shard").orderBy("draw", "source", "doc_id", "start", "ids")
+    queue_end = F.col("shard_start") + F.sum("size").over(in_shard.rowsBetween(Window.unboundedPreceding, 0))
+    placed = queued.join(starts, ["queue", "shard"]).withColumn("queue_start", queue_end - F.col("size"))
     cut = partial(_cut, schedule=schedule, sequence_length=sequence_length, id_type=id_type)
     return placed.mapInArrow(cut, PIECE_SCHEMA)
 
@@ -147,14 +159,12 @@ def sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 2048) -> Da
     )
 
 
-def _largest(documents: DataFrame, limit: int) -> list[str]:
-    counts = documents.where(F.isnotnull("source")).groupBy("source").count()
-    return [row["source"] for row in counts.orderBy(F.desc("count"), "source").limit(limit).collect()]
+def _largest(tokenised: DataFrame, limit: int) -> list[str | None]:
+    totals = tokenised.groupBy("source").agg(F.sum("doc_tokens").alias("tokens"))
+    return [row["source"] for row in totals.orderBy(F.desc("tokens"), "source").limit(limit).collect()]
 
 
-def _tokenised(
-    documents: DataFrame, sources: list[str], vocabulary: Broadcast, end_id: int, id_type: np.dtype
-) -> DataFrame:
+def _tokenised(documents: DataFrame, vocabulary: Broadcast, end_id: int, id_type: np.dtype) -> DataFrame:
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary.value)
         for block in row_blocks(batches, "text", ENCODING_BLOCK_BYTES):
@@ -166,16 +176,56 @@ def _tokenised(
     texts = documents.select(
         F.col("doc_id").cast("bigint"), "source", F.xxhash64(document_key()).alias("draw"), whole_text().alias("text")
     )
-    listed_at = F.array_position(F.lit(sources).cast("array<string>"), F.col("source"))
     return texts.mapInArrow(tokenise, "doc_id bigint, source string, draw bigint, ids binary").withColumns(
         {
-            "queue": F.when(listed_at > 0, listed_at - 1).otherwise(len(sources)).cast("int"),
             "shard": F.pmod("draw", F.lit(SHARDS_PER_QUEUE)).cast("int"),
             "doc_tokens": (F.octet_length("ids") / id_type.itemsize).cast("bigint"),
         }
     )
 
 
+def _in_turns(shared: DataFrame, cycles: float, id_type: np.dtype) -> DataFrame:
+    """Cut documents into the parts that their sources send in each cycle, and queue those in the order of the cycles.
+
+    Each source is credited with the same amount in every cycle. It starts with a part of a token that a hash of its
+    name decides, so that sources with less than a token a cycle don't all send in the same ones.
+    """
+    keyed = shared.withColumn("owner", F.struct("source"))
+    sizes, by_owner = keyed.groupBy("owner", "shard").agg(F.sum("size").alias("size")), Window.partitionBy("owner")
+    shard_start = F.sum("size").over(by_owner.orderBy("shard")) - F.col("size")
+    starts = sizes.select("owner", "shard", shard_start.alias("sent"), F.sum("size").over(by_owner).alias("total"))
+    in_shard = Window.partitionBy("owner", "shard").orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    placed = keyed.join(starts, ["owner", "shard"]).withColumns(
+        {
+            "sent": F.col("sent") + F.sum("size").over(in_shard) - F.col("size"),
+            "credit": (F.pmod(F.xxhash64("source"), F.lit(_CREDIT_PER_TOKEN)) + 0.5) / _CREDIT_PER_TOKEN,
+        }
+    )
+    columns = shared.columns
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in row_blocks(batches, "ids"):
+            data, offsets = flat_bytes(block["ids"])
+            offsets //= id_type.itemsize
+            owners = owners_of(offsets)
+            in_document = np.arange(len(owners)) - offsets[owners]
+            sent, credit, total = (block[name].to_numpy()[owners] for name in ("sent", "credit", "total"))
+            cycle = ((sent + in_document + 1 - credit) / total * cycles).astype(np.int64)
+            cuts = np.flatnonzero((in_document == 0) | (np.diff(cycle, prepend=0) != 0))
+            edges = np.append(cuts, len(owners))
+            parts = {
+                **{name: block[name].take(owners[cuts]) for name in ("doc_id", "source", "doc_tokens", "queue")},
+                "shard": (cycle[cuts] * SHARDS_PER_QUEUE // (int(cycles) + 1)).astype(np.int32),
+                "draw": cycle[cuts],
+                "start": in_document[cuts],
+                "size": np.diff(edges),
+                "ids": binary_array(data.view(id_type), edges),
+            }
+            yield pa.record_batch(parts).select(columns)
+
+    return placed.drop("owner").mapInArrow(split, shared.schema)
+
+
 def _cut(
     batches: Iterator[pa.RecordBatch], schedule: Broadcast, sequence_length: int, id_type: np.dtype
 ) -> Iterator[pa.RecordBatch]:
@@ -196,7 +246,7 @@ def _cut(
             yield pa.record_batch(
                 {
                     **{name: documents[name].take(owners) for name in ("doc_id", "source", "doc_tokens")},
-                    "start": starts - offsets[owners],
+                    "start": documents["start"].to_numpy()[owners] + starts - offsets[owners],
                     "length": np.diff(edges),
                     "sequence_id": sequence_ids[starts],
                     "offset": places[starts] % sequence_length,

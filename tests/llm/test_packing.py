@@ -80,6 +80,29 @@ def test_targets_hold_until_a_source_is_used_up_and_unlisted_sources_come_last(s
     assert mixed[-2] == {"c": 100}
 
 
+@pytest.mark.parametrize("max_sources", [1, 64])
+def test_sources_in_the_shared_queue_keep_their_shares(spark, max_sources):
+    given = [(number, prose(number, 30), None, f"site{number % 70}") for number in range(210)]
+    given += [(210, prose("book", 4000), None, "books"), (211, prose("unnamed", 500), None, None)]
+    packed = packing.pack(documents(spark, given), BYTES, 0, 1000, max_sources=max_sources).toArrow()
+    pieces = packed.sort_by([("sequence_id", "ascending"), ("offset", "ascending")]).to_pylist()
+    assert_gapless(pieces, 1000)
+    mixed = mixtures(pieces)
+    whole = sum(mixed, Counter())
+    for source, total in whole.items():
+        # A turn can slip over the end of a sequence by as many tokens as all the sources' deficits add up to.
+        sent = np.cumsum([tokens[source] - 1000 * total / whole.total() for tokens in mixed[:-1]])
+        assert np.abs(sent).max() < min(len(whole), 1000 * total / whole.total() + 2)
+    texts = defaultdict(list)
+    for piece in pieces:
+        assert piece["start"] == len(texts[piece["doc_id"]])
+        texts[piece["doc_id"]] += np.frombuffer(piece["ids"], "<u4").tolist()
+    assert texts == {doc_id: [*text.encode(), 0] for doc_id, text, *_ in given}
+    with session_settings(spark, AS_IF_LARGE):
+        scattered = scattered_and_failing(documents(spark, given[::-1]))
+        assert rows(packing.pack(scattered, BYTES, 0, 1000, max_sources=max_sources)) == rows(packed)
+
+
 def test_odd_rows_and_sources_beyond_the_limit_are_all_packed(spark):
     given = with_clashing_columns(documents(spark, ODD_DOCUMENTS))
     pieces = packing.pack(given, BYTES, 70_000, max_sources=1).toArrow().to_pylist()
