@@ -8,11 +8,12 @@ explain, or if a longer context does. Each word is predicted by the longest reta
 All counts cover all training text, and the tree has no bound: it is counted, smoothed and tested as tables. A node
 stores what it changes in its parent's log probabilities. These changes add up to the prediction of the longest
 retained context, so a text's score is a sum over its phrases. The most used ones, which are the hot keys, are
-broadcast, and the others are joined. Words and phrases are compared by 64-bit hashes.
+broadcast. The others lie in shards, by their shortest ending that isn't common. All that end at one token thus share
+a shard, and the token is shuffled once, with the words before it. Words and phrases are compared by 64-bit hashes.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -24,17 +25,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namesake.llm.arrays import (
-    ASCII_SPACE,
-    GOLDEN_RATIO,
-    hashed_tokens,
-    list_array,
-    offsets_of,
-    owners_of,
-    row_blocks,
-    scrambled,
-)
-from namesake.llm.frames import frees_shuffles, whole_text
+from namesake.llm.arrays import ASCII_SPACE, GOLDEN_RATIO, hashed_tokens, owners_of, row_blocks, scrambled
+from namesake.llm.frames import checks_retries, frees_shuffles, scratch_tables, whole_text
+from namesake.llm.packets import PACKET_SCHEMA, packed, unpacked
 from namesake.operators.relational import join_skewed
 from namesake.workspace import materialize
 
@@ -45,6 +38,12 @@ _BOUNDARY = -1
 _PSEUDO_COUNT = 0.5
 _KEYS_PER_TALLY = 1 << 22
 _TOKENS_PER_BUCKET = 1 << 20
+_PHRASES_PER_BUCKET = 1 << 20
+_SHARDS = 1 << 16
+
+# Only one turn's tokens lie in shuffle files at a time. Each turn shuffles the tree again, so there are few.
+_SCORING_TURNS = 3
+_SUMS_SCHEMA = "row bigint, doc_id bigint, n_tokens bigint, n_known bigint, base double, gain double"
 
 # A key sets three bits in one 64-bit slot of a Bloom filter. These are the parts of the key that choose them.
 _FILTER_SHIFTS = (40, 46, 52)
@@ -57,7 +56,7 @@ class TreeSettings:
     A context passes the divergence test if its count times its Kullback-Leibler divergence from its parent exceeds
     ``penalty`` times what the Bayesian information criterion charges for its followers.
 
-    A broadcast holds at most ``max_broadcast`` phrases and as many slots of a Bloom filter. That changes no result.
+    A broadcast holds at most ``max_broadcast`` words, phrases or slots of a Bloom filter. That changes no result.
     """
 
     max_depth: int = 3
@@ -76,6 +75,9 @@ class SuffixTree:
 
     ``weights`` has the ``key`` and ``uses`` of all words, retained contexts and their phrases. A word's ``base`` is its
     log10 probability at the root over that of an unknown word. ``gain`` is what the other nodes add at each use.
+
+    A phrase with over ``common_uses`` is common, and is listed even without a gain. ``shard`` follows from a phrase's
+    shortest ending that isn't common. ``vocabulary`` has the most used words, which are shuffled by their numbers.
     """
 
     weights: DataFrame
@@ -83,6 +85,8 @@ class SuffixTree:
     train_tokens: int
     smoothed_total: float
     max_broadcast: int
+    common_uses: float
+    vocabulary: Broadcast
 
 
 @frees_shuffles
@@ -92,86 +96,102 @@ def fit_suffix_tree(documents: DataFrame, settings: TreeSettings = DEFAULT_TREE_
     A to Z are lower-cased, words end at ASCII white space, and an end token closes each text, even a null or empty
     one. Without any rows, all tokens are unknown and have the probability 1.
     """
-    texts = documents.select(whole_text().alias("text"))
+    with scratch_tables(documents.sparkSession) as store:
+        return _fitted(documents.select(whole_text().alias("text")), settings, store)
+
+
+@frees_shuffles
+@checks_retries
+def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
+    """Each row's ``doc_id``, ``n_tokens``, ``n_known`` and its log10 probability by the root and by the whole tree.
+
+    These are ``base_score`` and ``score``. A null or empty text is just the end token. Ids may be null, and repeated
+    rows are each scored.
+    """
+    spark = documents.sparkSession
+    is_hot, size = _hot_test_and_size(tree.weights, tree.max_broadcast)
+    buckets = max(4 * spark.sparkContext.defaultParallelism, size // _PHRASES_PER_BUCKET)
+    hot = tree.weights.where(is_hot).select("key", "base", "gain", F.col("uses") > tree.common_uses).toArrow()
+    keys, *values = (column.to_numpy() for column in hot.columns)
+    nodes = spark.sparkContext.broadcast((pd.Index(keys), *values))
+    walk = partial(_score_hot, nodes=nodes, vocabulary=tree.vocabulary, depth=len(tree.contexts), buckets=buckets)
+    texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
+
+    def scores(turn: int, cold: DataFrame) -> DataFrame:
+        due = texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(_SCORING_TURNS)) == turn)
+        numbered = due.withColumn("row", F.monotonically_increasing_id())
+        walked = numbered.mapInArrow(walk, f"{PACKET_SCHEMA}, {_SUMS_SCHEMA}").withColumn("is_text", F.lit(True))
+        both = walked.unionByName(cold.withColumn("is_text", F.lit(False)), allowMissingColumns=True)
+        met = both.repartitionById(buckets, F.col("bucket").cast("int")).sortWithinPartitions("is_text")
+        parts = met.mapInArrow(partial(_score_cold, vocabulary=tree.vocabulary), _SUMS_SCHEMA).repartition("row")
+        base = F.sum("n_tokens") * math.log10(_PSEUDO_COUNT / tree.smoothed_total) + F.sum("base")
+        summed = parts.groupBy("row").agg(
+            F.max("doc_id").alias("doc_id"),
+            *(F.sum(name).alias(name) for name in ("n_tokens", "n_known")),
+            base.alias("base_score"),
+            (base + F.sum("gain")).alias("score"),
+        )
+        return materialize(summed.drop("row"))
+
+    with scratch_tables(spark) as store:
+        cold = store(tree.weights.where(~is_hot).mapInArrow(partial(_pack_weights, buckets=buckets), PACKET_SCHEMA))
+        return reduce(DataFrame.union, [scores(turn, cold) for turn in range(_SCORING_TURNS)])
+
+
+def _fitted(texts: DataFrame, settings: TreeSettings, store: Callable[[DataFrame], DataFrame]) -> SuffixTree:
     # Each task has already added up its own counts, so Spark needn't try again before the shuffle.
     tallies = texts.mapInArrow(_tally_words, "key bigint, uses bigint").repartition("key")
-    words = materialize(tallies.groupBy("key").agg(F.sum("uses").alias("uses")))
+    words = store(tallies.groupBy("key").agg(F.sum("uses").alias("uses"))).withColumn("shard", _own_shard())
     train_tokens, distinct = words.agg(F.coalesce(F.sum("uses"), F.lit(0)), F.count("*")).first()
     smoothed_total = train_tokens + _PSEUDO_COUNT * (distinct + 1)
+    # Even the phrases with half as many uses fit into a broadcast, so a common phrase is always hot.
+    common_uses = 2 * (settings.max_depth + 1) * train_tokens / max(settings.max_broadcast, 1)
 
     root = {"suffix": F.lit(None).cast("bigint"), "suffix_uses": F.lit(smoothed_total)}
     levels = [words.where(F.col("uses") >= settings.min_count).withColumns(root)]
+    vocabulary = texts.sparkSession.sparkContext.broadcast(_most_used(levels[0], settings.max_broadcast))
+    shard = F.when(F.col("suffix_uses") > common_uses, _own_shard()).otherwise(F.col("shard"))
     for length in range(2, settings.max_depth + 2):
-        levels.append(materialize(_frequent_phrases(texts, levels[-1], length, train_tokens, settings)))
+        phrases = _frequent_phrases(texts, levels[-1], length, train_tokens, vocabulary, settings)
+        levels.append(store(phrases.withColumn("shard", shard)))
 
-    contexts, gains = [], []
+    contexts, weights = [], []
     for depth in range(settings.max_depth, 0, -1):
         in_parent = F.col("suffix_uses") + (_PSEUDO_COUNT if depth == 1 else -settings.discount)
         followers = levels[depth].withColumns({"own": F.col("uses") - settings.discount, "in_parent": in_parent})
         tested = _tested_contexts(levels[depth - 1], followers, train_tokens, settings.penalty)
         retained = materialize(_retained(tested, contexts[0]) if contexts else tested.where("diverges"))
+        weights.append(materialize(_with_backoffs(_follower_gains(followers, retained, common_uses), contexts)))
         contexts.insert(0, retained)
-        gains += [retained.selectExpr("key", "uses", "log10(backoff) AS gain"), _follower_gains(followers, retained)]
-
-    at_root = words.withColumns({"gain": F.lit(0.0), "base": F.log10(F.col("uses") / _PSEUDO_COUNT + 1)})
-    parts = reduce(DataFrame.unionByName, (part.withColumn("base", F.lit(0.0)) for part in gains), at_root)
-    sums = (F.sum(name).alias(name) for name in ("base", "gain"))
-    weights = materialize(parts.groupBy("key").agg(F.max("uses").alias("uses"), *sums))
-    return SuffixTree(weights, contexts, train_tokens, smoothed_total, settings.max_broadcast)
-
 
-@frees_shuffles
-def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
-    """Each row's ``doc_id``, ``n_tokens``, ``n_known`` and its log10 probability by the root and by the whole tree.
-
-    These are ``base_score`` and ``score``. A null or empty text is just the end token. Ids may be null, and repeated
-    rows are each scored.
-    """
-    is_hot, bloom = _hot_test_and_filter(tree.weights, tree.max_broadcast)
-    hot = tree.weights.where(is_hot).drop("uses").toArrow()
-    nodes = bloom, pd.Index(hot["key"].to_numpy()), hot["base"].to_numpy(), hot["gain"].to_numpy()
-    walk = partial(_score_hot, nodes=documents.sparkSession.sparkContext.broadcast(nodes), depth=len(tree.contexts))
-    texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    schema = "doc_id bigint, n_tokens bigint, n_known bigint, base double, gain double, others array<bigint>"
-    walked = materialize(texts.mapInArrow(walk, schema).withColumn("row", F.monotonically_increasing_id()))
-
-    others = join_skewed(walked.select("row", F.explode("others").alias("key")), tree.weights.where(~is_hot), ["key"])
-    sums = {"other_known": F.count_if(F.col("base") > 0), "other_base": F.sum("base"), "other_gain": F.sum("gain")}
-    by_row = others.groupBy("row").agg(*(total.alias(name) for name, total in sums.items()))
-    joined = walked.drop("others").join(by_row, "row", "left").fillna(0, list(sums))
-    base = F.col("n_tokens") * math.log10(_PSEUDO_COUNT / tree.smoothed_total) + F.col("base") + F.col("other_base")
-    scores = joined.select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_known") + F.col("other_known")).alias("n_known"),
-        base.alias("base_score"),
-        (base + F.col("gain") + F.col("other_gain")).alias("score"),
-    )
-    return materialize(scores)
+    at_root = words.withColumns({"base": F.log10(F.col("uses") / _PSEUDO_COUNT + 1), "gain": F.lit(0.0)})
+    whole = reduce(DataFrame.unionByName, weights, materialize(_with_backoffs(at_root, contexts)))
+    return SuffixTree(whole, contexts, train_tokens, smoothed_total, settings.max_broadcast, common_uses, vocabulary)
 
 
 def _frequent_phrases(
-    texts: DataFrame, shorter: DataFrame, length: int, train_tokens: int, settings: TreeSettings
+    texts: DataFrame, shorter: DataFrame, length: int, train_tokens: int, vocabulary: Broadcast, settings: TreeSettings
 ) -> DataFrame:
     """The frequent phrases of this length. ``context`` is each without its last word, ``suffix`` without its first."""
     spark_context = texts.sparkSession.sparkContext
-    is_hot, bloom = _hot_test_and_filter(shorter, settings.max_broadcast)
-    hot = spark_context.broadcast(pd.Index(shorter.where(is_hot).select("key").toArrow()["key"].to_numpy()))
+    bloom = spark_context.broadcast(_bloom_filter(shorter, settings.max_broadcast))
     buckets = max(4 * spark_context.defaultParallelism, train_tokens // _TOKENS_PER_BUCKET)
-    tally = partial(_tally_phrases, length=length, bloom=spark_context.broadcast(bloom), hot=hot, buckets=buckets)
+    tally = partial(_tally_phrases, length=length, bloom=bloom, vocabulary=vocabulary, buckets=buckets)
 
     def add_up(bucket: pa.Table) -> pa.Table:
-        parts = zip(bucket["packed"].to_pylist(), bucket["size"].to_pylist(), strict=True)
-        tallied = np.hstack([_unpacked(*part) for part in parts])
-        halves = tallied[:2]
-        is_number = (halves >= 0) & (halves < len(hot.value))
-        halves[is_number] = hot.value.to_numpy()[halves[is_number]]
-        keys, halves, uses = _summed(halves, tallied[2])
-        return pa.table([keys, *halves, uses], ["key", "context", "suffix", "uses"]).filter(uses >= settings.min_count)
-
-    tallies = texts.mapInArrow(tally, "bucket bigint, size bigint, packed binary").groupBy("bucket")
+        tallied = np.hstack(list(unpacked(bucket)))
+        _, windows, uses = _summed(tallied[:-1], tallied[-1])
+        is_frequent = uses >= settings.min_count
+        *_, halves, (keys,) = _keys_within(_spelled(windows[:, is_frequent], vocabulary.value))
+        return pa.table([keys, *halves, uses[is_frequent]], ["key", "context", "suffix", "uses"])
+
+    tallies = texts.mapInArrow(tally, PACKET_SCHEMA).groupBy("bucket")
     phrases = tallies.applyInArrow(add_up, "key bigint, context bigint, suffix bigint, uses bigint")
-    return join_skewed(phrases, shorter.selectExpr("key AS suffix", "uses AS suffix_uses"), ["suffix"])
+    return join_skewed(phrases, shorter.selectExpr("key AS suffix", "uses AS suffix_uses", "shard"), ["suffix"])
+
+
+def _own_shard() -> Column:
+    return F.pmod("key", F.lit(_SHARDS))
 
 
 def _tested_contexts(phrases: DataFrame, followers: DataFrame, train_tokens: int, penalty: float) -> DataFrame:
@@ -186,9 +206,8 @@ def _tested_contexts(phrases: DataFrame, followers: DataFrame, train_tokens: int
     backoff = scale * left_over / (F.col("suffix_uses") - F.col("in_parent"))
     evidence = F.col("log_ratios") + F.col("own") * F.log(scale) + left_over * F.log(backoff)
     charge = penalty * F.col("followers") * math.log(max(train_tokens, 1)) / 2
-    return phrases.join(listed, "key").select(
-        "key", "suffix", "uses", scale.alias("scale"), backoff.alias("backoff"), (evidence > charge).alias("diverges")
-    )
+    tested = scale.alias("scale"), backoff.alias("backoff"), (evidence > charge).alias("diverges")
+    return phrases.join(listed, "key").select("key", "suffix", "uses", "shard", *tested)
 
 
 def _retained(tested: DataFrame, longer: DataFrame) -> DataFrame:
@@ -197,17 +216,27 @@ def _retained(tested: DataFrame, longer: DataFrame) -> DataFrame:
     return tested.join(parents, "key", "left").where("diverges OR is_parent").drop("is_parent")
 
 
-def _follower_gains(followers: DataFrame, contexts: DataFrame) -> DataFrame:
+def _follower_gains(followers: DataFrame, contexts: DataFrame, common_uses: float) -> DataFrame:
     """The log10 of each listed follower's probability, over the one that it would get by backing off."""
-    listed = join_skewed(followers, contexts.selectExpr("key AS context", "scale / backoff AS factor"), ["context"])
-    return listed.selectExpr("key", "uses", "log10(factor * own / in_parent) AS gain")
+    factors = contexts.selectExpr("key AS context", "scale / backoff AS factor")
+    joined = join_skewed(followers, factors, ["context"], "left")
+    return joined.where(F.isnotnull("factor") | (F.col("uses") > common_uses)).selectExpr(
+        "key", "uses", "shard", "0D AS base", "coalesce(log10(factor * own / in_parent), 0D) AS gain"
+    )
 
 
-def _hot_test_and_filter(phrases: DataFrame, limit: int) -> tuple[Column, np.ndarray]:
-    """A condition that at most ``limit`` phrases meet, the most used ones, and a Bloom filter of all the keys.
+def _with_backoffs(weights: DataFrame, contexts: list[DataFrame]) -> DataFrame:
+    """Add to the weights of one length what it costs to back off from the first ``contexts``, which are as long."""
+    if not contexts:
+        return weights
+    backoffs = contexts[0].selectExpr("key", "uses", "shard", "0D AS base", "log10(backoff) AS gain")
+    alike = (F.max(name).alias(name) for name in ("uses", "shard"))
+    sums = (F.sum(name).alias(name) for name in ("base", "gain"))
+    return weights.unionByName(backoffs).repartition("key").groupBy("key").agg(*alike, *sums)
 
-    The filter only saves work. What it lets through in error is counted or joined like the rest, and drops out there.
-    """
+
+def _hot_test_and_size(phrases: DataFrame, limit: int) -> tuple[Column, int]:
+    """A condition that at most ``limit`` phrases meet, the most used ones, and the number of all phrases."""
     # Counts of 64 bits fall into about 500 grades, which bounds this collect.
     grade = F.floor(8 * F.log2("uses"))
     total, cold_grade = 0, -1
@@ -215,12 +244,26 @@ def _hot_test_and_filter(phrases: DataFrame, limit: int) -> tuple[Column, np.nda
         total += count
         if total > limit:
             cold_grade = max(cold_grade, value)
+    return grade > cold_grade, total
+
+
+def _most_used(words: DataFrame, limit: int) -> pd.Index:
+    """The keys of at most ``limit`` words, the most used first."""
+    is_hot, _ = _hot_test_and_size(words, limit)
+    hot = words.where(is_hot).select("key", "uses").toArrow()
+    return pd.Index(hot.sort_by([("uses", "descending")])["key"].to_numpy())
 
-    bloom = np.zeros(1 << (max(1, min(2 * total, limit)).bit_length() - 1), np.int64)
+
+def _bloom_filter(phrases: DataFrame, limit: int) -> np.ndarray:
+    """A Bloom filter of all the keys, in at most ``limit`` slots.
+
+    The filter only saves work. What it lets through in error is counted like the rest, and drops out there.
+    """
+    bloom = np.zeros(1 << (max(1, min(2 * phrases.count(), limit)).bit_length() - 1), np.int64)
     bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in _FILTER_SHIFTS)
     slots = phrases.groupBy(F.col("key").bitwiseAND(len(bloom) - 1)).agg(F.bit_or(F.expr(bits))).toArrow()
     bloom[slots[0].to_numpy()] = slots[1].to_numpy()
-    return grade > cold_grade, bloom
+    return bloom
 
 
 def _may_hold(bloom: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -235,11 +278,11 @@ def _tally_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _tally_phrases(
-    batches: Iterator[pa.RecordBatch], length: int, bloom: Broadcast, hot: Broadcast, buckets: int
+    batches: Iterator[pa.RecordBatch], length: int, bloom: Broadcast, vocabulary: Broadcast, buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    """Count the phrases whose two halves, context and suffix, can be frequent, and pack them by ranges of keys.
+    """Count the phrases whose two halves, context and suffix, can be frequent, and pack them by ranges of hashes.
 
-    Most turn out to be rare, so they travel as cheaply as they can: many to a row, and hot halves by their numbers.
+    Most turn out to be rare, so they travel as cheaply as they can: many to a row, and their words by numbers.
     """
 
     def candidates(texts: pa.Array) -> np.ndarray:
@@ -247,15 +290,11 @@ def _tally_phrases(
         *_, keys = _phrase_keys(tokens, length - 1)
         passes = _may_hold(bloom.value, keys)
         ends = np.flatnonzero(passes & np.roll(passes, 1) & (places >= length - 1))
-        return np.stack([keys[ends - 1], keys[ends]])
+        return _windows(tokens, ends, length, vocabulary.value)
 
     for seen in _gathered(candidates(block["text"]) for block in row_blocks(batches, "text")):
-        keys, halves, uses = _summed(seen, np.ones(seen.shape[1], np.int64))
-        numbers = hot.value.get_indexer(halves.ravel()).reshape(halves.shape)
-        tallied = np.vstack([np.where(numbers >= 0, numbers, halves), uses])
-        filled, sizes = np.unique((keys >> 32) * buckets >> 32, return_counts=True)
-        packed = [_packed(part) for part in np.hsplit(tallied, np.cumsum(sizes)[:-1])]
-        yield pa.record_batch({"bucket": filled, "size": sizes, "packed": packed})
+        hashes, windows, uses = _summed(seen, np.ones(seen.shape[1], np.int64))
+        yield packed((hashes >> 32) * buckets >> 32, [*windows, uses])
 
 
 def _gathered(blocks: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
@@ -271,24 +310,27 @@ def _gathered(blocks: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.hstack(seen)
 
 
-def _summed(halves: np.ndarray, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The key, the halves and the total uses of each distinct phrase, in the order of the keys."""
-    keys = _joined(*halves)
-    order = np.argsort(keys)
-    keys = keys[order]
-    firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    return keys[firsts], halves.take(order[firsts], axis=1), np.add.reduceat(uses[order], firsts)
+def _summed(windows: np.ndarray, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A hash, the words and the total uses of each distinct window, in the order of the hashes."""
+    hashes = reduce(_joined, windows)
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    firsts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+    return hashes[firsts], windows.take(order[firsts], axis=1), np.add.reduceat(uses[order], firsts)
 
 
-def _packed(tallied: np.ndarray) -> bytes:
-    """Three rows of numbers, compressed with their bytes of like significance side by side."""
-    planes = np.ascontiguousarray(tallied).view(np.uint8).reshape(3, -1, 8).transpose(0, 2, 1)
-    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+def _windows(tokens: np.ndarray, ends: np.ndarray, length: int, vocabulary: pd.Index) -> np.ndarray:
+    """A column of the ``length`` tokens up to each end, with those in the vocabulary replaced by their numbers."""
+    numbers = vocabulary.get_indexer(tokens)
+    return np.where(numbers >= 0, numbers, tokens).take(np.arange(1 - length, 1)[:, None] + ends, mode="wrap")
 
 
-def _unpacked(packed: bytes, size: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(packed, 3 * 8 * size, "zstd"), np.uint8).reshape(3, 8, size)
-    return planes.transpose(0, 2, 1).copy().view(np.int64).reshape(3, size)
+def _spelled(windows: np.ndarray, vocabulary: pd.Index) -> np.ndarray:
+    """The same windows with the keys of all their words."""
+    if vocabulary.empty:
+        return windows
+    is_number = windows.view(np.uint64) < len(vocabulary)
+    return np.where(is_number, vocabulary.to_numpy().take(windows, mode="clip"), windows)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -313,25 +355,85 @@ def _phrase_keys(tokens: np.ndarray, max_length: int) -> Iterator[np.ndarray]:
         yield keys
 
 
-def _score_hot(batches: Iterator[pa.RecordBatch], nodes: Broadcast, depth: int) -> Iterator[pa.RecordBatch]:
-    """Add up the weights of each text's hot phrases, and list the ``others`` that can have one."""
-    bloom, hot, bases, gains = nodes.value
-    for block in row_blocks(batches, "text"):
+def _keys_within(keys: np.ndarray) -> Iterator[np.ndarray]:
+    """For each length from 1, the keys of all phrases within each column of words."""
+    while len(keys):
+        yield keys
+        keys = _joined(keys[:-1], keys[1:])
+
+
+def _pack_weights(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    columns = ("shard", "key", "base", "gain")
+    blocks = (np.stack([batch[name].to_numpy().view(np.int64) for name in columns]) for batch in batches)
+    for shards, *weights in _gathered(blocks):
+        yield packed(shards % buckets, weights)
+
+
+def _score_hot(
+    batches: Iterator[pa.RecordBatch], nodes: Broadcast, vocabulary: Broadcast, depth: int, buckets: int
+) -> Iterator[pa.RecordBatch]:
+    """Add up the weights of each text's hot phrases, and pack a window for each token at which another can end.
+
+    A window may reach back into an earlier text. It then holds two boundaries in a row, and no longer phrase does.
+    """
+    hot, bases, gains, is_common = nodes.value
+    sums = []
+
+    def walk(block: pa.RecordBatch) -> np.ndarray:
         tokens, owners, places = _tokens(block["text"])
-        phrases = list(_phrase_keys(tokens, depth + 1))
-        passes = [_may_hold(bloom, keys) & (places >= max(1, before)) for before, keys in enumerate(phrases)]
-        found = np.flatnonzero(np.column_stack(passes))
-        keys, owners = np.column_stack(phrases).ravel()[found], owners[found // len(phrases)]
-        numbers = hot.get_indexer(keys)
-        is_hot = numbers >= 0
-        by_text, numbers = partial(np.bincount, owners[is_hot], minlength=len(block)), numbers[is_hot]
-        yield pa.record_batch(
-            {
-                "doc_id": block["doc_id"],
-                "n_tokens": np.diff(np.flatnonzero(places == 0), append=len(tokens)) - 1,
-                "n_known": by_text(bases[numbers] > 0).astype(np.int64),
-                "base": by_text(bases[numbers]).astype(float),
-                "gain": by_text(gains[numbers]).astype(float),
-                "others": list_array(keys[~is_hot], offsets_of(np.bincount(owners[~is_hot], minlength=len(block)))),
-            }
-        )
+        base, gain = np.zeros((2, len(tokens)))
+        is_open, endings = np.zeros(len(tokens), bool), tokens.copy()
+        ends = after_common = np.flatnonzero(places)
+        # The suffix of a hot phrase is hot, so a token drops out at its first phrase that isn't.
+        for before, keys in enumerate(_phrase_keys(tokens, depth + 1)):
+            endings[after_common] = keys[after_common]
+            ends = ends[places[ends] >= before]
+            numbers = hot.get_indexer(keys[ends])
+            is_open[ends] = numbers < 0
+            found = np.flatnonzero(numbers >= 0)
+            ends, numbers = ends[found], numbers[found]
+            base[ends] += bases[numbers]
+            gain[ends] += gains[numbers]
+            after_common = ends[is_common[numbers]]
+
+        rows, starts, ends = block["row"].to_numpy(), np.flatnonzero(places == 0), np.flatnonzero(is_open)
+        known = {"row": rows, "doc_id": block["doc_id"], "n_tokens": np.diff(starts, append=len(tokens)) - 1}
+        sums.append(pa.table(known | _sums_from(starts, base, gain)))
+        windows = _windows(tokens, ends, depth + 1, vocabulary.value)
+        return np.vstack([endings[ends] % _SHARDS % buckets, windows, rows[owners[ends]]])
+
+    for asked in _gathered(map(walk, row_blocks(batches, "text"))):
+        yield from _stacked(packed(asked[0], asked[1:]), sums)
+        sums.clear()
+    if sums:
+        yield from _stacked(packed(np.zeros(0, np.int64), []), sums)
+
+
+def _score_cold(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Add up one bucket's weights for each text, and pass on the sums of hot phrases. The weights must come first."""
+    weights, cold = [np.zeros((3, 0), np.int64)], None
+    for batch in batches:
+        weights += unpacked(batch.filter(pc.invert(batch["is_text"])))
+        texts = batch.filter(batch["is_text"])
+        yield texts.filter(texts["row"].is_valid()).select(["row", "doc_id", "n_tokens", "n_known", "base", "gain"])
+        for asked in unpacked(texts.filter(texts["row"].is_null())):
+            if cold is None:
+                keys, bases, gains = np.hstack(weights)
+                cold, bases, gains = pd.Index(keys), bases.view(float), gains.view(float)
+            endings = [keys[-1] for keys in _keys_within(_spelled(asked[:-1], vocabulary.value))]
+            numbers = cold.get_indexer(np.column_stack(endings).ravel())
+            found = np.flatnonzero(numbers >= 0)
+            rows, numbers = asked[-1][found // len(endings)], numbers[found]
+            starts = np.flatnonzero(np.diff(rows, prepend=-1))
+            known = {"row": rows[starts]} | dict.fromkeys(("doc_id", "n_tokens"), pa.nulls(len(starts), pa.int64()))
+            yield pa.record_batch(known | _sums_from(starts, bases[numbers], gains[numbers]))
+
+
+def _sums_from(starts: np.ndarray, base: np.ndarray, gain: np.ndarray) -> dict[str, np.ndarray]:
+    terms = {"n_known": (base > 0).astype(np.int64), "base": base, "gain": gain}
+    return {name: np.add.reduceat(values, starts) for name, values in terms.items()}
+
+
+def _stacked(packets: pa.RecordBatch, sums: list[pa.Table]) -> list[pa.RecordBatch]:
+    """The rows of both, each with nulls in the columns of the other."""
+    return pa.concat_tables([pa.table(packets), *sums], promote_options="default").combine_chunks().to_batches()

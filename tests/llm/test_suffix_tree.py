@@ -2,6 +2,7 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -88,6 +89,29 @@ def test_scores_equal_those_of_a_plain_tree(spark, settings):
     ]
 
 
+def test_phrases_are_found_in_their_shards_beyond_common_endings(spark):
+    draw = random.Random(0)
+    words, shares = ["a", "b", *(f"w{number}" for number in range(300))], [600, 150, *[1] * 300]
+    stock = [" ".join(draw.choices(words, shares, k=6)) for _ in range(400)]
+    texts = [(number, " ".join(draw.choices(stock, k=draw.randrange(12)))) for number in range(500)]
+    settings = TreeSettings(max_broadcast=128)
+    tree = fit_suffix_tree(documents(spark, texts[:400]), settings)
+    plain = PlainTree([text for _, text in texts[:400]], settings)
+    assert plain.counts[b"a", b"a", b"a"] > tree.common_uses and tree.weights.count() > 1000
+    assert_scores(rows(score_texts(documents(spark, texts), tree)), [plain.row(*row) for row in texts])
+
+
+def test_scoring_stores_no_phrases_even_if_the_tree_outgrows_its_broadcast(spark):
+    texts = [(seed, prose(seed % 10, 3000)) for seed in range(30)]
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    tree = fit_suffix_tree(documents(spark, texts), TreeSettings(max_depth=1, max_broadcast=8))
+    before = set(folder.rglob("*"))
+    scores = score_texts(documents(spark, texts), tree)
+    stored = sum(path.stat().st_size for path in set(folder.rglob("*")) - before if path.is_file())
+    assert stored < sum(tokens for (tokens,) in rows(scores, "n_tokens"))
+    assert not list(folder.glob("temporary_*"))
+
+
 def test_three_uses_are_enough_among_millions_of_tokens(spark):
     training = [*["filler " * 10_000] * 320, *["rare pair"] * 3]
     tree = fit_suffix_tree(documents(spark, enumerate(training)))
