@@ -7,7 +7,7 @@ texts. Candidates are thus verified where they already lie, and neither postings
 
 import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import pyarrow as pa
@@ -25,20 +25,24 @@ _SPANS_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()),
 
 @dataclass(frozen=True)
 class Rule:
-    """One kind of secret. Of each leftmost, non-overlapping match, ``group`` is the secret if it is long enough."""
+    """One kind of secret. Of each leftmost, non-overlapping match, ``group`` is the secret if it is long enough.
+
+    The secret is what gets redacted. It is also what gets reported, unless the rule ``reports_match`` as a whole.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    reports_match: bool = False
 
     @cached_property
     def compiled(self) -> re.Pattern:
         return re.compile(self.pattern, re.ASCII)
 
     def spans(self, text: str) -> list[Span]:
-        found = (match.span(self.group) for match in self.compiled.finditer(text))
-        return [(self.kind, start, end) for start, end in found if end - start >= self.min_length]
+        found = (match for match in self.compiled.finditer(text) if len(match[self.group] or "") >= self.min_length)
+        return [(self.kind, *match.span(0 if self.reports_match else self.group)) for match in found]
 
 
 # Values assigned to a telling name, cloud access key ids, and long hexadecimal strings.
@@ -48,6 +52,7 @@ BASE_RULES = (
         r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=12,
+        reports_match=True,
     ),
     Rule("access", r"AKIA[A-Z0-9]+", min_length=18),
     Rule("hex", r"[0-9a-f]{16,}"),
@@ -92,9 +97,10 @@ def redact_secrets(
 ) -> DataFrame:
     """Replace what ``find_secrets`` finds in ``text``, overlapping spans by one placeholder.
 
-    All rows stay. A text without secrets is unchanged, and a null text stays null.
+    Of an assignment, only the value goes. All rows stay. A text without secrets is unchanged, and a null text stays
+    null.
     """
-    queries = {rule: trigram_query(rule.compiled) for rule in rules}
+    queries = {replace(rule, reports_match=False): trigram_query(rule.compiled) for rule in rules}
 
     @F.arrow_udf("string")
     def redacted_if_needed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -18,9 +18,9 @@ HEX = "0123456789abcdef"
 ACCESS = "AKIA" + "MADEUP" * 2 + "00"
 KEY_BLOCK = "-----BEGIN RSA PRIVATE KEY-----\nmade-up\n-----END RSA PRIVATE KEY-----"
 CASES = {
-    f"\U0001f600 PassWord = '{HEX}'": [("assign", 14, 30), ("hex", 14, 30)],
+    f"\U0001f600 PassWord = '{HEX}'": [("assign", 2, 30), ("hex", 14, 30)],
     f"{ACCESS} {ACCESS[:-1]} {HEX[1:]} {HEX.upper()} {ACCESS.lower()}": [("access", 0, 18)],
-    'api_key":"xxxxxxxxxxxx apikey=xxxxxxxxxxx': [("assign", 10, 22)],
+    'api_key":"xxxxxxxxxxxx apikey=xxxxxxxxxxx': [("assign", 0, 22)],
     "token=secret: xxxxxxxxxxxxxxxx": [],
     "toKen=xxxxxxxxxxxxxxxx": [],
     f"x {KEY_BLOCK}": [("private_key", 2, 2 + len(KEY_BLOCK))],
@@ -86,6 +86,14 @@ def test_odd_rows_are_left_alone_and_secrets_are_redacted(spark):
     assert rows(secrets.find_secrets(documents(spark, []))) == []
 
 
+def test_an_assignment_is_reported_from_its_name_but_judged_by_its_value(spark, tmp_path):
+    text = f"é password=short secret: '{HEX}'"
+    pq.write_table(documents(spark, [(1, text)]).toArrow(), tmp_path / "documents.parquet")
+    spans = "assign:17:42,hex:26:42"
+    digest = hashlib.sha256(spans.encode()).hexdigest()
+    assert rows(queries.secret_report(spark, str(tmp_path))) == [(1, 1, 0, 1, digest, spans)]
+
+
 def test_secret_report_of_the_sample_equals_a_full_scan(spark, sample_data, tmp_path):
     assignment = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = {"assign": (assignment, 12), "access": ("(AKIA[A-Z0-9]+)", 18), "hex": ("([0-9a-f]+)", 16)}
@@ -94,7 +102,7 @@ def test_secret_report_of_the_sample_equals_a_full_scan(spark, sample_data, tmp_
     pq.write_table(documents(spark, texts).toArrow(), tmp_path / "documents.parquet")
     for doc_id, text in texts:
         found = {
-            kind: [(kind, *match.span(1)) for match in re.finditer(pattern, text) if len(match[1]) >= shortest]
+            kind: [(kind, *match.span()) for match in re.finditer(pattern, text) if len(match[1]) >= shortest]
             for kind, (pattern, shortest) in kinds.items()
         }
         spans = ",".join(":".join(map(str, span)) for span in sorted(sum(found.values(), []), key=lambda span: span[1]))
