@@ -48,6 +48,15 @@ def test_registry_search_equals_brute_force(spark, output, window):
     assert {row[2] for row in expected} == {"ok", "no_hits", "too_common"}
 
 
+def test_dividing_the_queries_of_a_probe_changes_no_hit(spark, monkeypatch):
+    names = table(spark, NAMES, enumerate(random_names(1, 120)))
+    profiles = [(f"id-{number:03}", name) for number, name in enumerate(random_names(2, 200))]
+    index = token_index(table(spark, "registry", profiles))
+    undivided = rows(search_registry(names, index))
+    monkeypatch.setattr("namesake.operators.search.QUERIES_PER_GROUP", 2)
+    assert rows(search_registry(names, index)) == undivided
+
+
 def test_author_search_equals_brute_force(spark):
     chance = random.Random(3)
     names = [*random_names(4, 120), "Unlisted Ode"]
